@@ -56,12 +56,21 @@ def running_metrics(df: DataFrame, keys: Sequence[str], order: Sequence[str], ch
     part = [F.col(k) for k in keys]
     ordering = [F.col(c) for c in order]
     xv = F.col(x)
-    base = df.withColumn(CHUNK, chunk).withColumn("_xk", xv + F.lit(0.0))
+    base = cut_lineage(df.withColumn(CHUNK, chunk).withColumn("_xk", xv + F.lit(0.0)))
+
+    # Occurrences of each value in earlier chunks, as one small map per chunk.
+    per_value = base.groupBy(*part, F.col(CHUNK), F.col("_xk")).agg(F.count("*").alias("_xc"))
+    value_w = Window.partitionBy(*part, F.col("_xk")).orderBy(CHUNK).rowsBetween(UNBOUNDED, -1)
+    earlier = per_value.withColumn("_xp", F.coalesce(F.sum("_xc").over(value_w), F.lit(0)))
+    occ_map = earlier.where(F.col("_xp") > 0).groupBy(*part, F.col(CHUNK)).agg(
+        F.map_from_entries(F.collect_list(F.struct("_xk", "_xp"))).alias("_xmap"))
+    rows = join_carry(base, occ_map, keys)
+
     wl = Window.partitionBy(*part, F.col(CHUNK)).orderBy(*ordering)
     wx = Window.partitionBy(*part, F.col(CHUNK), F.col("_xk")).orderBy(*ordering)
     prior = wl.rowsBetween(UNBOUNDED, -1)
     upto = wl.rowsBetween(UNBOUNDED, 0)
-    scanned = base.select(
+    scanned = rows.select(
         "*",
         F.row_number().over(wl).alias("_ln"),
         *[F.lag(xv, k).over(wl).alias(f"_lag{k}") for k in range(1, 5)],
@@ -70,18 +79,11 @@ def running_metrics(df: DataFrame, keys: Sequence[str], order: Sequence[str], ch
         F.sum(xv * xv).over(upto).alias("_lsq"),
         F.max(xv).over(upto).alias("_lmax"),
         F.row_number().over(wx).alias("_locc"))
-    scanned = cut_lineage(scanned)
-
-    # Occurrences of each value in earlier chunks, as one small map per chunk.
-    per_value = scanned.groupBy(*part, F.col(CHUNK), F.col("_xk")).agg(F.count("*").alias("_xc"))
-    value_w = Window.partitionBy(*part, F.col("_xk")).orderBy(CHUNK).rowsBetween(UNBOUNDED, -1)
-    earlier = per_value.withColumn("_xp", F.coalesce(F.sum("_xc").over(value_w), F.lit(0)))
-    occ_map = earlier.where(F.col("_xp") > 0).groupBy(*part, F.col(CHUNK)).agg(
-        F.map_from_entries(F.collect_list(F.struct("_xk", "_xp"))).alias("_xmap"))
-    with_occ = join_carry(scanned, occ_map, keys)
     c = F.col("_locc") + F.coalesce(F.element_at(F.col("_xmap"), F.col("_xk")), F.lit(0))
-    with_occ = with_occ.withColumn("_dT", _xlogx(c.cast("double")) - _xlogx((c - 1).cast("double")))
-    with_occ = with_occ.withColumn("_lT", F.sum("_dT").over(upto))
+    scanned = scanned.withColumn(
+        "_dT", _xlogx(c.cast("double")) - _xlogx((c - 1).cast("double")))
+    scanned = cut_lineage(scanned.withColumn("_lT", F.sum("_dT").over(upto)).drop("_xmap"))
+    with_occ = scanned
 
     # Per-chunk summary and its exclusive prefix within the key.
     summary = with_occ.groupBy(*part, F.col(CHUNK)).agg(
@@ -110,7 +112,8 @@ def running_metrics(df: DataFrame, keys: Sequence[str], order: Sequence[str], ch
              .withColumn("_pmean", F.col("_psum") / F.col("_pcnt"))
              .withColumn("_pm2", F.col("_pm2w") + F.col("_pdev")
                          - F.col("_pcnt") * (F.col("_pmean") - F.col("_ref")) * (F.col("_pmean") - F.col("_ref")))
-             .withColumn("_ptail", F.slice(F.filter(F.flatten("_ptails"), lambda v: v.isNotNull()), -4, 4))
+             .withColumn("_ptail", F.filter(F.flatten("_ptails"), lambda v: v.isNotNull()))
+             .withColumn("_ptail", F.slice("_ptail", F.greatest(F.size("_ptail") - 3, F.lit(1)), F.lit(4)))
              .drop("_ptails", "_psum", "_pm2w", "_pdev", "_ref"))
     rows = join_carry(with_occ, carry, keys)
 

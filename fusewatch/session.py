@@ -63,8 +63,10 @@ def cut_lineage(df):
     several branches: the stored copy keeps its partitioning, so every branch
     reads it instead of re-reading, re-decoding and re-shuffling the input, and
     a lost executor costs a re-read rather than a recompute.  Without a
-    configured checkpoint folder the frame is returned as it is.
+    configured checkpoint folder the frame is persisted instead (memory, then
+    the executors' own spill disks), which Spark recomputes if a block is lost.
     """
     if not checkpoint_folder(df.sparkSession):
-        return df
+        from pyspark import StorageLevel
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
     return df.checkpoint(eager=True)
