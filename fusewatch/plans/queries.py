@@ -14,9 +14,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fusewatch.inference import detection
 from fusewatch.plans import dashboard as dash
+from fusewatch.plans import files
 from fusewatch.plans import incidents as inc
-from fusewatch.sources import incident_log
+from fusewatch.session import cut_lineage, work_folder
+from fusewatch.sources import camera, feeds, incident_log, sinks, topic
 from fusewatch.sources.tables import read_table
 
 
@@ -197,3 +200,92 @@ def signal_array(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def estate_kpi_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dash.estate_kpi_snapshot(dash.estate_metrics(_log(spark, tables_dir)))
+
+
+# Result files of the fusion stage.
+
+def fused_file_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of every result file, with its score under the decision rules."""
+    return files.fused_file_scan(read_table(spark, tables_dir, "fusion_files"))
+
+
+def latest_score_poll(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What one poll sees per site: the first-line score of its newest non-empty file."""
+    return files.latest_score_poll(read_table(spark, tables_dir, "fusion_files"))
+
+
+def fused_folder_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents from the whole folder of result files; appended to a log folder."""
+    decided = files.fused_folder_decisions(read_table(spark, tables_dir, "fusion_files"))
+    log_dir = work_folder(spark, "fused_folder_decisions")
+    stored = cut_lineage(decided)
+    files.as_log_lines(stored).select(F.col("line").alias("value")).write.mode("append").text(log_dir)
+    return stored
+
+
+# Feeds and frames.
+
+def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every successful feed download."""
+    return feeds.feed_lines(read_table(spark, tables_dir, "feed_downloads"))
+
+
+def feed_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Threat messages of the feed heads, published to a topic folder with no key."""
+    messages = feeds.feed_messages(read_table(spark, tables_dir, "feed_downloads"))
+    topic_dir = work_folder(spark, "feed_to_topic")
+    stored = cut_lineage(messages)
+    topic.write_topic(stored.withColumn("value", F.encode("value", "UTF-8")), "threat-intel-raw",
+                      fmt="parquet", path=topic_dir)
+    return stored
+
+
+def frame_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored frames with site, camera and capture time from the path."""
+    return camera.frame_scan(read_table(spark, tables_dir, "camera_frames"))
+
+
+def frame_person_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People counted in every stored frame, with the physical score they give."""
+    return detection.count_people(camera.frame_scan(read_table(spark, tables_dir, "camera_frames")))
+
+
+# Writers that read back what they wrote.
+
+def fused_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fused events written as JSON lines and read back with the explicit schema."""
+    path = work_folder(spark, "fused_json")
+    sinks.write_fused_json(inc.fused_events(*_threats(spark, tables_dir)), path)
+    back = sinks.read_fused_json(spark, path)
+    return back.select("partition", "offset", "site_id", "ts", "indicator", "type", "confidence",
+                       "URL_SCORE", "VIDEO_SCORE", "FUSED_SCORE")
+
+
+def incident_log_append(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Append the flagship's incidents to a JSON-lines log, each at most once."""
+    log_dir = log_dir or work_folder(spark, "incident_log")
+    appended = sinks.append_incidents_once(spark, inc.incidents(*_threats(spark, tables_dir)), log_dir)
+    return incident_log.parse_log(appended.select(
+        "site_id", "partition", "offset", "line", F.lit(0).alias("seq"))).select(
+        "site_id", "partition", "offset", "timestamp", "fused_score", "rl_action", "llm_summary",
+        "assets")
+
+
+def incident_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every parsed incident exported to CSV with a header, read back."""
+    from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+    path = work_folder(spark, "incident_csv")
+    sinks.write_csv(sinks.csv_rows(incident_log.incidents(_log(spark, tables_dir))), path)
+    schema = StructType([StructField("site_id", LongType()), StructField("seq", LongType()),
+                         StructField("timestamp", StringType()), StructField("fused_score", DoubleType()),
+                         StructField("rl_action", StringType()), StructField("llm_summary", StringType()),
+                         StructField("assets_text", StringType())])
+    return sinks.read_csv(spark, path, schema)
+
+
+def summary_report(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Each site's Markdown executive summary, overwritten in a report folder."""
+    log = _log(spark, tables_dir)
+    rows = cut_lineage(dash.summary_rows(dash.executive_summary(log, as_of or log_as_of(log))))
+    sinks.write_reports(rows, work_folder(spark, "summary_report"))
+    return rows

@@ -50,7 +50,8 @@ def scan_lines(files: DataFrame) -> DataFrame:
 
 def first_line_scores(files: DataFrame) -> DataFrame:
     """Each non-empty file with the score of its first line (NULL if skipped)."""
-    first = F.element_at(content_lines(F.col("content")), 1)
+    text = F.call_function("make_valid_utf8", F.col("content").cast("string"))
+    first = F.substring_index(text, "\n", 1)
     f = parse_json_object(first, FUSED_LINE)
     return (files.where(F.col("length") > 0)
             .select("path", site_from_path(F.col("path")).alias("site_id"), "modificationTime",
