@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from fusewatch.functions.scoring import physical_risk
 from fusewatch.session import ship_package
@@ -98,7 +98,7 @@ def count_people(frames: DataFrame, detector_factory: Callable[[], Detector] = b
             yield out
 
     ship_package(frames.sparkSession)
-    schema = frames.select(*cols).schema.add("person_count", IntegerType())
+    schema = StructType([*frames.select(*cols).schema.fields, StructField("person_count", IntegerType())])
     counted = frames.select(*cols, "content").mapInPandas(run, schema)
     return counted.withColumn("physical_score", F.when(
         F.col("person_count").isNotNull(), physical_risk(F.col("person_count"))))

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fusewatch.functions.text import alert_prompt, clean_completion
 from fusewatch.session import ship_package
@@ -37,7 +37,7 @@ def narrate(incident_rows: DataFrame, generator_factory: Callable[[], Generator]
             yield pdf.assign(_generated=pd.Series(texts, index=pdf.index, dtype="object"))
 
     ship_package(incident_rows.sparkSession)
-    schema = with_prompt.schema.add("_generated", StringType())
+    schema = StructType([*with_prompt.schema.fields, StructField("_generated", StringType())])
     generated = with_prompt.mapInPandas(run, schema)
     return (generated.withColumn("llm_summary", clean_completion(F.col("_generated"), F.col("_prompt")))
             .drop("_prompt", "_generated"))

@@ -113,7 +113,10 @@ def read_log_lines(spark: SparkSession, log_dir: str) -> DataFrame:
 CSV_WRITE = {"header": "true", "escape": '"', "quoteAll": "false",
              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
              "lineSep": "\n", "encoding": "UTF-8"}
-CSV_READ = {"header": "true", "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
+# Unquoted empty fields are NULLs and quoted empty fields are empty text; a NUL
+# character never occurs in the data, so it serves as the reader's NULL marker.
+CSV_READ = {"header": "true", "escape": '"', "multiLine": "true", "encoding": "UTF-8",
+            "nullValue": "\u0000"}
 
 
 def csv_rows(incident_rows: DataFrame) -> DataFrame:
