@@ -1,0 +1,31 @@
+"""The change gate across micro-batches: a key's last value carried in a state table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fusewatch.operators.ordered import change_gate
+
+LAST = "last_value"
+
+
+def gate_with_state(rows: DataFrame, state: DataFrame, keys: Sequence[str], order: Sequence[str],
+                    value: str, chunk: Column) -> tuple[DataFrame, DataFrame]:
+    """Gate one batch's rows, starting each key from its carried last value.
+
+    ``state`` has ``keys`` and ``last_value``.  Rows of the batch are ordered by
+    ``order`` after the carried value, so a late row is judged on arrival.
+    Returns (kept rows of the batch, new state).
+    """
+    batch = rows.withColumn("_o", F.lit(1)).withColumn("_gchunk", chunk)
+    prior = state.select(*keys, F.col(LAST).alias(value), F.lit(0).alias("_o"),
+                         F.lit(None).cast("bigint").alias("_gchunk"))
+    merged = batch.unionByName(prior, allowMissingColumns=True)
+    kept = change_gate(merged, keys, ["_o", *order], value, chunk=F.col("_gchunk"))
+    kept = kept.where(F.col("_o") == 1).drop("_o", "_gchunk", "_prev", "_chunk")
+    new_state = merged.groupBy(*keys).agg(
+        F.max_by(F.col(value), F.struct("_o", *order)).alias(LAST))
+    return kept, new_state

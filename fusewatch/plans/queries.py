@@ -20,7 +20,9 @@ from fusewatch.plans import files
 from fusewatch.plans import incidents as inc
 from fusewatch.session import cut_lineage, work_folder
 from fusewatch.sources import camera, feeds, incident_log, sinks, topic
-from fusewatch.sources.tables import read_table
+from fusewatch.schemas import FUSED_FILE_RECORD
+from fusewatch.sources.tables import read_table, stream_table
+from fusewatch.streaming import jobs
 
 
 def _threats(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -289,3 +291,81 @@ def summary_report(spark: SparkSession, tables_dir: str, as_of: datetime | None
     rows = cut_lineage(dash.summary_rows(dash.executive_summary(log, as_of or log_as_of(log))))
     sinks.write_reports(rows, work_folder(spark, "summary_report"))
     return rows
+
+
+# Streaming jobs, drained over the stored tables and restarted once.
+
+DRAIN = {"availableNow": True}
+
+
+def _drain(start, *args) -> None:
+    """Run a stream until it has consumed what has landed, then once more as a restart."""
+    for _ in range(2):
+        query = start(*args)
+        query.awaitTermination()
+
+
+def threat_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded topic records with their risk level, produced by the ingest stream."""
+    folder = work_folder(spark, "threat_ingest_stream")
+    source = stream_table(spark, tables_dir, "threat_messages")
+    _drain(jobs.start_ingest, source, folder, DRAIN)
+    return jobs.ingested(spark, folder)
+
+
+def fusion_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fused events appended by the fusion stream (rejects kept apart)."""
+    folder = work_folder(spark, "fusion_stream")
+    _drain(jobs.start_fusion, stream_table(spark, tables_dir, "threat_messages"),
+           stream_table(spark, tables_dir, "camera_readings"), folder, DRAIN)
+    return _fused_columns(jobs.fused_output(spark, folder))
+
+
+def _fused_columns(records: DataFrame) -> DataFrame:
+    return records.select("site_id", "partition", "offset", "ts", "indicator", "type", "confidence",
+                          F.col("URL_SCORE").alias("url_score"),
+                          F.col("VIDEO_SCORE").alias("physical_score"),
+                          F.col("FUSED_SCORE").alias("fused_raw"))
+
+
+def decision_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents of the decision stream reading the fusion stream's JSON output."""
+    fusion_folder = work_folder(spark, "fusion_stream")
+    _drain(jobs.start_fusion, stream_table(spark, tables_dir, "threat_messages"),
+           stream_table(spark, tables_dir, "camera_readings"), fusion_folder, DRAIN)
+    folder = work_folder(spark, "decision_stream")
+    fused = (spark.readStream.schema(FUSED_FILE_RECORD).options(**sinks.JSON_OPTIONS)
+             .option("recursiveFileLookup", "true").json(f"{fusion_folder}/fused"))
+    _drain(jobs.start_decisions, fused, folder, DRAIN)
+    return jobs.decided(spark, folder).select(
+        "site_id", "partition", "offset", "ts", "indicator", "fused_raw", "fused_score", "rl_action",
+        "timestamp", "assets", "llm_summary")
+
+
+def fused_folder_decision_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents decided from result files as they land."""
+    folder = work_folder(spark, "fused_folder_decision_stream")
+    _drain(jobs.start_file_decisions, stream_table(spark, tables_dir, "fusion_files"), folder, DRAIN)
+    return jobs.file_decided(spark, folder)
+
+
+def incident_export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV rows exported once by the export stream, read back."""
+    folder = work_folder(spark, "incident_export_stream")
+    _drain(jobs.start_export, stream_table(spark, tables_dir, "incident_log"), folder, DRAIN)
+    return jobs.exported(spark, folder)
+
+
+def feed_stream_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages the feed stream published to the topic folder."""
+    folder = work_folder(spark, "feed_stream_to_topic")
+    _drain(jobs.start_feed_to_topic, stream_table(spark, tables_dir, "feed_downloads"), folder, DRAIN)
+    return spark.read.parquet(f"{folder}/topic").select(
+        "snapshot_id", "line_pos", F.col("value").cast("string").alias("value"))
+
+
+def frame_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Camera readings counted from frames by the frame stream."""
+    folder = work_folder(spark, "frame_count_stream")
+    _drain(jobs.start_frame_counts, stream_table(spark, tables_dir, "camera_frames"), folder, DRAIN)
+    return spark.read.parquet(f"{folder}/readings")

@@ -1,0 +1,59 @@
+"""Per-batch outputs and state tables of ``foreachBatch`` jobs.
+
+Every micro-batch writes its outputs under ``<folder>/batch=<id>`` with
+overwrite, so a replay of the same batch id replaces rather than duplicates.
+State for batch ``id`` is read from the newest committed ``batch=<k>`` with
+``k < id``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def committed_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the batches whose output under ``folder`` committed."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    ids = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def batch_path(folder: str, batch_id: int) -> str:
+    return f"{folder.rstrip('/')}/batch={batch_id}"
+
+
+def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet",
+                options: dict[str, str] | None = None) -> None:
+    """Write one batch's output, replacing whatever an earlier attempt left."""
+    df.write.mode("overwrite").format(fmt).options(**(options or {})).save(batch_path(folder, batch_id))
+
+
+def read_state(spark: SparkSession, folder: str, batch_id: int, schema: StructType) -> DataFrame:
+    """State as of the end of the newest committed batch before ``batch_id`` (empty if none)."""
+    earlier = [b for b in committed_batches(spark, folder) if b < batch_id]
+    if not earlier:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batch_path(folder, earlier[-1]))
+
+
+def read_batches(spark: SparkSession, folder: str, schema: StructType, fmt: str = "parquet",
+                 options: dict[str, str] | None = None, upto: int | None = None) -> DataFrame:
+    """All committed batch outputs under ``folder`` (optionally only batches <= ``upto``)."""
+    ids = [b for b in committed_batches(spark, folder) if upto is None or b <= upto]
+    if not ids:
+        return spark.createDataFrame([], schema)
+    paths = [batch_path(folder, b) for b in ids]
+    return spark.read.schema(schema).format(fmt).options(**(options or {})).load(paths)
