@@ -198,6 +198,18 @@ FROM inc QUALIFY "rank" <= 10"""
 INCIDENT_CSV_EXPORT_SQL = "WITH " + PARSED + """
 SELECT site_id, seq, "timestamp", fused_score, rl_action, llm_summary,
   CASE WHEN assets IS NULL THEN NULL
-       ELSE '[' || array_to_string(list_transform(assets, a -> '''' || a || ''''), ', ') || ']' END
+       ELSE '[' || array_to_string(list_transform(assets, lambda a: '''' || a || ''''), ', ') || ']' END
     AS assets_text
 FROM inc"""
+
+EXECUTIVE_SUMMARY_SQL = "WITH " + PARSED + """
+SELECT site_id, strftime(max(max(written_at)) OVER (), '%Y-%m-%d %H:%M:%S.%f') AS report_time,
+  count(*) AS total_incidents, arg_max(rl_action, seq) AS latest_action,
+  arg_max(llm_summary, seq) AS latest_summary
+FROM inc GROUP BY site_id"""
+
+SUMMARY_REPORT_SQL = "WITH s AS (" + EXECUTIVE_SUMMARY_SQL.replace("WITH ", "WITH ", 1) + """)
+SELECT site_id, report_time, total_incidents, latest_action,
+  regexp_replace(replace(replace(latest_summary, '\\', '\\\\'), '|', '\\|'), '\r\n|\n|\r', '<br>', 'g')
+    AS analysis_cell
+FROM s"""

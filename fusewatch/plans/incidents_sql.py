@@ -144,3 +144,18 @@ SELECT "partition", "offset",
        ELSE 'ALERT-ADMIN' END || '. Analysis:' AS prompt
 FROM gated WHERE prev IS NULL OR fused_raw <> prev
 """
+
+THREAT_INGEST_SQL = "WITH " + DECODED_RECORDS + """
+SELECT "partition", "offset", "timestamp", indicator, "type", confidence, site_id,
+  confidence * 100.0::DOUBLE AS risk_level FROM dec
+"""
+
+FUSED_JSON_ROUNDTRIP_SQL = "WITH " + FUSED + """
+SELECT "partition", "offset", site_id, ts, indicator, "type", confidence, url_score AS URL_SCORE,
+  physical_score AS VIDEO_SCORE, fused_raw AS FUSED_SCORE FROM fused
+"""
+
+DECISION_STREAM_SQL = "SELECT *, CAST(NULL AS VARCHAR) AS llm_summary FROM (" + INCIDENT_FLAGSHIP_SQL + ")"
+
+INCIDENT_LOG_APPEND_SQL = """SELECT site_id, "partition", "offset", "timestamp", fused_score, rl_action,
+  CAST(NULL AS VARCHAR) AS llm_summary, assets FROM (""" + INCIDENT_FLAGSHIP_SQL + ")"
