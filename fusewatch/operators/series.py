@@ -45,6 +45,13 @@ def _previous(k: int) -> Column:
     return F.when(local_priors >= k, F.col(f"_lag{k}")).otherwise(from_tail)
 
 
+# Chunk number of the state carried in from earlier micro-batches: before every real chunk.
+CARRIED = -(1 << 62)
+
+# Per-key summary of a series prefix, as carried between micro-batches.
+SUMMARY_FIELDS = ["_cnt", "_mean", "_m2", "_sq", "_mx", "_dsum", "_tail"]
+
+
 def running_metrics(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column,
                     x: str = "fused_score") -> DataFrame:
     """Append the running metrics of score column ``x`` (non-NULL) to every row.
@@ -53,6 +60,20 @@ def running_metrics(df: DataFrame, keys: Sequence[str], order: Sequence[str], ch
     var, jit, peak, rms, load, entropy, is_latest.  ``chunk`` must not decrease
     along ``order`` within a key.
     """
+    return running_metrics_with_state(df, keys, order, chunk, x)[0]
+
+
+def running_metrics_with_state(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                               chunk: Column, x: str = "fused_score",
+                               initial: tuple[DataFrame, DataFrame] | None = None
+                               ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Running metrics of rows that continue series summarised by ``initial``.
+
+    ``initial`` is (summary, counts): per key the fields of ``SUMMARY_FIELDS``
+    for all earlier rows, and per key and value ``_xk`` its count ``_xc``.  It is
+    treated as one chunk before every chunk of ``df``.  Returns the rows with
+    their metrics and the summary and counts of the series including ``df``.
+    """
     part = [F.col(k) for k in keys]
     ordering = [F.col(c) for c in order]
     xv = F.col(x)
@@ -60,6 +81,10 @@ def running_metrics(df: DataFrame, keys: Sequence[str], order: Sequence[str], ch
 
     # Occurrences of each value in earlier chunks, as one small map per chunk.
     per_value = base.groupBy(*part, F.col(CHUNK), F.col("_xk")).agg(F.count("*").alias("_xc"))
+    if initial is not None:
+        per_value = per_value.unionByName(
+            initial[1].select(*part, F.lit(CARRIED).cast("bigint").alias(CHUNK), "_xk",
+                              F.col("_xc").cast("bigint").alias("_xc")))
     value_w = Window.partitionBy(*part, F.col("_xk")).orderBy(CHUNK).rowsBetween(UNBOUNDED, -1)
     earlier = per_value.withColumn("_xp", F.coalesce(F.sum("_xc").over(value_w), F.lit(0)))
     occ_map = earlier.where(F.col("_xp") > 0).groupBy(*part, F.col(CHUNK)).agg(
@@ -92,6 +117,9 @@ def running_metrics(df: DataFrame, keys: Sequence[str], order: Sequence[str], ch
         F.max(xv).alias("_mx"), F.sum("_dT").alias("_dsum"),
         F.max_by(F.array(F.col("_lag3"), F.col("_lag2"), F.col("_lag1"), xv),
                  F.col("_ln")).alias("_tail"))
+    if initial is not None:
+        summary = summary.unionByName(initial[0].select(
+            *part, F.lit(CARRIED).cast("bigint").alias(CHUNK), *SUMMARY_FIELDS))
     sw = summary_window(keys)
     before = sw.rowsBetween(UNBOUNDED, -1)
     ref = F.first("_mean").over(sw.rowsBetween(UNBOUNDED, Window.unboundedFollowing))
@@ -166,4 +194,29 @@ def running_metrics(df: DataFrame, keys: Sequence[str], order: Sequence[str], ch
                 round_scaled(entropy_raw, 3)))
             .withColumn("is_latest", F.col("_islast") & (F.col("_ln") == F.col("_cnt"))))
     internal = [c for c in rows.columns if c.startswith("_")]
-    return rows.drop(*internal)
+    return rows.drop(*internal), _summary_state(summary, keys), _count_state(per_value, keys)
+
+
+def _summary_state(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fold per-chunk summaries into one summary per key (Chan's merge around a reference mean)."""
+    part = [F.col(k) for k in keys]
+    whole = summary_window(keys).rowsBetween(UNBOUNDED, Window.unboundedFollowing)
+    ref = summary.withColumn("_ref", F.first("_mean").over(whole))
+    dev = F.col("_cnt") * (F.col("_mean") - F.col("_ref")) * (F.col("_mean") - F.col("_ref"))
+    folded = ref.groupBy(*part).agg(
+        F.sum("_cnt").alias("_cnt"), (F.sum(F.col("_mean") * F.col("_cnt")) / F.sum("_cnt")).alias("_mean"),
+        F.sum("_m2").alias("_m2w"), F.sum(dev).alias("_dev"), F.first("_ref").alias("_ref"),
+        F.sum("_sq").alias("_sq"), F.max("_mx").alias("_mx"), F.sum("_dsum").alias("_dsum"),
+        F.array_sort(F.collect_list(F.struct(F.col(CHUNK), F.col("_tail")))).alias("_tails"))
+    last_four = F.slice("_tails", F.greatest(F.size("_tails") - 3, F.lit(1)), F.lit(4))
+    values = F.filter(F.flatten(F.transform(last_four, lambda t: t["_tail"])), lambda v: v.isNotNull())
+    shift = F.col("_mean") - F.col("_ref")
+    return folded.select(
+        *part, "_cnt", "_mean", (F.col("_m2w") + F.col("_dev") - F.col("_cnt") * shift * shift).alias("_m2"),
+        "_sq", "_mx", "_dsum",
+        F.slice(values, F.greatest(F.size(values) - 3, F.lit(1)), F.lit(4)).alias("_tail"))
+
+
+def _count_state(per_value: DataFrame, keys: Sequence[str]) -> DataFrame:
+    part = [F.col(k) for k in keys]
+    return per_value.groupBy(*part, "_xk").agg(F.sum("_xc").alias("_xc"))

@@ -369,3 +369,10 @@ def frame_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = work_folder(spark, "frame_count_stream")
     _drain(jobs.start_frame_counts, stream_table(spark, tables_dir, "camera_frames"), folder, DRAIN)
     return spark.read.parquet(f"{folder}/readings")
+
+
+def live_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each site's dashboard snapshot as kept current by the live metrics stream."""
+    folder = work_folder(spark, "live_metrics_stream")
+    _drain(jobs.start_live_metrics, stream_table(spark, tables_dir, "incident_log"), folder, DRAIN)
+    return jobs.live_snapshot(spark, folder)

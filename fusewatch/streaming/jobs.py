@@ -321,3 +321,54 @@ def start_frame_counts(frames: DataFrame, folder: str, trigger: Trigger,
 
 __all__ = ["INCIDENT_ASSETS", "ctime_text", "start_decisions", "start_export", "start_feed_to_topic",
            "start_file_decisions", "start_frame_counts", "start_fusion", "start_ingest"]
+
+
+# Live metrics: every site's headline figures and signals, kept current.
+
+METRIC_SUMMARY = StructType([
+    StructField("site_id", LongType()), StructField("_cnt", LongType()),
+    StructField("_mean", DoubleType()), StructField("_m2", DoubleType()),
+    StructField("_sq", DoubleType()), StructField("_mx", DoubleType()),
+    StructField("_dsum", DoubleType()), StructField("_tail", ArrayType(DoubleType()))])
+
+METRIC_COUNTS = StructType([
+    StructField("site_id", LongType()), StructField("_xk", DoubleType()), StructField("_xc", LongType())])
+
+
+def start_live_metrics(log: DataFrame, folder: str, trigger: Trigger,
+                       chunk_ids: int = dash.LOG_CHUNK_IDS) -> StreamingQuery:
+    """Keep each site's dashboard snapshot current as log lines arrive.
+
+    The state of a site is a fixed-size summary of its series (count, mean,
+    M2, sum of squares, peak, entropy sum and last four scores) plus one
+    count per distinct score; each batch continues the sites it touches from
+    that state and writes their new snapshot rows to ``folder/snapshot``.
+    """
+    from fusewatch.operators.ordered import id_chunk
+    from fusewatch.operators.series import running_metrics_with_state
+    spark = log.sparkSession
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        rows = dash.series(df)
+        summary = read_state(spark, f"{folder}/summary", batch_id, METRIC_SUMMARY)
+        counts = read_state(spark, f"{folder}/counts", batch_id, METRIC_COUNTS)
+        metrics, new_summary, new_counts = running_metrics_with_state(
+            rows, ["site_id"], ["seq"], id_chunk(F.col("seq"), chunk_ids), initial=(summary, counts))
+        write_batch(dash.dashboard_snapshot(metrics).withColumn("batch_id", F.lit(batch_id)),
+                    f"{folder}/snapshot", batch_id)
+        write_batch(new_summary.select(*METRIC_SUMMARY.fieldNames()), f"{folder}/summary", batch_id)
+        write_batch(new_counts.select(*METRIC_COUNTS.fieldNames()), f"{folder}/counts", batch_id)
+
+    return _start(log, folder, trigger, batch)
+
+
+def live_snapshot(spark, folder: str) -> DataFrame:
+    """Each site's most recent snapshot row."""
+    from fusewatch.streaming.state import committed_batches
+    ids = committed_batches(spark, f"{folder}/snapshot")
+    if not ids:
+        return spark.createDataFrame([], "site_id long")
+    snaps = spark.read.parquet(*[f"{folder}/snapshot/batch={b}" for b in ids])
+    cols = [c for c in snaps.columns if c not in ("site_id", "batch_id")]
+    newest = snaps.groupBy("site_id").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("s"))
+    return newest.select("site_id", *[F.col("s." + c).alias(c) for c in cols])

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from fusewatch.functions import markdown_cell
 from fusewatch.inference.detection import bright_blob_detector, count_people
 from fusewatch.inference.narrative import narrate
 from fusewatch.plans import dashboard as dash
@@ -76,7 +77,7 @@ def test_report_cell_and_overwrite(spark, scratch):
     text = open(files[0], encoding="utf-8").read()
     assert "| Total Incidents | 5 |" in text and "| AI Analysis | " in text
     cell = spark.createDataFrame([("a|b\\c\r\nd",)], "t string").select(
-        __import__("fusewatch.functions", fromlist=["markdown_cell"]).markdown_cell(F.col("t"))).first()[0]
+        markdown_cell(F.col("t"))).first()[0]
     assert cell == "a\\|b\\\\c<br>d"
 
 
