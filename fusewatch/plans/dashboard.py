@@ -205,3 +205,17 @@ def audit_log(log: DataFrame, limit: int = 10) -> DataFrame:
     return ranked.select("site_id", F.col("rank").cast("int"), "seq", "timestamp", "fused_score",
                          "rl_action", "llm_summary",
                          audit_severity(F.col("fused_score"), F.col("rl_action")).alias("severity"))
+
+
+def dashboard_refresh(log: DataFrame, chunk_ids: int = LOG_CHUNK_IDS) -> dict[str, DataFrame]:
+    """One dashboard refresh: snapshot, audit log and score series from one state of the log.
+
+    The log is stored once (in the checkpoint folder) before anything is
+    computed, so lines appended while the refresh runs appear in none of its
+    parts rather than in some of them.
+    """
+    from fusewatch.session import cut_lineage
+    state = cut_lineage(log)
+    metrics = site_metrics(state, chunk_ids)
+    return {"snapshot": dashboard_snapshot(metrics), "audit_log": audit_log(state),
+            "score_series": score_series(metrics)}

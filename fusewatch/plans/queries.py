@@ -185,7 +185,8 @@ def kpi_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dash.dashboard_snapshot(_metrics(spark, tables_dir))
+    """Headline figures and the twelve signals of every site, from one refresh of the log."""
+    return dash.dashboard_refresh(_log(spark, tables_dir))["snapshot"]
 
 
 def critical_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -376,3 +377,19 @@ def live_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = work_folder(spark, "live_metrics_stream")
     _drain(jobs.start_live_metrics, stream_table(spark, tables_dir, "incident_log"), folder, DRAIN)
     return jobs.live_snapshot(spark, folder)
+
+
+def incident_narratives(spark: SparkSession, tables_dir: str, generator_factory,
+                        max_new_tokens: int = 25) -> DataFrame:
+    """Narratives of the flagship's incidents, generated once and stored before use.
+
+    ``generator_factory`` builds the text generator on each executor task.
+    Generation is not repeatable, so the narrated incidents are written to a
+    table first and every reader gets that table.
+    """
+    from fusewatch.inference.narrative import narrate
+    rows = inc.incidents(*_threats(spark, tables_dir))
+    path = work_folder(spark, "incident_narratives")
+    narrate(rows, generator_factory, max_new_tokens).write.parquet(path)
+    return spark.read.parquet(path).select("site_id", "partition", "offset", "fused_score",
+                                           "rl_action", "llm_summary")
