@@ -157,3 +157,29 @@ def change_gate(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     out = joined.withColumn(prev, previous)
     return (out.where(F.col(prev).isNull() | (F.col(value) != F.col(prev)))
             .drop("_pl", "_first", "_pc"))
+
+
+# Rows a chunk should hold on average for the densest key, and the widest chunk allowed.
+TARGET_CHUNK_ROWS = 1_000_000
+MAX_CHUNK_SECONDS = 7 * 24 * 3600
+
+
+def peak_rate(df: DataFrame, group: Sequence[str], ts: str, weight: str | None = None) -> DataFrame:
+    """One row: the highest rows-per-second of any group over its own time span.
+
+    With ``weight`` each row counts as that many rows (e.g. the lines of a file).
+    """
+    per_group = df.groupBy(*group).agg(
+        (F.sum(weight) if weight else F.count("*")).alias("_n"),
+        (F.unix_micros(F.max(ts).cast("timestamp")) - F.unix_micros(F.min(ts).cast("timestamp")))
+        .alias("_span"))
+    rate = F.col("_n") / F.greatest(F.col("_span") / F.lit(1e6), F.lit(1.0))
+    return per_group.agg(F.max(rate).alias("rate"))
+
+
+def chunk_seconds_for(rates: list[float], target_rows: int = TARGET_CHUNK_ROWS) -> int:
+    """Chunk width in seconds so that ``sum(rates)`` rows per second fill about ``target_rows``."""
+    total = sum(r for r in rates if r)
+    if total <= 0:
+        return MAX_CHUNK_SECONDS
+    return int(min(MAX_CHUNK_SECONDS, max(1, target_rows // total)))

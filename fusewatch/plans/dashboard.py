@@ -18,15 +18,16 @@ from fusewatch.functions.numeric import round_scaled
 from fusewatch.functions.scoring import audit_severity, is_lockdown
 from fusewatch.functions.text import markdown_cell
 from fusewatch.functions.timefmt import report_time_text
-from fusewatch.operators.ordered import id_chunk, time_chunk
+from fusewatch.operators.ordered import chunk_seconds_for, id_chunk, peak_rate, time_chunk
 from fusewatch.operators.series import WARM_UP, running_metrics
 from fusewatch.operators.signals import derived_columns, signal_rows, with_signals
 from fusewatch.sources.incident_log import incidents
 
 # At most this many consecutive log ids share a chunk of one site's series.
 LOG_CHUNK_IDS = 1 << 18
-# The estate series is chunked by write time instead.
-ESTATE_CHUNK_SECONDS = 600
+# The estate series is chunked by write time instead; ``None`` derives the width
+# from the log's write rate.
+ESTATE_CHUNK_SECONDS = None
 
 KPI_COLUMNS = ["site_id", "seq", "fused_score", "rl_action", "forecast", "entropy", "z",
                "stat_state", "status"]
@@ -44,8 +45,11 @@ def site_metrics(log: DataFrame, chunk_ids: int = LOG_CHUNK_IDS) -> DataFrame:
     return running_metrics(series(log), ["site_id"], ["seq"], id_chunk(F.col("seq"), chunk_ids))
 
 
-def estate_metrics(log: DataFrame, chunk_seconds: int = ESTATE_CHUNK_SECONDS) -> DataFrame:
+def estate_metrics(log: DataFrame, chunk_seconds: int | None = ESTATE_CHUNK_SECONDS) -> DataFrame:
     """Running metrics of the whole estate as one series ordered by (written_at, seq)."""
+    if chunk_seconds is None:
+        rate = peak_rate(log.select("written_at"), [], "written_at").first()["rate"] or 0.0
+        chunk_seconds = chunk_seconds_for([rate])
     return running_metrics(series(log), [], ["written_at", "seq"],
                            time_chunk(F.col("written_at"), chunk_seconds))
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from fusewatch.functions.numeric import round_exact
 from fusewatch.functions.scoring import response_action
-from fusewatch.operators.ordered import change_gate, time_chunk
-from fusewatch.sources.fusion_files import first_line_scores, scan_lines
+from fusewatch.operators.ordered import chunk_seconds_for, change_gate, peak_rate, time_chunk
+from fusewatch.sources.fusion_files import content_lines, first_line_scores, scan_lines, site_from_path
 from fusewatch.sources.incident_log import INCIDENT_FIELDS
 
-FILE_CHUNK_SECONDS = 3600
+# ``None`` derives the chunk width from the densest site's lines per second.
+FILE_CHUNK_SECONDS = None
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DECISION_COLUMNS = ["site_id", "path", "line_no", "score", "fused_score", "rl_action", "event_time"]
 
@@ -35,7 +36,14 @@ def latest_score_poll(files: DataFrame) -> DataFrame:
             .where(F.col("score").isNotNull()))
 
 
-def decisions(lines: DataFrame, chunk_seconds: int = FILE_CHUNK_SECONDS) -> DataFrame:
+def derive_chunk_seconds(files: DataFrame) -> int:
+    """Chunk width for result files: the densest site's lines per second, from line counts only."""
+    counted = files.select(site_from_path(F.col("path")).alias("site_id"), "modificationTime",
+                           F.size(content_lines(F.col("content"))).alias("n"))
+    return chunk_seconds_for([peak_rate(counted, ["site_id"], "modificationTime", "n").first()["rate"] or 0.0])
+
+
+def decisions(lines: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     """Incidents of scored lines: one per change of a site's score."""
     events = lines.where(F.col("score").isNotNull())
     kept = change_gate(events, ["site_id"], ["modificationTime", "path", "line_no"], "score",
@@ -48,7 +56,10 @@ def decisions(lines: DataFrame, chunk_seconds: int = FILE_CHUNK_SECONDS) -> Data
         .cast("timestamp_ntz").alias("event_time"))
 
 
-def fused_folder_decisions(files: DataFrame, chunk_seconds: int = FILE_CHUNK_SECONDS) -> DataFrame:
+def fused_folder_decisions(files: DataFrame, chunk_seconds: int | None = FILE_CHUNK_SECONDS) -> DataFrame:
+    """Incidents of a folder of result files, per site in (modificationTime, path, line_no) order."""
+    if chunk_seconds is None:
+        chunk_seconds = derive_chunk_seconds(files)
     return decisions(scan_lines(files), chunk_seconds)
 
 

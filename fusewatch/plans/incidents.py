@@ -19,16 +19,16 @@ from fusewatch.functions.numeric import round_exact
 from fusewatch.functions.scoring import fuse, physical_risk, response_action, url_risk
 from fusewatch.functions.text import alert_prompt
 from fusewatch.functions.timefmt import ctime_text
-from fusewatch.operators.ordered import asof_latest
+from fusewatch.operators.ordered import TARGET_CHUNK_ROWS, asof_latest, chunk_seconds_for, peak_rate
 from fusewatch.schemas import INCIDENT_ASSETS
 from fusewatch.sources.camera import usable_readings
 from fusewatch.sources.topic import (
     decode_records, distinct_records, is_valid_event, reject_reason)
 
-# Width of the time chunks that bound the rows of one site in one task.
-SITE_CHUNK_SECONDS = 3600
-# One series over the whole estate is denser, so its chunks are narrower.
-GLOBAL_CHUNK_SECONDS = 60
+# Width of the time chunks that bound the rows of one site in one task.  ``None``
+# derives the width from the data (see ``derive_chunk_seconds``).
+SITE_CHUNK_SECONDS = None
+GLOBAL_CHUNK_SECONDS = None
 
 EVENT_COLUMNS = ["site_id", "topic", "partition", "offset", "ts", "timestamp", "indicator",
                  "type", "confidence"]
@@ -69,14 +69,34 @@ def event_score(event: Column, reading: Column) -> Column:
                 physical_risk(reading["person_count"]))
 
 
+def derive_chunk_seconds(raw: DataFrame, readings: DataFrame, keyed: bool,
+                  target_rows: int = TARGET_CHUNK_ROWS) -> int:
+    """Time-chunk width that keeps the densest series near ``target_rows`` rows per chunk.
+
+    A site's records all share one topic partition, so the densest partition
+    bounds the event rate of any site without decoding payloads; readings are
+    grouped by site directly.  Without keys the whole estate is one series.
+    One small aggregate row per input comes back to the driver.
+    """
+    if keyed:
+        ev = peak_rate(raw.select("topic", "partition", "timestamp"), ["topic", "partition"], "timestamp")
+        rd = peak_rate(readings.select("site_id", "ts"), ["site_id"], "ts")
+    else:
+        ev = peak_rate(raw.select("timestamp"), [], "timestamp")
+        rd = peak_rate(readings.select("ts"), [], "ts")
+    return chunk_seconds_for([ev.first()["rate"] or 0.0, rd.first()["rate"] or 0.0], target_rows)
+
+
 def attach_readings(raw: DataFrame, readings: DataFrame, keys: Sequence[str] = ("site_id",),
-                    chunk_seconds: int = SITE_CHUNK_SECONDS, gate: bool = False) -> DataFrame:
+                    chunk_seconds: int | None = SITE_CHUNK_SECONDS, gate: bool = False) -> DataFrame:
     """Valid distinct events, each with the latest usable reading at or before it.
 
     With no ``keys`` the readings of all sites form one series, as does every
     event, valid or not in its site.  Exact copies of a record are dropped in
     the same scan that attaches the readings.
     """
+    if chunk_seconds is None:
+        chunk_seconds = derive_chunk_seconds(raw, readings, keyed=bool(keys))
     events = valid_events(raw, need_site=bool(keys))
     rd = usable_readings(readings).select(*keys, "ts", "reading_id", *READING_COLUMNS)
     tie = ("offset", "partition") if keys else ("partition", "offset")
@@ -94,7 +114,7 @@ def score(attached: DataFrame) -> DataFrame:
 
 
 def physical_asof_join(raw: DataFrame, readings: DataFrame,
-                       chunk_seconds: int = SITE_CHUNK_SECONDS) -> DataFrame:
+                       chunk_seconds: int | None = SITE_CHUNK_SECONDS) -> DataFrame:
     """Valid events with the reading that sets their physical score (NULLs if none)."""
     return attach_readings(raw, readings, chunk_seconds=chunk_seconds).select(
         "partition", "offset", "site_id", "ts",
@@ -109,13 +129,13 @@ FUSED_COLUMNS = ["site_id", "partition", "offset", "ts", "indicator", "type", "c
 
 
 def fused_scored(raw: DataFrame, readings: DataFrame, keys: Sequence[str] = ("site_id",),
-                 chunk_seconds: int = SITE_CHUNK_SECONDS, gate: bool = False) -> DataFrame:
+                 chunk_seconds: int | None = SITE_CHUNK_SECONDS, gate: bool = False) -> DataFrame:
     """Scored events; with ``gate`` also the previous event's fused score as ``_prev_score``."""
     return score(attach_readings(raw, readings, keys, chunk_seconds, gate=gate))
 
 
 def fused_events(raw: DataFrame, readings: DataFrame,
-                 chunk_seconds: int = SITE_CHUNK_SECONDS) -> DataFrame:
+                 chunk_seconds: int | None = SITE_CHUNK_SECONDS) -> DataFrame:
     """One fused event per valid distinct record."""
     return fused_scored(raw, readings, chunk_seconds=chunk_seconds).select(*FUSED_COLUMNS)
 
@@ -141,7 +161,7 @@ def changed(scored: DataFrame) -> DataFrame:
 
 
 def incidents(raw: DataFrame, readings: DataFrame,
-              chunk_seconds: int = SITE_CHUNK_SECONDS) -> DataFrame:
+              chunk_seconds: int | None = SITE_CHUNK_SECONDS) -> DataFrame:
     """One incident per change of a site's fused score, with its response action.
 
     Sites are ordered by (ts, offset); the first event of a site is kept and
@@ -152,7 +172,7 @@ def incidents(raw: DataFrame, readings: DataFrame,
 
 
 def global_incidents(raw: DataFrame, readings: DataFrame,
-                     chunk_seconds: int = GLOBAL_CHUNK_SECONDS) -> DataFrame:
+                     chunk_seconds: int | None = GLOBAL_CHUNK_SECONDS) -> DataFrame:
     """Incidents of one series over the whole estate: one camera score, one gate."""
     scored = fused_scored(raw, readings, keys=(), chunk_seconds=chunk_seconds, gate=True)
     return incident_fields(changed(scored))

@@ -24,7 +24,7 @@ from fusewatch.functions.scoring import response_action, risk_level
 from fusewatch.functions.timefmt import ctime_text
 from fusewatch.inference import detection
 from fusewatch.operators.gate_state import LAST, gate_with_state
-from fusewatch.operators.ordered import time_chunk
+from fusewatch.operators.ordered import chunk_seconds_for, peak_rate, time_chunk
 from fusewatch.plans import dashboard as dash
 from fusewatch.plans import files as file_plans
 from fusewatch.plans import incidents as inc
@@ -59,6 +59,13 @@ INCIDENT_SCHEMA = StructType([
 SITE_STATE = StructType([StructField("site_id", LongType()), StructField(LAST, DoubleType())])
 
 
+def _width(df: DataFrame, keys: list[str], ts: str, given: int | None) -> int:
+    """Chunk width of one micro-batch: given, or derived from its densest key."""
+    if given:
+        return given
+    return chunk_seconds_for([peak_rate(df.select(*keys, ts), keys, ts).first()["rate"] or 0.0])
+
+
 def _start(df: DataFrame, folder: str, trigger: Trigger,
            batch_fn: Callable[[DataFrame, int], None]) -> StreamingQuery:
     return (df.writeStream.foreachBatch(batch_fn)
@@ -109,7 +116,7 @@ def ingested(spark, folder: str) -> DataFrame:
 # Fusion: score arriving events against every reading seen so far.
 
 def start_fusion(records: DataFrame, readings: DataFrame, folder: str, trigger: Trigger,
-                 chunk_seconds: int = inc.SITE_CHUNK_SECONDS) -> StreamingQuery:
+                 chunk_seconds: int | None = inc.SITE_CHUNK_SECONDS) -> StreamingQuery:
     """Fuse arriving threat records with camera readings into ``folder/fused`` (JSON lines).
 
     Readings of every batch are kept under ``folder/readings``; an event is
@@ -152,7 +159,7 @@ def fusion_rejects(spark, folder: str) -> DataFrame:
 
 def start_decisions(fused: DataFrame, folder: str, trigger: Trigger,
                     narrator: Callable[[DataFrame], DataFrame] | None = None,
-                    chunk_seconds: int = inc.SITE_CHUNK_SECONDS) -> StreamingQuery:
+                    chunk_seconds: int | None = inc.SITE_CHUNK_SECONDS) -> StreamingQuery:
     """Turn a stream of fused events into incidents appended to ``folder/log``.
 
     Each site's last fused score is state (``folder/state``), so a score that
@@ -166,8 +173,9 @@ def start_decisions(fused: DataFrame, folder: str, trigger: Trigger,
         events = df.select("site_id", "partition", "offset", "ts", "indicator",
                            F.col("FUSED_SCORE").alias("fused_raw"))
         state = read_state(spark, f"{folder}/state", batch_id, SITE_STATE)
+        width = _width(events, ["site_id"], "ts", chunk_seconds)
         kept, new_state = gate_with_state(events, state, ["site_id"], ["ts", "offset", "partition"],
-                                          "fused_raw", time_chunk(F.col("ts"), chunk_seconds))
+                                          "fused_raw", time_chunk(F.col("ts"), width))
         rows = inc.incident_fields(kept)
         rows = narrator(rows) if narrator else rows.withColumn(
             "llm_summary", F.lit(None).cast("string"))
@@ -194,7 +202,7 @@ FILE_INCIDENT_SCHEMA = StructType([
 
 
 def start_file_decisions(files: DataFrame, folder: str, trigger: Trigger,
-                         chunk_seconds: int = file_plans.FILE_CHUNK_SECONDS) -> StreamingQuery:
+                         chunk_seconds: int | None = file_plans.FILE_CHUNK_SECONDS) -> StreamingQuery:
     """Decide on result files as they land, in (modificationTime, path) order per batch."""
     spark = files.sparkSession
 
@@ -203,7 +211,8 @@ def start_file_decisions(files: DataFrame, folder: str, trigger: Trigger,
         state = read_state(spark, f"{folder}/state", batch_id, SITE_STATE)
         kept, new_state = gate_with_state(
             lines, state, ["site_id"], ["modificationTime", "path", "line_no"], "score",
-            time_chunk(F.col("modificationTime"), chunk_seconds))
+            time_chunk(F.col("modificationTime"),
+                       chunk_seconds or file_plans.derive_chunk_seconds(df)))
         rows = kept.select(
             "site_id", "path", "line_no", "score", round_exact(F.col("score"), 2).alias("fused_score"),
             response_action(F.col("score")).alias("rl_action"),

@@ -84,3 +84,16 @@ def test_alert_prompts(spark, scale):
     raw, rd = _inputs(spark, d)
     assert_matches(inc.prompts(inc.incidents(raw, rd)), duck(d, ref.ALERT_PROMPTS_SQL),
                    ["partition", "offset"])
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_derived_chunks_split_dense_sites(spark, scale):
+    d = data_dir(scale)
+    raw, rd = _inputs(spark, d)
+    width = inc.derive_chunk_seconds(raw, rd, keyed=True, target_rows=3)
+    assert width < 3600 * 24
+    assert_matches(inc.incidents(raw, rd, chunk_seconds=width), duck(d, ref.INCIDENT_FLAGSHIP_SQL),
+                   ["partition", "offset"])
+    wide = inc.derive_chunk_seconds(raw, rd, keyed=False, target_rows=50)
+    assert_matches(inc.global_incidents(raw, rd, chunk_seconds=wide), duck(d, ref.GLOBAL_INCIDENTS_SQL),
+                   ["partition", "offset"])
