@@ -115,14 +115,23 @@ def ingested(spark, folder: str) -> DataFrame:
 
 # Fusion: score arriving events against every reading seen so far.
 
+LATENESS = dt.timedelta(days=7)
+
+CLOCK_STATE = StructType([StructField("max_event_ts", TimestampNTZType())])
+
+
 def start_fusion(records: DataFrame, readings: DataFrame, folder: str, trigger: Trigger,
-                 chunk_seconds: int | None = inc.SITE_CHUNK_SECONDS) -> StreamingQuery:
+                 chunk_seconds: int | None = inc.SITE_CHUNK_SECONDS,
+                 lateness: dt.timedelta = LATENESS) -> StreamingQuery:
     """Fuse arriving threat records with camera readings into ``folder/fused`` (JSON lines).
 
-    Readings of every batch are kept under ``folder/readings``; an event is
-    scored with the latest reading of its site at or before it among all
-    readings that arrived up to its batch.  Records that fail validation go
-    only to ``folder/rejects``.
+    An event is scored with the latest reading of its site at or before it
+    among the readings that arrived up to its batch.  The readings kept as
+    state (``folder/readings``) are those newer than the watermark (the
+    newest event time seen minus ``lateness``) plus each site's latest reading
+    before it, so the state stays bounded; an event later than ``lateness``
+    is scored against that compacted history.  Records that fail validation
+    go only to ``folder/rejects``.
     """
     spark = records.sparkSession
     tagged = (records.select(F.lit("event").alias("kind"), F.struct(*records.columns).alias("rec"),
@@ -133,9 +142,10 @@ def start_fusion(records: DataFrame, readings: DataFrame, folder: str, trigger:
 
     def batch(df: DataFrame, batch_id: int) -> None:
         raw = df.where(F.col("kind") == "event").select("rec.*")
-        new_readings = df.where(F.col("kind") == "reading").select("rd.*")
-        write_batch(new_readings, f"{folder}/readings", batch_id)
-        history = read_batches(spark, f"{folder}/readings", CAMERA_READING, upto=batch_id)
+        new_readings = df.where(F.col("kind") == "reading").select("rd.*").where(
+            F.col("person_count").isNotNull())
+        kept = read_state(spark, f"{folder}/readings", batch_id, CAMERA_READING)
+        history = kept.unionByName(new_readings)
         decoded = decode_records(raw.dropDuplicates(RECORD_ID))
         rejects = (decoded.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull())
                    .select(*REJECT_SCHEMA.fieldNames()))
@@ -144,6 +154,21 @@ def start_fusion(records: DataFrame, readings: DataFrame, folder: str, trigger:
         write_batch(sinks.fused_records(fused), f"{folder}/fused", batch_id, "json",
                     sinks.JSON_OPTIONS)
 
+        clock = read_state(spark, f"{folder}/clock", batch_id, CLOCK_STATE)
+        newest = clock.unionByName(raw.select(F.max("timestamp").alias("max_event_ts"))).agg(
+            F.max("max_event_ts").alias("max_event_ts"))
+        write_batch(newest, f"{folder}/clock", batch_id)
+        mark = spark.read.parquet(f"{folder}/clock/batch={batch_id}").first()["max_event_ts"]
+        if mark is None:
+            write_batch(history, f"{folder}/readings", batch_id)
+            return
+        watermark = F.lit(mark - lateness).cast("timestamp_ntz")
+        recent = history.where(F.col("ts") >= watermark)
+        before = (history.where(F.col("ts") < watermark).groupBy("site_id")
+                  .agg(F.max_by(F.struct(*CAMERA_READING.fieldNames()), F.struct("ts", "reading_id")).alias("r"))
+                  .select("r.*"))
+        write_batch(recent.unionByName(before), f"{folder}/readings", batch_id)
+
     return _start(tagged, folder, trigger, batch)
 
 

@@ -1,5 +1,6 @@
 """Streams over several micro-batches and a restart give the batch results."""
 
+import datetime as dt
 import os
 import uuid
 
@@ -61,10 +62,12 @@ def test_ingest_stream(spark, scratch):
                    ["partition", "offset"])
 
 
-def test_fusion_and_decision_streams(spark, scratch):
+@pytest.mark.parametrize("lateness_hours", [1, 24 * 7])
+def test_fusion_and_decision_streams(spark, scratch, lateness_hours):
     def start(tables, folder):
         return jobs.start_fusion(stream_table(spark, tables, "threat_messages", 1),
-                                 stream_table(spark, tables, "camera_readings", 1), folder, DRAIN)
+                                 stream_table(spark, tables, "camera_readings", 1), folder, DRAIN,
+                                 lateness=dt.timedelta(hours=lateness_hours))
     folder = _run_twice(spark, scratch, [("threat_messages", "timestamp"), ("camera_readings", "ts")], start)
     raw, rd = read_table(spark, SRC, "threat_messages"), read_table(spark, SRC, "camera_readings")
     fused = jobs.fused_output(spark, folder).select(
