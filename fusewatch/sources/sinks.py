@@ -154,3 +154,12 @@ def write_reports(summary_rows: DataFrame, path: str) -> None:
     """Overwrite one Markdown report per site (only the sites present are replaced)."""
     (report_text(summary_rows).repartition("site_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("site_id").text(path))
+
+
+def start_console(stream: DataFrame, checkpoint: str, trigger: dict | None = None,
+                  rows: int = 20):
+    """Print every micro-batch of a stream in append mode, with a checkpoint."""
+    return (stream.writeStream.outputMode("append").format("console")
+            .option("numRows", str(rows)).option("truncate", "false")
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
+            .start())
