@@ -100,3 +100,23 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system the cluster uses for it."""
+    fs, p = _filesystem(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of ``folder`` (empty if it does not exist)."""
+    fs, p = _filesystem(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(p)]

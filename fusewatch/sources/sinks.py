@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fusewatch.functions.text import assets_text, markdown_cell
 from fusewatch.schemas import FUSED_FILE_RECORD, INCIDENT_ASSETS
+from fusewatch.session import list_names, path_exists
 
 NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": NTZ_FORMAT}
@@ -88,21 +89,12 @@ def _complete_pending(spark: SparkSession, ledger_dir: str, lines_dir: str) -> N
             done.select(F.col("line").alias("value")).write.mode("overwrite").text(f"{lines_dir}/run={run}")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+    return path_exists(spark, path)
 
 
 def _runs(spark: SparkSession, folder: str) -> list[str]:
-    fs, p = _fs(spark, folder)
-    names = [s.getPath().getName() for s in fs.listStatus(p)]
-    return sorted(n.split("=", 1)[1] for n in names if n.startswith("run="))
+    return sorted(n.split("=", 1)[1] for n in list_names(spark, folder) if n.startswith("run="))
 
 
 def read_log_lines(spark: SparkSession, log_dir: str) -> DataFrame:

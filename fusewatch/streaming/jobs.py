@@ -21,14 +21,13 @@ from pyspark.sql.types import (
 
 from fusewatch.functions.numeric import round_exact
 from fusewatch.functions.scoring import response_action, risk_level
-from fusewatch.functions.timefmt import ctime_text
 from fusewatch.inference import detection
 from fusewatch.operators.gate_state import LAST, gate_with_state
 from fusewatch.operators.ordered import chunk_seconds_for, peak_rate, time_chunk
 from fusewatch.plans import dashboard as dash
 from fusewatch.plans import files as file_plans
 from fusewatch.plans import incidents as inc
-from fusewatch.schemas import CAMERA_READING, FUSED_FILE_RECORD, INCIDENT_ASSETS
+from fusewatch.schemas import CAMERA_READING, FUSED_FILE_RECORD
 from fusewatch.sources import camera, feeds, incident_log, sinks
 from fusewatch.sources.fusion_files import scan_lines
 from fusewatch.sources.topic import RECORD_ID, decode_records, reject_reason
@@ -353,9 +352,6 @@ def start_frame_counts(frames: DataFrame, folder: str, trigger: Trigger,
             .option("path", f"{folder}/readings").trigger(**trigger).start())
 
 
-__all__ = ["INCIDENT_ASSETS", "ctime_text", "start_decisions", "start_export", "start_feed_to_topic",
-           "start_file_decisions", "start_frame_counts", "start_fusion", "start_ingest"]
-
 
 # Live metrics: every site's headline figures and signals, kept current.
 

@@ -11,22 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+from fusewatch.session import list_names, path_exists
 
 
 def committed_batches(spark: SparkSession, folder: str) -> list[int]:
     """Ids of the batches whose output under ``folder`` committed."""
-    fs, p = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
     ids = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+    for name in list_names(spark, folder):
+        if name.startswith("batch=") and path_exists(spark, f"{folder.rstrip('/')}/{name}/_SUCCESS"):
             ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
 
