@@ -28,18 +28,25 @@ def is_json_object(text: Column) -> Column:
         F.lit(False))
 
 
-def parse_json_object(text: Column, schema: StructType) -> Column:
-    """Struct of the schema's fields; all fields NULL when ``text`` is not an object."""
+def parse_json_object(text: Column, schema: StructType, is_object: Column | None = None) -> Column:
+    """Struct of the schema's fields; all fields NULL when ``text`` is not an object.
+
+    ``is_object`` may pass an already computed ``is_json_object(text)`` column.
+    """
     parsed = F.from_json(text, schema, STRICT_JSON)
     empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return F.when(is_json_object(text), parsed).otherwise(empty)
+    flag = is_json_object(text) if is_object is None else is_object
+    return F.when(flag, parsed).otherwise(empty)
 
 
-def evaluate_once(df: DataFrame) -> DataFrame:
+def evaluate_once(df: DataFrame, expensive: list[str]) -> DataFrame:
     """Stop the optimizer from copying expensive column expressions into later filters.
 
     A filter on a parsed field is normally rewritten in terms of the parser
-    call itself, so a document is parsed once per predicate.  Passing the rows
-    through a one-row generator keeps each parse evaluated exactly once.
+    call itself, so a document is parsed once per predicate.  Passing the
+    ``expensive`` columns through a one-row generator keeps each parse
+    evaluated exactly once; the other columns pass beside the generator, so
+    unused ones are still pruned from the scan.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    cheap = [c for c in df.columns if c not in expensive]
+    return df.select(*cheap, F.inline(F.array(F.struct(*[F.col(c) for c in expensive]))))

@@ -28,10 +28,11 @@ def content_lines(content: Column) -> Column:
         F.split(F.regexp_replace(text, r"\n\z", ""), "\n", -1))
 
 
-def line_score(line: Column, fused_score: Column) -> Column:
+def line_score(line: Column, fused_score: Column, is_object: Column | None = None) -> Column:
     """Score of a line: FUSED_SCORE if a number, 0.0 if the object lacks the key, else NULL."""
     has_key = F.coalesce(F.array_contains(F.json_object_keys(line), "FUSED_SCORE"), F.lit(False))
-    return (F.when(~is_json_object(line), F.lit(None).cast("double"))
+    flag = is_json_object(line) if is_object is None else is_object
+    return (F.when(~flag, F.lit(None).cast("double"))
             .when(~has_key, F.lit(0.0))
             .otherwise(fused_score))
 
@@ -41,21 +42,26 @@ def scan_lines(files: DataFrame) -> DataFrame:
     exploded = files.select(
         "path", site_from_path(F.col("path")).alias("site_id"), "modificationTime",
         F.posexplode(content_lines(F.col("content"))).alias("line_no", "line"))
-    parsed = exploded.select("*", parse_json_object(F.col("line"), FUSED_LINE).alias("f"))
+    flagged = exploded.select("*", is_json_object(F.col("line")).alias("_obj"))
+    parsed = flagged.select("*", parse_json_object(F.col("line"), FUSED_LINE, F.col("_obj")).alias("f"))
     return evaluate_once(parsed.select(
         "path", "site_id", "modificationTime", F.col("line_no").cast("int").alias("line_no"),
         *[F.col("f." + c).alias(c) for c in FUSED_FIELDS],
-        line_score(F.col("line"), F.col("f.FUSED_SCORE")).alias("score")))
+        line_score(F.col("line"), F.col("f.FUSED_SCORE"), F.col("_obj")).alias("score")),
+        [*FUSED_FIELDS, "score"])
 
 
 def first_line_scores(files: DataFrame) -> DataFrame:
     """Each non-empty file with the score of its first line (NULL if skipped)."""
     text = F.call_function("make_valid_utf8", F.col("content").cast("string"))
     first = F.substring_index(text, "\n", 1)
-    f = parse_json_object(first, FUSED_LINE)
-    return (files.where(F.col("length") > 0)
-            .select("path", site_from_path(F.col("path")).alias("site_id"), "modificationTime",
-                    line_score(first, f["FUSED_SCORE"]).alias("score")))
+    lines = (files.where(F.col("length") > 0)
+             .select("path", site_from_path(F.col("path")).alias("site_id"), "modificationTime",
+                     first.alias("_first"))
+             .withColumn("_obj", is_json_object(F.col("_first"))))
+    f = parse_json_object(F.col("_first"), FUSED_LINE, F.col("_obj"))
+    return lines.select("path", "site_id", "modificationTime",
+                        line_score(F.col("_first"), f["FUSED_SCORE"], F.col("_obj")).alias("score"))
 
 
 def list_files(spark: SparkSession, folder: str, glob: str = "*.json") -> DataFrame:

@@ -20,9 +20,9 @@ INCIDENT_FIELDS = [f.name for f in INCIDENT_LINE.fields]
 def parse_log(log: DataFrame) -> DataFrame:
     """Every log line with ``parsed`` and the five incident fields (NULL for rejects)."""
     return evaluate_once(
-        log.select("*", is_json_object(F.col("line")).alias("parsed"),
-                   parse_json_object(F.col("line"), INCIDENT_LINE).alias("i"))
-        .select(*log.columns, "parsed", "i.*"))
+        log.select("*", is_json_object(F.col("line")).alias("parsed"))
+        .select("*", parse_json_object(F.col("line"), INCIDENT_LINE, F.col("parsed")).alias("i"))
+        .select(*log.columns, "parsed", "i.*"), ["parsed", *INCIDENT_FIELDS])
 
 
 def incidents(log: DataFrame) -> DataFrame:

@@ -33,10 +33,10 @@ def decode_records(raw: DataFrame) -> DataFrame:
     decoded = (raw
                .select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
                        text.alias("raw_value"))
-               .select("*", is_json_object(F.col("raw_value")).alias("parsed"),
-                       parse_json_object(F.col("raw_value"), THREAT_PAYLOAD).alias("p"))
+               .select("*", is_json_object(F.col("raw_value")).alias("parsed"))
+               .select("*", parse_json_object(F.col("raw_value"), THREAT_PAYLOAD, F.col("parsed")).alias("p"))
                .select("topic", "partition", "offset", "ts", "p.*", "raw_value", "parsed"))
-    return evaluate_once(decoded)
+    return evaluate_once(decoded, [f.name for f in THREAT_PAYLOAD.fields] + ["parsed"])
 
 
 def distinct_records(raw: DataFrame) -> DataFrame:
