@@ -156,7 +156,7 @@ def running_metrics_with_state(df: DataFrame, keys: Sequence[str], order: Sequen
     rows = (rows
             .withColumn("n", (F.coalesce(F.col("_pcnt"), F.lit(0)) + F.col("_ln")).cast("bigint"))
             .withColumn("mu", mean)
-            .withColumn("sigma", F.sqrt(F.greatest(m2, F.lit(0.0)) / nab)))
+            .withColumn("sigma", F.when(nab > 0, F.sqrt(F.greatest(m2, F.lit(0.0)) / nab))))
     for k in range(1, 5):
         rows = rows.withColumn(f"_x{k}", _previous(k))
     n = F.col("n")
