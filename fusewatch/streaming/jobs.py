@@ -92,13 +92,22 @@ def start_ingest(records: DataFrame, folder: str, trigger: Trigger,
     def batch(df: DataFrame, batch_id: int) -> None:
         decoded = decode_records(df.dropDuplicates(RECORD_ID)).withColumn(
             "risk_level", risk_level(F.col("confidence")))
+        # One offset range per topic partition of this batch: as many rows as the
+        # topic has partitions, so they become literal filters that let Parquet
+        # statistics skip earlier output outside the ranges.
         ranges = df.groupBy("topic", "partition").agg(
-            F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-        earlier = read_batches(spark, out, INGEST_SCHEMA, upto=batch_id - 1)
-        seen = (earlier.join(ranges, ["topic", "partition"])
-                .where(F.col("offset").between(F.col("lo"), F.col("hi"))).select(*RECORD_ID))
-        fresh = decoded.join(seen, RECORD_ID, "left_anti").select(*INGEST_SCHEMA.fieldNames())
-        write_batch(fresh, out, batch_id)
+            F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+        fresh = decoded
+        if ranges:
+            inside = F.lit(False)
+            for r in ranges:
+                inside = inside | ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
+                                   & F.col("offset").between(r["lo"], r["hi"]))
+            earlier = read_batches(spark, out, INGEST_SCHEMA, upto=batch_id - 1)
+            seen = earlier.where(inside).select(*RECORD_ID)
+            fresh = decoded.join(seen, RECORD_ID, "left_anti")
+        write_batch(fresh.select(*INGEST_SCHEMA.fieldNames()).sortWithinPartitions(*RECORD_ID),
+                    out, batch_id)
         if console_rows:
             print(f"-------------------------------------------\nBatch: {batch_id}\n"
                   "-------------------------------------------")
