@@ -195,3 +195,18 @@ def prompts(incident_rows: DataFrame) -> DataFrame:
     """The alert prompt of every incident, the input of the narrative model."""
     return incident_rows.select("partition", "offset", alert_prompt(
         F.col("fused_raw"), F.col("rl_action")).alias("prompt"))
+
+
+def site_risk_timeline(fused: DataFrame, bucket: str = "1 hour") -> DataFrame:
+    """Per site and time bucket: event count, mean and peak fused score, and lockdown count.
+
+    A grouped aggregate over tumbling windows of event time; partial
+    aggregation keeps one row per (site, bucket) per task before the shuffle.
+    """
+    win = F.window(F.col("ts").cast("timestamp"), bucket)
+    agg = fused.groupBy("site_id", win.alias("w")).agg(
+        F.count("*").alias("events"), F.avg("fused_raw").alias("mean_score"),
+        F.max("fused_raw").alias("peak_score"),
+        F.sum(F.when(F.col("fused_raw") > 70.0, 1).otherwise(0)).cast("bigint").alias("lockdowns"))
+    return agg.select("site_id", F.col("w.start").cast("timestamp_ntz").alias("bucket_start"),
+                      "events", "mean_score", "peak_score", "lockdowns")

@@ -159,3 +159,10 @@ DECISION_STREAM_SQL = "SELECT *, CAST(NULL AS VARCHAR) AS llm_summary FROM (" +
 
 INCIDENT_LOG_APPEND_SQL = """SELECT site_id, "partition", "offset", "timestamp", fused_score, rl_action,
   CAST(NULL AS VARCHAR) AS llm_summary, assets FROM (""" + INCIDENT_FLAGSHIP_SQL + ")"
+
+SITE_RISK_TIMELINE_SQL = "WITH " + FUSED + """
+SELECT site_id, time_bucket(INTERVAL 1 HOUR, ts) AS bucket_start, count(*) AS events,
+  avg(fused_raw) AS mean_score, max(fused_raw) AS peak_score,
+  CAST(sum(CASE WHEN fused_raw > 70 THEN 1 ELSE 0 END) AS BIGINT) AS lockdowns
+FROM fused GROUP BY site_id, time_bucket(INTERVAL 1 HOUR, ts)
+"""

@@ -393,3 +393,8 @@ def incident_narratives(spark: SparkSession, tables_dir: str, generator_factory,
     narrate(rows, generator_factory, max_new_tokens).write.parquet(path)
     return spark.read.parquet(path).select("site_id", "partition", "offset", "fused_score",
                                            "rl_action", "llm_summary")
+
+
+def site_risk_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly event count, mean and peak fused score and lockdowns of every site."""
+    return inc.site_risk_timeline(inc.fused_events(*_threats(spark, tables_dir)))

@@ -97,3 +97,11 @@ def test_derived_chunks_split_dense_sites(spark, scale):
     wide = inc.derive_chunk_seconds(raw, rd, keyed=False, target_rows=50)
     assert_matches(inc.global_incidents(raw, rd, chunk_seconds=wide), duck(d, ref.GLOBAL_INCIDENTS_SQL),
                    ["partition", "offset"])
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_site_risk_timeline(spark, scale):
+    d = data_dir(scale)
+    raw, rd = _inputs(spark, d)
+    assert_matches(inc.site_risk_timeline(inc.fused_events(raw, rd)), duck(d, ref.SITE_RISK_TIMELINE_SQL),
+                   ["site_id", "bucket_start"])
