@@ -210,3 +210,24 @@ def site_risk_timeline(fused: DataFrame, bucket: str = "1 hour") -> DataFrame:
         F.sum(F.when(F.col("fused_raw") > 70.0, 1).otherwise(0)).cast("bigint").alias("lockdowns"))
     return agg.select("site_id", F.col("w.start").cast("timestamp_ntz").alias("bucket_start"),
                       "events", "mean_score", "peak_score", "lockdowns")
+
+
+def camera_health(readings: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per site and camera: readings, failed detections, late arrivals and arrival lag.
+
+    Camera names are compared trimmed and lower-cased, so ``CAM-01 `` and
+    ``cam-01`` are one camera.  A reading is late when it arrived more than
+    ``late_after_seconds`` after capture.  Copies of a reading count once.
+    """
+    lag = (F.unix_micros(F.col("received_at").cast("timestamp"))
+           - F.unix_micros(F.col("ts").cast("timestamp"))) / F.lit(1e6)
+    distinct = readings.dropDuplicates(["reading_id"])
+    agg = distinct.groupBy("site_id", F.lower(F.trim(F.col("camera_id"))).alias("camera")).agg(
+        F.count("*").alias("readings"),
+        F.sum(F.when(F.col("person_count").isNull(), 1).otherwise(0)).cast("bigint").alias("failed"),
+        F.sum(F.when(lag > F.lit(float(late_after_seconds)), 1).otherwise(0)).cast("bigint").alias("late"),
+        F.avg(lag).alias("mean_lag_seconds"), F.max(lag).alias("max_lag_seconds"))
+    return agg.select("site_id", "camera", "readings", "failed", "late",
+                      (F.col("failed") / F.col("readings")).alias("failed_share"),
+                      (F.col("late") / F.col("readings")).alias("late_share"),
+                      "mean_lag_seconds", "max_lag_seconds")

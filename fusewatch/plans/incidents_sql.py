@@ -166,3 +166,19 @@ SELECT site_id, time_bucket(INTERVAL 1 HOUR, ts) AS bucket_start, count(*) AS ev
   CAST(sum(CASE WHEN fused_raw > 70 THEN 1 ELSE 0 END) AS BIGINT) AS lockdowns
 FROM fused GROUP BY site_id, time_bucket(INTERVAL 1 HOUR, ts)
 """
+
+CAMERA_HEALTH_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (reading_id) * FROM camera_readings ORDER BY reading_id
+), l AS (
+  SELECT *, lower(trim(camera_id)) AS camera,
+    (epoch_us(received_at) - epoch_us(ts)) / 1e6 AS lag FROM r
+)
+SELECT site_id, camera, count(*) AS readings,
+  CAST(sum(CASE WHEN person_count IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS failed,
+  CAST(sum(CASE WHEN lag > 3600 THEN 1 ELSE 0 END) AS BIGINT) AS late,
+  sum(CASE WHEN person_count IS NULL THEN 1 ELSE 0 END) / count(*) AS failed_share,
+  sum(CASE WHEN lag > 3600 THEN 1 ELSE 0 END) / count(*) AS late_share,
+  avg(lag) AS mean_lag_seconds, max(lag) AS max_lag_seconds
+FROM l GROUP BY site_id, camera
+"""

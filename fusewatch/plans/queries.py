@@ -398,3 +398,8 @@ def incident_narratives(spark: SparkSession, tables_dir: str, generator_factory,
 def site_risk_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly event count, mean and peak fused score and lockdowns of every site."""
     return inc.site_risk_timeline(inc.fused_events(*_threats(spark, tables_dir)))
+
+
+def camera_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed detections, late arrivals and arrival lag of every camera."""
+    return inc.camera_health(read_table(spark, tables_dir, "camera_readings"))

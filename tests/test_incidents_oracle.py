@@ -105,3 +105,10 @@ def test_site_risk_timeline(spark, scale):
     raw, rd = _inputs(spark, d)
     assert_matches(inc.site_risk_timeline(inc.fused_events(raw, rd)), duck(d, ref.SITE_RISK_TIMELINE_SQL),
                    ["site_id", "bucket_start"])
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_camera_health(spark, scale):
+    d = data_dir(scale)
+    _, rd = _inputs(spark, d)
+    assert_matches(inc.camera_health(rd), duck(d, ref.CAMERA_HEALTH_SQL), ["site_id", "camera"])
