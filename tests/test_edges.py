@@ -27,6 +27,7 @@ def _write(path, text):
 
 
 def test_first_line_rules_and_newest_file(spark, scratch):
+    # Result files and torn or mistyped lines made up for the test.
     root = os.path.join(scratch, "fusion-" + uuid.uuid4().hex)
     site = os.path.join(root, "site=7")
     _write(os.path.join(site, "part-00000-a-c000.json"), '{"FUSED_SCORE": 90.0}\n')
@@ -45,6 +46,7 @@ def test_first_line_rules_and_newest_file(spark, scratch):
 
 
 def test_topic_round_trip_over_record_folder(spark, scratch):
+    # A threat message made up for the test.
     folder = os.path.join(scratch, "topic-" + uuid.uuid4().hex)
     events = spark.createDataFrame([("2026-03-02 00:00:00", "https://a.test/x", "phishing", 0.85)],
                                    "timestamp string, indicator string, type string, confidence double")

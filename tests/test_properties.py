@@ -62,6 +62,7 @@ def test_asof_matches_brute_force(spark, readings, events, chunk):
 @given(scores=st.lists(st.sampled_from([10.0, 20.5, 33.3, 50.0, 99.99]), min_size=1, max_size=30),
        width=st.integers(1, 7))
 def test_entropy_stays_within_bounds(spark, scores, width):
+    # Log lines made up for the test.
     lines = [Row(seq=i, site_id=1, written_at=BASE + dt.timedelta(seconds=i),
                  line='{"fused_score": %r, "rl_action": "ALERT-ADMIN"}' % s) for i, s in enumerate(scores)]
     metrics = dash.site_metrics(spark.createDataFrame(lines), chunk_ids=width).collect()

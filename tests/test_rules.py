@@ -78,6 +78,7 @@ def test_change_gate_drops_only_repeats(spark):
 
 
 def _log_rows(scores, site=7, start=100):
+    """Incident-log lines made up for the test, one per score (None gives a NULL score)."""
     base = dt.datetime(2026, 3, 2)
     rows = []
     for i, s in enumerate(scores):

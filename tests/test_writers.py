@@ -100,6 +100,7 @@ def test_append_once(spark, scratch):
 
 
 def _pgm(blobs, truncate=False):
+    """A frame made up for the test: ``blobs`` bright rectangles, optionally cut short."""
     img = np.full((24, 32), 30, dtype=np.uint8)
     for i in range(blobs):
         img[2:6, 2 + i * 5:5 + i * 5] = 240
