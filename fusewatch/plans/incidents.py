@@ -84,7 +84,8 @@ def derive_chunk_seconds(raw: DataFrame, readings: DataFrame, keyed: bool,
     else:
         ev = peak_rate(raw.select("timestamp"), [], "timestamp")
         rd = peak_rate(readings.select("ts"), [], "ts")
-    return chunk_seconds_for([ev.first()["rate"] or 0.0, rd.first()["rate"] or 0.0], target_rows)
+    rates = [r["rate"] or 0.0 for r in ev.unionByName(rd).collect()]
+    return chunk_seconds_for(rates, target_rows)
 
 
 def attach_readings(raw: DataFrame, readings: DataFrame, keys: Sequence[str] = ("site_id",),
