@@ -33,17 +33,27 @@ def build_session(master: str = "local[*]", app_name: str = "fusewatch",
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    if checkpoint_dir and not checkpoint_folder(spark):
+    if checkpoint_dir and not (spark.sparkContext.getCheckpointDir()
+                               or spark.conf.get("spark.checkpoint.dir", None)):
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
 def checkpoint_folder(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder configured on the session, if any."""
-    folder = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder configured on the session, if any.
+
+    A session on a local master (one machine, no cluster) that has none gets a
+    fresh temporary folder; a cluster session must name shared storage itself.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if folder:
         return folder
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    if sc.master.startswith("local"):
+        import tempfile
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="fusewatch-checkpoints-"))
+        return sc.getCheckpointDir()
+    return None
 
 
 def work_folder(spark: SparkSession, job: str, base: str | None = None) -> str:
