@@ -7,15 +7,18 @@ a range of a unique id), scan every chunk locally with a window partitioned
 by ``(key, chunk)``, and then carry state across chunk boundaries with a
 small per-chunk summary table:
 
-1. one shuffle of the rows by ``(key, chunk)`` and a local window scan;
-2. a per-chunk summary aggregated on that same partitioning (no shuffle);
+1. one shuffle of the rows by ``(key, chunk)`` and a local window scan, whose
+   result is checkpointed once so that no later branch repeats it;
+2. a per-chunk summary, aggregated partially in every task before its shuffle;
 3. an exclusive prefix over the summary, ordered by chunk within a key (the
    summary has one row per chunk, so even a hot key is small here);
-4. a join of the prefix back on ``(key, chunk)``; the row side keeps its
-   partitioning, so only the summary moves.
+4. a join of the prefix back on ``(key, chunk)``: a broadcast when adaptive
+   execution sees the summary is small, otherwise a sort-merge join on a key
+   that no site can skew.
 
-A chunk never holds more rows than its width allows (for an id range, at most
-``width`` rows), which bounds the work of any one task.
+A chunk of an id range holds at most ``width`` rows; a time chunk's width is
+derived from the densest key (``chunk_seconds_for``), which bounds the work of
+any one task.
 """
 
 from __future__ import annotations
