@@ -67,8 +67,21 @@ def append_incidents_once(spark: SparkSession, incidents: DataFrame, log_dir: st
     run = uuid.uuid4().hex
     seen = _read_ledger(spark, ledger_dir)
     rows = incident_line(incidents)
-    fresh = rows if seen is None else rows.join(seen.select(*key), list(key), "left_anti")
-    fresh.write.mode("overwrite").parquet(f"{ledger_dir}/run={run}")
+    fresh = rows
+    if seen is not None:
+        group, order = list(key[:-1]), key[-1]
+        # One id range per topic partition of the new rows (as many as the topic
+        # has partitions): literal filters let Parquet statistics skip ledger
+        # files outside the ranges instead of reading every key ever appended.
+        ranges = rows.groupBy(*group).agg(F.min(order).alias("lo"), F.max(order).alias("hi")).collect()
+        inside = F.lit(False)
+        for r in ranges:
+            cond = F.col(order).between(r["lo"], r["hi"])
+            for g in group:
+                cond = cond & (F.col(g) == r[g])
+            inside = inside | cond
+        fresh = rows.join(seen.where(inside).select(*key), list(key), "left_anti")
+    fresh.sortWithinPartitions(*key).write.mode("overwrite").parquet(f"{ledger_dir}/run={run}")
     appended = spark.read.parquet(f"{ledger_dir}/run={run}")
     appended.select(F.col("line").alias("value")).write.mode("overwrite").text(f"{lines_dir}/run={run}")
     return appended

@@ -135,3 +135,14 @@ def test_narratives_are_clean(spark):
                                 "site_id long, partition int, offset long, fused_raw double, rl_action string")
     rows = narrate(inc, echo_generator).collect()
     assert [r.llm_summary for r in rows] == ["review the gateway"] * 2
+
+
+def test_append_completes_a_run_cut_short(spark, scratch):
+    log_dir = os.path.join(scratch, "log-crash")
+    rows = spark.createDataFrame(
+        [Row(site_id=1, partition=0, offset=i, timestamp="t", fused_score=1.0, rl_action="ALERT-ADMIN",
+             assets=["Network-Gateway", "CCTV-Main"]) for i in range(3)])
+    # A run that recorded its keys but stopped before writing the log lines.
+    sinks.incident_line(rows).write.parquet(os.path.join(log_dir, "_ledger", "run=cut"))
+    assert sinks.append_incidents_once(spark, rows, log_dir).count() == 0
+    assert sinks.read_log_lines(spark, log_dir).count() == 3
