@@ -69,7 +69,8 @@ def asof_latest(events: DataFrame, readings: DataFrame, keys: Sequence[str],
                 event_tie: Sequence[str] = ("offset", "partition"),
                 reading_tie: str = "reading_id", reading_cols: Sequence[str] = (),
                 identity: Sequence[str] = (), out: str = "reading",
-                score: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+                score: Callable[[Column, Column], Column] | None = None,
+                score_inputs: tuple[Sequence[str], Sequence[str]] | None = None) -> DataFrame:
     """Backward as-of join: each event gets the latest reading at or before it.
 
     Readings and events of the same keys are merged in ``(ts, side, tie)``
@@ -104,22 +105,30 @@ def asof_latest(events: DataFrame, readings: DataFrame, keys: Sequence[str],
     if identity:
         ident = F.struct(*[F.col("_e." + c) for c in identity])
         scanned = scanned.withColumn("_dup", F.coalesce(F.lag(ident).over(w) == ident, F.lit(False)))
+    def slim(struct_col: str, fields: Sequence[str] | None) -> Column:
+        if not fields:
+            return F.col(struct_col)
+        whole = F.col(struct_col)
+        return F.when(whole.isNotNull(), F.struct(*[whole[f].alias(f) for f in fields]))
+
+    ev_fields, rd_fields = score_inputs if score_inputs else (None, None)
     if score is not None:
-        mine = F.when(is_event, F.struct(F.col("_e").alias("e"), F.col("_lr").alias("r")))
+        mine = F.when(is_event, F.struct(slim("_e", ev_fields).alias("e"), slim("_lr", rd_fields).alias("r")))
         scanned = scanned.withColumn(
             "_pe", F.last(mine, ignorenulls=True).over(w.rowsBetween(UNBOUNDED, -1)))
     scanned = cut_lineage(scanned.drop("_r"))
 
     aggs = [F.max_by("_lr", F.struct(*order)).alias("_cl")]
     if score is not None:
-        aggs.append(F.max_by(F.when(is_event, F.struct(F.col("_e").alias("e"), F.col("_lr").alias("r"))),
+        aggs.append(F.max_by(F.when(is_event, F.struct(slim("_e", ev_fields).alias("e"),
+                                                        slim("_lr", rd_fields).alias("r"))),
                              F.when(is_event, F.struct(*order))).alias("_le"))
     summary = scanned.groupBy(*_part(keys, CHUNK)).agg(*aggs)
     sw = summary_window(keys)
     carry = summary.withColumn(
         "_carry", F.last("_cl", ignorenulls=True).over(sw.rowsBetween(UNBOUNDED, -1)))
     if score is not None:
-        last_score = score(F.col("_le.e"), F.coalesce(F.col("_le.r"), F.col("_carry")))
+        last_score = score(F.col("_le.e"), F.coalesce(F.col("_le.r"), slim("_carry", rd_fields)))
         carry = (carry.withColumn("_lf", F.when(F.col("_le").isNotNull(), last_score))
                  .withColumn("_pf", F.last("_lf", ignorenulls=True).over(sw.rowsBetween(UNBOUNDED, -1))))
     carry = carry.select(*_part(keys, CHUNK), "_carry", *(["_pf"] if score is not None else []))
@@ -132,7 +141,7 @@ def asof_latest(events: DataFrame, readings: DataFrame, keys: Sequence[str],
     cols = [*[F.col("_e." + c).alias(c) for c in ev_cols], F.col(CHUNK), resolved.alias(out)]
     if score is not None:
         prev = F.when(F.col("_pe").isNotNull(),
-                      score(F.col("_pe.e"), F.coalesce(F.col("_pe.r"), F.col("_carry")))
+                      score(F.col("_pe.e"), F.coalesce(F.col("_pe.r"), slim("_carry", rd_fields)))
                       ).otherwise(F.col("_pf"))
         cols += [score(F.col("_e"), resolved).alias("_score"), prev.alias("_prev_score")]
     return joined.select(*cols)

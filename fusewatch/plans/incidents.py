@@ -103,7 +103,8 @@ def attach_readings(raw: DataFrame, readings: DataFrame, keys: Sequence[str] = (
     tie = ("offset", "partition") if keys else ("partition", "offset")
     return asof_latest(events, rd, keys, chunk_seconds, event_tie=tie,
                        reading_cols=READING_COLUMNS, identity=("topic", "partition", "offset"),
-                       score=event_score if gate else None)
+                       score=event_score if gate else None,
+                       score_inputs=(("confidence", "type"), ("person_count",)))
 
 
 def score(attached: DataFrame) -> DataFrame:
