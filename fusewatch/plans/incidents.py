@@ -233,3 +233,18 @@ def camera_health(readings: DataFrame, late_after_seconds: int = 3600) -> DataFr
                       (F.col("failed") / F.col("readings")).alias("failed_share"),
                       (F.col("late") / F.col("readings")).alias("late_share"),
                       "mean_lag_seconds", "max_lag_seconds")
+
+
+def reject_summary(raw: DataFrame) -> DataFrame:
+    """Rejected topic records per site, day and reason, to watch feed quality.
+
+    The site is the payload's site id, or else the record key (the site id as
+    text, which producers set even when the payload is unreadable); records
+    with neither are grouped under a NULL site.  Copies of a record count once.
+    """
+    rejected = (decode_records(distinct_records(raw), keep=("key",))
+                .withColumn("reason", reject_reason()).where(F.col("reason").isNotNull()))
+    key_site = F.col("key").cast("string").try_cast("bigint")
+    return (rejected.groupBy(F.coalesce(F.col("site_id"), key_site).alias("site_id"),
+                             F.to_date(F.col("ts")).alias("day"), "reason")
+            .agg(F.count("*").alias("records")))

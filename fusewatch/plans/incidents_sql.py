@@ -12,14 +12,15 @@ rec AS (
   SELECT DISTINCT ON (topic, "partition", "offset") *
   FROM threat_messages ORDER BY topic, "partition", "offset"
 ), txt AS (
-  SELECT topic, "partition", "offset", "timestamp" AS ts, TRY(decode(value)) AS s FROM rec
+  SELECT topic, "partition", "offset", "timestamp" AS ts, TRY(decode(value)) AS s,
+    TRY_CAST(TRY(decode("key")) AS BIGINT) AS key_site FROM rec
 ), valid AS (
   SELECT *, CASE WHEN json_valid(s) THEN CAST(s AS JSON) END AS js FROM txt
 ), obj AS (
   SELECT * REPLACE (CASE WHEN json_type(js) = 'OBJECT' THEN js END AS js),
     COALESCE(json_type(js) = 'OBJECT', false) AS is_obj FROM valid
 ), dec AS (
-  SELECT "partition", "offset", ts, s AS raw_value, is_obj,
+  SELECT "partition", "offset", ts, s AS raw_value, is_obj, key_site,
     CASE WHEN is_obj AND json_type(js, '$.timestamp') = 'VARCHAR'
          THEN json_extract_string(js, '$.timestamp') END AS "timestamp",
     CASE WHEN is_obj AND json_type(js, '$.indicator') = 'VARCHAR'
@@ -182,3 +183,13 @@ SELECT site_id, camera, count(*) AS readings,
   avg(lag) AS mean_lag_seconds, max(lag) AS max_lag_seconds
 FROM l GROUP BY site_id, camera
 """
+
+REJECT_SUMMARY_SQL = "WITH " + DECODED_RECORDS + """,
+rej AS (
+  SELECT *, CASE WHEN NOT is_obj THEN 'unparsable' WHEN site_id IS NULL THEN 'no_site'
+                 ELSE 'no_confidence' END AS reason
+  FROM dec WHERE NOT is_obj OR site_id IS NULL OR confidence IS NULL OR isnan(confidence)
+)
+SELECT COALESCE(site_id, key_site) AS site_id, CAST(ts AS DATE) AS day, reason, count(*) AS records
+FROM rej GROUP BY ALL
+"""

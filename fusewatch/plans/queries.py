@@ -403,3 +403,8 @@ def site_risk_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 def camera_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed detections, late arrivals and arrival lag of every camera."""
     return inc.camera_health(read_table(spark, tables_dir, "camera_readings"))
+
+
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected topic records per site, day and reason."""
+    return inc.reject_summary(read_table(spark, tables_dir, "threat_messages"))

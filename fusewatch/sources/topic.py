@@ -22,20 +22,21 @@ def value_text(value: Column) -> Column:
     return F.call_function("make_valid_utf8", value.cast("string"))
 
 
-def decode_records(raw: DataFrame) -> DataFrame:
+def decode_records(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Flat event columns of every record (copies are kept; see ``distinct_records``).
 
     Output: topic, partition, offset, ts (the record time, used as event time),
     the payload fields timestamp, indicator, type, confidence, site_id, the
     payload text as ``raw_value`` and ``parsed`` (true if it was a JSON object).
+    ``keep`` names further record columns to pass through.
     """
     text = value_text(F.col("value"))
     decoded = (raw
                .select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
-                       text.alias("raw_value"))
+                       text.alias("raw_value"), *keep)
                .select("*", is_json_object(F.col("raw_value")).alias("parsed"))
                .select("*", parse_json_object(F.col("raw_value"), THREAT_PAYLOAD, F.col("parsed")).alias("p"))
-               .select("topic", "partition", "offset", "ts", "p.*", "raw_value", "parsed"))
+               .select("topic", "partition", "offset", "ts", "p.*", "raw_value", "parsed", *keep))
     return evaluate_once(decoded, [f.name for f in THREAT_PAYLOAD.fields] + ["parsed"])
 
 

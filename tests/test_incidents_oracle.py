@@ -112,3 +112,10 @@ def test_camera_health(spark, scale):
     d = data_dir(scale)
     _, rd = _inputs(spark, d)
     assert_matches(inc.camera_health(rd), duck(d, ref.CAMERA_HEALTH_SQL), ["site_id", "camera"])
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_reject_summary(spark, scale):
+    d = data_dir(scale)
+    raw, _ = _inputs(spark, d)
+    assert_matches(inc.reject_summary(raw), duck(d, ref.REJECT_SUMMARY_SQL), ["site_id", "day", "reason"])
