@@ -131,6 +131,11 @@ def signal_array(metrics: DataFrame) -> DataFrame:
     return signal_rows(with_signals(latest(metrics)), ["site_id"])
 
 
+def estate_signal_array(metrics: DataFrame) -> DataFrame:
+    """The twelve signals of the estate's latest row, from ``estate_metrics``."""
+    return signal_rows(with_signals(latest(metrics)), [])
+
+
 # Whole-series aggregates: grouped, partially aggregated before the shuffle.
 
 def incident_count(log: DataFrame) -> DataFrame:

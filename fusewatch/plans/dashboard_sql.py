@@ -128,12 +128,12 @@ _SIGNALS = ["VAR:var", "DRIFT:drift", "PEAK:peak", "DECAY:decay", "BIAS:bias", "
             "RMS:rms", "JIT:jit", "GAIN:gain", "LOAD:load", "SN-R:snr", "VECT:vect"]
 
 
-def _signal_rows(extra: str, where: str) -> str:
+def _signal_rows(extra: str, where: str, lead: str = "site_id") -> str:
     parts = []
     for pos, item in enumerate(_SIGNALS):
         label, col = item.split(":")
         parts.append(
-            f"SELECT site_id{extra}, {pos} AS position, '{label}' AS label, "
+            f"SELECT {lead}{extra}{', ' if lead or extra else ''}{pos} AS position, '{label}' AS label, "
             f"CAST(printf('%.2f', abs(CAST({col} AS DOUBLE))) AS DOUBLE) + 0.0 AS value, "
             f"CASE WHEN abs({col}) > 1.5 THEN 'HIGH' WHEN abs({col}) > 0.5 THEN 'MEDIUM' "
             f"ELSE 'LOW' END AS band FROM mm {where}")
@@ -142,6 +142,7 @@ def _signal_rows(extra: str, where: str) -> str:
 
 SIGNAL_ARRAY_SQL = "WITH " + SITE_SERIES + "\n" + _signal_rows("", "WHERE n = total")
 SIGNAL_HISTORY_SQL = "WITH " + SITE_SERIES + "\n" + _signal_rows(", seq", "")
+ESTATE_SIGNAL_ARRAY_SQL = "WITH " + ESTATE_SERIES + "\n" + _signal_rows("", "WHERE n = total", lead="")
 
 INCIDENT_LOG_SCAN_SQL = "WITH " + PARSED + """
 SELECT seq, site_id, written_at, "timestamp", fused_score, rl_action, llm_summary, assets FROM inc"""

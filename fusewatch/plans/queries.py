@@ -408,3 +408,8 @@ def camera_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected topic records per site, day and reason."""
     return inc.reject_summary(read_table(spark, tables_dir, "threat_messages"))
+
+
+def estate_signal_array(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twelve signals of the whole estate as one series."""
+    return dash.estate_signal_array(dash.estate_metrics(_log(spark, tables_dir)))

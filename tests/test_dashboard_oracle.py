@@ -67,3 +67,9 @@ def test_estate_kpi(ctx):
     d, log, _ = ctx
     assert_matches(dash.estate_kpi_snapshot(dash.estate_metrics(log, chunk_seconds=3600)),
                    duck(d, ref.ESTATE_KPI_SNAPSHOT_SQL), ["seq"], rel=1e-7)
+
+
+def test_estate_signal_array(ctx):
+    d, log, _ = ctx
+    assert_matches(dash.estate_signal_array(dash.estate_metrics(log, chunk_seconds=7200)),
+                   duck(d, ref.ESTATE_SIGNAL_ARRAY_SQL), ["position"], rel=1e-7)
