@@ -279,7 +279,7 @@ SUMMARY_STATE = StructType([
 
 
 def start_export(log: DataFrame, folder: str, trigger: Trigger,
-                 clock: Callable[[], dt.datetime] = dt.datetime.utcnow) -> StreamingQuery:
+                 clock: Callable[[], dt.datetime] | None = None) -> StreamingQuery:
     """Export each new log line to ``folder/csv`` once and refresh touched sites' reports.
 
     Per-site totals and latest incident are state (``folder/summary``); only
@@ -291,7 +291,8 @@ def start_export(log: DataFrame, folder: str, trigger: Trigger,
     def batch(df: DataFrame, batch_id: int) -> None:
         parsed = incident_log.incidents(df)
         write_batch(sinks.csv_rows(parsed), f"{folder}/csv", batch_id, "csv", sinks.CSV_WRITE)
-        now = clock().strftime("%Y-%m-%d %H:%M:%S.%f")
+        stamp = clock() if clock else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = stamp.strftime("%Y-%m-%d %H:%M:%S.%f")
         fresh = parsed.groupBy("site_id").agg(
             F.count("*").alias("n"),
             F.max_by(F.struct("seq", "rl_action", "llm_summary"), F.col("seq")).alias("r"))
