@@ -27,7 +27,7 @@ def test_fused_json_keeps_nulls_and_case(spark, scratch):
                                      "url_score float, physical_score float, fused_raw double")
     path = os.path.join(scratch, "fused-json")
     sinks.write_fused_json(df, path)
-    text = open(glob.glob(path + "/part-*.json")[0]).read()
+    text = "".join(open(part).read() for part in sorted(glob.glob(path + "/part-*.json")))
     assert '"FUSED_SCORE"' in text and '"VIDEO_SCORE":null' in text
     back = sinks.read_fused_json(spark, path).first()
     assert back.VIDEO_SCORE is None and back.type is None and back.ts == TS
