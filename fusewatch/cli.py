@@ -17,6 +17,8 @@ import sys
 if __package__ in (None, ""):
     sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
+from pyspark.sql import SparkSession
+
 from fusewatch.plans import queries
 from fusewatch.session import build_session, checkpoint_folder
 
@@ -46,9 +48,18 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--shuffle-partitions", type=int, default=200)
     args = parser.parse_args(argv)
 
-    spark = build_session(args.master or os.environ.get("SPARK_MASTER", "local[*]"),
-                          app_name=f"fusewatch-{args.job}", shuffle_partitions=args.shuffle_partitions,
-                          checkpoint_dir=args.checkpoint_dir)
+    # A session already running in this process (a notebook, an embedding
+    # application) is used as it is and left running; otherwise start one.
+    spark = SparkSession.getActiveSession()
+    owned = spark is None
+    if owned:
+        spark = build_session(args.master or os.environ.get("SPARK_MASTER", "local[*]"),
+                              app_name=f"fusewatch-{args.job}",
+                              shuffle_partitions=args.shuffle_partitions,
+                              checkpoint_dir=args.checkpoint_dir)
+    elif args.checkpoint_dir and not (spark.sparkContext.getCheckpointDir()
+                                      or spark.conf.get("spark.checkpoint.dir", None)):
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     if not checkpoint_folder(spark):
         print("warning: spark.checkpoint.dir is not set; ordered jobs will persist instead",
               file=sys.stderr)
@@ -57,7 +68,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.format == "csv":
         writer = writer.option("header", "true")
     writer.save(args.output)
-    spark.stop()
+    if owned:
+        spark.stop()
     return 0
 
 
