@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from fusewatch.session import work_folder
 
+#: Session setting that drops a query's shuffle files when it ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 GAP = r"[\x20\x09-\x0D]+"
 
 
@@ -18,11 +20,17 @@ def words(text: Column) -> Column:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the cluster's shared work folder and read it back.
 
-    Later steps read the stored rows, so a lost executor costs a read and no recomputation.
+    Later steps read the stored rows, so a lost executor costs a read and no recomputation. The
+    shuffle files behind them are no longer needed and are dropped when the write ends.
     """
     spark = df.sparkSession
     path = work_folder(spark, f"llm-{name}")
-    df.write.parquet(path)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
