@@ -1,8 +1,8 @@
 """Exact byte-pair encoding with a SentencePiece model, by backtracking over longest matches.
 
 Merging symbol by symbol costs a priority queue per text. Here a piece of text is encoded from
-left to right: an Aho-Corasick automaton gives the vocabulary entries at every position, the
-longest is tried first, and an entry is accepted only if it may follow the one before it. Two
+left to right: an Aho-Corasick automaton gives the longest match at each position, which is tried
+first, then shorter ones, and an entry is accepted only if it may follow the one before it. Two
 entries may stand side by side if merging their joint text from scratch gives back exactly the
 two. Where no entry fits, the position is marked as failed in a bit field and the search steps
 back. The accepted sequence is the one that merging would produce.
@@ -15,7 +15,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import ahocorasick
 import pyarrow as pa
@@ -29,7 +28,7 @@ from fusewatch.sources.tables import read_table
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
 #: Encoded words and judged neighbours that a task remembers; when full, it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 
 class Encoder:
@@ -44,6 +43,7 @@ class Encoder:
         self.scores = {p: self.library.get_score(i) for p, i in self.ids.items()}
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.end = self.library.eos_id()
+        self.longest = max(map(len, self.ids))
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
             self.automaton.add_word(piece, len(piece))
@@ -87,34 +87,27 @@ class Encoder:
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text without white space runs; unknown characters stand alone."""
-        entries: list[list[int]] = [[] for _ in text]
-        for end, size in self.automaton.iter(text):
-            entries[end - size + 1].append(size)
-        for i, sizes in enumerate(entries):
-            if not sizes or sizes[0] != 1:
-                sizes.insert(0, 1)  # an unknown character
+        ids, beside, reach = self.ids, self.beside, self.automaton.longest_prefix
         failed = bytearray(len(text) // 8 + 1)
         found: list[str] = []
-        tries: list[int] = []
-        at, turn = 0, len(entries[0]) if text else 0
+        last, at = "", 0
+        size = reach(text[:self.longest]) or 1
         while at < len(text):
-            sizes = entries[at]
-            while turn:
-                turn -= 1
-                end = at + sizes[turn]
-                if failed[end >> 3] >> (end & 7) & 1:
-                    continue
+            while size:
+                end = at + size
                 piece = text[at:end]
-                if not found or self._fits(found[-1], piece):
+                if (piece in ids or size == 1) and not failed[end >> 3] >> (end & 7) & 1 and (
+                        not last or beside.get((last, piece)) or self._fits(last, piece)):
                     found.append(piece)
-                    tries.append(turn)
-                    at = end
-                    turn = len(entries[at]) if at < len(text) else 0
+                    last, at = piece, end
+                    size = reach(text[at:at + self.longest]) or 1
                     break
+                size -= 1
             else:
                 failed[at >> 3] |= 1 << (at & 7)
-                at -= len(found.pop())
-                turn = tries.pop()
+                size = len(found.pop()) - 1
+                at -= size + 1
+                last = found[-1] if found else ""
         return found
 
     def _ids(self, pieces: list[str]) -> list[int]:
@@ -125,14 +118,20 @@ class Encoder:
         return out
 
     def word(self, text: str) -> list[int]:
-        """The ids of one word with the space before it; line feeds never merge, so lines are words too."""
-        known = self.words.get(text)
-        if known is None:
-            if "\n" in text and "\n" not in self.ids and len(text) > 1:
-                return list(chain.from_iterable(self.word(x) for x in re.split("(\n)", text) if x))
-            if len(self.words) >= REMEMBERED:
-                self.words.clear()
-            known = self.words[text] = self._ids(self.split(text))
+        """The ids of one word and the space before it. Line feeds never merge, so they part words too."""
+        if len(self.words) >= REMEMBERED:
+            self.words.clear()
+        if "\n" in text and "\n" not in self.ids:
+            first, *lines = text.split("\n")
+            out = list(self.words.get(first) or self.word(first))
+            for line in lines:
+                out.append(self.bytes[10])
+                out += self.words.get(SPACE + line) or self._remember(SPACE + line, line)
+            return out
+        return self._remember(text, SPACE + text)
+
+    def _remember(self, key: str, text: str) -> list[int]:
+        known = self.words[key] = self._ids(self.split(text))
         return known
 
     def encode(self, text: str) -> list[int]:
@@ -143,17 +142,17 @@ class Encoder:
         """
         if not text:
             return [self.end]
-        text = SPACE + text.replace(" ", SPACE)
+        text = text.replace(SPACE, " ")
         out: list[int] = []
-        word = self.word
-        if SPACE * 2 not in text and text[-1] != SPACE:
-            for w in text[1:].split(SPACE):
-                out += word(SPACE + w)
+        known, word = self.words.get, self.word
+        if "  " not in text and text[0] != " " and text[-1] != " ":
+            for w in text.split(" "):
+                out += known(w) or word(w)
         else:
-            for run, w in re.findall(f"({SPACE}+)([^{SPACE}]*)", text):
-                ids = word(SPACE + w) if w else []
+            for run, w in re.findall("( +)([^ ]*)", " " + text):
+                ids = (known(w) or word(w)) if w else []
                 alone = not w or ids[0] == self.ids.get(SPACE)
-                out += self._ids(self.merged(run if alone else run[1:])) + ids[alone and bool(w):]
+                out += self._ids(self.merged(SPACE * (len(run) - (not alone)))) + ids[alone and bool(w):]
         out.append(self.end)
         return out
 
