@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fusewatch.llm.common import stored
 from fusewatch.session import ship_package, work_folder
 from fusewatch.sources.tables import read_table
 
@@ -39,8 +40,8 @@ def resolve(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     body = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", body.alias("html"), base32_sha1(body.cast("binary")).alias("digest"),
                          F.octet_length(body).cast("long").alias("size"))
-    repeated = (pages.select("page_id", "digest", "size").where(F.col("size") >= least_bytes).groupBy("digest")
-                .agg(F.max("page_id").alias("latest"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    repeated = stored(pages.where(F.col("size") >= least_bytes).groupBy("digest").agg(
+        F.max("page_id").alias("latest"), F.count("*").alias("n")).where("n > 1").drop("n"), "digests")
     out = pages.join(repeated, "digest", "left")
     return out.withColumn("original", F.when(F.col("latest") != F.col("page_id"), F.col("latest"))).drop("latest")
 

@@ -174,6 +174,8 @@ def _near_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             values = np.frombuffer(b"".join(t["signature"].to_pylist()), np.uint16).reshape(-1, VALUES)
             left = np.flatnonzero(side == 0)
             right = np.flatnonzero(side == 1) if side.any() else left
+            if not len(left):
+                continue
             a, b = [], []
             for at in range(0, len(left), 64):
                 far = np.zeros((len(left[at:at + 64]), len(right)), np.uint8)
@@ -246,7 +248,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "classes")
 
     keys = classes.select("id", "signature").mapInArrow(_keys, "key long, id long")
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key-counts")
     met = stored(keys.join(shared, "key").withColumn("n_blocks", F.ceil(F.col("n") / BLOCK)), "shared-keys")
     compared = in_blocks(met.join(classes.select("id", "signature"), "id"), "key", "n_blocks")
     families = stored(components(compared.select("id", "signature", "task", "side").mapInArrow(

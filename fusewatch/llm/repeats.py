@@ -113,9 +113,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     paths = docs.mapInArrow(_paths, "anchor long, path long, doc_id long, place int, size int")
-    repeated = (docs.mapInArrow(_paths, "anchor long, path long, doc_id long, place int, size int")
-                .groupBy("anchor").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y"))
-                .where("x < y").select("anchor"))
+    # Stored apart from the joins that follow: a join that shares its stage with an aggregate cannot
+    # be split where one anchor holds many rows.
+    repeated = stored(paths.groupBy("anchor").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y"))
+                      .where("x < y").select("anchor"), "anchors")
     seen = stored(paths.join(repeated, "anchor"), "repeated-paths")
 
     compact = stored(seen.groupBy("anchor", "path").agg(
@@ -125,11 +126,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                .agg(F.collect_list(F.struct("anchor", "path", "source.place", "source.size")).alias("paths")))
     edges = stored(docs.join(sources, "doc_id").mapInArrow(
         _edges, "anchor long, path long, turn int, edge long, source long"), "edges")
-    first = edges.groupBy("anchor", "edge").agg(F.min("source").alias("low"))
+    first = stored(edges.groupBy("anchor", "edge").agg(F.min("source").alias("low")), "sources")
     forked = (edges.join(first, ["anchor", "edge"]).groupBy("anchor", "path")
               .agg(F.transform(F.array_sort(F.collect_list(F.struct("turn", "low"))), lambda e: e["low"]).alias("lows")))
-    known = compact.join(forked, ["anchor", "path"], "left").select(
-        "anchor", "path", F.coalesce("lows", F.array_repeat("source.doc_id", F.col("source.size"))).alias("lows"))
+    known = stored(compact.join(forked, ["anchor", "path"], "left").select(
+        "anchor", "path", F.coalesce("lows", F.array_repeat("source.doc_id", F.col("source.size"))).alias("lows")), "known")
 
     spans = (seen.join(known, ["anchor", "path"])
              .withColumn("gone", F.expr("filter(transform(lows, (s, i) -> if(s < doc_id, place + i, -1)), p -> p >= 0)"))
