@@ -1,15 +1,17 @@
 """Strict reading of JSON text.
 
-A text is a JSON object only if it parses as strict JSON (no single quotes,
-no NaN tokens) and its first non-blank character opens an object.  Fields are
-matched by exact name; a field of the wrong JSON type reads as NULL.
+A text is a JSON object only if it is one strict JSON object and nothing else
+(no single quotes, no NaN tokens, no text after the closing brace).  Fields are
+matched by exact name; a field of the wrong JSON type reads as NULL, also where
+text is expected and a number given.  Of repeated keys the last one counts if
+the session allows them (``spark.sql.variant.allowDuplicateKeys``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -23,8 +25,11 @@ STRICT_JSON = {
 
 def is_json_object(text: Column) -> Column:
     """True if ``text`` is a strict JSON object; false for NULL and other values."""
+    # The parser ignores what follows a complete value, so the text is parsed as a list's only item.
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     return F.coalesce(
-        F.try_parse_json(text).isNotNull() & text.rlike(r"^[ \t\n\r]*\{"),
+        text.rlike(r"^[ \t\n\r]*\{") & text.rlike(r"\}[ \t\n\r]*\z") & alone.isNotNull()
+        & F.try_variant_get(alone, "$[1]", "variant").isNull(),
         F.lit(False))
 
 
@@ -33,7 +38,17 @@ def parse_json_object(text: Column, schema: StructType, is_object: Column | None
 
     ``is_object`` may pass an already computed ``is_json_object(text)`` column.
     """
-    parsed = F.from_json(text, schema, STRICT_JSON)
+    texts = {f.name for f in schema.fields if isinstance(f.dataType, StringType)}
+    typed = StructType([StructField(f.name, VariantType()) if f.name in texts else f for f in schema.fields])
+
+    def field(p: Column, name: str) -> Column:
+        value = p[name]
+        if name in texts:
+            value = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+        return value.alias(name)
+
+    parsed = F.transform(F.array(F.from_json(text, typed, STRICT_JSON)),
+                         lambda p: F.struct(*[field(p, f.name) for f in schema.fields]))[0]
     empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
     flag = is_json_object(text) if is_object is None else is_object
     return F.when(flag, parsed).otherwise(empty)

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Response actions, from no action to the strongest; NO-OP is never chosen.
-ACTIONS = ["NO-OP", "ALERT-ADMIN", "ISOLATE-NETWORK", "EMERGENCY-LOCKDOWN"]
+# Response actions, from the mildest to the strongest.
+ACTIONS = ["ALERT-ADMIN", "ISOLATE-NETWORK", "EMERGENCY-LOCKDOWN"]
 
 # Bonus points of the URL score by exact (case-sensitive) feed type.
 TYPE_BONUS = {"malware_delivery": 40.0, "phishing": 20.0}
@@ -48,9 +48,9 @@ def fuse(url_score: Column, physical_score: Column,
 def response_action(score: Column, thresholds: tuple[float, float] = (40.0, 70.0)) -> Column:
     """Response to an unrounded fused score: lockdown above 70, isolate above 40."""
     low, high = thresholds
-    return (F.when(score > F.lit(float(high)), F.lit(ACTIONS[3]))
-            .when(score > F.lit(float(low)), F.lit(ACTIONS[2]))
-            .when(score.isNotNull(), F.lit(ACTIONS[1])))
+    return (F.when(score > F.lit(float(high)), F.lit(ACTIONS[2]))
+            .when(score > F.lit(float(low)), F.lit(ACTIONS[1]))
+            .when(score.isNotNull(), F.lit(ACTIONS[0])))
 
 
 def risk_level(confidence: Column) -> Column:

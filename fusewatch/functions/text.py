@@ -39,10 +39,15 @@ def strip_white(text: Column) -> Column:
 def shortest_decimal(x: Column) -> Column:
     """Shortest decimal text that reads back as the same double, e.g. 45.5 or 70.0."""
     text = x.cast("string")
+    # Java writes doubles under 0.001 as d.dddE-n; its digits are kept and the point is moved.
+    digits = F.concat(F.regexp_extract(text, r"(\d)\.", 1),
+                      F.regexp_replace(F.regexp_extract(text, r"\.(\d+)E", 1), r"^0$", ""))
+    zeros = -F.regexp_extract(text, r"E(-\d+)$", 1).try_cast("int") - 1
+    small = F.concat(F.regexp_extract(text, "^(-?)", 1), F.lit("0."), F.repeat(F.lit("0"), zeros), digits)
     plain = F.regexp_replace(
         F.regexp_replace(x.cast("decimal(38,18)").cast("string"), r"0+$", ""),
         r"\.$", ".0")
-    return F.when(text.contains("E"), plain).otherwise(text)
+    return F.when(text.contains("E-"), small).when(text.contains("E"), plain).otherwise(text)
 
 
 def alert_prompt(score: Column, action: Column) -> Column:

@@ -21,7 +21,7 @@ from fusewatch.plans import incidents as inc
 from fusewatch.session import cut_lineage, work_folder
 from fusewatch.sources import camera, feeds, incident_log, sinks, topic
 from fusewatch.schemas import FUSED_FILE_RECORD
-from fusewatch.sources.tables import read_table, stream_table
+from fusewatch.sources.tables import read_table, stream_table, table_path
 from fusewatch.streaming import jobs
 
 
@@ -84,8 +84,8 @@ def alert_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The incident log.
 
 def incident_log_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The log as typed incidents."""
-    return incident_log.incidents(_log(spark, tables_dir))
+    """The log as typed incidents; a missing log is an empty table."""
+    return incident_log.read_incidents(spark, table_path(tables_dir, "incident_log"))
 
 
 def incident_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

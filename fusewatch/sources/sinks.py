@@ -90,7 +90,8 @@ def append_incidents_once(spark: SparkSession, incidents: DataFrame, log_dir: st
 def _read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame | None:
     if not _exists(spark, ledger_dir):
         return None
-    return spark.read.parquet(ledger_dir)
+    runs = [f"{ledger_dir}/run={r}" for r in _runs(spark, ledger_dir)]
+    return spark.read.parquet(*runs) if runs else None
 
 
 def _complete_pending(spark: SparkSession, ledger_dir: str, lines_dir: str) -> None:
@@ -107,7 +108,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _runs(spark: SparkSession, folder: str) -> list[str]:
-    return sorted(n.split("=", 1)[1] for n in list_names(spark, folder) if n.startswith("run="))
+    """Runs whose write committed; one that crashed midway has appended nothing."""
+    return sorted(n.split("=", 1)[1] for n in list_names(spark, folder)
+                  if n.startswith("run=") and _exists(spark, f"{folder}/{n}/_SUCCESS"))
 
 
 def read_log_lines(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -139,15 +142,14 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_READ).csv(path)
 
 
-REPORT_TITLE = "# Security Executive Summary"
+REPORT_TITLE = "# Incident report"
 
 
 def report_text(summary_rows: DataFrame) -> DataFrame:
     """The Markdown report of each site: title, update time and a two-column table."""
     body = F.concat(
         F.lit(REPORT_TITLE + "\n"),
-        F.lit("**Last Updated:** "), F.col("report_time"), F.lit("\n\n"),
-        F.lit("| Metric | Value |\n| :--- | :--- |\n"),
+        F.lit("\nAs of "), F.col("report_time"), F.lit(" UTC\n\n| | This site |\n| --- | --- |\n"),
         F.lit("| Total Incidents | "), F.col("total_incidents").cast("string"), F.lit(" |\n"),
         F.lit("| Latest Action | "), F.coalesce(markdown_cell(F.col("latest_action")), F.lit("None")),
         F.lit(" |\n"),

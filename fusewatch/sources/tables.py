@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fusewatch import schemas
+from fusewatch.session import is_folder
 
 TABLE_SCHEMAS: dict[str, StructType] = {
     "threat_messages": schemas.TOPIC_RECORD,
@@ -37,7 +38,6 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(tables_dir, name)
-    import os
-    if os.path.isdir(path.removeprefix("file:")):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

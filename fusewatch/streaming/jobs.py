@@ -28,6 +28,7 @@ from fusewatch.plans import dashboard as dash
 from fusewatch.plans import files as file_plans
 from fusewatch.plans import incidents as inc
 from fusewatch.schemas import CAMERA_READING, FUSED_FILE_RECORD
+from fusewatch.session import cut_lineage
 from fusewatch.sources import camera, feeds, incident_log, sinks
 from fusewatch.sources.fusion_files import scan_lines
 from fusewatch.sources.topic import RECORD_ID, decode_records, reject_reason
@@ -123,23 +124,35 @@ def ingested(spark, folder: str) -> DataFrame:
 
 # Fusion: score arriving events against every reading seen so far.
 
-LATENESS = dt.timedelta(days=7)
+FUSION_SEEN = StructType([f for f in INGEST_SCHEMA.fields if f.name in RECORD_ID])
 
-CLOCK_STATE = StructType([StructField("max_event_ts", TimestampNTZType())])
+
+def _unseen(records: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Records whose ids no earlier batch has listed in ``folder``, each once.
+
+    One offset range per topic partition of the batch, as many rows as the topic has
+    partitions, becomes a literal filter: Parquet statistics then skip earlier ids outside.
+    """
+    records = records.dropDuplicates(RECORD_ID)
+    ranges = records.groupBy("topic", "partition").agg(
+        F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+    inside = F.lit(False)
+    for r in ranges:
+        inside = inside | ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
+                           & F.col("offset").between(r["lo"], r["hi"]))
+    seen = read_batches(records.sparkSession, folder, FUSION_SEEN, upto=batch_id - 1).where(inside)
+    return records.join(seen, RECORD_ID, "left_anti")
 
 
 def start_fusion(records: DataFrame, readings: DataFrame, folder: str, trigger: Trigger,
-                 chunk_seconds: int | None = inc.SITE_CHUNK_SECONDS,
-                 lateness: dt.timedelta = LATENESS) -> StreamingQuery:
+                 chunk_seconds: int | None = inc.SITE_CHUNK_SECONDS) -> StreamingQuery:
     """Fuse arriving threat records with camera readings into ``folder/fused`` (JSON lines).
 
     An event is scored with the latest reading of its site at or before it
-    among the readings that arrived up to its batch.  The readings kept as
-    state (``folder/readings``) are those newer than the watermark (the
-    newest event time seen minus ``lateness``) plus each site's latest reading
-    before it, so the state stays bounded; an event later than ``lateness``
-    is scored against that compacted history.  Records that fail validation
-    go only to ``folder/rejects``.
+    among all readings that arrived up to its batch, however old the event is.
+    Each batch adds its readings to ``folder/readings`` and the ids of its
+    records to ``folder/seen``; copies of a record in later batches are dropped.
+    Records that fail validation go only to ``folder/rejects``.
     """
     spark = records.sparkSession
     tagged = (records.select(F.lit("event").alias("kind"), F.struct(*records.columns).alias("rec"),
@@ -152,9 +165,10 @@ def start_fusion(records: DataFrame, readings: DataFrame, folder: str, trigger:
         raw = df.where(F.col("kind") == "event").select("rec.*")
         new_readings = df.where(F.col("kind") == "reading").select("rd.*").where(
             F.col("person_count").isNotNull())
-        kept = read_state(spark, f"{folder}/readings", batch_id, CAMERA_READING)
-        history = kept.unionByName(new_readings)
-        decoded = decode_records(raw.dropDuplicates(RECORD_ID))
+        write_batch(new_readings, f"{folder}/readings", batch_id)
+        history = read_batches(spark, f"{folder}/readings", CAMERA_READING, upto=batch_id)
+        raw = cut_lineage(_unseen(raw, f"{folder}/seen", batch_id))
+        decoded = decode_records(raw)
         rejects = (decoded.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull())
                    .select(*REJECT_SCHEMA.fieldNames()))
         write_batch(rejects, f"{folder}/rejects", batch_id)
@@ -162,20 +176,8 @@ def start_fusion(records: DataFrame, readings: DataFrame, folder: str, trigger:
         write_batch(sinks.fused_records(fused), f"{folder}/fused", batch_id, "json",
                     sinks.JSON_OPTIONS)
 
-        clock = read_state(spark, f"{folder}/clock", batch_id, CLOCK_STATE)
-        newest = clock.unionByName(raw.select(F.max("timestamp").alias("max_event_ts"))).agg(
-            F.max("max_event_ts").alias("max_event_ts"))
-        write_batch(newest, f"{folder}/clock", batch_id)
-        mark = spark.read.parquet(f"{folder}/clock/batch={batch_id}").first()["max_event_ts"]
-        if mark is None:
-            write_batch(history, f"{folder}/readings", batch_id)
-            return
-        watermark = F.lit(mark - lateness).cast("timestamp_ntz")
-        recent = history.where(F.col("ts") >= watermark)
-        before = (history.where(F.col("ts") < watermark).groupBy("site_id")
-                  .agg(F.max_by(F.struct(*CAMERA_READING.fieldNames()), F.struct("ts", "reading_id")).alias("r"))
-                  .select("r.*"))
-        write_batch(recent.unionByName(before), f"{folder}/readings", batch_id)
+        write_batch(raw.select(*FUSION_SEEN.fieldNames()).sortWithinPartitions(*RECORD_ID),
+                    f"{folder}/seen", batch_id)
 
     return _start(tagged, folder, trigger, batch)
 

@@ -1,7 +1,7 @@
 """Per-batch outputs and state tables of ``foreachBatch`` jobs.
 
-Every micro-batch writes its outputs under ``<folder>/batch=<id>`` with
-overwrite, so a replay of the same batch id replaces rather than duplicates.
+Every micro-batch writes its outputs under ``<folder>/batch=<id>``, once: a
+replay of the same batch id finds them committed and neither repeats nor changes them.
 State for batch ``id`` is read from the newest committed ``batch=<k>`` with
 ``k < id``.
 """
@@ -29,7 +29,13 @@ def batch_path(folder: str, batch_id: int) -> str:
 
 def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet",
                 options: dict[str, str] | None = None) -> None:
-    """Write one batch's output, replacing whatever an earlier attempt left."""
+    """Write one batch's output once: a replay leaves a committed output as it is.
+
+    What a crashed attempt left is replaced.  Downstream streams list files by name, so a
+    rewritten output would reach them as new rows.
+    """
+    if path_exists(df.sparkSession, f"{batch_path(folder, batch_id)}/_SUCCESS"):
+        return
     df.write.mode("overwrite").format(fmt).options(**(options or {})).save(batch_path(folder, batch_id))
 
 

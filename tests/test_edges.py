@@ -97,3 +97,23 @@ def test_keyed_flagship_plan_has_no_python_and_no_single_partition(spark):
     plan = inc.incidents(read_table(spark, d, "threat_messages"), read_table(spark, d, "camera_readings"),
                          chunk_seconds=3600)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "SinglePartition" not in plan
+
+
+def test_strict_json_fields_and_small_scores(spark):
+    from fusewatch.functions.jsontext import is_json_object, parse_json_object
+    from fusewatch.functions.text import shortest_decimal
+    from pyspark.sql.types import StructType
+    texts = ['{"a": "x", "n": 1}', '{"a": 5, "n": "1"}', '{"a": "x"} more', '{"a": "x"}, {"a": "y"}', '{"a": "x", "a": "y"}']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = df.select(is_json_object(F.col("t")).alias("ok"),
+                    parse_json_object(F.col("t"), StructType.fromDDL("a string, n double")).alias("p"), "i").orderBy("i").collect()
+    assert [(r.ok, r.p.a, r.p.n) for r in got] == [
+        (True, "x", 1.0), (True, None, None), (False, None, None), (False, None, None), (True, "y", None)]
+    scores = [0.0003000000142492354, 1e-05, 2.5e-07, 45.5, 70.0, 0.0, 12345678.5]
+    rows = spark.createDataFrame([(x,) for x in scores], "x double").select("x", shortest_decimal(F.col("x"))).collect()
+    assert all(float(t) == x and "E" not in t for x, t in rows)
+
+
+def test_missing_log_is_empty(spark, scratch):
+    from fusewatch.plans import queries
+    assert queries.incident_log_scan(spark, scratch + "/nowhere").count() == 0

@@ -1,6 +1,5 @@
 """Streams over several micro-batches and a restart give the batch results."""
 
-import datetime as dt
 import os
 import uuid
 
@@ -62,12 +61,10 @@ def test_ingest_stream(spark, scratch):
                    ["partition", "offset"])
 
 
-@pytest.mark.parametrize("lateness_hours", [1, 24 * 7])
-def test_fusion_and_decision_streams(spark, scratch, lateness_hours):
+def test_fusion_and_decision_streams(spark, scratch):
     def start(tables, folder):
         return jobs.start_fusion(stream_table(spark, tables, "threat_messages", 1),
-                                 stream_table(spark, tables, "camera_readings", 1), folder, DRAIN,
-                                 lateness=dt.timedelta(hours=lateness_hours))
+                                 stream_table(spark, tables, "camera_readings", 1), folder, DRAIN)
     folder = _run_twice(spark, scratch, [("threat_messages", "timestamp"), ("camera_readings", "ts")], start)
     raw, rd = read_table(spark, SRC, "threat_messages"), read_table(spark, SRC, "camera_readings")
     fused = jobs.fused_output(spark, folder).select(
@@ -125,3 +122,29 @@ def test_live_metrics_stream(spark, scratch, chunk_ids):
     folder = _run_twice(spark, scratch, [("incident_log", "seq")], start)
     expected = dash.dashboard_snapshot(dash.site_metrics(read_table(spark, SRC, "incident_log")))
     assert_matches(jobs.live_snapshot(spark, folder), rows_of(expected), ["site_id"], rel=1e-7)
+
+
+def test_fusion_keeps_old_readings_and_drops_late_copies(spark, scratch):
+    """An event weeks late finds its reading, and a copy in a later batch is not scored again (made-up rows)."""
+    tables, folder = (os.path.join(scratch, f"{x}-{uuid.uuid4().hex}") for x in ("in", "out"))
+    value = '{"timestamp": "x", "indicator": "http://a", "type": "phishing", "confidence": 0.5, "site_id": 1}'
+
+    def land(events, readings):
+        spark.sql("select " + ", ".join((
+            "cast(null as binary) key", f"cast('{value}' as binary) value", "'t' topic", "0 partition",
+            "id offset", "timestampadd(DAY, -cast(id as int) * 18, timestamp'2026-03-28 00:00:00') timestamp",
+            "0 timestampType")) + f" from explode(array({events})) e(id)").selectExpr(
+                "key", "value", "topic", "partition", "bigint(offset) offset", "timestamp", "timestampType").withColumn(
+                "timestamp", F.col("timestamp").cast(dict(read_table(spark, SRC, "threat_messages").dtypes)["timestamp"])).coalesce(
+                1).write.mode("append").parquet(f"{tables}/threat_messages.parquet")
+        rows = read_table(spark, SRC, "camera_readings").where("person_count is not null").limit(readings)
+        rows.withColumn("site_id", F.lit(1).cast("long")).withColumn("person_count", F.lit(5)).withColumn(
+            "ts", F.lit("2026-03-01 00:00:00").cast(rows.schema["ts"].dataType)).coalesce(1).write.mode(
+                "append").parquet(f"{tables}/camera_readings.parquet")
+        jobs.start_fusion(stream_table(spark, tables, "threat_messages"), stream_table(spark, tables, "camera_readings"),
+                          folder, DRAIN).awaitTermination()
+
+    land("0", 1)
+    land("0, 1", 0)
+    got = {r.offset: r.VIDEO_SCORE for r in jobs.fused_output(spark, folder).collect()}
+    assert got == {0: 100.0, 1: 100.0} and jobs.fused_output(spark, folder).count() == 2
