@@ -65,12 +65,22 @@ def train(rows: list[tuple[str, str]], seed: int = 7) -> Crf:
 
 
 def sample(docs: DataFrame) -> list[tuple[str, str]]:
-    """A bounded training sample of labelled documents: ``SAMPLE_DOCS`` per language, chosen by hash."""
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = docs.where("lang is not null and text is not null").select("doc_id", "lang").withColumn(
-        "rank", rank).where(F.col("rank") <= SAMPLE_DOCS).select("doc_id")
+    """A bounded training sample of labelled documents: ``SAMPLE_DOCS`` per language, chosen by hash.
+
+    A hash limit per language, from its count, lets about four times that many documents through
+    to be ranked, so the ranked rows do not grow with the table.
+    """
+    labelled = docs.where("lang is not null and text is not null")
+    limits = [(F.lit(r[0]), F.lit(4 * SAMPLE_DOCS / r[1]))
+              for r in labelled.groupBy("lang").agg(F.count("*")).orderBy("lang").collect()]
+    if not limits:
+        return []
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     start = F.array_join(F.slice(F.split("text", r"\s+", SAMPLE_WORDS + 1), 1, SAMPLE_WORDS), " ")
-    rows = docs.join(chosen, "doc_id", "left_semi").select("doc_id", start, "lang").collect()
+    few = labelled.where(draw < F.create_map(*(x for pair in limits for x in pair))[F.col("lang")]).select(
+        "doc_id", "lang", draw.alias("draw"), start.alias("start"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id", "start"))
+    rows = few.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_DOCS).select("doc_id", "start", "lang").collect()
     return [(text, language) for _, text, language in sorted(rows)]
 
 
