@@ -171,6 +171,18 @@ def change_gate(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
             .drop("_pl", "_first", "_pc"))
 
 
+def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column,
+                  value: Column, out: str) -> DataFrame:
+    """Append as ``out`` the sum of ``value`` over the key's rows up to and including each row."""
+    rows = cut_lineage(df.withColumn(CHUNK, chunk).withColumn(out, value))
+    sums = rows.groupBy(*_part(keys, CHUNK)).agg(F.sum(out).alias("_sum"))
+    before = sums.select(*_part(keys, CHUNK), F.sum("_sum").over(
+        summary_window(keys).rowsBetween(UNBOUNDED, -1)).alias("_before"))
+    upto = chunk_window(keys, order).rowsBetween(UNBOUNDED, 0)
+    joined = join_carry(rows.withColumn(out, F.sum(out).over(upto)), before, keys)
+    return joined.withColumn(out, F.col(out) + F.coalesce(F.col("_before"), F.lit(0))).drop(CHUNK, "_before")
+
+
 # Rows a chunk should hold on average for the densest key, and the widest chunk allowed.
 TARGET_CHUNK_ROWS = 1_000_000
 MAX_CHUNK_SECONDS = 7 * 24 * 3600

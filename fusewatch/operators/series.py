@@ -1,4 +1,4 @@
-"""Running statistics of a keyed score series, one value per row.
+"""Running statistics of a keyed score series, one value per row or per key.
 
 For every row the metrics are those a dashboard would show if the series
 ended at that row: position ``n``, the z-score against all earlier scores,
@@ -6,13 +6,21 @@ the mean and variance of the last five scores, the forecast, the jitter,
 the running peak, RMS, length modulo 100 and the Shannon entropy of the
 score distribution so far.
 
-The scan is chunked (see ``fusewatch.operators.ordered``): per chunk we keep
-count, mean, M2, sum of squares, maximum, the last four scores and the sum of
-entropy increments, and carry their prefix over earlier chunks.  Running
-entropy uses ``H = ln n - T/n`` with ``T = sum over values of c ln c``, so each
-row only adds ``c ln c - (c-1) ln(c-1)`` where ``c`` is its occurrence number
-within the key; occurrence numbers carry across chunks through a per-chunk
-map of earlier counts, so no task ever holds a whole key or a whole value.
+``running_metrics`` scans every row in chunks (see ``fusewatch.operators.ordered``):
+per chunk we keep count, mean, M2, sum of squares, maximum, the last four scores
+and the sum of entropy increments, and carry their prefix over earlier chunks.
+Running entropy uses ``H = ln n - T/n`` with ``T = sum over values of c ln c``, so
+each row only adds ``c ln c - (c-1) ln(c-1)`` where ``c`` is its occurrence number
+within the key; the count of its value in earlier chunks joins each row as one
+number, so no task ever holds a whole key or a whole value.
+
+``latest_metrics`` gives the same figures for each key's last row only, from the
+key's score distribution and its last five rows, without a scan in order.
+
+Means are taken as differences from one of the scores, so that a long flat history has
+exactly its own score as mean.
+
+Callers select the columns they need first: the scans store all that they are given.
 """
 
 from __future__ import annotations
@@ -24,7 +32,7 @@ from pyspark.sql import functions as F
 
 from fusewatch.functions.numeric import round_scaled
 from fusewatch.functions.scoring import anomaly_state, risk_status_label
-from fusewatch.operators.ordered import CHUNK, UNBOUNDED, join_carry, summary_window
+from fusewatch.operators.ordered import CHUNK, UNBOUNDED, chunk_window, join_carry, summary_window
 from fusewatch.session import cut_lineage
 
 WARM_UP = 5
@@ -52,6 +60,80 @@ CARRIED = -(1 << 62)
 SUMMARY_FIELDS = ["_cnt", "_mean", "_m2", "_sq", "_mx", "_dsum", "_tail"]
 
 
+def _with_metrics(rows: DataFrame, x: str) -> DataFrame:
+    """Add the metrics to rows that have ``n, mu, sigma, peak``, the four scores before as
+    ``_x1`` to ``_x4``, the sum of squares ``_squares`` and the entropy sum ``_t``."""
+    xv, n = F.col(x), F.col("n")
+    x1, x2, x3, x4 = (F.col(f"_x{k}") for k in range(1, 5))
+    window_sum = (F.when(n >= 5, x4 + x3 + x2 + x1 + xv).when(n == 4, x3 + x2 + x1 + xv)
+                  .when(n == 3, x2 + x1 + xv).when(n == 2, x1 + xv).otherwise(xv))
+    size = F.least(n, F.lit(5)).cast("double")
+    m = F.col("recent_mean")
+
+    def sq(v: Column) -> Column:
+        return (v - m) * (v - m)
+
+    window_ss = (F.when(n >= 5, sq(x4) + sq(x3) + sq(x2) + sq(x1) + sq(xv))
+                 .when(n == 4, sq(x3) + sq(x2) + sq(x1) + sq(xv))
+                 .when(n == 3, sq(x2) + sq(x1) + sq(xv)).when(n == 2, sq(x1) + sq(xv))
+                 .otherwise(sq(xv)))
+    z_raw = (xv - F.col("mu")) / (F.col("sigma") + F.lit(EPSILON))
+    entropy_raw = F.log(n.cast("double")) - F.col("_t") / n.cast("double")
+    return (rows
+            .withColumn("z", F.when(n < WARM_UP, F.lit(0.0)).otherwise(round_scaled(z_raw, 2)))
+            .withColumn("stat_state", anomaly_state(F.col("z")))
+            .withColumn("recent_mean", window_sum / size)
+            .withColumn("status", risk_status_label(m, n, WARM_UP))
+            .withColumn("forecast", F.when(n < WARM_UP, F.lit(0.0)).otherwise(
+                round_scaled(xv + (xv - x4) * F.lit(0.5), 1)))
+            .withColumn("var", window_ss / size)
+            .withColumn("jit", F.when(n <= 3, F.lit(0.0)).otherwise((xv - x2) / F.lit(2.0)))
+            .withColumn("rms", F.sqrt(F.col("_squares") / n.cast("double")) / F.lit(10.0))
+            .withColumn("load", n % 100)
+            .withColumn("entropy", F.when(n < WARM_UP, F.lit(0.0)).otherwise(
+                round_scaled(entropy_raw, 3))))
+
+
+def _public(rows: DataFrame) -> DataFrame:
+    return rows.drop(*[c for c in rows.columns if c.startswith("_")])
+
+
+def latest_metrics(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                   x: str = "fused_score") -> DataFrame:
+    """Each key's last row along the unique ``order``, with the columns of ``running_metrics``.
+
+    ``row_number() <= 5`` keeps five rows per key and task before the shuffle. All else comes
+    from the counts of distinct scores, which are aggregated partially. With no ``keys`` all
+    rows are one series; an empty series has no row.
+    """
+    keys = list(keys)
+    part = keys or ["_all"]
+    rows = cut_lineage(df if keys else df.withColumn("_all", F.lit(0)))
+    newest = Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order])
+    own = [c for c in rows.columns if c not in part]
+    recent = (rows.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= 5)
+              .groupBy(*part).agg(F.array_sort(F.collect_list(F.struct("_rank", *own))).alias("_r")))
+    recent = cut_lineage(recent.select(
+        *part, *[F.get("_r", F.lit(0))[c].alias(c) for c in own],
+        *[F.get("_r", F.lit(k))[x].alias(f"_x{k}") for k in range(1, 5)]))
+
+    value, last, count = F.col("_xk"), F.col("_last"), F.col("_count")
+    counts = cut_lineage(
+        rows.groupBy(*part, (F.col(x) + F.lit(0.0)).alias("_xk")).agg(F.count("*").alias("_count"))
+        .join(recent.select(*part, F.col(x).alias("_last")), part)
+        .withColumn("_prior", count - F.when(value == last, 1).otherwise(0)))
+    prior = F.col("_prior")
+    totals = counts.groupBy(*part).agg(
+        F.sum(count).alias("n"), F.max(value).alias("peak"), F.sum(count * value * value).alias("_squares"),
+        F.sum(_xlogx(count.cast("double"))).alias("_t"),
+        (F.first(last) + F.try_divide(F.sum(prior * (value - last)), F.sum(prior))).alias("mu"))
+    away = value - F.col("mu")
+    spread = counts.join(totals.select(*part, "mu"), part).groupBy(*part).agg(
+        F.sqrt(F.try_divide(F.sum(prior * away * away), F.sum(prior))).alias("sigma"))
+    whole = recent.join(totals, part).join(spread, part).withColumn("is_latest", F.lit(True))
+    return _public(_with_metrics(whole, x))
+
+
 def running_metrics(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column,
                     x: str = "fused_score") -> DataFrame:
     """Append the running metrics of score column ``x`` (non-NULL) to every row.
@@ -75,44 +157,40 @@ def running_metrics_with_state(df: DataFrame, keys: Sequence[str], order: Sequen
     their metrics and the summary and counts of the series including ``df``.
     """
     part = [F.col(k) for k in keys]
-    ordering = [F.col(c) for c in order]
     xv = F.col(x)
     base = cut_lineage(df.withColumn(CHUNK, chunk).withColumn("_xk", xv + F.lit(0.0)))
 
-    # Occurrences of each value in earlier chunks, as one small map per chunk.
+    # Occurrences of each value in earlier chunks of its key.
     per_value = base.groupBy(*part, F.col(CHUNK), F.col("_xk")).agg(F.count("*").alias("_xc"))
     if initial is not None:
         per_value = per_value.unionByName(
             initial[1].select(*part, F.lit(CARRIED).cast("bigint").alias(CHUNK), "_xk",
                               F.col("_xc").cast("bigint").alias("_xc")))
     value_w = Window.partitionBy(*part, F.col("_xk")).orderBy(CHUNK).rowsBetween(UNBOUNDED, -1)
-    earlier = per_value.withColumn("_xp", F.coalesce(F.sum("_xc").over(value_w), F.lit(0)))
-    occ_map = earlier.where(F.col("_xp") > 0).groupBy(*part, F.col(CHUNK)).agg(
-        F.map_from_entries(F.collect_list(F.struct("_xk", "_xp"))).alias("_xmap"))
-    rows = join_carry(base, occ_map, keys)
+    earlier = per_value.select(*part, CHUNK, "_xk", F.sum("_xc").over(value_w).alias("_xp"))
+    wx = Window.partitionBy(*part, F.col(CHUNK), F.col("_xk")).orderBy(*order)
+    rows = (base.withColumn("_locc", F.row_number().over(wx))
+            .join(earlier.where(F.col("_xp") > 0), [*keys, CHUNK, "_xk"], "left"))
+    c = (F.col("_locc") + F.coalesce(F.col("_xp"), F.lit(0))).cast("double")
+    rows = rows.withColumn("_dT", _xlogx(c) - _xlogx(c - 1)).drop("_locc", "_xp", "_xk")
 
-    wl = Window.partitionBy(*part, F.col(CHUNK)).orderBy(*ordering)
-    wx = Window.partitionBy(*part, F.col(CHUNK), F.col("_xk")).orderBy(*ordering)
+    wl = chunk_window(keys, order)
     prior = wl.rowsBetween(UNBOUNDED, -1)
     upto = wl.rowsBetween(UNBOUNDED, 0)
-    scanned = rows.select(
+    first = F.col("_first")
+    scanned = cut_lineage(rows.withColumn("_first", F.first(xv).over(upto)).select(
         "*",
         F.row_number().over(wl).alias("_ln"),
         *[F.lag(xv, k).over(wl).alias(f"_lag{k}") for k in range(1, 5)],
-        F.avg(xv).over(prior).alias("_lmean"),
+        (first + F.avg(xv - first).over(prior)).alias("_lmean"),
         (F.var_pop(xv).over(prior) * F.count(xv).over(prior)).alias("_lm2"),
         F.sum(xv * xv).over(upto).alias("_lsq"),
         F.max(xv).over(upto).alias("_lmax"),
-        F.row_number().over(wx).alias("_locc"))
-    c = F.col("_locc") + F.coalesce(F.element_at(F.col("_xmap"), F.col("_xk")), F.lit(0))
-    scanned = scanned.withColumn(
-        "_dT", _xlogx(c.cast("double")) - _xlogx((c - 1).cast("double")))
-    scanned = cut_lineage(scanned.withColumn("_lT", F.sum("_dT").over(upto)).drop("_xmap"))
-    with_occ = scanned
+        F.sum("_dT").over(upto).alias("_lT")))
 
     # Per-chunk summary and its exclusive prefix within the key.
-    summary = with_occ.groupBy(*part, F.col(CHUNK)).agg(
-        F.count("*").alias("_cnt"), F.avg(xv).alias("_mean"),
+    summary = scanned.groupBy(*part, F.col(CHUNK)).agg(
+        F.count("*").alias("_cnt"), (F.first(first) + F.avg(xv - first)).alias("_mean"),
         (F.var_pop(xv) * F.count("*")).alias("_m2"), F.sum(xv * xv).alias("_sq"),
         F.max(xv).alias("_mx"), F.sum("_dT").alias("_dsum"),
         F.max_by(F.array(F.col("_lag3"), F.col("_lag2"), F.col("_lag1"), xv),
@@ -122,28 +200,27 @@ def running_metrics_with_state(df: DataFrame, keys: Sequence[str], order: Sequen
             *part, F.lit(CARRIED).cast("bigint").alias(CHUNK), *SUMMARY_FIELDS))
     sw = summary_window(keys)
     before = sw.rowsBetween(UNBOUNDED, -1)
-    ref = F.first("_mean").over(sw.rowsBetween(UNBOUNDED, Window.unboundedFollowing))
-    carry = summary.select(
-        *part, F.col(CHUNK), "_cnt",
+    whole = sw.rowsBetween(UNBOUNDED, Window.unboundedFollowing)
+    away = F.col("_mean") - F.col("_ref")
+    carry = summary.withColumn("_ref", F.first("_mean").over(whole)).select(
+        *part, F.col(CHUNK), "_cnt", "_ref",
         F.sum("_cnt").over(before).alias("_pcnt"),
-        F.sum(F.col("_mean") * F.col("_cnt")).over(before).alias("_psum"),
+        F.sum(away * F.col("_cnt")).over(before).alias("_paway"),
         F.sum("_m2").over(before).alias("_pm2w"),
-        F.sum(F.col("_cnt") * (F.col("_mean") - ref) * (F.col("_mean") - ref)).over(before).alias("_pdev"),
-        ref.alias("_ref"),
+        F.sum(F.col("_cnt") * away * away).over(before).alias("_pdev"),
         F.sum("_sq").over(before).alias("_psq"),
         F.max("_mx").over(before).alias("_pmx"),
         F.sum("_dsum").over(before).alias("_pT"),
         F.collect_list("_tail").over(sw.rowsBetween(-4, -1)).alias("_ptails"),
-        (F.col(CHUNK) == F.max(CHUNK).over(sw.rowsBetween(UNBOUNDED, Window.unboundedFollowing)))
-        .alias("_islast"))
+        (F.col(CHUNK) == F.max(CHUNK).over(whole)).alias("_islast"))
+    shift = F.col("_paway") / F.col("_pcnt")
     carry = (carry
-             .withColumn("_pmean", F.col("_psum") / F.col("_pcnt"))
-             .withColumn("_pm2", F.col("_pm2w") + F.col("_pdev")
-                         - F.col("_pcnt") * (F.col("_pmean") - F.col("_ref")) * (F.col("_pmean") - F.col("_ref")))
+             .withColumn("_pmean", F.col("_ref") + shift)
+             .withColumn("_pm2", F.col("_pm2w") + F.col("_pdev") - F.col("_pcnt") * shift * shift)
              .withColumn("_ptail", F.filter(F.flatten("_ptails"), lambda v: v.isNotNull()))
              .withColumn("_ptail", F.slice("_ptail", F.greatest(F.size("_ptail") - 3, F.lit(1)), F.lit(4)))
-             .drop("_ptails", "_psum", "_pm2w", "_pdev", "_ref"))
-    rows = join_carry(with_occ, carry, keys)
+             .drop("_ptails", "_paway", "_pm2w", "_pdev", "_ref"))
+    rows = join_carry(scanned, carry, keys)
 
     na = F.coalesce(F.col("_pcnt"), F.lit(0)).cast("double")
     nb = (F.col("_ln") - 1).cast("double")
@@ -156,63 +233,34 @@ def running_metrics_with_state(df: DataFrame, keys: Sequence[str], order: Sequen
     rows = (rows
             .withColumn("n", (F.coalesce(F.col("_pcnt"), F.lit(0)) + F.col("_ln")).cast("bigint"))
             .withColumn("mu", mean)
-            .withColumn("sigma", F.when(nab > 0, F.sqrt(F.greatest(m2, F.lit(0.0)) / nab))))
-    for k in range(1, 5):
-        rows = rows.withColumn(f"_x{k}", _previous(k))
-    n = F.col("n")
-    x1, x2, x3, x4 = (F.col(f"_x{k}") for k in range(1, 5))
-    window_sum = (F.when(n >= 5, x4 + x3 + x2 + x1 + xv).when(n == 4, x3 + x2 + x1 + xv)
-                  .when(n == 3, x2 + x1 + xv).when(n == 2, x1 + xv).otherwise(xv))
-    size = F.least(n, F.lit(5)).cast("double")
-    recent_mean = window_sum / size
-    m = F.col("recent_mean")
-
-    def sq(v: Column) -> Column:
-        return (v - m) * (v - m)
-
-    window_ss = (F.when(n >= 5, sq(x4) + sq(x3) + sq(x2) + sq(x1) + sq(xv))
-                 .when(n == 4, sq(x3) + sq(x2) + sq(x1) + sq(xv))
-                 .when(n == 3, sq(x2) + sq(x1) + sq(xv)).when(n == 2, sq(x1) + sq(xv))
-                 .otherwise(sq(xv)))
-    z_raw = (xv - F.col("mu")) / (F.col("sigma") + F.lit(EPSILON))
-    total_t = F.coalesce(F.col("_pT"), F.lit(0.0)) + F.col("_lT")
-    entropy_raw = F.log(n.cast("double")) - total_t / n.cast("double")
-    rows = (rows
-            .withColumn("z", F.when(n < WARM_UP, F.lit(0.0)).otherwise(round_scaled(z_raw, 2)))
-            .withColumn("stat_state", anomaly_state(F.col("z")))
-            .withColumn("recent_mean", recent_mean)
-            .withColumn("status", risk_status_label(F.col("recent_mean"), n, WARM_UP))
-            .withColumn("forecast", F.when(n < WARM_UP, F.lit(0.0)).otherwise(
-                round_scaled(xv + (xv - x4) * F.lit(0.5), 1)))
-            .withColumn("var", window_ss / size)
-            .withColumn("jit", F.when(n <= 3, F.lit(0.0)).otherwise((xv - x2) / F.lit(2.0)))
+            .withColumn("sigma", F.when(nab > 0, F.sqrt(F.greatest(m2, F.lit(0.0)) / nab)))
             .withColumn("peak", F.greatest(F.col("_pmx"), F.col("_lmax")))
-            .withColumn("rms", F.sqrt((F.coalesce(F.col("_psq"), F.lit(0.0)) + F.col("_lsq"))
-                                      / n.cast("double")) / F.lit(10.0))
-            .withColumn("load", n % 100)
-            .withColumn("entropy", F.when(n < WARM_UP, F.lit(0.0)).otherwise(
-                round_scaled(entropy_raw, 3)))
+            .withColumn("_squares", F.coalesce(F.col("_psq"), F.lit(0.0)) + F.col("_lsq"))
+            .withColumn("_t", F.coalesce(F.col("_pT"), F.lit(0.0)) + F.col("_lT"))
             .withColumn("is_latest", F.col("_islast") & (F.col("_ln") == F.col("_cnt"))))
-    internal = [c for c in rows.columns if c.startswith("_")]
-    return rows.drop(*internal), _summary_state(summary, keys), _count_state(per_value, keys)
+    for k in range(1, 5):
+        rows = rows.withColumn(f"_x{k}", _previous(k))
+    return _public(_with_metrics(rows, x)), _summary_state(summary, keys), _count_state(per_value, keys)
 
 
 def _summary_state(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fold per-chunk summaries into one summary per key (Chan's merge around a reference mean)."""
     part = [F.col(k) for k in keys]
     whole = summary_window(keys).rowsBetween(UNBOUNDED, Window.unboundedFollowing)
-    ref = summary.withColumn("_ref", F.first("_mean").over(whole))
-    dev = F.col("_cnt") * (F.col("_mean") - F.col("_ref")) * (F.col("_mean") - F.col("_ref"))
-    folded = ref.groupBy(*part).agg(
-        F.sum("_cnt").alias("_cnt"), (F.sum(F.col("_mean") * F.col("_cnt")) / F.sum("_cnt")).alias("_mean"),
-        F.sum("_m2").alias("_m2w"), F.sum(dev).alias("_dev"), F.first("_ref").alias("_ref"),
+    newest = Window.partitionBy(*part).orderBy(F.col(CHUNK).desc())
+    away = F.col("_mean") - F.col("_ref")
+    folded = (summary.withColumn("_ref", F.first("_mean").over(whole))
+              .withColumn("_late", F.row_number().over(newest) <= 4).groupBy(*part).agg(
+        F.sum("_cnt").alias("_cnt"), F.first("_ref").alias("_ref"),
+        (F.sum(away * F.col("_cnt")) / F.sum("_cnt")).alias("_shift"),
+        F.sum("_m2").alias("_m2w"), F.sum(F.col("_cnt") * away * away).alias("_dev"),
         F.sum("_sq").alias("_sq"), F.max("_mx").alias("_mx"), F.sum("_dsum").alias("_dsum"),
-        F.array_sort(F.collect_list(F.struct(F.col(CHUNK), F.col("_tail")))).alias("_tails"))
-    last_four = F.slice("_tails", F.greatest(F.size("_tails") - 3, F.lit(1)), F.lit(4))
-    values = F.filter(F.flatten(F.transform(last_four, lambda t: t["_tail"])), lambda v: v.isNotNull())
-    shift = F.col("_mean") - F.col("_ref")
+        F.array_sort(F.collect_list(F.when(F.col("_late"), F.struct(F.col(CHUNK), F.col("_tail"))))).alias("_tails")))
+    values = F.filter(F.flatten(F.transform("_tails", lambda t: t["_tail"])), lambda v: v.isNotNull())
+    shift = F.col("_shift")
     return folded.select(
-        *part, "_cnt", "_mean", (F.col("_m2w") + F.col("_dev") - F.col("_cnt") * shift * shift).alias("_m2"),
+        *part, "_cnt", (F.col("_ref") + shift).alias("_mean"),
+        (F.col("_m2w") + F.col("_dev") - F.col("_cnt") * shift * shift).alias("_m2"),
         "_sq", "_mx", "_dsum",
         F.slice(values, F.greatest(F.size(values) - 3, F.lit(1)), F.lit(4)).alias("_tail"))
 

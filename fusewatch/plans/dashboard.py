@@ -18,8 +18,8 @@ from fusewatch.functions.numeric import round_scaled
 from fusewatch.functions.scoring import audit_severity, is_lockdown
 from fusewatch.functions.text import markdown_cell
 from fusewatch.functions.timefmt import report_time_text
-from fusewatch.operators.ordered import chunk_seconds_for, id_chunk, peak_rate, time_chunk
-from fusewatch.operators.series import WARM_UP, running_metrics
+from fusewatch.operators.ordered import chunk_seconds_for, id_chunk, peak_rate, running_total, time_chunk
+from fusewatch.operators.series import WARM_UP, latest_metrics, running_metrics
 from fusewatch.operators.signals import derived_columns, signal_rows, with_signals
 from fusewatch.sources.incident_log import incidents
 
@@ -40,9 +40,29 @@ def series(log: DataFrame) -> DataFrame:
     return incidents(log).where(F.col("fused_score").isNotNull())
 
 
+def scores(log: DataFrame) -> DataFrame:
+    """The series without its texts: all that the metrics and their views need."""
+    return series(log).select("site_id", "seq", "written_at", "fused_score", "rl_action")
+
+
+def site_positions(log: DataFrame, chunk_ids: int = LOG_CHUNK_IDS) -> DataFrame:
+    """Every series row with its place ``n`` in its site's series."""
+    return running_total(scores(log), ["site_id"], ["seq"], id_chunk(F.col("seq"), chunk_ids), F.lit(1), "n")
+
+
+def site_latest(log: DataFrame) -> DataFrame:
+    """Metrics of every site's latest series row."""
+    return latest_metrics(scores(log), ["site_id"], ["seq"])
+
+
+def estate_latest(log: DataFrame) -> DataFrame:
+    """Metrics of the latest row of the whole estate, in (written_at, seq) order."""
+    return latest_metrics(scores(log), [], ["written_at", "seq"])
+
+
 def site_metrics(log: DataFrame, chunk_ids: int = LOG_CHUNK_IDS) -> DataFrame:
     """Running metrics of every site's series, one row per series row."""
-    return running_metrics(series(log), ["site_id"], ["seq"], id_chunk(F.col("seq"), chunk_ids))
+    return running_metrics(scores(log), ["site_id"], ["seq"], id_chunk(F.col("seq"), chunk_ids))
 
 
 def estate_metrics(log: DataFrame, chunk_seconds: int | None = ESTATE_CHUNK_SECONDS) -> DataFrame:
@@ -50,7 +70,7 @@ def estate_metrics(log: DataFrame, chunk_seconds: int | None = ESTATE_CHUNK_SECO
     if chunk_seconds is None:
         rate = peak_rate(log.select("written_at"), [], "written_at").first()["rate"] or 0.0
         chunk_seconds = chunk_seconds_for([rate])
-    return running_metrics(series(log), [], ["written_at", "seq"],
+    return running_metrics(scores(log), [], ["written_at", "seq"],
                            time_chunk(F.col("written_at"), chunk_seconds))
 
 
@@ -219,12 +239,8 @@ def audit_log(log: DataFrame, limit: int = 10) -> DataFrame:
 def dashboard_refresh(log: DataFrame, chunk_ids: int = LOG_CHUNK_IDS) -> dict[str, DataFrame]:
     """One dashboard refresh: snapshot, audit log and score series from one state of the log.
 
-    The log is stored once (in the checkpoint folder) before anything is
-    computed, so lines appended while the refresh runs appear in none of its
-    parts rather than in some of them.
+    A table's files are listed when ``log`` is opened, so lines appended while the refresh runs
+    appear in none of its parts rather than in some of them.
     """
-    from fusewatch.session import cut_lineage
-    state = cut_lineage(log)
-    metrics = site_metrics(state, chunk_ids)
-    return {"snapshot": dashboard_snapshot(metrics), "audit_log": audit_log(state),
-            "score_series": score_series(metrics)}
+    return {"snapshot": dashboard_snapshot(site_latest(log)), "audit_log": audit_log(log),
+            "score_series": score_series(site_positions(log, chunk_ids))}

@@ -10,7 +10,7 @@ that.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,12 +89,14 @@ def derive_chunk_seconds(raw: DataFrame, readings: DataFrame, keyed: bool,
 
 
 def attach_readings(raw: DataFrame, readings: DataFrame, keys: Sequence[str] = ("site_id",),
-                    chunk_seconds: int | None = SITE_CHUNK_SECONDS, gate: bool = False) -> DataFrame:
+                    chunk_seconds: int | None = SITE_CHUNK_SECONDS, gate: bool = False,
+                    scorer: Callable[[Column, Column], Column] = event_score) -> DataFrame:
     """Valid distinct events, each with the latest usable reading at or before it.
 
     With no ``keys`` the readings of all sites form one series, as does every
     event, valid or not in its site.  Exact copies of a record are dropped in
-    the same scan that attaches the readings.
+    the same scan that attaches the readings.  With ``gate`` each event also has its own
+    ``scorer`` value and that of the event before it.
     """
     if chunk_seconds is None:
         chunk_seconds = derive_chunk_seconds(raw, readings, keyed=bool(keys))
@@ -103,7 +105,7 @@ def attach_readings(raw: DataFrame, readings: DataFrame, keys: Sequence[str] = (
     tie = ("offset", "partition") if keys else ("partition", "offset")
     return asof_latest(events, rd, keys, chunk_seconds, event_tie=tie,
                        reading_cols=READING_COLUMNS, identity=("topic", "partition", "offset"),
-                       score=event_score if gate else None,
+                       score=scorer if gate else None,
                        score_inputs=(("confidence", "type"), ("person_count",)))
 
 

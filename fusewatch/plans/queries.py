@@ -18,6 +18,7 @@ from fusewatch.inference import detection
 from fusewatch.plans import dashboard as dash
 from fusewatch.plans import files
 from fusewatch.plans import incidents as inc
+from fusewatch.plans import responses
 from fusewatch.session import cut_lineage, work_folder
 from fusewatch.sources import camera, feeds, incident_log, sinks, topic
 from fusewatch.schemas import FUSED_FILE_RECORD
@@ -34,6 +35,14 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "incident_log")
 
 
+def _written(spark: SparkSession, job: str, tables: dict[str, DataFrame], out: str | None) -> dict[str, DataFrame]:
+    """Write tables to a new folder of ``job`` under ``out`` (default: the shared work folder), and read them back."""
+    folder = work_folder(spark, job, out)
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}")
+    return {name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in tables.items()}
+
+
 # Threat messages and camera readings.
 
 def threat_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,9 +50,10 @@ def threat_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inc.threat_decode(read_table(spark, tables_dir, "threat_messages"))
 
 
-def threat_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records that cannot be scored, with the reason."""
-    return inc.threat_rejects(read_table(spark, tables_dir, "threat_messages"))
+def threat_rejects(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Records that cannot be scored, with the reason, written to a quarantine table."""
+    rejects = inc.threat_rejects(read_table(spark, tables_dir, "threat_messages"))
+    return _written(spark, "threat_rejects", {"rejects": rejects}, out)["rejects"]
 
 
 def url_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,14 +71,20 @@ def current_physical_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inc.current_physical_risk(read_table(spark, tables_dir, "camera_readings"))
 
 
-def fused_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every valid event with URL, physical and fused scores."""
-    return inc.fused_events(*_threats(spark, tables_dir))
+def fused_events(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Every valid event with URL, physical and fused scores, written as a table."""
+    fused = inc.fused_events(*_threats(spark, tables_dir))
+    return _written(spark, "fused_events", {"events": fused}, out)["events"]
 
 
-def incident_flagship(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One incident per change of a site's fused score, with the response action."""
-    return inc.incidents(*_threats(spark, tables_dir))
+def incident_flagship(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """One incident per change of a site's fused score, with the response action.
+
+    Writes the incidents and, as a quarantine table, the records that could not be scored.
+    """
+    raw, readings = _threats(spark, tables_dir)
+    tables = {"rejects": inc.threat_rejects(raw), "incidents": inc.incidents(raw, readings)}
+    return _written(spark, "incident_flagship", tables, out)["incidents"]
 
 
 def global_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,6 +97,22 @@ def alert_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inc.prompts(inc.incidents(*_threats(spark, tables_dir)))
 
 
+def lockdown_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spell a site spent in lockdown, with its trigger, length and peak score."""
+    return responses.lockdown_episodes(*_threats(spark, tables_dir))
+
+
+def policy_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents per site under other score weights and action thresholds."""
+    return responses.policy_backtest(*_threats(spark, tables_dir))
+
+
+def threat_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosts that hit several sites close together, one row per campaign."""
+    return responses.threat_campaigns(cut_lineage(inc.fused_events(*_threats(spark, tables_dir)).select(
+        "site_id", "partition", "offset", "ts", "indicator", "fused_raw")))
+
+
 # The incident log.
 
 def incident_log_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,9 +120,10 @@ def incident_log_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incident_log.read_incidents(spark, table_path(tables_dir, "incident_log"))
 
 
-def incident_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Log lines that are not JSON objects."""
-    return incident_log.rejects(_log(spark, tables_dir))
+def incident_log_rejects(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Log lines that are not JSON objects, written to a quarantine table."""
+    rejects = incident_log.rejects(_log(spark, tables_dir))
+    return _written(spark, "incident_log_rejects", {"rejects": rejects}, out)["rejects"]
 
 
 def incident_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,7 +178,7 @@ def _metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dash.score_series(_metrics(spark, tables_dir))
+    return dash.score_series(dash.site_positions(_log(spark, tables_dir)))
 
 
 def score_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,28 +214,32 @@ def signal_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dash.kpi_snapshot(_metrics(spark, tables_dir))
+    return dash.kpi_snapshot(dash.site_latest(_log(spark, tables_dir)))
 
 
-def dashboard_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Headline figures and the twelve signals of every site, from one refresh of the log."""
-    return dash.dashboard_refresh(_log(spark, tables_dir))["snapshot"]
+def dashboard_snapshot(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Headline figures and the twelve signals of every site, from one refresh of the log.
+
+    The refresh also writes the audit log and the score series, from the same state of the log.
+    """
+    tables = dash.dashboard_refresh(_log(spark, tables_dir))
+    return _written(spark, "dashboard_snapshot", tables, out)["snapshot"]
 
 
 def critical_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dash.critical_sites(_metrics(spark, tables_dir))
+    return dash.critical_sites(dash.site_latest(_log(spark, tables_dir)))
 
 
 def derived_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dash.derived_signals(_metrics(spark, tables_dir))
+    return dash.derived_signals(dash.site_latest(_log(spark, tables_dir)))
 
 
 def signal_array(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dash.signal_array(_metrics(spark, tables_dir))
+    return dash.signal_array(dash.site_latest(_log(spark, tables_dir)))
 
 
 def estate_kpi_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dash.estate_kpi_snapshot(dash.estate_metrics(_log(spark, tables_dir)))
+    return dash.estate_kpi_snapshot(dash.estate_latest(_log(spark, tables_dir)))
 
 
 # Result files of the fusion stage.
@@ -233,6 +270,11 @@ def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.feed_lines(read_table(spark, tables_dir, "feed_downloads"))
 
 
+def threat_blocklist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One blocklist from all feeds: every URL ever listed, and how many feeds list it now."""
+    return feeds.blocklist(read_table(spark, tables_dir, "feed_downloads"))
+
+
 def feed_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Threat messages of the feed heads, published to a topic folder with no key."""
     messages = feeds.feed_messages(read_table(spark, tables_dir, "feed_downloads"))
@@ -412,4 +454,4 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def estate_signal_array(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twelve signals of the whole estate as one series."""
-    return dash.estate_signal_array(dash.estate_metrics(_log(spark, tables_dir)))
+    return dash.estate_signal_array(dash.estate_latest(_log(spark, tables_dir)))

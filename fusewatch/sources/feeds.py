@@ -43,3 +43,26 @@ def feed_messages(downloads: DataFrame, threat_type: str = FEED_TYPE,
                        F.lit(threat_type).alias("type"),
                        F.lit(float(confidence)).alias("confidence"))
     return head.select("snapshot_id", "line_pos", F.to_json(payload).alias("value"))
+
+
+def blocklist(downloads: DataFrame) -> DataFrame:
+    """Every URL ever listed: first and last seen, downloads, feeds, and feeds that list it now.
+
+    A URL is a line without outer white space that is neither empty nor a comment. A feed's
+    current list is its newest download with a URL, so a failed or empty download delists
+    nothing. Lines are counted per download, then per feed, then per URL, so a URL that all
+    downloads repeat is never gathered in one task.
+    """
+    blank = r"[\s\p{Z}\x1C-\x1F\x85]+"
+    lines = feed_lines(downloads).withColumn("url", F.regexp_replace("line", rf"^{blank}|{blank}\z", ""))
+    urls = lines.where((F.col("url") != "") & ~F.startswith("url", F.lit("#")))
+    listed = urls.groupBy("url", "feed_name", "snapshot_id", "fetched_at").agg(F.count("*").alias("_lines"))
+    current = urls.groupBy("feed_name").agg(
+        F.max(F.struct("fetched_at", "snapshot_id")).alias("newest")).select(
+        "feed_name", F.col("newest.snapshot_id").alias("current"))
+    by_feed = (listed.join(current, "feed_name").groupBy("url", "feed_name").agg(
+        F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"), F.count("*").alias("n"),
+        F.max((F.col("snapshot_id") == F.col("current")).cast("int")).alias("now")))
+    return by_feed.groupBy("url").agg(
+        F.min("first").alias("first_seen"), F.max("last").alias("last_seen"), F.sum("n").alias("downloads"),
+        F.count("*").alias("feeds"), F.sum("now").alias("active_feeds"))

@@ -1,7 +1,10 @@
 """Incident-log analytics against their reference SQL, on stored tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from fusewatch.operators.ordered import id_chunk
+from fusewatch.operators.series import latest_metrics, running_metrics
 from fusewatch.plans import dashboard as dash
 from fusewatch.plans import dashboard_sql as ref
 from fusewatch.sources import incident_log
@@ -42,6 +45,26 @@ def test_metric_views(ctx, view, sql, key):
     assert_matches(view(metrics), duck(d, sql), key, rel=1e-7)
 
 
+SNAPSHOTS = [v for v in ROW_VIEWS if v[0] in (
+    dash.kpi_snapshot, dash.dashboard_snapshot, dash.critical_sites, dash.derived_signals, dash.signal_array)]
+
+
+def test_snapshots_from_totals(ctx):
+    d, log, _ = ctx
+    latest = dash.site_latest(log)
+    for view, sql, key in SNAPSHOTS:
+        assert_matches(view(latest), duck(d, sql), key, rel=1e-7)
+    assert_matches(dash.estate_kpi_snapshot(dash.estate_latest(log)), duck(d, ref.ESTATE_KPI_SNAPSHOT_SQL), ["seq"], rel=1e-7)
+    assert_matches(dash.score_series(dash.site_positions(log, chunk_ids=37)), duck(d, ref.SCORE_SERIES_SQL), ["seq"])
+
+
+def test_flat_history_has_no_deviation(spark):
+    rows = spark.range(200_000).selectExpr("0 as k", "id as seq", "33.3D as fused_score")
+    running = running_metrics(rows, ["k"], ["seq"], id_chunk(F.col("seq"), 30_000))
+    assert running.where("z <> 0").count() == 0
+    assert latest_metrics(rows, ["k"], ["seq"]).select("n", "z", "entropy").collect() == [(200_000, 0.0, 0.0)]
+
+
 LOG_VIEWS = [
     (incident_log.incidents, ref.INCIDENT_LOG_SCAN_SQL, ["seq"]),
     (incident_log.rejects, ref.INCIDENT_LOG_REJECTS_SQL, ["seq"]),
