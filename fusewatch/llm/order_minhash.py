@@ -13,57 +13,59 @@ from pyspark.sql import functions as F
 
 from fusewatch.sources.tables import read_table
 
-#: Words per k-mer, k-mers per tuple, and tuples per fingerprint.
-KMER, TUPLE, TUPLES = 2, 2, 16
-#: K-mers that all tuples of a text are drawn from; a power of two.
-POOL = 32
+#: Words per k-mer, and tuples of two k-mers per fingerprint.
+KMER, TUPLES = 2, 16
 #: Ranges of ids within which neighbours are looked up.
 RANGES = 256
 
-
 # transform(array(x), v -> ...)[0] computes x once and names it v.
 
-#: From k-mer hashes in text order to the pool: keep the k-mers under a hash limit that lets about
-#: POOL of them through (all, where too few pass), number equal ones, keep at most POOL.
-_POOL = f"""
-  transform(array(filter({{h}}, x -> x <= {{limit}})), few ->
-  transform(array(if(size(few) >= {TUPLE * 4}, few, {{h}})), kept ->
-  transform(array(sort_array(transform(kept, (x, i) -> struct(x as x, i as i)))), s ->
-  transform(array(filter(sequence(0, size(s) - 1), j -> j = 0 or s[j].x != s[j - 1].x)), runs ->
-    slice(sort_array(flatten(transform(runs, (b, r) ->
-      transform(slice(s, b + 1, coalesce(get(runs, r + 1), size(s)) - b),
-        (p, k) -> struct(xxhash64(p.x, k) as x, p.i as i))))), 1, {POOL})
-  )[0])[0])[0])[0]"""
-
-#: From the pool in text order to one hex group per tuple: the TUPLE smallest under the tuple's
-#: hash, which carries the place in its low bits, put back into text order.
-_SIGNATURE = f"""
-  transform(array(transform(sort_array(transform({{pool}}, p -> struct(p.i as i, p.x as x))), p -> p.x)), xs ->
-    transform(sequence(1, {TUPLES}), t -> hex(xxhash64(t, transform(sort_array(transform(
-      slice(sort_array(transform(xs, (x, i) -> (xxhash64(x, t) & -{POOL}L) | i)), 1, {TUPLE}),
-      y -> y & {POOL - 1}L)), i -> xs[int(i)])))))[0]"""
+#: Hashes of numbered k-mers, in the order of ``sorted``, which holds the places of equal k-mers
+#: side by side: the k-th occurrence of a k-mer is hashed with k.
+_NUMBERED = """
+  transform(array(filter(sequence(0, size({sorted}) - 1),
+                         j -> j = 0 or ({sorted}[j] | {mask}) != (get({sorted}, j - 1) | {mask}))), runs ->
+    if(size(runs) = size({sorted}),
+       transform({sorted}, v -> xxhash64({hashes}[int(v & {mask})], 0)),
+       flatten(transform(runs, (b, r) ->
+         transform(slice({sorted}, b + 1, coalesce(get(runs, r + 1), size({sorted})) - b),
+                   (v, k) -> xxhash64({hashes}[int(v & {mask})], k))))))[0]"""
+
+#: One hex group per tuple: the two numbered k-mers that are least under the tuple's hash, in text
+#: order. The numbered k-mers are named first, or every tuple would compute them again.
+_SIGNATURE = """
+  transform(array({numbered}), ys -> transform(sequence(1, {tuples}), t ->
+    transform(array(transform(ys, y -> xxhash64(y, t))), z ->
+    transform(array(array_min(z)), a ->
+    transform(array(array_min(filter(z, x -> x > a))), b ->
+      hex(if(b is null or ({sorted}[int(array_position(z, a)) - 1] & {mask})
+                        < ({sorted}[int(array_position(z, b)) - 1] & {mask}),
+             xxhash64(a, b), xxhash64(b, a))))[0])[0])[0]))[0]"""
 
 
 def with_fingerprint(df: DataFrame, text: Column, name: str) -> DataFrame:
     """Add the fingerprint of ``text`` as column ``name``: ``TUPLES`` hex groups joined by ``-``.
 
-    K-mers are runs of ``KMER`` words, parted by spaces and line feeds. About ``POOL`` of them
-    form a uniform sample, chosen by hash. For each tuple, the numbered k-mers of the sample are
-    hashed anew and the ``TUPLE`` smallest are kept in text order. A text with fewer than ``KMER``
-    words is one k-mer; an empty text has an empty fingerprint, NULL has none. Equal texts have
-    equal fingerprints.
+    K-mers are runs of ``KMER`` words, parted by spaces and line feeds. For each tuple, all
+    numbered k-mers of the text are hashed anew and the two smallest are kept in text order. A
+    text with fewer than ``KMER`` words is one k-mer; an empty text has an empty fingerprint, NULL
+    has none. Equal texts have equal fingerprints.
     """
-    w, h, pool = (f"_{name}_{x}" for x in ("words", "hashes", "pool"))
-    kmers = f"xxhash64({', '.join(['x'] + [f'get({w}, i + {k})' for k in range(1, KMER)])})"
-    limit = f"""cast(-9223372036854775808 + 18446744073709551615D
-                * least(1D, {POOL * 1.5}D / greatest(size({h}), 1)) as long)"""
+    names = {x: f"_{name}_{x}" for x in ("words", "hashes", "mask", "sorted", "numbered")}
+    w = names["words"]
+    kmer = f"xxhash64({', '.join(['x'] + [f'get({w}, i + {k})' for k in range(1, KMER)])})"
+    steps = {
+        "hashes": f"transform(slice({w}, 1, greatest(size({w}) - {KMER - 1}, 1)), (x, i) -> {kmer})",
+        # The low bits of a hash make room for its place, so that plain numbers are sorted.
+        "mask": "shiftleft(1L, length(bin(size({hashes})))) - 1",
+        "sorted": "sort_array(transform({hashes}, (x, i) -> (x & ~{mask}) | i))",
+        "numbered": _NUMBERED,
+    }
     out = df.withColumn(w, F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " "))
-    out = out.withColumn(h, F.expr(f"""
-        transform(slice({w}, 1, greatest(size({w}) - {KMER - 1}, 1)), (x, i) -> {kmers})"""))
-    out = out.withColumn(pool, F.expr(_POOL.format(h=h, limit="top").join(
-        [f"transform(array({limit}), top -> ", ")[0]"])))
-    signature = F.array_join(F.expr(_SIGNATURE.format(pool=pool)), "-")
-    return out.withColumn(name, F.when(text == "", "").otherwise(signature)).drop(w, h, pool)
+    for step, rule in steps.items():
+        out = out.withColumn(names[step], F.expr(rule.format(**names) if step != "hashes" else rule))
+    signature = F.array_join(F.expr(_SIGNATURE.format(tuples=TUPLES, **names)), "-")
+    return out.withColumn(name, F.when(text == "", "").otherwise(signature)).drop(*names.values())
 
 
 def likeness(a: Column, b: Column) -> Column:
