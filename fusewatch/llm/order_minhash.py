@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fusewatch.llm.common import stored
 from fusewatch.sources.tables import read_table
 
 #: Words per k-mer, and tuples of two k-mers per fingerprint.
@@ -105,15 +106,20 @@ def edited(text: Column, after: Column) -> Column:
 
 
 def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprint every document and its edited text, with likeness to that and to the next document."""
+    """Fingerprint every document and its edited text, with likeness to that and to the next document.
+
+    The fingerprints are stored before neighbours are compared, so each is computed once.
+    """
     docs = read_table(spark, tables_dir, "documents").select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    near = with_next(with_fingerprint(docs, F.col("text"), "fingerprint"), "doc_id", ["text", "fingerprint"])
-    near = near.select("doc_id", F.length("text").cast("long").alias("n_chars"), "fingerprint",
-                       "next_fingerprint", edited(F.col("text"), F.col("next_text")).alias("edited"))
-    out = with_fingerprint(near, F.col("edited"), "edited_fingerprint")
-    return out.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
-        "edited_fingerprint",
+    near = with_next(docs, "doc_id", ["text"]).select(
+        "doc_id", "text", edited(F.col("text"), F.col("next_text")).alias("edited"))
+    marked = with_fingerprint(with_fingerprint(near, F.col("text"), "fingerprint"),
+                              F.col("edited"), "edited_fingerprint")
+    marked = stored(marked.select("doc_id", F.length("text").cast("long").alias("n_chars"),
+                                  F.sha2("edited", 256).alias("edited_sha256"),
+                                  "fingerprint", "edited_fingerprint"), "fingerprints")
+    return with_next(marked, "doc_id", ["fingerprint"]).select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
