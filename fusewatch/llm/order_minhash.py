@@ -33,10 +33,11 @@ _NUMBERED = """
                    (v, k) -> xxhash64({hashes}[int(v & {mask})], k))))))[0]"""
 
 #: One hex group per tuple: the two numbered k-mers that are least under the tuple's hash, in text
-#: order. The numbered k-mers are named first, or every tuple would compute them again.
+#: order. The numbered k-mers are named first, or every tuple would compute them again. Their hashes
+#: are evenly spread, so flipping a tuple's own random bits orders them anew.
 _SIGNATURE = """
-  transform(array({numbered}), ys -> transform(sequence(1, {tuples}), t ->
-    transform(array(transform(ys, y -> xxhash64(y, t))), z ->
+  transform(array({numbered}), ys -> transform(transform(sequence(1, {tuples}), t -> xxhash64(t)), t ->
+    transform(array(transform(ys, y -> y ^ t)), z ->
     transform(array(array_min(z)), a ->
     transform(array(array_min(filter(z, x -> x > a))), b ->
       hex(if(b is null or ({sorted}[int(array_position(z, a)) - 1] & {mask})
