@@ -70,7 +70,8 @@ def asof_latest(events: DataFrame, readings: DataFrame, keys: Sequence[str],
                 reading_tie: str = "reading_id", reading_cols: Sequence[str] = (),
                 identity: Sequence[str] = (), out: str = "reading",
                 score: Callable[[Column, Column], Column] | None = None,
-                score_inputs: tuple[Sequence[str], Sequence[str]] | None = None) -> DataFrame:
+                score_inputs: tuple[Sequence[str], Sequence[str]] | None = None,
+                rank: Sequence[str] = ()) -> DataFrame:
     """Backward as-of join: each event gets the latest reading at or before it.
 
     Readings and events of the same keys are merged in ``(ts, side, tie)``
@@ -86,9 +87,15 @@ def asof_latest(events: DataFrame, readings: DataFrame, keys: Sequence[str],
     chunk an event and its predecessor share the reading carried into the
     chunk, so both resolve with one join; across chunks the last event of
     each chunk is resolved on the small summary table.
+
+    With ``rank`` the reading at or before an event with the greatest rank
+    wins instead of the last one, e.g. the latest captured among those received
+    so far.  It can't be combined with ``score``.
     """
+    if rank and score is not None:
+        raise ValueError("rank and score cannot be combined")
     ev_cols = events.columns
-    r_struct = F.struct(F.col(reading_ts).alias("reading_ts"),
+    r_struct = F.struct(*[F.col(c).alias(f"rank_{c}") for c in rank], F.col(reading_ts).alias("reading_ts"),
                         *[F.col(c) for c in (reading_tie, *reading_cols)])
     ev = events.select(*_part(keys), F.col(event_ts).alias("_t"), F.lit(1).alias("_side"),
                        *[F.col(c).cast("bigint").alias(f"_tie{i}") for i, c in enumerate(event_tie)],
@@ -100,8 +107,10 @@ def asof_latest(events: DataFrame, readings: DataFrame, keys: Sequence[str],
     order = [F.col("_t"), F.col("_side")] + [F.col(f"_tie{i}") for i in range(len(event_tie))]
     w = chunk_window(keys, order)
     is_event = F.col("_side") == 1
-    scanned = merged.withColumn(
-        "_lr", F.last("_r", ignorenulls=True).over(w.rowsBetween(UNBOUNDED, 0)))
+    def best(c: str) -> Column:
+        return F.max(c) if rank else F.last(c, ignorenulls=True)
+
+    scanned = merged.withColumn("_lr", best("_r").over(w.rowsBetween(UNBOUNDED, 0)))
     if identity:
         ident = F.struct(*[F.col("_e." + c) for c in identity])
         scanned = scanned.withColumn("_dup", F.coalesce(F.lag(ident).over(w) == ident, F.lit(False)))
@@ -126,7 +135,7 @@ def asof_latest(events: DataFrame, readings: DataFrame, keys: Sequence[str],
     summary = scanned.groupBy(*_part(keys, CHUNK)).agg(*aggs)
     sw = summary_window(keys)
     carry = summary.withColumn(
-        "_carry", F.last("_cl", ignorenulls=True).over(sw.rowsBetween(UNBOUNDED, -1)))
+        "_carry", best("_cl").over(sw.rowsBetween(UNBOUNDED, -1)))
     if score is not None:
         last_score = score(F.col("_le.e"), F.coalesce(F.col("_le.r"), slim("_carry", rd_fields)))
         carry = (carry.withColumn("_lf", F.when(F.col("_le").isNotNull(), last_score))
@@ -137,7 +146,7 @@ def asof_latest(events: DataFrame, readings: DataFrame, keys: Sequence[str],
     if identity:
         kept = kept.where(~F.col("_dup"))
     joined = join_carry(kept, carry, keys)
-    resolved = F.coalesce(F.col("_lr"), F.col("_carry"))
+    resolved = (F.greatest if rank else F.coalesce)(F.col("_lr"), F.col("_carry"))
     cols = [*[F.col("_e." + c).alias(c) for c in ev_cols], F.col(CHUNK), resolved.alias(out)]
     if score is not None:
         prev = F.when(F.col("_pe").isNotNull(),

@@ -90,7 +90,8 @@ def derive_chunk_seconds(raw: DataFrame, readings: DataFrame, keyed: bool,
 
 def attach_readings(raw: DataFrame, readings: DataFrame, keys: Sequence[str] = ("site_id",),
                     chunk_seconds: int | None = SITE_CHUNK_SECONDS, gate: bool = False,
-                    scorer: Callable[[Column, Column], Column] = event_score) -> DataFrame:
+                    scorer: Callable[[Column, Column], Column] = event_score,
+                    reading_columns: Sequence[str] = READING_COLUMNS) -> DataFrame:
     """Valid distinct events, each with the latest usable reading at or before it.
 
     With no ``keys`` the readings of all sites form one series, as does every
@@ -101,10 +102,10 @@ def attach_readings(raw: DataFrame, readings: DataFrame, keys: Sequence[str] = (
     if chunk_seconds is None:
         chunk_seconds = derive_chunk_seconds(raw, readings, keyed=bool(keys))
     events = valid_events(raw, need_site=bool(keys))
-    rd = usable_readings(readings).select(*keys, "ts", "reading_id", *READING_COLUMNS)
+    rd = usable_readings(readings).select(*keys, "ts", "reading_id", *reading_columns)
     tie = ("offset", "partition") if keys else ("partition", "offset")
     return asof_latest(events, rd, keys, chunk_seconds, event_tie=tie,
-                       reading_cols=READING_COLUMNS, identity=("topic", "partition", "offset"),
+                       reading_cols=reading_columns, identity=("topic", "partition", "offset"),
                        score=scorer if gate else None,
                        score_inputs=(("confidence", "type"), ("person_count",)))
 
@@ -175,6 +176,31 @@ def incidents(raw: DataFrame, readings: DataFrame,
     return incident_fields(changed(scored))
 
 
+def late_reading_corrections(raw: DataFrame, readings: DataFrame,
+                             chunk_seconds: int | None = SITE_CHUNK_SECONDS) -> DataFrame:
+    """Events whose score changed because a camera reading came late, with both actions.
+
+    The live score knows only the readings received by the event's time, the
+    final score knows all.  Events with equal scores give no row.
+    """
+    if chunk_seconds is None:
+        chunk_seconds = derive_chunk_seconds(raw, readings, keyed=True)
+    final = attach_readings(raw, readings, chunk_seconds=chunk_seconds,
+                            reading_columns=["person_count", "received_at"])
+    final = final.select("site_id", "partition", "offset", "ts", "confidence", "type", "reading")
+    received = usable_readings(readings).select("site_id", "ts", "received_at", "reading_id", "person_count")
+    both = asof_latest(final, received, ["site_id"], chunk_seconds, reading_ts="received_at",
+                       reading_cols=["person_count"], rank=["ts", "reading_id"], out="live")
+    event = F.struct("confidence", "type")
+    return (both.withColumn("live_score", event_score(event, F.col("live")))
+            .withColumn("final_score", event_score(event, F.col("reading")))
+            .where("live_score != final_score")
+            .select("site_id", "partition", "offset", "ts", "live_score", "final_score",
+                    response_action(F.col("live_score")).alias("live_action"),
+                    response_action(F.col("final_score")).alias("final_action"),
+                    "reading.reading_id", "reading.received_at"))
+
+
 def global_incidents(raw: DataFrame, readings: DataFrame,
                      chunk_seconds: int | None = GLOBAL_CHUNK_SECONDS) -> DataFrame:
     """Incidents of one series over the whole estate: one camera score, one gate."""

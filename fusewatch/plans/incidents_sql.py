@@ -193,3 +193,25 @@ rej AS (
 SELECT COALESCE(site_id, key_site) AS site_id, CAST(ts AS DATE) AS day, reason, count(*) AS records
 FROM rej GROUP BY ALL
 """
+
+LATE_READING_CORRECTIONS_SQL = "WITH " + FUSED + """,
+live AS (
+  SELECT f."partition", f."offset", f.ts,
+    CAST(f.url_score AS DOUBLE) * 0.6::DOUBLE + CAST(CAST(LEAST(COALESCE(
+      arg_max(r.person_count, (r.ts, r.reading_id)), 0) * 20.0::DOUBLE, 100.0::DOUBLE) AS FLOAT) AS DOUBLE)
+      * 0.4::DOUBLE AS live_score
+  FROM fused f LEFT JOIN camera_readings r
+    ON r.site_id = f.site_id AND r.received_at <= f.ts AND r.person_count IS NOT NULL
+  GROUP BY f."partition", f."offset", f.ts, f.url_score
+), both_scores AS (
+  SELECT f.*, l.live_score, r.received_at FROM fused f JOIN live l USING ("partition", "offset")
+  LEFT JOIN (SELECT DISTINCT reading_id, received_at FROM camera_readings) r USING (reading_id)
+)
+SELECT site_id, "partition", "offset", ts, live_score, fused_raw AS final_score,
+  CASE WHEN live_score > 70 THEN 'EMERGENCY-LOCKDOWN' WHEN live_score > 40 THEN 'ISOLATE-NETWORK'
+       ELSE 'ALERT-ADMIN' END AS live_action,
+  CASE WHEN fused_raw > 70 THEN 'EMERGENCY-LOCKDOWN' WHEN fused_raw > 40 THEN 'ISOLATE-NETWORK'
+       ELSE 'ALERT-ADMIN' END AS final_action,
+  reading_id, received_at
+FROM both_scores WHERE live_score <> fused_raw
+"""

@@ -87,6 +87,11 @@ def incident_flagship(spark: SparkSession, tables_dir: str, out: str | None = No
     return _written(spark, "incident_flagship", tables, out)["incidents"]
 
 
+def late_reading_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events scored wrongly at the time because a camera reading came late."""
+    return inc.late_reading_corrections(*_threats(spark, tables_dir))
+
+
 def global_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents of the whole estate as one series with one change gate."""
     return inc.global_incidents(*_threats(spark, tables_dir))

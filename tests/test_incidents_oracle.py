@@ -119,3 +119,13 @@ def test_reject_summary(spark, scale):
     d = data_dir(scale)
     raw, _ = _inputs(spark, d)
     assert_matches(inc.reject_summary(raw), duck(d, ref.REJECT_SUMMARY_SQL), ["site_id", "day", "reason"])
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("chunk_seconds", [600, None])
+def test_late_reading_corrections(spark, scale, chunk_seconds):
+    d = data_dir(scale)
+    raw, rd = _inputs(spark, d)
+    n = assert_matches(inc.late_reading_corrections(raw, rd, chunk_seconds),
+                       duck(d, ref.LATE_READING_CORRECTIONS_SQL), ["partition", "offset"])
+    assert n > 0
