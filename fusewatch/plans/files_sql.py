@@ -85,3 +85,23 @@ SELECT path, CAST(regexp_extract(path, 'site=([0-9]+)', 1) AS BIGINT) AS site_id
            regexp_extract(path, '/([0-9]{8}T[0-9]{6})([0-9]{6})Z_', 2), '%Y%m%dT%H%M%S.%f') AS captured_at,
   CAST(regexp_extract(path, '_([0-9]+)\\.pgm$', 1) AS BIGINT) AS frame_id, length, content
 FROM camera_frames WHERE length > 0"""
+
+FEED_INCIDENT_RUN_SQL = """
+WITH lines AS (""" + FEED_LINES_SQL + """),
+ev AS (
+  SELECT date_trunc('second', fetched_at) AS event_time, line AS indicator,
+    row_number() OVER (ORDER BY fetched_at, snapshot_id, line_pos) AS place
+  FROM lines WHERE line_pos < 3
+), rd AS (
+  SELECT ts, arg_max(person_count, reading_id) AS person_count
+  FROM camera_readings WHERE person_count IS NOT NULL GROUP BY ts
+), fused AS (
+  SELECT ev.*, 62.5::DOUBLE * 0.6::DOUBLE
+    + LEAST(COALESCE(rd.person_count, 0) * 20.0::DOUBLE, 100.0::DOUBLE) * 0.4::DOUBLE AS fused_raw
+  FROM ev ASOF LEFT JOIN rd ON ev.event_time >= rd.ts
+), gated AS (SELECT *, lag(fused_raw) OVER (ORDER BY place) AS prev FROM fused)
+SELECT event_time, indicator, fused_raw, round(fused_raw, 2) AS fused_score,
+  CASE WHEN fused_raw > 70 THEN 'EMERGENCY-LOCKDOWN' WHEN fused_raw > 40 THEN 'ISOLATE-NETWORK'
+       ELSE 'ALERT-ADMIN' END AS rl_action
+FROM gated WHERE prev IS NULL OR fused_raw <> prev
+"""

@@ -176,6 +176,20 @@ def incidents(raw: DataFrame, readings: DataFrame,
     return incident_fields(changed(scored))
 
 
+def feed_scores(events: DataFrame, readings: DataFrame, chunk_seconds: int | None = GLOBAL_CHUNK_SECONDS) -> DataFrame:
+    """Scores of decoded feed messages, which name no site, against the readings of all sites.
+
+    ``timestamp`` is the event time. Each event also gets the score of the one before it.
+    """
+    events = events.withColumn("ts", F.to_timestamp_ntz("timestamp", F.lit("yyyy-MM-dd HH:mm:ss")))
+    if chunk_seconds is None:
+        chunk_seconds = derive_chunk_seconds(events.select(F.col("ts").alias("timestamp")), readings, keyed=False)
+    usable = usable_readings(readings).select("ts", "reading_id", "person_count")
+    return score(asof_latest(events, usable, (), chunk_seconds, event_tie=("offset",),
+                             reading_cols=["person_count"], score=event_score,
+                             score_inputs=(("confidence", "type"), ("person_count",))))
+
+
 def late_reading_corrections(raw: DataFrame, readings: DataFrame,
                              chunk_seconds: int | None = SITE_CHUNK_SECONDS) -> DataFrame:
     """Events whose score changed because a camera reading came late, with both actions.

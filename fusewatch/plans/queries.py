@@ -290,6 +290,35 @@ def feed_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored
 
 
+def feed_incident_run(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Incidents of the public feeds, from download to report, as one series for the whole estate.
+
+    Publishes the feed heads to a topic folder in order of download, reads them back as a
+    stream, fuses them with the cameras and keeps changes of the score. The run's folder
+    holds ``topic``, ``fused`` (JSON lines), ``log``, ``csv`` and ``report``.
+    """
+    folder = work_folder(spark, "feed_incident_run", out)
+    messages = feeds.feed_messages(read_table(spark, tables_dir, "feed_downloads"), keep=("fetched_at",))
+    # Ids that increase with the partition and the row follow the sorted order, without one task for all.
+    records = messages.orderBy("fetched_at", "snapshot_id", "line_pos").select(
+        F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"),
+        F.lit("threat-intel-raw").alias("topic"), F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"), F.col("fetched_at").alias("timestamp"),
+        F.lit(0).alias("timestampType"))
+    records.write.parquet(f"{folder}/topic")
+    subscribed = topic.read_topic(spark, "threat-intel-raw", fmt="parquet", path=f"{folder}/topic")
+    jobs.start_ingest(subscribed, f"{folder}/ingest", DRAIN, console_rows=0).awaitTermination()
+
+    scored = cut_lineage(inc.feed_scores(jobs.ingested(spark, f"{folder}/ingest"),
+                                         read_table(spark, tables_dir, "camera_readings")))
+    sinks.write_fused_json(scored, f"{folder}/fused")
+    appended = sinks.append_incidents_once(spark, inc.incident_fields(inc.changed(scored)), f"{folder}/log")
+    log = appended.select(F.col("offset").alias("seq"), "site_id", F.col("ts").alias("written_at"), "line")
+    sinks.write_csv(sinks.csv_rows(incident_log.incidents(log)), f"{folder}/csv")
+    sinks.write_reports(dash.summary_rows(dash.executive_summary(log, log_as_of(log))), f"{folder}/report")
+    return appended.select(F.col("ts").alias("event_time"), "indicator", "fused_raw", "fused_score", "rl_action")
+
+
 def frame_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored frames with site, camera and capture time from the path."""
     return camera.frame_scan(read_table(spark, tables_dir, "camera_frames"))

@@ -35,14 +35,18 @@ def feed_head(downloads: DataFrame, limit: int = HEAD_LINES) -> DataFrame:
 
 
 def feed_messages(downloads: DataFrame, threat_type: str = FEED_TYPE,
-                  confidence: float = FEED_CONFIDENCE, limit: int = HEAD_LINES) -> DataFrame:
-    """Threat messages of the feed heads: JSON text with timestamp, indicator, type, confidence."""
+                  confidence: float = FEED_CONFIDENCE, limit: int = HEAD_LINES,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """Threat messages of the feed heads: JSON text with timestamp, indicator, type, confidence.
+
+    ``keep`` names further columns to pass through.
+    """
     head = feed_head(downloads, limit)
     payload = F.struct(event_time_text(F.col("fetched_at")).alias("timestamp"),
                        F.col("line").alias("indicator"),
                        F.lit(threat_type).alias("type"),
                        F.lit(float(confidence)).alias("confidence"))
-    return head.select("snapshot_id", "line_pos", F.to_json(payload).alias("value"))
+    return head.select("snapshot_id", "line_pos", F.to_json(payload).alias("value"), *keep)
 
 
 def blocklist(downloads: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from fusewatch.plans import files
+from fusewatch.plans import files, queries
 from fusewatch.plans import files_sql as ref
 from fusewatch.sources import camera, feeds
 from fusewatch.sources.tables import read_table
@@ -58,3 +58,10 @@ def test_frame_scan(spark, scale):
     d = data_dir(scale)
     got = camera.frame_scan(read_table(spark, d, "camera_frames"))
     assert_matches(got, duck(d, ref.FRAME_SCAN_SQL), ["path"])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_feed_incident_run(spark, scale):
+    d = data_dir(scale)
+    n = assert_matches(queries.feed_incident_run(spark, d), duck(d, ref.FEED_INCIDENT_RUN_SQL), ["event_time"])
+    assert n > 0
