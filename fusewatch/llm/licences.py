@@ -1,13 +1,15 @@
 """Recognize licences by their sentences.
 
-A text is normalized and cut into sentences. Known licence sentences map to identifiers, and the
-sequence of identifiers is matched against ordered rules: the most specific rule comes first and
-takes its sentences with it, so that a full licence text is not reported again by its parts. Only
-built-in functions run.
+A text is normalized and searched for known licence sentences, each as a whole. They map to
+identifiers, and the sequence of identifiers is matched against ordered rules: the most specific
+rule comes first and takes its sentences with it, so that a full licence text is not reported again
+by its parts. Only built-in functions run.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,12 +50,23 @@ RULES = [
 ]
 
 
-def sentences(text: Column) -> Column:
-    """Normalized sentences: cut at line feeds and at ``. ; : ! ?`` before white space, in lower
-    case, with runs of anything but letters, digits and dots as one space."""
-    cut = F.regexp_replace(F.lower(text), r"[.;:!?]+(?=[^a-z0-9]*(\s|$))|\n", "\n")
-    plain = F.regexp_replace(cut, r"[^\n\p{L}\p{N}.]+", " ")
-    return F.split(F.regexp_replace(plain, r" ?\n[ \n]*", "\n"), "\n")
+#: Between the words of a sentence, and where a known sentence has a colon or semicolon itself.
+GAP, MARK = " ", "[ |:;]{1,3}"
+
+
+def marked(text: Column) -> Column:
+    """Lower-case words with one space between them, and ``|`` for line feeds and for ``. ; : ! ?``
+    before white space."""
+    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n.;:!?]+", " ")
+    return F.ltrim(F.regexp_replace(plain, r"(?<![.;:!?])[.;:!?]++(?:[ \n]++|$)|\n[ \n]*+", "|"))
+
+
+def _words(sentence: str) -> list[str]:
+    return re.findall(r"[a-z0-9.]+", sentence.lower())
+
+
+def _pattern(sentence: str) -> str:
+    return MARK.join(GAP.join(map(re.escape, _words(part))) for part in re.split("[:;] ", sentence))
 
 
 def scan(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -62,14 +75,13 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     Both are empty for texts without a known sentence and for NULL. Wrapped sentences, with a line
     feed inside, are not recognized: unwrap such texts first.
     """
-    spark = docs.sparkSession
-    pairs = [(s, k) for k, listed in SENTENCES.items() for s in listed]
-    known = {part: k for (_, k), parts in zip(pairs, _normalized(spark, [s for s, _ in pairs])) for part in parts[:1]}
+    known = {" ".join(_words(s)): k for k, listed in SENTENCES.items() for s in listed}
     table = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
-    starts = sorted({s.split(" ")[0] for s in known})
-    hint = F.lower(F.col(text)).rlike(r"(^|[^\p{L}\p{N}])(" + "|".join(starts) + r")([^\p{L}\p{N}])")
-    ids = F.filter(F.transform(sentences(F.col(text)), lambda s: F.try_element_at(table, F.trim(s))), lambda k: k.isNotNull())
-    out = docs.withColumn("sentence_ids", F.coalesce(F.when(hint, ids), F.array().cast("array<string>")))
+    patterns = sorted((_pattern(s) for listed in SENTENCES.values() for s in listed), key=len, reverse=True)
+    whole = r"(?<![^|])(?:" + "|".join(patterns) + r")(?= ?(?:\||$))"
+    ids = F.transform(F.regexp_extract_all(marked(F.col(text)), F.lit(whole), F.lit(0)),
+                      lambda s: F.element_at(table, F.regexp_replace(s, "[^a-z0-9.]+", " ")))
+    out = docs.withColumn("sentence_ids", F.coalesce(ids, F.array().cast("array<string>")))
     rules = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(f" {seq} ").alias("seq")) for name, seq in RULES))
     left = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
     found = F.aggregate(
@@ -81,11 +93,6 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     return out.withColumn("licences", F.when(F.size("sentence_ids") > 0, found).otherwise(F.array().cast("array<string>")))
 
 
-def _normalized(spark: SparkSession, texts: list[str]) -> list[list[str]]:
-    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    return [[s.strip() for s in r[1]] for r in rows.select("i", sentences(F.col("t"))).orderBy("i").collect()]
-
-
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences and licence sentences of every document."""
     return scan(read_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")

@@ -219,6 +219,17 @@ def test_licences(spark):
     assert got == [["MIT"], ["MIT"], ["CC-BY-NC-4.0"], [], [], ["GPL-3.0", "all-rights-reserved"], []]
 
 
+def test_licence_sentences_are_told_apart_by_all_their_parts(spark):
+    names = {"Gpl3Name": "GPL-3.0", "Gpl2Name": "GPL-2.0", "ApacheName": "Apache-2.0", "MitName": "MIT",
+             "CcByNcName": "CC-BY-NC-4.0", "CcByName": "CC-BY-4.0", "CcBySaName": "CC-BY-SA-4.0",
+             "GplGrant": "GPL-3.0", "Gpl2Grant": "GPL-2.0"}
+    cases = [(f"// {s}\nint x;", [name]) for k, name in names.items() for s in licences.SENTENCES[k]]
+    cases += [("SPDX-License-Identifier: none of these", []), ("This program is free software: enjoy", [])]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id int, text string")
+    got = [r[0] for r in licences.scan(df).orderBy("doc_id").select("licences").collect()]
+    assert got == [expected for _, expected in cases]
+
+
 def test_empty_tables(spark, docs):
     none = docs.drop("size").limit(0)
     for df in (neardup.near_duplicates(none), repeats.without_repeats(none), pieces.encode(none), personal.mask(none),
