@@ -51,14 +51,17 @@ RULES = [
 
 
 #: Between the words of a sentence, and where a known sentence has a colon or semicolon itself.
-GAP, MARK = " ", "[ |:;]{1,3}"
+GAP, MARK = r"[ \n]{1,2}", r"[ \n|:;]{1,3}"
+#: What starts a line of a comment: marks, or a word in Fortran, M4 and batch files.
+COMMENT = r"(?m)^[ .;:!?]*+(?:(?:c|dnl|rem) )?+"
 
 
 def marked(text: Column) -> Column:
-    """Lower-case words with one space between them, and ``|`` for line feeds and for ``. ; : ! ?``
-    before white space."""
-    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n.;:!?]+", " ")
-    return F.ltrim(F.regexp_replace(plain, r"(?<![.;:!?])[.;:!?]++(?:[ \n]++|$)|\n[ \n]*+", "|"))
+    """Lower-case words with a space or a line feed between them, and ``|`` for blank lines and for
+    ``. ; : ! ?`` before white space. Comment marks at the start of lines are left out."""
+    lines = F.regexp_replace(F.lower(text), r"\R", "\n")
+    plain = F.regexp_replace(lines, r"[^\p{L}\p{N}\n.;:!?]+", " ")
+    return F.regexp_replace(F.regexp_replace(plain, COMMENT, ""), r"(?<![.;:!?])[.;:!?]++(?:[ \n]++|$)|\n\n++", "|")
 
 
 def _words(sentence: str) -> list[str]:
@@ -69,25 +72,30 @@ def _pattern(sentence: str) -> str:
     return MARK.join(GAP.join(map(re.escape, _words(part))) for part in re.split("[:;] ", sentence))
 
 
+def _spaced(ids: str) -> str:
+    """Each identifier between spaces of its own, so that repeats of a sequence are all replaced."""
+    return "".join(f" {k} " for k in ids.split())
+
+
 def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``sentence_ids`` (array, in text order) and ``licences`` (array, without repeats).
 
-    Both are empty for texts without a known sentence and for NULL. Wrapped sentences, with a line
-    feed inside, are not recognized: unwrap such texts first.
+    Both are empty for texts without a known sentence and for NULL. A sentence may be wrapped over
+    several lines, also inside a comment, and may start or end with any line.
     """
     known = {" ".join(_words(s)): k for k, listed in SENTENCES.items() for s in listed}
     table = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
     patterns = sorted((_pattern(s) for listed in SENTENCES.values() for s in listed), key=len, reverse=True)
-    whole = r"(?<![^|])(?:" + "|".join(patterns) + r")(?= ?(?:\||$))"
+    whole = r"(?<![^|\n])(?:" + "|".join(patterns) + r")(?= ?(?:[|\n]|$))"
     ids = F.transform(F.regexp_extract_all(marked(F.col(text)), F.lit(whole), F.lit(0)),
                       lambda s: F.element_at(table, F.regexp_replace(s, "[^a-z0-9.]+", " ")))
     out = docs.withColumn("sentence_ids", F.coalesce(ids, F.array().cast("array<string>")))
-    rules = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(f" {seq} ").alias("seq")) for name, seq in RULES))
-    left = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
+    rules = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(_spaced(seq)).alias("seq")) for name, seq in RULES))
+    left = F.concat(F.lit(" "), F.array_join("sentence_ids", "  "), F.lit(" "))
     found = F.aggregate(
         rules, F.struct(left.alias("left"), F.array().cast("array<string>").alias("found")),
         lambda a, r: F.when(F.contains(a["left"], r["seq"]), F.struct(
-            F.replace(a["left"], r["seq"], F.lit(" ")).alias("left"),
+            F.replace(a["left"], r["seq"], F.lit("")).alias("left"),
             F.array_append(a["found"], r["name"]).alias("found"))).otherwise(a),
         lambda a: F.array_distinct(a["found"]))
     return out.withColumn("licences", F.when(F.size("sentence_ids") > 0, found).otherwise(F.array().cast("array<string>")))

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -230,6 +231,26 @@ def test_licence_sentences_are_told_apart_by_all_their_parts(spark):
     assert got == [expected for _, expected in cases]
 
 
+def test_wrapped_licence_texts(spark):
+    def text(*names):
+        return [licences.SENTENCES[k][0] + "." for k in names]
+
+    full = {"MIT": text("MitGrant", "MitNotice"), "GPL-3.0": text("GplGrant", "GplNoWarranty"),
+            "GPL-2.0": text("Gpl2Grant", "GplNoWarranty"), "Apache-2.0": text("ApacheName", "ApacheTerms", "ApacheBasis"),
+            "BSD-3-Clause": 2 * text("BsdGrant", "BsdSource", "BsdBinary", "BsdNames")}
+    cases = []
+    for name, parts in full.items():
+        for mark in ("", "# ", " * ", "// ", ";; ", "dnl ", "C     "):
+            for feed in ("\n", "\r\n"):
+                lines = [x for p in parts for x in [*textwrap.wrap(p, 70), ""]]
+                cases.append((feed.join(mark + x for x in lines), [name]))
+    cases += [("Released under the\n\nMIT License", []), ("Released under the. MIT License", []),
+              ("import os\n# Released under the MIT License\nimport re", ["MIT"])]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id int, text string")
+    got = [r[0] for r in licences.scan(df).orderBy("doc_id").select("licences").collect()]
+    assert got == [expected for _, expected in cases]
+
+
 def test_empty_tables(spark, docs):
     none = docs.drop("size").limit(0)
     for df in (neardup.near_duplicates(none), repeats.without_repeats(none), pieces.encode(none), personal.mask(none),
