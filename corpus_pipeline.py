@@ -26,8 +26,8 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return _only(docs, neardup.near_duplicates(docs).where("kept"))
+    """Keep one document of each group of near-duplicates, at 80% similarity."""
+    return _only(docs, neardup.near_duplicates(docs, 80).where("kept"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

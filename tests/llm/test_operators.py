@@ -12,6 +12,7 @@ import textwrap
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fusewatch.llm import (archives, language, licences, mixing, neardup, order_minhash, personal, pieces,
                            quality, repeats)
 
@@ -46,7 +47,8 @@ def rows(docs):
     return sorted((r.doc_id, r.text) for r in docs.collect())
 
 
-def test_near_duplicates_match_brute_force(docs, rows):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_match_brute_force(docs, rows, percent):
     sets = {}
     for i, t in rows:
         w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
@@ -58,18 +60,26 @@ def test_near_duplicates_match_brute_force(docs, rows):
         for a in sets:
             for b in sets:
                 if a < b and sets[a] and sets[b] and least[a] != least[b] and \
-                        100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                        100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     least[a] = least[b] = min(least[a], least[b])
                     changed = True
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in neardup.near_duplicates(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in neardup.near_duplicates(docs, percent).collect()}
     assert got == {i: (len(sets[i]), least[i], least[i] == i) for i in sets}
     assert len(set(least.values())) < len(least) - 8
 
 
+def test_corpus_drops_near_duplicates_from_80_percent(spark):
+    words = [f"w{i}" for i in range(104)]
+    texts = [" ".join(words), " ".join(words[:94] + [f"x{i}" for i in range(10)]),
+             " ".join(words[:90] + [f"y{i}" for i in range(14)])]  # 90 of 110 and 86 of 114 shingles shared
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, df, "").collect()) == [0, 2]
+
+
 def test_hot_groups_are_compared_in_blocks(docs, monkeypatch):
-    expected = sorted(map(tuple, neardup.near_duplicates(docs).collect()))
+    expected = sorted(map(tuple, neardup.near_duplicates(docs, 85).collect()))
     monkeypatch.setattr(neardup, "BLOCK", 2)
-    assert sorted(map(tuple, neardup.near_duplicates(docs).collect())) == expected
+    assert sorted(map(tuple, neardup.near_duplicates(docs, 85).collect())) == expected
 
 
 def test_repeated_passages_match_brute_force(docs, rows):
@@ -253,6 +263,6 @@ def test_wrapped_licence_texts(spark):
 
 def test_empty_tables(spark, docs):
     none = docs.drop("size").limit(0)
-    for df in (neardup.near_duplicates(none), repeats.without_repeats(none), pieces.encode(none), personal.mask(none),
+    for df in (neardup.near_duplicates(none, 85), repeats.without_repeats(none), pieces.encode(none), personal.mask(none),
                quality.judge(quality.measure(none)), licences.scan(none), language.identify(none, language.train([]))):
         assert df.count() == 0
