@@ -33,7 +33,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
     A NULL text counts as empty. ``n_repeat_words`` counts the words inside three-word windows
     that occur at least twice in the text. Equal windows are found by sorting one number per
-    window, made of the window's hash and its position, and are confirmed on the words.
+    window, made of the window's hash and its position, and are confirmed on the words. If another
+    window of the same hash stands beside one, all windows of that hash are compared.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
@@ -46,11 +47,12 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
           (xxhash64(x, get(_words, i + 1), get(_words, i + 2)) & {-1 << POSITION_BITS}L) | i)""")))
     near = f"shiftrightunsigned(k ^ coalesce(get(_keys, j {{o}}), ~k), {POSITION_BITS}) = 0"
     place = f"int({{x}} & {(1 << POSITION_BITS) - 1}L)"
-    same = "slice(_words, {a} + 1, 3) = slice(_words, {b} + 1, 3)".format(
-        a=place.format(x="k"), b=place.format(x="_keys[j {o}]"))
+    same = f"slice(_words, {place.format(x='k')} + 1, 3) = slice(_words, {place.format(x='{m}')} + 1, 3)"
+    before, after = ((near.format(o=o), same.format(m=f"_keys[j {o}]")) for o in ("- 1", "+ 1"))
     out = out.withColumn("_hits", F.sort_array(F.expr(f"""
-        transform(filter(_keys, (k, j) -> ({near.format(o='- 1')} and {same.format(o='- 1')})
-                                       or ({near.format(o='+ 1')} and {same.format(o='+ 1')})),
+        transform(filter(_keys, (k, j) -> ({before[0]} and {before[1]}) or ({after[0]} and {after[1]})
+                    or (({before[0]} or {after[0]}) and exists(_keys, m ->
+                      m != k and shiftrightunsigned(k ^ m, {POSITION_BITS}) = 0 and {same.format(m='m')}))),
                   k -> k & {(1 << POSITION_BITS) - 1}L)""")))
     return (out
             .withColumn("word_chars", F.length(F.array_join("_words", "")).cast("long"))

@@ -109,6 +109,13 @@ def test_quality_counts_match_brute_force(docs, rows):
         assert not (r.kept and r.base_failed)
 
 
+def test_repeats_are_counted_among_windows_of_equal_hash(docs, monkeypatch):
+    counts = ["doc_id", "n_repeat_words"]
+    expected = sorted(map(tuple, quality.measure(docs).select(counts).collect()))
+    monkeypatch.setattr(quality, "POSITION_BITS", 60)
+    assert sorted(map(tuple, quality.measure(docs).select(counts).collect())) == expected
+
+
 def test_quality_fences_follow_each_source(spark):
     """Symbols are ordinary in one source and stand out in the other."""
     rows = [(i, "a", 400, 0, 0, 1, (300 if i % 2 else 0) + i % 5) for i in range(400)] + [(400, "a", 400, 0, 0, 1, 301)]
