@@ -12,9 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fusewatch.llm.common import let
 from fusewatch.llm.crf import Crf
 from fusewatch.session import ship_package
 from fusewatch.sources.tables import read_table
@@ -22,6 +23,8 @@ from fusewatch.sources.tables import read_table
 UNKNOWN = "und"
 #: Bounds of the training sample: documents per language, and words taken from each.
 SAMPLE_DOCS, SAMPLE_WORDS = 400, 150
+#: Words that are taken from one place of a text.
+SPAN = 15
 #: Words whose scores a task remembers; when full, it starts afresh.
 REMEMBERED = 1_000_000
 _OTHER = re.compile(r"[\W\d_]+")
@@ -68,7 +71,8 @@ def sample(docs: DataFrame) -> list[tuple[str, str]]:
     """A bounded training sample of labelled documents: ``SAMPLE_DOCS`` per language, chosen by hash.
 
     A hash limit per language, from its count, lets about four times that many documents through
-    to be ranked, so the ranked rows do not grow with the table.
+    to be ranked, so the ranked rows do not grow with the table. Longer texts give spans from all
+    over the text, also chosen by hash.
     """
     labelled = docs.where("lang is not null and text is not null")
     limits = [(F.lit(r[0]), F.lit(4 * SAMPLE_DOCS / r[1]))
@@ -76,11 +80,17 @@ def sample(docs: DataFrame) -> list[tuple[str, str]]:
     if not limits:
         return []
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    start = F.array_join(F.slice(F.split("text", r"\s+", SAMPLE_WORDS + 1), 1, SAMPLE_WORDS), " ")
+
+    def spans(words: Column) -> Column:
+        places = F.transform(F.sequence(F.lit(0), F.ceil(F.size(words) / SPAN).cast("int") - 1),
+                             lambda i: F.struct(F.xxhash64("doc_id", i).alias("draw"), i.alias("i")))
+        chosen = F.sort_array(F.slice(F.sort_array(places), 1, SAMPLE_WORDS // SPAN)["i"])
+        return F.array_join(F.flatten(F.transform(chosen, lambda i: F.slice(words, i * SPAN + 1, SPAN))), " ")
+
     few = labelled.where(draw < F.create_map(*(x for pair in limits for x in pair))[F.col("lang")]).select(
-        "doc_id", "lang", draw.alias("draw"), start.alias("start"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id", "start"))
-    rows = few.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_DOCS).select("doc_id", "start", "lang").collect()
+        "doc_id", "lang", draw.alias("draw"), let(F.split("text", r"\s+"), spans).alias("taken"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id", "taken"))
+    rows = few.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_DOCS).select("doc_id", "taken", "lang").collect()
     return [(text, language) for _, text, language in sorted(rows)]
 
 

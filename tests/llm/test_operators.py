@@ -219,6 +219,13 @@ def test_language_accuracy_on_held_out_documents(spark):
     assert n > 100 and right / n > 0.97
 
 
+def test_language_sample_reaches_past_a_common_opening(spark):
+    rows = [(i, "opening " * 200 + f"later{i} " * 200, "en") for i in range(20)] + [(20, "a short text", "en")]
+    taken = [t for t, _ in language.sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"))]
+    assert taken[20] == "a short text" and all(len(t.split()) <= language.SAMPLE_WORDS for t in taken)
+    assert all(f"later{i}" in t for i, t in enumerate(taken[:20]))
+
+
 def test_language_of_mixed_and_empty_texts(spark):
     model = language.train([("the house is big and the dog is old " * 20, "en"), ("das haus ist alt und der hund ist gross " * 20, "de")])
     df = spark.createDataFrame([(1, None), (2, "12 34 !"), (3, "the dog is old 7"), (4, "der hund ist alt"), (5, "")],
