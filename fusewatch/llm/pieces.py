@@ -201,7 +201,10 @@ def decode(docs: DataFrame, ids: str = "ids", decoded: str = "decoded", folder:
     def run(batches):
         library = _encoder(model).library
         for part in _slices(batches):
-            found = [library.decode(x) if x else "" for x in part.column(ids).to_pylist()]
+            lists = part.column(ids)
+            flat = lists.flatten().to_numpy(zero_copy_only=False).tolist()
+            ends = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).cumsum().tolist()
+            found = [library.decode(flat[a:b]) if a < b else "" for a, b in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.string())],
                                              [*part.schema.names, decoded])
 
