@@ -17,11 +17,11 @@ from tokenizers import Tokenizer
 
 MODEL = "byte_bpe_50k.json"
 #: Words of one generation that a task remembers. It keeps the last full generation besides.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 #: White space and the ink after it. Python takes 1C to 1F for white space, the tokenizer doesn't.
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-#: Marks after a letter, which never merge with it.
-TAIL = re.compile(r"(?<=[^\W\d_])[.,;:!?%&$#*|]+\Z")
+#: Marks that never merge with a letter before them.
+MARKS = ".,;:!?%&$#*|"
 
 
 def model_file(folder: str | None = None, name: str = MODEL) -> bytes:
@@ -58,16 +58,25 @@ class WordEncoder:
 
     def _learn(self, words: set[str]) -> None:
         known, older, width = self.known, self.older, self.dtype.itemsize
-        special = [w for w in words if any(s in w for s in self.special)]
-        known.update(zip(special, self._whole(special)))
-        words = words.difference(special)
-        tails = {w: m.start() for w in words if (m := TAIL.search(w))}
-        parts = words.difference(tails).union(*((w[:k], w[k:]) for w, k in tails.items())).difference(known)
-        known.update((w, older[w]) for w in parts if w in older)
+        tails, parts = {}, set()
+        for w in words:
+            if w in older:
+                known[w] = older[w]
+            elif (ink := w.rstrip(MARKS)) != w and ink[-1:].isalpha():
+                tails[w] = len(ink)
+                parts.add(ink)
+                parts.add(w[len(ink):])
+            else:
+                parts.add(w)
         new = list(parts.difference(known))
+        joined = self.special[0].join(new)
+        if joined.count(self.special[0]) >= len(new) or any(s in joined for s in self.special[1:]):
+            special = [w for w in new if any(s in w for s in self.special)]
+            known.update(zip(special, self._whole(special)))
+            new = list(set(new).difference(special))
+            joined = self.special[0].join(new)
         if new:
-            found = self.library.encode_batch_fast([self.special[0].join(new)], add_special_tokens=False)[0].ids
-            ids = np.array(found, self.dtype)
+            ids = np.array(self.library.encode_batch_fast([joined], add_special_tokens=False)[0].ids, self.dtype)
             raw, at = ids.tobytes(), 0
             for w, end in zip(new, [*(np.flatnonzero(ids == self.parting) * width).tolist(), len(raw)]):
                 known[w], at = raw[at:end], end + width
