@@ -4,7 +4,7 @@
 ``mapInPandas``: each task builds the detector once from its factory and
 counts every frame of its Arrow batches.  The built-in detector reads binary
 PGM frames, where people appear as bright blobs, and counts 4-connected
-regions above a brightness threshold.
+regions of a brightness threshold or more.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from fusewatch.functions.scoring import physical_risk
 from fusewatch.session import ship_package
 
 Detector = Callable[[bytes], "int | None"]
+FRAME_COLUMNS = ("path", "site_id", "camera", "captured_at", "frame_id")
 
 
 def read_pgm(data: bytes) -> np.ndarray | None:
@@ -53,23 +54,34 @@ def read_pgm(data: bytes) -> np.ndarray | None:
 
 
 def count_blobs(pixels: np.ndarray, threshold: int = 128) -> int:
-    """Number of 4-connected regions brighter than ``threshold``."""
-    mask = pixels > threshold
-    if not mask.any():
-        return 0
-    big = np.iinfo(np.int64).max
-    labels = np.where(mask, np.arange(mask.size, dtype=np.int64).reshape(mask.shape), big)
-    while True:
-        nxt = labels.copy()
-        nxt[1:, :] = np.minimum(nxt[1:, :], np.where(mask[1:, :], labels[:-1, :], big))
-        nxt[:-1, :] = np.minimum(nxt[:-1, :], np.where(mask[:-1, :], labels[1:, :], big))
-        nxt[:, 1:] = np.minimum(nxt[:, 1:], np.where(mask[:, 1:], labels[:, :-1], big))
-        nxt[:, :-1] = np.minimum(nxt[:, :-1], np.where(mask[:, :-1], labels[:, 1:], big))
-        nxt = np.where(mask, nxt, big)
-        if np.array_equal(nxt, labels):
-            break
-        labels = nxt
-    return int(np.unique(labels[mask]).size)
+    """Number of regions of pixels of at least ``threshold``, joined along edges.
+
+    One pass over the rows: every run of bright pixels starts as a region of its own and is merged
+    with the runs that it touches in the row above.
+    """
+    bright = np.zeros((pixels.shape[0], pixels.shape[1] + 2), np.int8)
+    bright[:, 1:-1] = pixels >= threshold
+    rows, starts = np.nonzero(np.diff(bright, axis=1) == 1)
+    ends = np.nonzero(np.diff(bright, axis=1) == -1)[1]
+    parent = list(range(len(rows)))
+
+    def root(i: int) -> int:
+        while parent[i] != i:
+            parent[i] = i = parent[parent[i]]
+        return i
+
+    regions, above = len(rows), 0
+    for i, (row, start, end) in enumerate(zip(rows.tolist(), starts.tolist(), ends.tolist())):
+        while rows[above] < row - 1 or rows[above] == row - 1 and ends[above] <= start:
+            above += 1
+        k = above
+        while rows[k] == row - 1 and starts[k] < end:
+            a, b = root(i), root(k)
+            if a != b:
+                parent[a] = b
+                regions -= 1
+            k += 1
+    return regions
 
 
 def bright_blob_detector(threshold: int = 128) -> Detector:
@@ -81,8 +93,7 @@ def bright_blob_detector(threshold: int = 128) -> Detector:
 
 
 def count_people(frames: DataFrame, detector_factory: Callable[[], Detector] = bright_blob_detector,
-                 keep: tuple[str, ...] = ("path", "site_id", "camera", "captured_at", "frame_id")
-                 ) -> DataFrame:
+                 keep: tuple[str, ...] = FRAME_COLUMNS) -> DataFrame:
     """Camera readings of scanned frames: person_count and physical_score per frame.
 
     Unreadable frames get a NULL count, which the fusion stage ignores.
@@ -105,9 +116,13 @@ def count_people(frames: DataFrame, detector_factory: Callable[[], Detector] = b
 
 
 def as_readings(counted: DataFrame) -> DataFrame:
-    """Counted frames in the camera-reading layout, ready for the fusion stage."""
+    """Counted frames in the camera-reading layout, ready for the fusion stage.
+
+    A frame arrives when its file is written (``modificationTime``, if the frames kept it).
+    """
+    arrived = "modificationTime" if "modificationTime" in counted.columns else "captured_at"
     return counted.select(
         F.col("frame_id").alias("reading_id"), "site_id",
         F.format_string("cam-%02d", F.col("camera")).alias("camera_id"),
-        F.col("captured_at").alias("ts"), F.col("captured_at").alias("received_at"),
+        F.col("captured_at").alias("ts"), F.col(arrived).alias("received_at"),
         "person_count")

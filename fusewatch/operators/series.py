@@ -53,13 +53,6 @@ def _previous(k: int) -> Column:
     return F.when(local_priors >= k, F.col(f"_lag{k}")).otherwise(from_tail)
 
 
-# Chunk number of the state carried in from earlier micro-batches: before every real chunk.
-CARRIED = -(1 << 62)
-
-# Per-key summary of a series prefix, as carried between micro-batches.
-SUMMARY_FIELDS = ["_cnt", "_mean", "_m2", "_sq", "_mx", "_dsum", "_tail"]
-
-
 def _with_metrics(rows: DataFrame, x: str) -> DataFrame:
     """Add the metrics to rows that have ``n, mu, sigma, peak``, the four scores before as
     ``_x1`` to ``_x4``, the sum of squares ``_squares`` and the entropy sum ``_t``."""
@@ -142,30 +135,12 @@ def running_metrics(df: DataFrame, keys: Sequence[str], order: Sequence[str], ch
     var, jit, peak, rms, load, entropy, is_latest.  ``chunk`` must not decrease
     along ``order`` within a key.
     """
-    return running_metrics_with_state(df, keys, order, chunk, x)[0]
-
-
-def running_metrics_with_state(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                               chunk: Column, x: str = "fused_score",
-                               initial: tuple[DataFrame, DataFrame] | None = None
-                               ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Running metrics of rows that continue series summarised by ``initial``.
-
-    ``initial`` is (summary, counts): per key the fields of ``SUMMARY_FIELDS``
-    for all earlier rows, and per key and value ``_xk`` its count ``_xc``.  It is
-    treated as one chunk before every chunk of ``df``.  Returns the rows with
-    their metrics and the summary and counts of the series including ``df``.
-    """
     part = [F.col(k) for k in keys]
     xv = F.col(x)
     base = cut_lineage(df.withColumn(CHUNK, chunk).withColumn("_xk", xv + F.lit(0.0)))
 
     # Occurrences of each value in earlier chunks of its key.
     per_value = base.groupBy(*part, F.col(CHUNK), F.col("_xk")).agg(F.count("*").alias("_xc"))
-    if initial is not None:
-        per_value = per_value.unionByName(
-            initial[1].select(*part, F.lit(CARRIED).cast("bigint").alias(CHUNK), "_xk",
-                              F.col("_xc").cast("bigint").alias("_xc")))
     value_w = Window.partitionBy(*part, F.col("_xk")).orderBy(CHUNK).rowsBetween(UNBOUNDED, -1)
     earlier = per_value.select(*part, CHUNK, "_xk", F.sum("_xc").over(value_w).alias("_xp"))
     wx = Window.partitionBy(*part, F.col(CHUNK), F.col("_xk")).orderBy(*order)
@@ -195,9 +170,6 @@ def running_metrics_with_state(df: DataFrame, keys: Sequence[str], order: Sequen
         F.max(xv).alias("_mx"), F.sum("_dT").alias("_dsum"),
         F.max_by(F.array(F.col("_lag3"), F.col("_lag2"), F.col("_lag1"), xv),
                  F.col("_ln")).alias("_tail"))
-    if initial is not None:
-        summary = summary.unionByName(initial[0].select(
-            *part, F.lit(CARRIED).cast("bigint").alias(CHUNK), *SUMMARY_FIELDS))
     sw = summary_window(keys)
     before = sw.rowsBetween(UNBOUNDED, -1)
     whole = sw.rowsBetween(UNBOUNDED, Window.unboundedFollowing)
@@ -240,31 +212,32 @@ def running_metrics_with_state(df: DataFrame, keys: Sequence[str], order: Sequen
             .withColumn("is_latest", F.col("_islast") & (F.col("_ln") == F.col("_cnt"))))
     for k in range(1, 5):
         rows = rows.withColumn(f"_x{k}", _previous(k))
-    return _public(_with_metrics(rows, x)), _summary_state(summary, keys), _count_state(per_value, keys)
+    return _public(_with_metrics(rows, x))
 
 
-def _summary_state(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fold per-chunk summaries into one summary per key (Chan's merge around a reference mean)."""
-    part = [F.col(k) for k in keys]
-    whole = summary_window(keys).rowsBetween(UNBOUNDED, Window.unboundedFollowing)
-    newest = Window.partitionBy(*part).orderBy(F.col(CHUNK).desc())
-    away = F.col("_mean") - F.col("_ref")
-    folded = (summary.withColumn("_ref", F.first("_mean").over(whole))
-              .withColumn("_late", F.row_number().over(newest) <= 4).groupBy(*part).agg(
-        F.sum("_cnt").alias("_cnt"), F.first("_ref").alias("_ref"),
-        (F.sum(away * F.col("_cnt")) / F.sum("_cnt")).alias("_shift"),
-        F.sum("_m2").alias("_m2w"), F.sum(F.col("_cnt") * away * away).alias("_dev"),
-        F.sum("_sq").alias("_sq"), F.max("_mx").alias("_mx"), F.sum("_dsum").alias("_dsum"),
-        F.array_sort(F.collect_list(F.when(F.col("_late"), F.struct(F.col(CHUNK), F.col("_tail"))))).alias("_tails")))
-    values = F.filter(F.flatten(F.transform("_tails", lambda t: t["_tail"])), lambda v: v.isNotNull())
-    shift = F.col("_shift")
-    return folded.select(
-        *part, "_cnt", (F.col("_ref") + shift).alias("_mean"),
-        (F.col("_m2w") + F.col("_dev") - F.col("_cnt") * shift * shift).alias("_m2"),
-        "_sq", "_mx", "_dsum",
-        F.slice(values, F.greatest(F.size(values) - 3, F.lit(1)), F.lit(4)).alias("_tail"))
-
-
-def _count_state(per_value: DataFrame, keys: Sequence[str]) -> DataFrame:
-    part = [F.col(k) for k in keys]
-    return per_value.groupBy(*part, "_xk").agg(F.sum("_xc").alias("_xc"))
+def metrics_from_counts(rows: DataFrame, x: str = "fused_score") -> DataFrame:
+    """The columns of ``latest_metrics`` for series given by their counts and last scores.
+
+    ``rows`` has the distinct scores ``values`` with their ``counts``, and ``recent``: up to five
+    scores, newest first, the first of which becomes ``x``.
+    """
+    last = F.get("recent", F.lit(0))
+    pairs = F.transform(F.arrays_zip("values", "counts"), lambda p: F.struct(
+        p["values"].alias("v"), p["counts"].alias("c"),
+        (p["counts"] - F.when(p["values"] == last, 1).otherwise(0)).alias("prior")))
+
+    def total(term) -> Column:
+        return F.aggregate("_pairs", F.lit(0.0), lambda s, p: s + term(p))
+
+    earlier = F.col("n") - 1
+    out = (rows.withColumn("_pairs", pairs).withColumn(x, last)
+           .withColumns({f"_x{k}": F.get("recent", F.lit(k)) for k in range(1, 5)})
+           .withColumn("n", F.aggregate("counts", F.lit(0).cast("long"), lambda s, c: s + c))
+           .withColumn("peak", F.array_max("values"))
+           .withColumn("_squares", total(lambda p: p["c"] * p["v"] * p["v"]))
+           .withColumn("_t", total(lambda p: _xlogx(p["c"].cast("double"))))
+           .withColumn("mu", last + F.try_divide(total(lambda p: p["prior"] * (p["v"] - last)), earlier))
+           .withColumn("sigma", F.sqrt(F.try_divide(
+               total(lambda p: p["prior"] * (p["v"] - F.col("mu")) * (p["v"] - F.col("mu"))), earlier)))
+           .withColumn("is_latest", F.lit(True)))
+    return _public(_with_metrics(out, x)).drop("recent", "values", "counts")

@@ -9,6 +9,7 @@ row.  The estate view treats all sites as one series ordered by
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -125,9 +126,10 @@ def kpi_snapshot(metrics: DataFrame) -> DataFrame:
     return latest(metrics).select(*KPI_COLUMNS)
 
 
-def dashboard_snapshot(metrics: DataFrame) -> DataFrame:
+def dashboard_snapshot(metrics: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Headline figures and signals of every site's latest row, with the columns ``keep``."""
     snap = with_signals(latest(metrics))
-    return snap.select(*KPI_COLUMNS, *[F.col(c).cast("bigint" if c == "load" else "double").alias(c)
+    return snap.select(*KPI_COLUMNS, *keep, *[F.col(c).cast("bigint" if c == "load" else "double").alias(c)
                                        for c in SIGNAL_COLUMNS])
 
 

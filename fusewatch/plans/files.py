@@ -49,6 +49,11 @@ def decisions(lines: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     events = lines.where(F.col("score").isNotNull())
     kept = change_gate(events, ["site_id"], ["modificationTime", "path", "line_no"], "score",
                        chunk=time_chunk(F.col("modificationTime"), chunk_seconds))
+    return decision_fields(kept)
+
+
+def decision_fields(kept: DataFrame) -> DataFrame:
+    """Incident columns of the lines that changed a site's score."""
     return kept.select(
         "site_id", "path", "line_no", "score",
         round_exact(F.col("score"), 2).alias("fused_score"),

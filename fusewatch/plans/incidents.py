@@ -149,14 +149,14 @@ INCIDENT_COLUMNS = ["site_id", "partition", "offset", "ts", "indicator", "fused_
                     "fused_score", "rl_action", "timestamp", "assets"]
 
 
-def incident_fields(gated: DataFrame) -> DataFrame:
-    """Incident records of events that passed the change gate."""
+def incident_fields(gated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Incident records of events that passed the change gate, with the columns ``keep``."""
     return gated.select(
         "site_id", "partition", "offset", "ts", "indicator", "fused_raw",
         round_exact(F.col("fused_raw"), 2).alias("fused_score"),
         response_action(F.col("fused_raw")).alias("rl_action"),
         ctime_text(F.col("ts")).alias("timestamp"),
-        F.array(*[F.lit(a) for a in INCIDENT_ASSETS]).alias("assets"))
+        F.array(*[F.lit(a) for a in INCIDENT_ASSETS]).alias("assets"), *keep)
 
 
 def changed(scored: DataFrame) -> DataFrame:
@@ -202,7 +202,9 @@ def late_reading_corrections(raw: DataFrame, readings: DataFrame,
     final = attach_readings(raw, readings, chunk_seconds=chunk_seconds,
                             reading_columns=["person_count", "received_at"])
     final = final.select("site_id", "partition", "offset", "ts", "confidence", "type", "reading")
-    received = usable_readings(readings).select("site_id", "ts", "received_at", "reading_id", "person_count")
+    # A camera clock can run ahead: a reading counts neither before it arrived nor before its own time.
+    received = usable_readings(readings).select(
+        "site_id", "ts", F.greatest("ts", "received_at").alias("received_at"), "reading_id", "person_count")
     both = asof_latest(final, received, ["site_id"], chunk_seconds, reading_ts="received_at",
                        reading_cols=["person_count"], rank=["ts", "reading_id"], out="live")
     event = F.struct("confidence", "type")

@@ -79,7 +79,7 @@ PHYSICAL_ASOF_JOIN_SQL = "WITH " + ASOF_EVENTS + """
 SELECT "partition", "offset", site_id, ts, reading_id, reading_ts, camera_id, person_count FROM j
 """
 
-FUSED = ASOF_EVENTS + """,
+SCORED = """,
 f0 AS (
   SELECT *, """ + URL_SCORE_EXPR + """ AS url_score,
     CAST(LEAST(COALESCE(person_count, 0) * 20.0::DOUBLE, 100.0::DOUBLE) AS FLOAT) AS physical_score
@@ -90,6 +90,22 @@ f0 AS (
   FROM f0
 )"""
 
+FUSED = ASOF_EVENTS + SCORED
+
+# An event's reading is the latest of those taken and received by the time of the event.
+LIVE_FUSED = VALID_EVENTS + """,
+known AS (
+  SELECT ev."partition", ev."offset", arg_max(r.person_count, (r.ts, r.reading_id)) AS person_count
+  FROM ev LEFT JOIN camera_readings r ON r.site_id = ev.site_id AND r.ts <= ev.ts AND r.received_at <= ev.ts
+    AND r.person_count IS NOT NULL
+  GROUP BY ev."partition", ev."offset"
+), j AS (SELECT ev.*, known.person_count FROM ev JOIN known USING ("partition", "offset"))""" + SCORED
+
+FUSION_STREAM_SQL = "WITH " + LIVE_FUSED + """
+SELECT site_id, "partition", "offset", ts, indicator, "type", confidence, url_score,
+  physical_score, fused_raw FROM fused
+"""
+
 FUSED_EVENTS_SQL = "WITH " + FUSED + """
 SELECT site_id, "partition", "offset", ts, indicator, "type", confidence, url_score,
   physical_score, fused_raw FROM fused
@@ -156,7 +172,10 @@ SELECT "partition", "offset", site_id, ts, indicator, "type", confidence, url_sc
   physical_score AS VIDEO_SCORE, fused_raw AS FUSED_SCORE FROM fused
 """
 
-DECISION_STREAM_SQL = "SELECT *, CAST(NULL AS VARCHAR) AS llm_summary FROM (" + INCIDENT_FLAGSHIP_SQL + ")"
+DECISION_STREAM_SQL = "SELECT *, CAST(NULL AS VARCHAR) AS llm_summary FROM (WITH " + LIVE_FUSED + """,
+gated AS (
+  SELECT *, lag(fused_raw) OVER (PARTITION BY site_id ORDER BY ts, "offset") AS prev FROM fused
+)""" + INCIDENT_ROWS + ")"
 
 INCIDENT_LOG_APPEND_SQL = """SELECT site_id, "partition", "offset", "timestamp", fused_score, rl_action,
   CAST(NULL AS VARCHAR) AS llm_summary, assets FROM (""" + INCIDENT_FLAGSHIP_SQL + ")"
@@ -201,7 +220,7 @@ live AS (
       arg_max(r.person_count, (r.ts, r.reading_id)), 0) * 20.0::DOUBLE, 100.0::DOUBLE) AS FLOAT) AS DOUBLE)
       * 0.4::DOUBLE AS live_score
   FROM fused f LEFT JOIN camera_readings r
-    ON r.site_id = f.site_id AND r.received_at <= f.ts AND r.person_count IS NOT NULL
+    ON r.site_id = f.site_id AND r.ts <= f.ts AND r.received_at <= f.ts AND r.person_count IS NOT NULL
   GROUP BY f."partition", f."offset", f.ts, f.url_score
 ), both_scores AS (
   SELECT f.*, l.live_score, r.received_at FROM fused f JOIN live l USING ("partition", "offset")

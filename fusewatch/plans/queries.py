@@ -21,7 +21,6 @@ from fusewatch.plans import incidents as inc
 from fusewatch.plans import responses
 from fusewatch.session import cut_lineage, work_folder
 from fusewatch.sources import camera, feeds, incident_log, sinks, topic
-from fusewatch.schemas import FUSED_FILE_RECORD
 from fusewatch.sources.tables import read_table, stream_table, table_path
 from fusewatch.streaming import jobs
 
@@ -307,7 +306,7 @@ def feed_incident_run(spark: SparkSession, tables_dir: str, out: str | None = No
         F.lit(0).alias("timestampType"))
     records.write.parquet(f"{folder}/topic")
     subscribed = topic.read_topic(spark, "threat-intel-raw", fmt="parquet", path=f"{folder}/topic")
-    jobs.start_ingest(subscribed, f"{folder}/ingest", DRAIN, console_rows=0).awaitTermination()
+    jobs.start_ingest(subscribed, f"{folder}/ingest", DRAIN).awaitTermination()
 
     scored = cut_lineage(inc.feed_scores(jobs.ingested(spark, f"{folder}/ingest"),
                                          read_table(spark, tables_dir, "camera_readings")))
@@ -378,58 +377,94 @@ DRAIN = {"availableNow": True}
 def _drain(start, *args) -> None:
     """Run a stream until it has consumed what has landed, then once more as a restart."""
     for _ in range(2):
-        query = start(*args)
-        query.awaitTermination()
+        start(*args).awaitTermination()
 
 
 def threat_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded topic records with their risk level, produced by the ingest stream."""
+    """Decoded topic records with their risk level, produced by the ingest stream and shown on the console."""
     folder = work_folder(spark, "threat_ingest_stream")
-    source = stream_table(spark, tables_dir, "threat_messages")
-    _drain(jobs.start_ingest, source, folder, DRAIN)
+    _drain(jobs.start_ingest, stream_table(spark, tables_dir, "threat_messages"), folder, DRAIN)
+    jobs.start_ingest_console(spark, folder, DRAIN).awaitTermination()
     return jobs.ingested(spark, folder)
 
 
+def _fuse_stored(spark: SparkSession, tables_dir: str, readings: DataFrame, folder: str, last: DataFrame) -> None:
+    """Run the fusion and its rejects over the stored messages, then release the last events.
+
+    ``last`` has one row: the latest arrival time of the readings.
+    """
+    records = stream_table(spark, tables_dir, "threat_messages")
+    start = lambda: jobs.start_fusion(records, readings, folder, DRAIN).awaitTermination()
+    start()
+    _drain(jobs.start_rejects, records, folder, DRAIN)
+    ends = read_table(spark, tables_dir, "threat_messages").agg(F.max("timestamp").cast("timestamp_ntz").alias("at")).unionAll(last)
+    jobs.complete(spark, folder, ends.agg(F.coalesce(F.max("at"), F.lit("1970-01-01").cast("timestamp_ntz"))).first()[0])
+    start()
+
+
+def _last_arrival(spark: SparkSession, tables_dir: str, name: str, column: str) -> DataFrame:
+    return read_table(spark, tables_dir, name).agg(F.max(column).cast("timestamp_ntz").alias("at"))
+
+
 def fusion_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fused events appended by the fusion stream (rejects kept apart)."""
     folder = work_folder(spark, "fusion_stream")
-    _drain(jobs.start_fusion, stream_table(spark, tables_dir, "threat_messages"),
-           stream_table(spark, tables_dir, "camera_readings"), folder, DRAIN)
-    return _fused_columns(jobs.fused_output(spark, folder))
+    _fuse_stored(spark, tables_dir, stream_table(spark, tables_dir, "camera_readings"), folder,
+                 _last_arrival(spark, tables_dir, "camera_readings", "received_at"))
+    return jobs.fused_output(spark, folder).select(
+        "site_id", "partition", "offset", "ts", "indicator", "type", "confidence",
+        F.col("URL_SCORE").alias("url_score"), F.col("VIDEO_SCORE").alias("physical_score"),
+        F.col("FUSED_SCORE").alias("fused_raw"))
 
 
-def _fused_columns(records: DataFrame) -> DataFrame:
-    return records.select("site_id", "partition", "offset", "ts", "indicator", "type", "confidence",
-                          F.col("URL_SCORE").alias("url_score"),
-                          F.col("VIDEO_SCORE").alias("physical_score"),
-                          F.col("FUSED_SCORE").alias("fused_raw"))
+def _decide_stored(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the decision stream over the fused events in ``folder`` and log its incidents."""
+    _drain(jobs.start_decisions, jobs.fused_stream(spark, folder), folder, DRAIN)
+    _drain(jobs.start_incident_log, spark, folder, DRAIN)
+    return jobs.decided(spark, folder)
 
 
 def decision_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents of the decision stream reading the fusion stream's JSON output."""
-    fusion_folder = work_folder(spark, "fusion_stream")
-    _drain(jobs.start_fusion, stream_table(spark, tables_dir, "threat_messages"),
-           stream_table(spark, tables_dir, "camera_readings"), fusion_folder, DRAIN)
     folder = work_folder(spark, "decision_stream")
-    fused = (spark.readStream.schema(FUSED_FILE_RECORD).options(**sinks.JSON_OPTIONS)
-             .option("recursiveFileLookup", "true").json(f"{fusion_folder}/fused"))
-    _drain(jobs.start_decisions, fused, folder, DRAIN)
-    return jobs.decided(spark, folder).select(
-        "site_id", "partition", "offset", "ts", "indicator", "fused_raw", "fused_score", "rl_action",
-        "timestamp", "assets", "llm_summary")
+    _fuse_stored(spark, tables_dir, stream_table(spark, tables_dir, "camera_readings"), folder,
+                 _last_arrival(spark, tables_dir, "camera_readings", "received_at"))
+    return _decide_stored(spark, folder).drop("reading_id", "person_count")
+
+
+def frame_incident_stream(spark: SparkSession, tables_dir: str,
+                          detector_factory=detection.bright_blob_detector) -> DataFrame:
+    """Incidents of threat messages scored against people counted in camera frames as they arrive.
+
+    One stream counts the frames, the fusion stream takes its counts as camera readings, and the
+    decision stream logs an incident at every change of a site's score.
+    """
+    folder = work_folder(spark, "frame_incident_stream")
+    _drain(jobs.start_frame_counts, stream_table(spark, tables_dir, "camera_frames"), folder, DRAIN, detector_factory)
+    _fuse_stored(spark, tables_dir, jobs.counted_readings(spark, folder), folder,
+                 _last_arrival(spark, tables_dir, "camera_frames", "modificationTime"))
+    return _decide_stored(spark, folder).select(
+        "site_id", "partition", "offset", "ts", "indicator", F.col("reading_id").alias("frame_id"), "person_count",
+        "fused_raw", "fused_score", "rl_action")
 
 
 def fused_folder_decision_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents decided from result files as they land."""
     folder = work_folder(spark, "fused_folder_decision_stream")
     _drain(jobs.start_file_decisions, stream_table(spark, tables_dir, "fusion_files"), folder, DRAIN)
+    _drain(jobs.start_file_incident_log, spark, folder, DRAIN)
     return jobs.file_decided(spark, folder)
 
 
 def incident_export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """CSV rows exported once by the export stream, read back."""
+    """CSV rows exported once by the export stream, read back; reports are refreshed beside them."""
     folder = work_folder(spark, "incident_export_stream")
-    _drain(jobs.start_export, stream_table(spark, tables_dir, "incident_log"), folder, DRAIN)
+    log = stream_table(spark, tables_dir, "incident_log")
+    query = jobs.start_export(log, folder, DRAIN)
+    query.awaitTermination()
+    for batch, n in jobs.new_incidents(query).items():
+        print(f"[export] batch {batch}: {n} new incidents")
+    _drain(jobs.start_summaries, log, folder, DRAIN)
     return jobs.exported(spark, folder)
 
 
@@ -442,7 +477,7 @@ def feed_stream_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def frame_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Camera readings counted from frames by the frame stream."""
+    """Camera readings counted from frames by the frame stream, which ``frame_incident_stream`` scores events with."""
     folder = work_folder(spark, "frame_count_stream")
     _drain(jobs.start_frame_counts, stream_table(spark, tables_dir, "camera_frames"), folder, DRAIN)
     return spark.read.parquet(f"{folder}/readings")

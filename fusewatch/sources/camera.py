@@ -13,8 +13,11 @@ def usable_readings(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("person_count").isNotNull())
 
 
-def frame_scan(frames: DataFrame) -> DataFrame:
-    """Frames with site, camera, capture time and frame id from the path; empty files skipped."""
+def frame_scan(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Frames with site, camera, capture time and frame id from the path; empty files skipped.
+
+    ``keep`` names further columns of ``frames`` to pass through.
+    """
     path = F.col("path")
     stamp = F.concat(F.regexp_extract(path, FRAME_PATH, 3), F.lit("."),
                      F.regexp_extract(path, FRAME_PATH, 4))
@@ -24,4 +27,4 @@ def frame_scan(frames: DataFrame) -> DataFrame:
         F.regexp_extract(path, FRAME_PATH, 2).try_cast("int").alias("camera"),
         F.to_timestamp_ntz(stamp, F.lit("yyyyMMdd'T'HHmmss.SSSSSS")).alias("captured_at"),
         F.regexp_extract(path, FRAME_PATH, 5).try_cast("bigint").alias("frame_id"),
-        "length", "content")
+        "length", "content", *keep)

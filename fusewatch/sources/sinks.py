@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fusewatch.functions.text import assets_text, markdown_cell
 from fusewatch.schemas import FUSED_FILE_RECORD, INCIDENT_ASSETS
@@ -19,16 +20,18 @@ NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": NTZ_FORMAT}
 
 
-def fused_records(fused: DataFrame) -> DataFrame:
-    """Fused events under the file field names URL_SCORE, VIDEO_SCORE and FUSED_SCORE."""
-    cols = {f.name for f in FUSED_FILE_RECORD.fields}
-    out = fused.select(
+def fused_records(fused: DataFrame, schema: StructType = FUSED_FILE_RECORD) -> DataFrame:
+    """Fused events under the file field names URL_SCORE, VIDEO_SCORE and FUSED_SCORE.
+
+    ``schema`` may name further columns of ``fused`` to write.
+    """
+    more = [f.name for f in schema if f.name not in FUSED_FILE_RECORD.fieldNames()]
+    return fused.select(
         "partition", "offset", "site_id", "ts",
         *([F.col("timestamp")] if "timestamp" in fused.columns else [F.lit(None).cast("string").alias("timestamp")]),
         "indicator", "type", "confidence",
         F.col("url_score").alias("URL_SCORE"), F.col("physical_score").alias("VIDEO_SCORE"),
-        F.col("fused_raw").alias("FUSED_SCORE"))
-    return out.select(*[c for c in out.columns if c in cols])
+        F.col("fused_raw").alias("FUSED_SCORE"), *more)
 
 
 def write_fused_json(fused: DataFrame, path: str) -> None:

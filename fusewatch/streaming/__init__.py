@@ -1,10 +1,5 @@
 """Structured Streaming jobs: ingest, fusion, decisions, exports and live metrics.
 
-Stateless jobs are plain streaming plans with file or topic sinks.  Jobs that
-carry per-site state across micro-batches use ``foreachBatch``: each batch is
-processed with the same chunked batch operators as the batch jobs, and the
-state (one small row per site) is a table written once per batch id in the
-query's folder.  A batch that is replayed after a failure reads the state of
-the batch before it and overwrites its own outputs, so a restart neither
-loses nor repeats rows, and no site's rows are ever gathered into one task.
+``jobs`` composes the streams. ``keyed`` holds the few operators that keep state per key, in Spark's
+state store. Outputs go through Spark's file sink, so a restart neither loses nor repeats rows.
 """

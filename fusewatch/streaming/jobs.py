@@ -3,8 +3,9 @@
 Each ``start_*`` function starts one streaming query and returns it; the
 caller chooses the trigger (``{"availableNow": True}`` to drain what has
 landed, ``{"processingTime": "10 seconds"}`` to run continuously).  Outputs
-and state live under ``folder``; the query's checkpoint is
-``folder/_checkpoint``.
+lie under ``folder``, each written once by Spark's file sink; state and
+progress lie in the queries' checkpoints beside them.  Jobs that need several
+outputs run one query for each.
 """
 
 from __future__ import annotations
@@ -12,32 +13,34 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
     TimestampNTZType)
 
-from fusewatch.functions.numeric import round_exact
-from fusewatch.functions.scoring import response_action, risk_level
+from fusewatch.functions.scoring import risk_level
+from fusewatch.functions.timefmt import report_time_text
 from fusewatch.inference import detection
-from fusewatch.operators.gate_state import LAST, gate_with_state
-from fusewatch.operators.ordered import chunk_seconds_for, peak_rate, time_chunk
+from fusewatch.operators.series import metrics_from_counts
 from fusewatch.plans import dashboard as dash
 from fusewatch.plans import files as file_plans
 from fusewatch.plans import incidents as inc
 from fusewatch.schemas import CAMERA_READING, FUSED_FILE_RECORD
-from fusewatch.session import cut_lineage
+from fusewatch.session import path_exists
 from fusewatch.sources import camera, feeds, incident_log, sinks
 from fusewatch.sources.fusion_files import scan_lines
-from fusewatch.sources.topic import RECORD_ID, decode_records, reject_reason
-from fusewatch.streaming.state import read_batches, read_state, write_batch
+from fusewatch.sources.topic import decode_records, is_valid_event, reject_reason
+from fusewatch.streaming import keyed
 
 Trigger = dict
 
+#: How long after its time a message or reading may reach its stream.
+DELAY = "1 second"
+
 INGEST_SCHEMA = StructType([
-    StructField("topic", StringType()), StructField("partition", IntegerType()),
+    StructField("partition", IntegerType()),
     StructField("offset", LongType()), StructField("timestamp", StringType()),
     StructField("indicator", StringType()), StructField("type", StringType()),
     StructField("confidence", DoubleType()), StructField("site_id", LongType()),
@@ -48,183 +51,136 @@ REJECT_SCHEMA = StructType([
     StructField("ts", TimestampNTZType()), StructField("raw_value", StringType()),
     StructField("reason", StringType())])
 
+#: A fused event with the reading, or counted frame, behind its physical score.
+LIVE_RECORD = StructType([*FUSED_FILE_RECORD.fields, StructField("reading_id", LongType()),
+                          StructField("person_count", IntegerType())])
+
 INCIDENT_SCHEMA = StructType([
     StructField("site_id", LongType()), StructField("partition", IntegerType()),
     StructField("offset", LongType()), StructField("ts", TimestampNTZType()),
     StructField("indicator", StringType()), StructField("fused_raw", DoubleType()),
     StructField("fused_score", DoubleType()), StructField("rl_action", StringType()),
     StructField("timestamp", StringType()), StructField("assets", ArrayType(StringType())),
+    StructField("reading_id", LongType()), StructField("person_count", IntegerType()),
     StructField("llm_summary", StringType())])
 
-SITE_STATE = StructType([StructField("site_id", LongType()), StructField(LAST, DoubleType())])
 
+def _sink(df: DataFrame, folder: str, name: str, trigger: Trigger, fmt: str = "parquet",
+          options: dict[str, str] | None = None) -> StreamingQuery:
+    """Append a stream to ``folder/name`` through Spark's file sink, which commits each micro-batch once."""
+    with keyed.keyed_state(df.sparkSession):
+        return (df.writeStream.format(fmt).options(**(options or {})).option("path", f"{folder}/{name}")
+                .option("checkpointLocation", f"{folder}/_checkpoints/{name}").trigger(**trigger).start())
 
-def _width(df: DataFrame, keys: list[str], ts: str, given: int | None) -> int:
-    """Chunk width of one micro-batch: given, or derived from its densest key."""
-    if given:
-        return given
-    return chunk_seconds_for([peak_rate(df.select(*keys, ts), keys, ts).first()["rate"] or 0.0])
 
+# Ingest: decode topic records and add the risk level.
 
-def _start(df: DataFrame, folder: str, trigger: Trigger,
-           batch_fn: Callable[[DataFrame, int], None]) -> StreamingQuery:
-    return (df.writeStream.foreachBatch(batch_fn)
-            .option("checkpointLocation", f"{folder}/_checkpoint")
-            .trigger(**trigger).start())
+def start_ingest(records: DataFrame, folder: str, trigger: Trigger) -> StreamingQuery:
+    """Decode topic records into ``folder/events`` with their risk level, each record once."""
+    decoded = decode_records(keyed.first_seen(records)).withColumn("risk_level", risk_level(F.col("confidence")))
+    return _sink(decoded.select(*INGEST_SCHEMA.fieldNames()), folder, "events", trigger)
 
 
-# Ingest: decode topic records and add the risk level.
+def start_ingest_console(spark: SparkSession, folder: str, trigger: Trigger, rows: int = 20) -> StreamingQuery:
+    """Show the events that ``start_ingest`` appends to ``folder``, batch by batch."""
+    events = spark.readStream.schema(INGEST_SCHEMA).parquet(f"{folder}/events")
+    return sinks.start_console(events, f"{folder}/_checkpoints/console", trigger, rows)
 
-INGEST_COLUMNS = [f.name for f in INGEST_SCHEMA.fields if f.name != "topic"]
 
+def ingested(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(INGEST_SCHEMA).parquet(f"{folder}/events")
 
-def start_ingest(records: DataFrame, folder: str, trigger: Trigger,
-                 console_rows: int = 20) -> StreamingQuery:
-    """Decode topic records into ``folder/events`` with their risk level.
 
-    Each record is kept once: copies inside a batch collapse, and copies of
-    records written by earlier batches are removed by an anti-join limited to
-    the offset range each (topic, partition) spans in this batch.  Every batch
-    is shown on the console as it is appended.
-    """
-    spark = records.sparkSession
-    out = f"{folder}/events"
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        decoded = decode_records(df.dropDuplicates(RECORD_ID)).withColumn(
-            "risk_level", risk_level(F.col("confidence")))
-        # One offset range per topic partition of this batch: as many rows as the
-        # topic has partitions, so they become literal filters that let Parquet
-        # statistics skip earlier output outside the ranges.
-        ranges = df.groupBy("topic", "partition").agg(
-            F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
-        fresh = decoded
-        if ranges:
-            inside = F.lit(False)
-            for r in ranges:
-                inside = inside | ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
-                                   & F.col("offset").between(r["lo"], r["hi"]))
-            earlier = read_batches(spark, out, INGEST_SCHEMA, upto=batch_id - 1)
-            seen = earlier.where(inside).select(*RECORD_ID)
-            fresh = decoded.join(seen, RECORD_ID, "left_anti")
-        write_batch(fresh.select(*INGEST_SCHEMA.fieldNames()).sortWithinPartitions(*RECORD_ID),
-                    out, batch_id)
-        if console_rows:
-            print(f"-------------------------------------------\nBatch: {batch_id}\n"
-                  "-------------------------------------------")
-            spark.read.parquet(f"{out}/batch={batch_id}").select(*INGEST_COLUMNS).show(
-                console_rows, truncate=False)
-
-    return _start(records, folder, trigger, batch)
-
-
-def ingested(spark, folder: str) -> DataFrame:
-    return read_batches(spark, f"{folder}/events", INGEST_SCHEMA).select(*INGEST_COLUMNS)
-
-
-# Fusion: score arriving events against every reading seen so far.
-
-FUSION_SEEN = StructType([f for f in INGEST_SCHEMA.fields if f.name in RECORD_ID])
-
-
-def _unseen(records: DataFrame, folder: str, batch_id: int) -> DataFrame:
-    """Records whose ids no earlier batch has listed in ``folder``, each once.
-
-    One offset range per topic partition of the batch, as many rows as the topic has
-    partitions, becomes a literal filter: Parquet statistics then skip earlier ids outside.
+# Fusion: score arriving events with what was known when they happened.
+
+def _marks(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{folder}/marks"
+    if not path_exists(spark, path):
+        _write_mark(spark, folder, F.lit("1970-01-01 00:00:00").cast("timestamp"))
+    return spark.readStream.schema("at timestamp").parquet(path)
+
+
+def _write_mark(spark: SparkSession, folder: str, at) -> None:
+    spark.range(1).select(at.alias("at")).write.mode("append").parquet(f"{folder}/marks")
+
+
+def complete(spark: SparkSession, folder: str, upto: dt.datetime) -> None:
+    """Tell the fusion in ``folder`` that both its inputs are complete up to a time (UTC).
+
+    The fusion releases an event when messages and readings have both passed it. When one of them
+    falls silent, or a stored table ends, the last events wait until this call; the next micro-batch
+    releases them. Rows of up to that time that land later are dropped.
     """
-    records = records.dropDuplicates(RECORD_ID)
-    ranges = records.groupBy("topic", "partition").agg(
-        F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
-    inside = F.lit(False)
-    for r in ranges:
-        inside = inside | ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
-                           & F.col("offset").between(r["lo"], r["hi"]))
-    seen = read_batches(records.sparkSession, folder, FUSION_SEEN, upto=batch_id - 1).where(inside)
-    return records.join(seen, RECORD_ID, "left_anti")
+    at = F.lit(upto).cast("timestamp_ntz").cast("timestamp") + F.expr(f"interval {DELAY}") + F.expr("interval 1 millisecond")
+    _write_mark(spark, folder, at)
 
 
 def start_fusion(records: DataFrame, readings: DataFrame, folder: str, trigger: Trigger,
-                 chunk_seconds: int | None = inc.SITE_CHUNK_SECONDS) -> StreamingQuery:
+                 lanes: int = keyed.LANES) -> StreamingQuery:
     """Fuse arriving threat records with camera readings into ``folder/fused`` (JSON lines).
 
-    An event is scored with the latest reading of its site at or before it
-    among all readings that arrived up to its batch, however old the event is.
-    Each batch adds its readings to ``folder/readings`` and the ids of its
-    records to ``folder/seen``; copies of a record in later batches are dropped.
-    Records that fail validation go only to ``folder/rejects``.
+    An event is scored with the latest reading of its site that had arrived by the time of the
+    event (see ``keyed.join_live``); one that arrives later changes nothing. Copies of a record
+    are dropped. Records that cannot be scored are left to ``start_rejects``.
     """
-    spark = records.sparkSession
-    tagged = (records.select(F.lit("event").alias("kind"), F.struct(*records.columns).alias("rec"),
-                             F.lit(None).cast(CAMERA_READING).alias("rd"))
-              .unionByName(readings.select(F.lit("reading").alias("kind"),
-                                           F.lit(None).cast(records.schema).alias("rec"),
-                                           F.struct(*readings.columns).alias("rd"))))
+    decoded = decode_records(records)
+    live = keyed.join_live(decoded.where(is_valid_event(decoded)), camera.usable_readings(readings),
+                           _marks(records.sparkSession, folder), DELAY, lanes)
+    # A site's events of one micro-batch go to one file, so readers that take few files at a time keep their order.
+    fused = inc.score(live.repartition("site_id").withColumn("reading", F.struct("person_count")))
+    return _sink(sinks.fused_records(fused, LIVE_RECORD), folder, "fused", trigger, "json", sinks.JSON_OPTIONS)
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        raw = df.where(F.col("kind") == "event").select("rec.*")
-        new_readings = df.where(F.col("kind") == "reading").select("rd.*").where(
-            F.col("person_count").isNotNull())
-        write_batch(new_readings, f"{folder}/readings", batch_id)
-        history = read_batches(spark, f"{folder}/readings", CAMERA_READING, upto=batch_id)
-        raw = cut_lineage(_unseen(raw, f"{folder}/seen", batch_id))
-        decoded = decode_records(raw)
-        rejects = (decoded.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull())
-                   .select(*REJECT_SCHEMA.fieldNames()))
-        write_batch(rejects, f"{folder}/rejects", batch_id)
-        fused = inc.fused_scored(raw, history, chunk_seconds=chunk_seconds)
-        write_batch(sinks.fused_records(fused), f"{folder}/fused", batch_id, "json",
-                    sinks.JSON_OPTIONS)
 
-        write_batch(raw.select(*FUSION_SEEN.fieldNames()).sortWithinPartitions(*RECORD_ID),
-                    f"{folder}/seen", batch_id)
+def start_rejects(records: DataFrame, folder: str, trigger: Trigger) -> StreamingQuery:
+    """Append records that cannot be scored to ``folder/rejects``, each once, with the reason."""
+    decoded = decode_records(records).withColumn("reason", reject_reason()).where(F.col("reason").isNotNull())
+    once = keyed.first_seen(decoded.select("topic", *REJECT_SCHEMA.fieldNames()))
+    return _sink(once.select(*REJECT_SCHEMA.fieldNames()), folder, "rejects", trigger)
 
-    return _start(tagged, folder, trigger, batch)
 
+def fused_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The events that ``start_fusion`` appends to ``folder``, as a stream."""
+    reader = spark.readStream.schema(LIVE_RECORD).options(**sinks.JSON_OPTIONS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.json(f"{folder}/fused")
 
-def fused_output(spark, folder: str) -> DataFrame:
-    return read_batches(spark, f"{folder}/fused", FUSED_FILE_RECORD, "json", sinks.JSON_OPTIONS)
 
+def fused_output(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(LIVE_RECORD).options(**sinks.JSON_OPTIONS).json(f"{folder}/fused")
 
-def fusion_rejects(spark, folder: str) -> DataFrame:
-    return read_batches(spark, f"{folder}/rejects", REJECT_SCHEMA)
+
+def fusion_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(REJECT_SCHEMA).parquet(f"{folder}/rejects")
 
 
 # Decisions: one incident per change of a site's fused score, across batches.
 
 def start_decisions(fused: DataFrame, folder: str, trigger: Trigger,
-                    narrator: Callable[[DataFrame], DataFrame] | None = None,
-                    chunk_seconds: int | None = inc.SITE_CHUNK_SECONDS) -> StreamingQuery:
-    """Turn a stream of fused events into incidents appended to ``folder/log``.
-
-    Each site's last fused score is state (``folder/state``), so a score that
-    ends one batch and, after a restart, begins the next gives one incident.
-    ``narrator`` (optional) adds ``llm_summary`` to the incidents of a batch
-    before they are written, once.
+                    narrator: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    """Turn a stream of fused events into incidents in ``folder/incidents``.
+
+    Each site's last fused score is kept in the state store, so a score that ends one batch and,
+    after a restart, begins the next gives one incident. ``narrator`` (optional) adds
+    ``llm_summary`` to the incidents before they are written, once.
     """
-    spark = fused.sparkSession
+    given = [c for c in ("reading_id", "person_count") if c in fused.columns]
+    events = fused.select("site_id", "partition", "offset", "ts", "indicator", F.col("FUSED_SCORE").alias("fused_raw"), *given)
+    kept = keyed.changes(events, ["site_id"], ["ts", "offset", "partition"], "fused_raw")
+    rows = inc.incident_fields(kept, given)
+    rows = narrator(rows) if narrator else rows
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in INCIDENT_SCHEMA if f.name not in rows.columns]
+    return _sink(rows.select("*", *missing).select(*INCIDENT_SCHEMA.fieldNames()), folder, "incidents", trigger)
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        events = df.select("site_id", "partition", "offset", "ts", "indicator",
-                           F.col("FUSED_SCORE").alias("fused_raw"))
-        state = read_state(spark, f"{folder}/state", batch_id, SITE_STATE)
-        width = _width(events, ["site_id"], "ts", chunk_seconds)
-        kept, new_state = gate_with_state(events, state, ["site_id"], ["ts", "offset", "partition"],
-                                          "fused_raw", time_chunk(F.col("ts"), width))
-        rows = inc.incident_fields(kept)
-        rows = narrator(rows) if narrator else rows.withColumn(
-            "llm_summary", F.lit(None).cast("string"))
-        write_batch(rows.select(*INCIDENT_SCHEMA.fieldNames()), f"{folder}/incidents", batch_id)
-        written = spark.read.schema(INCIDENT_SCHEMA).parquet(f"{folder}/incidents/batch={batch_id}")
-        write_batch(sinks.incident_line(written).select(F.col("line").alias("value")),
-                    f"{folder}/log", batch_id, "text")
-        write_batch(new_state, f"{folder}/state", batch_id)
 
-    return _start(fused, folder, trigger, batch)
+def start_incident_log(spark: SparkSession, folder: str, trigger: Trigger) -> StreamingQuery:
+    """Append the incidents in ``folder/incidents`` to the log ``folder/log`` as JSON lines, each once."""
+    rows = spark.readStream.schema(INCIDENT_SCHEMA).parquet(f"{folder}/incidents")
+    return _sink(sinks.incident_line(rows).select(F.col("line").alias("value")), folder, "log", trigger, "text")
 
 
-def decided(spark, folder: str) -> DataFrame:
-    return read_batches(spark, f"{folder}/incidents", INCIDENT_SCHEMA)
+def decided(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(INCIDENT_SCHEMA).parquet(f"{folder}/incidents")
 
 
 # Decisions straight from result files of the fusion stage.
@@ -236,34 +192,21 @@ FILE_INCIDENT_SCHEMA = StructType([
     StructField("event_time", TimestampNTZType())])
 
 
-def start_file_decisions(files: DataFrame, folder: str, trigger: Trigger,
-                         chunk_seconds: int | None = file_plans.FILE_CHUNK_SECONDS) -> StreamingQuery:
-    """Decide on result files as they land, in (modificationTime, path) order per batch."""
-    spark = files.sparkSession
+def start_file_decisions(files: DataFrame, folder: str, trigger: Trigger) -> StreamingQuery:
+    """Decide on result files as they land, in (modificationTime, path) order, into ``folder/incidents``."""
+    lines = scan_lines(files).where(F.col("score").isNotNull())
+    kept = keyed.changes(lines, ["site_id"], ["modificationTime", "path", "line_no"], "score")
+    return _sink(file_plans.decision_fields(kept).select(*FILE_INCIDENT_SCHEMA.fieldNames()), folder, "incidents", trigger)
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        lines = scan_lines(df).where(F.col("score").isNotNull())
-        state = read_state(spark, f"{folder}/state", batch_id, SITE_STATE)
-        kept, new_state = gate_with_state(
-            lines, state, ["site_id"], ["modificationTime", "path", "line_no"], "score",
-            time_chunk(F.col("modificationTime"),
-                       chunk_seconds or file_plans.derive_chunk_seconds(df)))
-        rows = kept.select(
-            "site_id", "path", "line_no", "score", round_exact(F.col("score"), 2).alias("fused_score"),
-            response_action(F.col("score")).alias("rl_action"),
-            F.try_to_timestamp(F.col("timestamp"), F.lit(file_plans.EVENT_TIME_FORMAT))
-            .cast("timestamp_ntz").alias("event_time"))
-        write_batch(rows, f"{folder}/incidents", batch_id)
-        written = spark.read.schema(FILE_INCIDENT_SCHEMA).parquet(f"{folder}/incidents/batch={batch_id}")
-        write_batch(file_plans.as_log_lines(written).select(F.col("line").alias("value")),
-                    f"{folder}/log", batch_id, "text")
-        write_batch(new_state, f"{folder}/state", batch_id)
 
-    return _start(files, folder, trigger, batch)
+def start_file_incident_log(spark: SparkSession, folder: str, trigger: Trigger) -> StreamingQuery:
+    """Append the incidents of ``start_file_decisions`` to the log ``folder/log`` as JSON lines, each once."""
+    rows = spark.readStream.schema(FILE_INCIDENT_SCHEMA).parquet(f"{folder}/incidents")
+    return _sink(file_plans.as_log_lines(rows).select(F.col("line").alias("value")), folder, "log", trigger, "text")
 
 
-def file_decided(spark, folder: str) -> DataFrame:
-    return read_batches(spark, f"{folder}/incidents", FILE_INCIDENT_SCHEMA)
+def file_decided(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(FILE_INCIDENT_SCHEMA).parquet(f"{folder}/incidents")
 
 
 # Export: CSV rows once, and refreshed summaries of the sites with new incidents.
@@ -274,64 +217,50 @@ CSV_SCHEMA = StructType([
     StructField("rl_action", StringType()), StructField("llm_summary", StringType()),
     StructField("assets_text", StringType())])
 
-SUMMARY_STATE = StructType([
-    StructField("site_id", LongType()), StructField("total_incidents", LongType()),
-    StructField("latest_seq", LongType()), StructField("latest_action", StringType()),
-    StructField("latest_summary", StringType()), StructField("report_time", StringType())])
+
+def start_export(log: DataFrame, folder: str, trigger: Trigger) -> StreamingQuery:
+    """Append the incidents of new log lines to ``folder/csv``, each once. See ``new_incidents``."""
+    rows = sinks.csv_rows(incident_log.incidents(log)).observe("export", F.count("*").alias("new_incidents"))
+    return _sink(rows, folder, "csv", trigger, "csv", sinks.CSV_WRITE)
 
 
-def start_export(log: DataFrame, folder: str, trigger: Trigger,
-                 clock: Callable[[], dt.datetime] | None = None) -> StreamingQuery:
-    """Export each new log line to ``folder/csv`` once and refresh touched sites' reports.
+def new_incidents(query: StreamingQuery) -> dict[int, int]:
+    """Incidents exported by each recent micro-batch of ``start_export``."""
+    return {p.batchId: p.observedMetrics["export"].new_incidents for p in query.recentProgress
+            if "export" in p.observedMetrics}
 
-    Per-site totals and latest incident are state (``folder/summary``); only
-    sites with new incidents get a new report in ``folder/reports``; the
-    number of new incidents of every batch is appended to ``folder/progress``.
+
+def start_summaries(log: DataFrame, folder: str, trigger: Trigger,
+                    clock: Callable[[], dt.datetime] | None = None) -> StreamingQuery:
+    """Refresh the report and the summary row of every site that received new incidents.
+
+    Totals and latest incidents are a streaming aggregate. Each micro-batch rewrites only the sites
+    it touches, in ``folder/reports`` and ``folder/summary``.
     """
-    spark = log.sparkSession
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        parsed = incident_log.incidents(df)
-        write_batch(sinks.csv_rows(parsed), f"{folder}/csv", batch_id, "csv", sinks.CSV_WRITE)
-        stamp = clock() if clock else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        now = stamp.strftime("%Y-%m-%d %H:%M:%S.%f")
-        fresh = parsed.groupBy("site_id").agg(
-            F.count("*").alias("n"),
-            F.max_by(F.struct("seq", "rl_action", "llm_summary"), F.col("seq")).alias("r"))
-        state = read_state(spark, f"{folder}/summary", batch_id, SUMMARY_STATE)
-        merged = (state.join(fresh, "site_id", "full_outer")
-                  .select("site_id",
-                          (F.coalesce("total_incidents", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("total_incidents"),
-                          F.when(F.col("n").isNull() | (F.col("latest_seq") > F.col("r.seq")),
-                                 F.struct(F.col("latest_seq"), F.col("latest_action"), F.col("latest_summary")))
-                          .otherwise(F.struct(F.col("r.seq").alias("latest_seq"),
-                                              F.col("r.rl_action").alias("latest_action"),
-                                              F.col("r.llm_summary").alias("latest_summary")))
-                          .alias("l"),
-                          F.when(F.col("n").isNull(), F.col("report_time")).otherwise(F.lit(now))
-                          .alias("report_time"), F.col("n"))
-                  .select("site_id", "total_incidents", F.col("l.latest_seq").alias("latest_seq"),
-                          F.col("l.latest_action").alias("latest_action"),
-                          F.col("l.latest_summary").alias("latest_summary"), "report_time", "n"))
-        write_batch(merged.drop("n"), f"{folder}/summary", batch_id)
-        stored = spark.read.schema(SUMMARY_STATE).parquet(f"{folder}/summary/batch={batch_id}")
-        touched = stored.join(fresh.select("site_id"), "site_id", "left_semi")
-        sinks.write_reports(dash.summary_rows(touched), f"{folder}/reports")
-        count = parsed.count()
-        write_batch(spark.createDataFrame([(batch_id, count)], "batch_id long, new_incidents long"),
-                    f"{folder}/progress", batch_id)
-        print(f"[export] batch {batch_id}: {count} new incidents")
-
-    return _start(log, folder, trigger, batch)
-
-
-def exported(spark, folder: str) -> DataFrame:
-    return read_batches(spark, f"{folder}/csv", CSV_SCHEMA, "csv", sinks.CSV_READ)
-
-
-def export_summaries(spark, folder: str) -> DataFrame:
-    stored = read_batches(spark, f"{folder}/summary", SUMMARY_STATE)
-    return stored
+    totals = incident_log.incidents(log).groupBy("site_id").agg(
+        F.count("*").alias("total_incidents"), F.max_by(F.struct("rl_action", "llm_summary"), F.col("seq")).alias("r"))
+
+    def refresh(touched: DataFrame, batch_id: int) -> None:
+        now = clock() if clock else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        summary = touched.select("site_id", report_time_text(F.lit(now).cast("timestamp_ntz")).alias("report_time"),
+                                 "total_incidents", F.col("r.rl_action").alias("latest_action"),
+                                 F.col("r.llm_summary").alias("latest_summary")).persist()
+        sinks.write_reports(dash.summary_rows(summary), f"{folder}/reports")
+        (summary.repartition("site_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("site_id").parquet(f"{folder}/summary"))
+        summary.unpersist()
+
+    with keyed.keyed_state(log.sparkSession):
+        return (totals.writeStream.outputMode("update").foreachBatch(refresh)
+                .option("checkpointLocation", f"{folder}/_checkpoints/summary").trigger(**trigger).start())
+
+
+def exported(spark: SparkSession, folder: str) -> DataFrame:
+    return sinks.read_csv(spark, f"{folder}/csv", CSV_SCHEMA)
+
+
+def export_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/summary")
 
 
 # Feeds to the topic, and frames to camera readings: stateless file-sink streams.
@@ -358,59 +287,33 @@ def start_feed_to_topic(downloads: DataFrame, folder: str, trigger: Trigger,
 def start_frame_counts(frames: DataFrame, folder: str, trigger: Trigger,
                        detector_factory=detection.bright_blob_detector) -> StreamingQuery:
     """Count people in arriving frames and append camera readings to ``folder/readings``."""
-    counted = detection.count_people(camera.frame_scan(frames), detector_factory)
-    return (detection.as_readings(counted).writeStream.format("parquet")
-            .option("checkpointLocation", f"{folder}/_checkpoint")
-            .option("path", f"{folder}/readings").trigger(**trigger).start())
-
+    arrival = ("modificationTime",)
+    counted = detection.count_people(camera.frame_scan(frames, arrival), detector_factory, detection.FRAME_COLUMNS + arrival)
+    return _sink(detection.as_readings(counted), folder, "readings", trigger)
 
 
-# Live metrics: every site's headline figures and signals, kept current.
+def counted_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings that ``start_frame_counts`` appends to ``folder``, as a stream for ``start_fusion``."""
+    return spark.readStream.schema(CAMERA_READING).parquet(f"{folder}/readings")
 
-METRIC_SUMMARY = StructType([
-    StructField("site_id", LongType()), StructField("_cnt", LongType()),
-    StructField("_mean", DoubleType()), StructField("_m2", DoubleType()),
-    StructField("_sq", DoubleType()), StructField("_mx", DoubleType()),
-    StructField("_dsum", DoubleType()), StructField("_tail", ArrayType(DoubleType()))])
 
-METRIC_COUNTS = StructType([
-    StructField("site_id", LongType()), StructField("_xk", DoubleType()), StructField("_xc", LongType())])
 
+# Live metrics: every site's headline figures and signals, kept current.
 
-def start_live_metrics(log: DataFrame, folder: str, trigger: Trigger,
-                       chunk_ids: int = dash.LOG_CHUNK_IDS) -> StreamingQuery:
-    """Keep each site's dashboard snapshot current as log lines arrive.
+def start_live_metrics(log: DataFrame, folder: str, trigger: Trigger) -> StreamingQuery:
+    """Append the new dashboard snapshot of every site that received log lines to ``folder/snapshot``.
 
-    The state of a site is a fixed-size summary of its series (count, mean,
-    M2, sum of squares, peak, entropy sum and last four scores) plus one
-    count per distinct score; each batch continues the sites it touches from
-    that state and writes their new snapshot rows to ``folder/snapshot``.
+    A site's state is a count per distinct score and its last five scores. That gives all figures,
+    whatever the order in which its lines arrive.
     """
-    from fusewatch.operators.ordered import id_chunk
-    from fusewatch.operators.series import running_metrics_with_state
-    spark = log.sparkSession
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        rows = dash.series(df)
-        summary = read_state(spark, f"{folder}/summary", batch_id, METRIC_SUMMARY)
-        counts = read_state(spark, f"{folder}/counts", batch_id, METRIC_COUNTS)
-        metrics, new_summary, new_counts = running_metrics_with_state(
-            rows, ["site_id"], ["seq"], id_chunk(F.col("seq"), chunk_ids), initial=(summary, counts))
-        write_batch(dash.dashboard_snapshot(metrics).withColumn("batch_id", F.lit(batch_id)),
-                    f"{folder}/snapshot", batch_id)
-        write_batch(new_summary.select(*METRIC_SUMMARY.fieldNames()), f"{folder}/summary", batch_id)
-        write_batch(new_counts.select(*METRIC_COUNTS.fieldNames()), f"{folder}/counts", batch_id)
-
-    return _start(log, folder, trigger, batch)
+    rows = dash.series(log).select("site_id", "seq", F.col("fused_score").alias("value"), F.col("rl_action").alias("label"))
+    metrics = metrics_from_counts(keyed.running_scores(rows)).withColumnRenamed("label", "rl_action")
+    return _sink(dash.dashboard_snapshot(metrics, ["n"]), folder, "snapshot", trigger)
 
 
-def live_snapshot(spark, folder: str) -> DataFrame:
+def live_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Each site's most recent snapshot row."""
-    from fusewatch.streaming.state import committed_batches
-    ids = committed_batches(spark, f"{folder}/snapshot")
-    if not ids:
-        return spark.createDataFrame([], "site_id long")
-    snaps = spark.read.parquet(*[f"{folder}/snapshot/batch={b}" for b in ids])
-    cols = [c for c in snaps.columns if c not in ("site_id", "batch_id")]
-    newest = snaps.groupBy("site_id").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("s"))
-    return newest.select("site_id", *[F.col("s." + c).alias(c) for c in cols])
+    rows = spark.read.parquet(f"{folder}/snapshot")
+    own = [c for c in rows.columns if c not in ("site_id", "n")]
+    newest = rows.groupBy("site_id").agg(F.max_by(F.struct(*own), F.col("n")).alias("s"))
+    return newest.select("site_id", "s.*")

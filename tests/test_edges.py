@@ -2,6 +2,8 @@
 
 import datetime as dt
 import os
+import subprocess
+import sys
 import time
 import uuid
 
@@ -58,13 +60,30 @@ def test_topic_round_trip_over_record_folder(spark, scratch):
     records.write.parquet(folder)
     stream = topic.read_topic(spark, "threat-intel-raw", fmt="parquet", path=folder)
     out = os.path.join(scratch, "topic-out-" + uuid.uuid4().hex)
-    query = jobs.start_ingest(stream, out, {"availableNow": True}, console_rows=1)
+    query = jobs.start_ingest(stream, out, {"availableNow": True})
     query.awaitTermination()
     row = jobs.ingested(spark, out).first()
     assert (row.indicator, row.type, row.confidence, row.risk_level, row.site_id) == (
         "https://a.test/x", "phishing", 0.85, 85.0, None)
-    console = sinks.start_console(stream, os.path.join(out, "_console"))
-    console.awaitTermination()
+
+
+def test_ingest_shows_each_batch_on_the_console(scratch):
+    """Spark prints to the output of its own process, so the stream runs in one of its own."""
+    folder = os.path.join(scratch, "console-" + uuid.uuid4().hex)
+    script = f"""
+from fusewatch.session import build_session
+from fusewatch.sources.tables import stream_table
+from fusewatch.streaming import jobs
+spark = build_session("local[2]", checkpoint_dir={folder!r})
+once = {{"availableNow": True}}
+jobs.start_ingest(stream_table(spark, {data_dir("sf0.001")!r}, "threat_messages"), {folder!r}, once).awaitTermination()
+jobs.start_ingest_console(spark, {folder!r}, once, rows=3).awaitTermination()
+"""
+    shown = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=300).stdout
+    lines = shown[shown.index("Batch: 0"):].splitlines()
+    header = next(x for x in lines if x.startswith("|partition"))
+    assert [c.strip() for c in header.strip("|").split("|")] == jobs.INGEST_SCHEMA.fieldNames()
+    assert sum(x.startswith("|") for x in lines) == 4 and "only showing top 3 rows" in shown
 
 
 def test_score_spanning_a_restart_gives_one_incident(spark, scratch):

@@ -1,8 +1,10 @@
 """Streams over several micro-batches and a restart give the batch results."""
 
+import datetime as dt
 import os
 import uuid
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -10,12 +12,13 @@ from pyspark.sql import functions as F
 from fusewatch.plans import dashboard as dash
 from fusewatch.plans import files as file_plans
 from fusewatch.plans import incidents as inc
-from fusewatch.schemas import FUSED_FILE_RECORD
-from fusewatch.sources import sinks
+from fusewatch.plans import incidents_sql
+from fusewatch.inference import detection
+from fusewatch.sources import camera, sinks
 from fusewatch.sources.incident_log import incidents
 from fusewatch.sources.tables import read_table, stream_table
-from fusewatch.streaming import jobs
-from tests.oracle import assert_matches, data_dir, rows_of
+from fusewatch.streaming import jobs, keyed
+from tests.oracle import assert_matches, data_dir, duck, rows_of
 
 DRAIN = {"availableNow": True}
 SRC = data_dir("odd")
@@ -38,12 +41,13 @@ def _run_twice(spark, scratch, name_order, start, parts=4):
     """Land half the files, drain, land the rest, drain again (a restart)."""
     tables = os.path.join(scratch, "in-" + uuid.uuid4().hex)
     folder = os.path.join(scratch, "out-" + uuid.uuid4().hex)
-    pieces = {n: _split(spark, n, o, parts) for n, o in name_order}
+    counts = dict(zip((n for n, _ in name_order), parts)) if isinstance(parts, tuple) else {n: parts for n, _ in name_order}
+    pieces = {n: _split(spark, n, o, counts[n]) for n, o in name_order}
     for n in pieces:
-        _land(pieces[n][: parts // 2], tables, n)
+        _land(pieces[n][: counts[n] // 2], tables, n)
     start(tables, folder).awaitTermination()
     for n in pieces:
-        _land(pieces[n][parts // 2:], tables, n)
+        _land(pieces[n][counts[n] // 2:], tables, n)
     start(tables, folder).awaitTermination()
     start(tables, folder).awaitTermination()
     return folder
@@ -51,9 +55,8 @@ def _run_twice(spark, scratch, name_order, start, parts=4):
 
 def test_ingest_stream(spark, scratch):
     def start(tables, folder):
-        return jobs.start_ingest(stream_table(spark, tables, "threat_messages", 1), folder, DRAIN,
-                                 console_rows=0)
-    folder = _run_twice(spark, scratch, [("threat_messages", "offset")], start)
+        return jobs.start_ingest(stream_table(spark, tables, "threat_messages", 1), folder, DRAIN)
+    folder = _run_twice(spark, scratch, [("threat_messages", "value")], start)
     expected = inc.threat_decode(read_table(spark, SRC, "threat_messages")).withColumn(
         "risk_level", F.col("confidence") * 100.0).drop("ts")
     got = jobs.ingested(spark, folder)
@@ -61,28 +64,59 @@ def test_ingest_stream(spark, scratch):
                    ["partition", "offset"])
 
 
-def test_fusion_and_decision_streams(spark, scratch):
+FUSED_COLUMNS = ["site_id", "partition", "offset", "ts", "indicator", "type", "confidence", "URL_SCORE as url_score",
+                 "VIDEO_SCORE as physical_score", "FUSED_SCORE as fused_raw"]
+
+
+@pytest.mark.parametrize("parts", [(5, 2), (2, 7)])
+def test_fusion_and_decision_streams(spark, scratch, parts):
+    """Messages and readings land in batches that don't cover the same times."""
+    runs = []
+
     def start(tables, folder):
+        runs.append(tables)
+        if len(runs) == 3:
+            jobs.complete(spark, folder, dt.datetime(2026, 6, 1))
         return jobs.start_fusion(stream_table(spark, tables, "threat_messages", 1),
                                  stream_table(spark, tables, "camera_readings", 1), folder, DRAIN)
-    folder = _run_twice(spark, scratch, [("threat_messages", "timestamp"), ("camera_readings", "ts")], start)
-    raw, rd = read_table(spark, SRC, "threat_messages"), read_table(spark, SRC, "camera_readings")
-    fused = jobs.fused_output(spark, folder).select(
-        "site_id", "partition", "offset", "ts", "indicator", "type", "confidence",
-        F.col("URL_SCORE").alias("url_score"), F.col("VIDEO_SCORE").alias("physical_score"),
-        F.col("FUSED_SCORE").alias("fused_raw"))
-    assert_matches(fused, rows_of(inc.fused_events(raw, rd)), ["partition", "offset"])
-    assert_matches(jobs.fusion_rejects(spark, folder), rows_of(inc.threat_rejects(raw)), ["partition", "offset"])
+    folder = _run_twice(spark, scratch, [("threat_messages", "timestamp"), ("camera_readings", "received_at")], start, parts)
+    assert_matches(jobs.fused_output(spark, folder).selectExpr(*FUSED_COLUMNS), duck(SRC, incidents_sql.FUSION_STREAM_SQL),
+                   ["partition", "offset"])
 
-    decisions = os.path.join(scratch, "dec-" + uuid.uuid4().hex)
-    source = (spark.readStream.schema(FUSED_FILE_RECORD).options(**sinks.JSON_OPTIONS)
-              .option("maxFilesPerTrigger", "1").option("recursiveFileLookup", "true").json(f"{folder}/fused"))
     for _ in range(2):
-        jobs.start_decisions(source, decisions, DRAIN).awaitTermination()
-    got = jobs.decided(spark, decisions).drop("llm_summary")
-    assert_matches(got, rows_of(inc.incidents(raw, rd)), ["partition", "offset"])
-    log_lines = spark.read.text(f"{decisions}/log").count()
-    assert log_lines == got.count()
+        jobs.start_rejects(stream_table(spark, runs[0], "threat_messages", 1), folder, DRAIN).awaitTermination()
+        jobs.start_decisions(jobs.fused_stream(spark, folder, 1), folder, DRAIN).awaitTermination()
+        jobs.start_incident_log(spark, folder, DRAIN).awaitTermination()
+    raw = read_table(spark, SRC, "threat_messages")
+    assert_matches(jobs.fusion_rejects(spark, folder), rows_of(inc.threat_rejects(raw)), ["partition", "offset"])
+    got = jobs.decided(spark, folder).drop("reading_id", "person_count")
+    assert_matches(got, duck(SRC, incidents_sql.DECISION_STREAM_SQL), ["partition", "offset"])
+    assert spark.read.text(f"{folder}/log").count() == got.count()
+
+
+def test_frames_are_counted_and_scored_as_they_land(spark, scratch):
+    tables, folder = (os.path.join(scratch, f"{x}-{uuid.uuid4().hex}") for x in ("in", "out"))
+    pieces = {n: _split(spark, n, o, 3) for n, o in (("threat_messages", "timestamp"), ("camera_frames", "modificationTime"))}
+    for k in range(3):
+        for n in pieces:
+            _land(pieces[n][k:k + 1], tables, n)
+        if k == 2:
+            jobs.complete(spark, folder, dt.datetime(2026, 6, 1))
+        jobs.start_frame_counts(stream_table(spark, tables, "camera_frames"), folder, DRAIN).awaitTermination()
+        jobs.start_fusion(stream_table(spark, tables, "threat_messages"), jobs.counted_readings(spark, folder), folder,
+                          DRAIN).awaitTermination()
+        jobs.start_decisions(jobs.fused_stream(spark, folder), folder, DRAIN).awaitTermination()
+    got = jobs.decided(spark, folder).drop("reading_id", "person_count")
+
+    # The same frames as stored camera readings give the expected incidents.
+    stored = os.path.join(scratch, f"frames-{uuid.uuid4().hex}")
+    os.makedirs(stored)
+    frames = camera.frame_scan(read_table(spark, SRC, "camera_frames"), ("modificationTime",))
+    counted = detection.count_people(frames, keep=detection.FRAME_COLUMNS + ("modificationTime",))
+    detection.as_readings(counted).toPandas().to_parquet(f"{stored}/camera_readings.parquet")
+    os.symlink(os.path.join(SRC, "threat_messages.parquet"), f"{stored}/threat_messages.parquet")
+    n = assert_matches(got, duck(stored, incidents_sql.DECISION_STREAM_SQL), ["partition", "offset"])
+    assert n > 100 and jobs.decided(spark, folder).where("person_count > 0").count() > 100
 
 
 def test_file_decision_stream(spark, scratch):
@@ -94,57 +128,49 @@ def test_file_decision_stream(spark, scratch):
 
 
 def test_export_stream(spark, scratch):
+    counts = []
+
     def start(tables, folder):
-        return jobs.start_export(stream_table(spark, tables, "incident_log", 1), folder, DRAIN)
+        log = stream_table(spark, tables, "incident_log", 1)
+        query = jobs.start_export(log, folder, DRAIN)
+        query.awaitTermination()
+        counts.extend(jobs.new_incidents(query).values())
+        return jobs.start_summaries(log, folder, DRAIN, clock=lambda: dt.datetime(2026, 5, 1, len(counts)))
     folder = _run_twice(spark, scratch, [("incident_log", "seq")], start)
     expected = rows_of(sinks.csv_rows(incidents(read_table(spark, SRC, "incident_log"))))
     got = rows_of(jobs.exported(spark, folder))
-    for r in got:
-        if r["llm_summary"] == "":
-            r["llm_summary"] = None
-    for r in expected:
-        if r["llm_summary"] == "":
-            r["llm_summary"] = None
+    for r in [*got, *expected]:
+        r["llm_summary"] = r["llm_summary"] or None
     assert_matches(got, expected, ["seq"])
-    progress = spark.read.parquet(f"{folder}/progress").agg(F.sum("new_incidents")).first()[0]
-    assert progress == len(expected)
-    summary = jobs.export_summaries(spark, folder)
-    latest = summary.groupBy("site_id").agg(F.max("total_incidents").alias("t"))
-    want = {r.site_id: r.incidents for r in dash.incident_count(read_table(spark, SRC, "incident_log")).collect()}
-    assert {r.site_id: r.t for r in latest.collect()} == want
+    assert sum(counts) == len(expected) and len(counts) == 4
+    summary = jobs.export_summaries(spark, folder).drop("report_time")
+    want = dash.executive_summary(read_table(spark, SRC, "incident_log"), dt.datetime(2026, 5, 1)).drop("report_time")
+    assert_matches(summary, rows_of(want), ["site_id"])
 
 
-@pytest.mark.parametrize("chunk_ids", [5, 1 << 20])
-def test_live_metrics_stream(spark, scratch, chunk_ids):
+def test_live_metrics_stream(spark, scratch):
     def start(tables, folder):
-        return jobs.start_live_metrics(stream_table(spark, tables, "incident_log", 1), folder, DRAIN,
-                                       chunk_ids=chunk_ids)
-    folder = _run_twice(spark, scratch, [("incident_log", "seq")], start)
+        return jobs.start_live_metrics(stream_table(spark, tables, "incident_log", 1), folder, DRAIN)
+    folder = _run_twice(spark, scratch, [("incident_log", "line")], start)
     expected = dash.dashboard_snapshot(dash.site_metrics(read_table(spark, SRC, "incident_log")))
     assert_matches(jobs.live_snapshot(spark, folder), rows_of(expected), ["site_id"], rel=1e-7)
 
 
-def test_fusion_keeps_old_readings_and_drops_late_copies(spark, scratch):
-    """An event weeks late finds its reading, and a copy in a later batch is not scored again (made-up rows)."""
-    tables, folder = (os.path.join(scratch, f"{x}-{uuid.uuid4().hex}") for x in ("in", "out"))
-    value = '{"timestamp": "x", "indicator": "http://a", "type": "phishing", "confidence": 0.5, "site_id": 1}'
-
-    def land(events, readings):
-        spark.sql("select " + ", ".join((
-            "cast(null as binary) key", f"cast('{value}' as binary) value", "'t' topic", "0 partition",
-            "id offset", "timestampadd(DAY, -cast(id as int) * 18, timestamp'2026-03-28 00:00:00') timestamp",
-            "0 timestampType")) + f" from explode(array({events})) e(id)").selectExpr(
-                "key", "value", "topic", "partition", "bigint(offset) offset", "timestamp", "timestampType").withColumn(
-                "timestamp", F.col("timestamp").cast(dict(read_table(spark, SRC, "threat_messages").dtypes)["timestamp"])).coalesce(
-                1).write.mode("append").parquet(f"{tables}/threat_messages.parquet")
-        rows = read_table(spark, SRC, "camera_readings").where("person_count is not null").limit(readings)
-        rows.withColumn("site_id", F.lit(1).cast("long")).withColumn("person_count", F.lit(5)).withColumn(
-            "ts", F.lit("2026-03-01 00:00:00").cast(rows.schema["ts"].dataType)).coalesce(1).write.mode(
-                "append").parquet(f"{tables}/camera_readings.parquet")
-        jobs.start_fusion(stream_table(spark, tables, "threat_messages"), stream_table(spark, tables, "camera_readings"),
-                          folder, DRAIN).awaitTermination()
-
-    land("0", 1)
-    land("0, 1", 0)
-    got = {r.offset: r.VIDEO_SCORE for r in jobs.fused_output(spark, folder).collect()}
-    assert got == {0: 100.0, 1: 100.0} and jobs.fused_output(spark, folder).count() == 2
+def test_latest_known_reading_matches_brute_force():
+    draw = np.random.default_rng(0)
+    for _ in range(300):
+        known, rank, events = draw.integers(0, 10, n := draw.integers(0, 12)), draw.integers(0, 5, (n, 2)), draw.integers(-1, 12, 6)
+        for event, row in zip(events, keyed.latest_known(events, known, rank)):
+            choice = [tuple(r) for r, k in zip(rank, known) if k <= event]
+            assert row == -1 if not choice else tuple(rank[row]) == max(choice) and known[row] <= event
+
+
+def test_ranges_merge():
+    draw = np.random.default_rng(1)
+    starts = ends = np.zeros(0, np.int64)
+    seen = set()
+    for _ in range(50):
+        new = draw.integers(0, 200, 7)
+        seen.update(new.tolist())
+        starts, ends = keyed.merge_ranges(np.append(starts, new), np.append(ends, new + 1))
+        assert [x for a, b in zip(starts, ends) for x in range(a, b)] == sorted(seen) and (starts[1:] > ends[:-1]).all()
