@@ -34,7 +34,7 @@ def word_features(word: str) -> list[str]:
     """A word's features: itself, its affixes and its letter n-grams. No letters, no features."""
     w = word.lower()
     if not w.isalpha():
-        w = _OTHER.sub("", w)
+        w = "".join(filter(str.isalpha, _OTHER.sub("", w)))
         if not w:
             return []
     w = f"^{w}$"

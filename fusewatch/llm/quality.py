@@ -21,8 +21,8 @@ from fusewatch.sources.tables import read_table
 MEASURES = {"symbol_rate": 0.25, "repeat_rate": 0.25, "dup_line_rate": 0.3}
 #: Interquartile ranges between the upper quartile and the fence.
 FENCE = 3.0
-#: A group with fewer documents uses the thresholds of the next wider group.
-LEAST_DOCS = 100
+#: A group of so many documents sets half of its thresholds itself; the next wider group sets the rest.
+HALF_DOCS = 100
 SYMBOLS = "[#*$%&|<>]"
 #: Bits of a window's number that hold its position: room for more words than an array can have.
 POSITION_BITS = 28
@@ -75,6 +75,9 @@ def _rates(df: DataFrame) -> DataFrame:
 def thresholds(measured: DataFrame) -> DataFrame:
     """One row per (lang, source): the upper fence of every measure.
 
+    Fences of few documents are uncertain. So a group's own fence counts by its size, and the fence
+    of its language, itself blended with that of all documents, makes up the rest.
+
     Sketches are built once per (lang, source) with map-side partial sketches; the wider groups
     merge those small sketches and never read the documents again.
     """
@@ -95,10 +98,14 @@ def thresholds(measured: DataFrame) -> DataFrame:
     c = own.agg(*merge)
     c = c.select(*fences(c, "all"))
     joined = a.join(b, a["lang"].eqNullSafe(b["_lang"]), "left").join(c, F.lit(True), "left")
+
+    def blend(n: str, narrow: F.Column, wide: F.Column) -> F.Column:
+        # On a scale of ratios: a wide group of unlike sources can have a fence many times as high.
+        return wide * F.pow(narrow / wide, F.col(n) / (F.col(n) + HALF_DOCS))
+
     return joined.select("lang", "source", *(
-        F.when(F.col("n_own") >= LEAST_DOCS, F.col(f"{m}_own"))
-        .when(F.col("n_lang") >= LEAST_DOCS, F.col(f"{m}_lang"))
-        .otherwise(F.col(f"{m}_all")).alias(f"{m}_max") for m in MEASURES))
+        blend("n_own", F.col(f"{m}_own"), blend("n_lang", F.col(f"{m}_lang"), F.col(f"{m}_all"))).alias(f"{m}_max")
+        for m in MEASURES))
 
 
 def judge(measured: DataFrame) -> DataFrame:

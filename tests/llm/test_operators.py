@@ -125,6 +125,23 @@ def test_quality_fences_follow_each_source(spark):
     assert [r.doc_id for r in quality.judge(df).where("not kept").collect()] == [400]
 
 
+def test_quality_fences_move_little_with_one_more_document(spark):
+    def fence(n):
+        rows = [("en", "small", 0.0 if i % 2 else 0.4) for i in range(n)] + [("en", "large", 0.0)] * 2000
+        df = spark.createDataFrame(rows, "lang string, source string, symbol_rate double")
+        df = df.withColumn("repeat_rate", F.lit(0.0)).withColumn("dup_line_rate", F.lit(0.0))
+        return quality.thresholds(df).where("source = 'small'").first().symbol_rate_max
+    few, more, many = fence(98), fence(100), fence(1000)
+    assert abs(few - more) < 0.02 and few < many
+
+
+def test_mixing_stage_keeps_columns_named_like_its_own(spark):
+    rows = [(i, "two words", "s", "kept", i) for i in range(50)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, copies string, row int")
+    got = corpus_pipeline.mix_sources(spark, df, "")
+    assert got.columns == df.columns and {(r.copies, r.row == r.doc_id) for r in got.collect()} == {("kept", True)}
+
+
 def test_mixing_meets_targets_and_caps(spark):
     draw = random.Random(2)
     rows = [(i, None if i % 5 == 4 else f"s{i % 5}", draw.randint(0, 300) if i % 5 else draw.randint(0, 20))
@@ -228,10 +245,10 @@ def test_language_sample_reaches_past_a_common_opening(spark):
 
 def test_language_of_mixed_and_empty_texts(spark):
     model = language.train([("the house is big and the dog is old " * 20, "en"), ("das haus ist alt und der hund ist gross " * 20, "de")])
-    df = spark.createDataFrame([(1, None), (2, "12 34 !"), (3, "the dog is old 7"), (4, "der hund ist alt"), (5, "")],
+    df = spark.createDataFrame([(1, None), (2, "12 34 !"), (3, "the dog is old 7"), (4, "der hund ist alt"), (5, ""), (6, "½ ² ①")],
                                "doc_id long, text string")
     got = {r.doc_id: (r.lang_pred, r.score) for r in language.identify(df, model).collect()}
-    assert got[1] == got[2] == got[5] == ("und", 0.0) and got[3][0] == "en" and got[4][0] == "de"
+    assert got[1] == got[2] == got[5] == got[6] == ("und", 0.0) and got[3][0] == "en" and got[4][0] == "de"
 
 
 def test_licences(spark):
