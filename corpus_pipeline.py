@@ -40,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that sources reach their target weights. Copies are equal rows."""
     sizes = stored(mixing.sized(docs.select("doc_id", "source", "text")).drop("text"), "sizes")
     taken = mixing.copies(sizes).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*docs.columns))
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(taken, "doc_id")
+    return rows.select(F.explode(F.array_repeat("row", F.col("copies").cast("int"))).alias("row")).select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
