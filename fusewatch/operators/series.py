@@ -53,9 +53,8 @@ def _previous(k: int) -> Column:
     return F.when(local_priors >= k, F.col(f"_lag{k}")).otherwise(from_tail)
 
 
-def _with_metrics(rows: DataFrame, x: str) -> DataFrame:
-    """Add the metrics to rows that have ``n, mu, sigma, peak``, the four scores before as
-    ``_x1`` to ``_x4``, the sum of squares ``_squares`` and the entropy sum ``_t``."""
+def _with_recent(rows: DataFrame, x: str) -> DataFrame:
+    """Add what depends on the last five scores to rows that have ``n`` and the four scores before as ``_x1`` to ``_x4``."""
     xv, n = F.col(x), F.col("n")
     x1, x2, x3, x4 = (F.col(f"_x{k}") for k in range(1, 5))
     window_sum = (F.when(n >= 5, x4 + x3 + x2 + x1 + xv).when(n == 4, x3 + x2 + x1 + xv)
@@ -70,17 +69,24 @@ def _with_metrics(rows: DataFrame, x: str) -> DataFrame:
                  .when(n == 4, sq(x3) + sq(x2) + sq(x1) + sq(xv))
                  .when(n == 3, sq(x2) + sq(x1) + sq(xv)).when(n == 2, sq(x1) + sq(xv))
                  .otherwise(sq(xv)))
-    z_raw = (xv - F.col("mu")) / (F.col("sigma") + F.lit(EPSILON))
-    entropy_raw = F.log(n.cast("double")) - F.col("_t") / n.cast("double")
     return (rows
-            .withColumn("z", F.when(n < WARM_UP, F.lit(0.0)).otherwise(round_scaled(z_raw, 2)))
-            .withColumn("stat_state", anomaly_state(F.col("z")))
             .withColumn("recent_mean", window_sum / size)
             .withColumn("status", risk_status_label(m, n, WARM_UP))
             .withColumn("forecast", F.when(n < WARM_UP, F.lit(0.0)).otherwise(
                 round_scaled(xv + (xv - x4) * F.lit(0.5), 1)))
             .withColumn("var", window_ss / size)
-            .withColumn("jit", F.when(n <= 3, F.lit(0.0)).otherwise((xv - x2) / F.lit(2.0)))
+            .withColumn("jit", F.when(n <= 3, F.lit(0.0)).otherwise((xv - x2) / F.lit(2.0))))
+
+
+def _with_metrics(rows: DataFrame, x: str) -> DataFrame:
+    """Add all metrics to rows that have the columns of ``_with_recent``, ``mu, sigma, peak``, the
+    sum of squares ``_squares`` and the entropy sum ``_t``."""
+    xv, n = F.col(x), F.col("n")
+    z_raw = (xv - F.col("mu")) / (F.col("sigma") + F.lit(EPSILON))
+    entropy_raw = F.log(n.cast("double")) - F.col("_t") / n.cast("double")
+    return (_with_recent(rows, x)
+            .withColumn("z", F.when(n < WARM_UP, F.lit(0.0)).otherwise(round_scaled(z_raw, 2)))
+            .withColumn("stat_state", anomaly_state(F.col("z")))
             .withColumn("rms", F.sqrt(F.col("_squares") / n.cast("double")) / F.lit(10.0))
             .withColumn("load", n % 100)
             .withColumn("entropy", F.when(n < WARM_UP, F.lit(0.0)).otherwise(
@@ -127,6 +133,34 @@ def latest_metrics(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return _public(_with_metrics(whole, x))
 
 
+def _last_scores(tails: Column) -> Column:
+    """The last four scores of earlier chunks, oldest first, from their tails in order."""
+    found = F.filter(F.flatten(tails), lambda v: v.isNotNull())
+    return F.slice(found, F.greatest(F.size(found) - 3, F.lit(1)), F.lit(4))
+
+
+def recent_metrics(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column,
+                   x: str = "fused_score") -> DataFrame:
+    """Append ``n, recent_mean, status, forecast, var`` and ``jit`` to every row, as ``running_metrics`` does.
+
+    These need a row's position and the four scores before it, so a chunk gets only the number of
+    rows before it and their last four scores.
+    """
+    part = [F.col(k) for k in keys]
+    xv, wl = F.col(x), chunk_window(keys, order)
+    scanned = cut_lineage(df.withColumn(CHUNK, chunk).select(
+        "*", F.row_number().over(wl).alias("_ln"), *[F.lag(xv, k).over(wl).alias(f"_lag{k}") for k in range(1, 5)]))
+    summary = scanned.groupBy(*part, F.col(CHUNK)).agg(
+        F.count("*").alias("_cnt"),
+        F.max_by(F.array(F.col("_lag3"), F.col("_lag2"), F.col("_lag1"), xv), F.col("_ln")).alias("_tail"))
+    sw = summary_window(keys)
+    carry = summary.select(*part, F.col(CHUNK), F.sum("_cnt").over(sw.rowsBetween(UNBOUNDED, -1)).alias("_pcnt"),
+                           _last_scores(F.collect_list("_tail").over(sw.rowsBetween(-4, -1))).alias("_ptail"))
+    rows = join_carry(scanned, carry, keys).withColumn(
+        "n", (F.coalesce(F.col("_pcnt"), F.lit(0)) + F.col("_ln")).cast("bigint"))
+    return _public(_with_recent(rows.withColumns({f"_x{k}": _previous(k) for k in range(1, 5)}), x))
+
+
 def running_metrics(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column,
                     x: str = "fused_score") -> DataFrame:
     """Append the running metrics of score column ``x`` (non-NULL) to every row.
@@ -189,8 +223,7 @@ def running_metrics(df: DataFrame, keys: Sequence[str], order: Sequence[str], ch
     carry = (carry
              .withColumn("_pmean", F.col("_ref") + shift)
              .withColumn("_pm2", F.col("_pm2w") + F.col("_pdev") - F.col("_pcnt") * shift * shift)
-             .withColumn("_ptail", F.filter(F.flatten("_ptails"), lambda v: v.isNotNull()))
-             .withColumn("_ptail", F.slice("_ptail", F.greatest(F.size("_ptail") - 3, F.lit(1)), F.lit(4)))
+             .withColumn("_ptail", _last_scores(F.col("_ptails")))
              .drop("_ptails", "_paway", "_pm2w", "_pdev", "_ref"))
     rows = join_carry(scanned, carry, keys)
 

@@ -20,7 +20,7 @@ from fusewatch.functions.scoring import audit_severity, is_lockdown
 from fusewatch.functions.text import markdown_cell
 from fusewatch.functions.timefmt import report_time_text
 from fusewatch.operators.ordered import chunk_seconds_for, id_chunk, peak_rate, running_total, time_chunk
-from fusewatch.operators.series import WARM_UP, latest_metrics, running_metrics
+from fusewatch.operators.series import WARM_UP, latest_metrics, recent_metrics, running_metrics
 from fusewatch.operators.signals import derived_columns, signal_rows, with_signals
 from fusewatch.sources.incident_log import incidents
 
@@ -66,6 +66,11 @@ def site_metrics(log: DataFrame, chunk_ids: int = LOG_CHUNK_IDS) -> DataFrame:
     return running_metrics(scores(log), ["site_id"], ["seq"], id_chunk(F.col("seq"), chunk_ids))
 
 
+def site_recent(log: DataFrame, chunk_ids: int = LOG_CHUNK_IDS) -> DataFrame:
+    """The metrics of every series row that depend on its site's last five scores only."""
+    return recent_metrics(scores(log), ["site_id"], ["seq"], id_chunk(F.col("seq"), chunk_ids))
+
+
 def estate_metrics(log: DataFrame, chunk_seconds: int | None = ESTATE_CHUNK_SECONDS) -> DataFrame:
     """Running metrics of the whole estate as one series ordered by (written_at, seq)."""
     if chunk_seconds is None:

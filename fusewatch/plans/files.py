@@ -28,12 +28,14 @@ def fused_file_scan(files: DataFrame) -> DataFrame:
 
 
 def latest_score_poll(files: DataFrame) -> DataFrame:
-    """Per site, the score on the first line of its newest non-empty file (if scored)."""
-    firsts = first_line_scores(files)
-    newest = firsts.groupBy("site_id").agg(F.max_by(
-        F.struct("path", "modificationTime", "score"),
-        F.struct("modificationTime", "path")).alias("f"))
-    return (newest.select("site_id", "f.path", "f.modificationTime", "f.score")
+    """Per site, the score on the first line of its newest non-empty file (if scored).
+
+    Files are chosen by path and time alone; only the chosen ones are parsed.
+    """
+    newest = (files.where(F.col("length") > 0).groupBy(site_from_path(F.col("path")).alias("site_id"))
+              .agg(F.max_by("path", F.struct("modificationTime", "path")).alias("path")))
+    chosen = files.join(newest.select("path"), "path", "left_semi")
+    return (first_line_scores(chosen).select("site_id", "path", "modificationTime", "score")
             .where(F.col("score").isNotNull()))
 
 

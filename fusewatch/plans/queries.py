@@ -190,19 +190,19 @@ def score_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def risk_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dash.risk_status(_metrics(spark, tables_dir))
+    return dash.risk_status(dash.site_recent(_log(spark, tables_dir)))
 
 
 def score_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dash.score_forecast(_metrics(spark, tables_dir))
+    return dash.score_forecast(dash.site_recent(_log(spark, tables_dir)))
 
 
 def signal_var(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dash.signal_var(_metrics(spark, tables_dir))
+    return dash.signal_var(dash.site_recent(_log(spark, tables_dir)))
 
 
 def signal_jitter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dash.signal_jitter(_metrics(spark, tables_dir))
+    return dash.signal_jitter(dash.site_recent(_log(spark, tables_dir)))
 
 
 def running_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

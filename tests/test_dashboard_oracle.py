@@ -58,6 +58,15 @@ def test_snapshots_from_totals(ctx):
     assert_matches(dash.score_series(dash.site_positions(log, chunk_ids=37)), duck(d, ref.SCORE_SERIES_SQL), ["seq"])
 
 
+def test_recent_metrics_need_no_counts(ctx):
+    d, log, _ = ctx
+    recent = dash.site_recent(log, chunk_ids=37)
+    for view, sql, key in ROW_VIEWS:
+        if view in (dash.risk_status, dash.score_forecast, dash.signal_var, dash.signal_jitter):
+            assert_matches(view(recent), duck(d, sql), key, rel=1e-7)
+    assert not {"entropy", "z", "peak"} & set(recent.columns)
+
+
 def test_flat_history_has_no_deviation(spark):
     rows = spark.range(200_000).selectExpr("0 as k", "id as seq", "33.3D as fused_score")
     running = running_metrics(rows, ["k"], ["seq"], id_chunk(F.col("seq"), 30_000))

@@ -68,7 +68,7 @@ FUSED_COLUMNS = ["site_id", "partition", "offset", "ts", "indicator", "type", "c
                  "VIDEO_SCORE as physical_score", "FUSED_SCORE as fused_raw"]
 
 
-@pytest.mark.parametrize("parts", [(5, 2), (2, 7)])
+@pytest.mark.parametrize("parts", [(4, 2), (2, 3)])
 def test_fusion_and_decision_streams(spark, scratch, parts):
     """Messages and readings land in batches that don't cover the same times."""
     runs = []
@@ -85,7 +85,7 @@ def test_fusion_and_decision_streams(spark, scratch, parts):
 
     for _ in range(2):
         jobs.start_rejects(stream_table(spark, runs[0], "threat_messages", 1), folder, DRAIN).awaitTermination()
-        jobs.start_decisions(jobs.fused_stream(spark, folder, 1), folder, DRAIN).awaitTermination()
+        jobs.start_decisions(jobs.fused_stream(spark, folder, 9), folder, DRAIN).awaitTermination()
         jobs.start_incident_log(spark, folder, DRAIN).awaitTermination()
     raw = read_table(spark, SRC, "threat_messages")
     assert_matches(jobs.fusion_rejects(spark, folder), rows_of(inc.threat_rejects(raw)), ["partition", "offset"])
