@@ -25,6 +25,8 @@ from fusewatch.sources.tables import read_table
 
 #: Texts aligned at once.
 ROWS = 256
+#: Words and neighbours that a task remembers of the second tokenizer, besides those of the first.
+REMEMBERED = 150_000
 #: At most so many pairs are joined by broadcast. See ``pair_counts``.
 FREQUENT = 20_000
 _SHIFT = 32
@@ -34,7 +36,7 @@ class Tokens:
     """The tokens of both tokenizers: their bytes, and their ids as text before each mark."""
 
     def __init__(self, a_model: bytes, b_model: bytes) -> None:
-        self.a, self.b = word_encoder(a_model, plain=True), pieces._encoder(b_model)
+        self.a, self.b = word_encoder(a_model, plain=True), pieces.Encoder(b_model)
         size = self.a.library.get_vocab_size()
         # Byte-level vocabularies show printable bytes as themselves and the others from U+0100 on.
         shown = [c for c in range(256) if 33 <= c <= 126 or 161 <= c <= 172 or 174 <= c]
@@ -50,6 +52,9 @@ class Tokens:
 
     def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """The ids of both, none where either doesn't give back the bytes of the text after a space."""
+        for memory in (self.b.words, self.b.beside):
+            if len(memory) > REMEMBERED:
+                memory.clear()
         none = np.zeros(0, np.int64)
         a_ids = [np.frombuffer(x, self.a.dtype).astype(np.int64) for x in self.a.encode([" " + (t or "") for t in texts])]
         out = []
