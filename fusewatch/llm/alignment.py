@@ -24,9 +24,9 @@ from fusewatch.session import ship_package
 from fusewatch.sources.tables import read_table
 
 #: Texts aligned at once.
-ROWS = 256
+ROWS = 128
 #: Words and neighbours that a task remembers of the second tokenizer, besides those of the first.
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 #: At most so many pairs are joined by broadcast. See ``pair_counts``.
 FREQUENT = 20_000
 _SHIFT = 32
