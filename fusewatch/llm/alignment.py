@@ -25,7 +25,7 @@ from fusewatch.sources.tables import read_table
 
 #: Texts aligned at once.
 ROWS = 128
-#: Words and neighbours that a task remembers of the second tokenizer, besides those of the first.
+#: Words that a task remembers of each tokenizer, and neighbours of the second.
 REMEMBERED = 300_000
 #: At most so many pairs are joined by broadcast. See ``pair_counts``.
 FREQUENT = 20_000
@@ -37,6 +37,7 @@ class Tokens:
 
     def __init__(self, a_model: bytes, b_model: bytes) -> None:
         self.a, self.b = word_encoder(a_model, plain=True), pieces.Encoder(b_model)
+        self.a.remembered = REMEMBERED
         size = self.a.library.get_vocab_size()
         # Byte-level vocabularies show printable bytes as themselves and the others from U+0100 on.
         shown = [c for c in range(256) if 33 <= c <= 126 or 161 <= c <= 172 or 174 <= c]

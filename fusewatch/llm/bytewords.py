@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 MODEL = "byte_bpe_50k.json"
 #: Words of one generation that a task remembers. It keeps the last full generation besides.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 #: White space and the ink after it. Python takes 1C to 1F for white space, the tokenizer doesn't.
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 #: Marks that never merge with a letter before them.
@@ -49,6 +49,7 @@ class WordEncoder:
                             t["special"] and not (t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"]))
                             for t in added))
         self.dtype = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
+        self.remembered = REMEMBERED
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -87,7 +88,7 @@ class WordEncoder:
         """The ids of every text, as bytes."""
         if not self.by_word:
             return self._whole(texts)
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known, self.older = {}, self.known
         parts = [WORD.findall(t) for t in texts]
         new = set().union(*parts).difference(self.known)
