@@ -16,9 +16,10 @@ small per-chunk summary table:
    execution sees the summary is small, otherwise a sort-merge join on a key
    that no site can skew.
 
-A chunk of an id range holds at most ``width`` rows; a time chunk's width is
-derived from the densest key (``chunk_seconds_for``), which bounds the work of
-any one task.
+A chunk of an id range holds at most ``width`` rows.  Time chunks are cut at
+quantiles of each busy key's own times (``balanced_cuts``), so a burst is split
+and a quiet key stays whole, or all have one width derived from the densest key
+(``chunk_seconds_for``).
 """
 
 from __future__ import annotations
@@ -33,6 +34,14 @@ from fusewatch.session import cut_lineage
 CHUNK = "_chunk"
 UNBOUNDED = Window.unboundedPreceding
 
+# Rows a chunk should hold on average for the densest key, and the widest chunk allowed.
+TARGET_CHUNK_ROWS = 1_000_000
+MAX_CHUNK_SECONDS = 7 * 24 * 3600
+# A key is cut into at most this many chunks.
+CUT_GRID = 1024
+# Cut times of this many keys (8 kB each at most) may be broadcast.
+MAX_BROADCAST_KEYS = 4096
+
 
 def time_chunk(ts: Column, seconds: int) -> Column:
     """Chunk number of a timestamp: whole ``seconds``-wide buckets since the epoch."""
@@ -40,6 +49,47 @@ def time_chunk(ts: Column, seconds: int) -> Column:
     return F.floor(micros / F.lit(int(seconds) * 1_000_000)).cast("bigint")
 
 
+def cut_chunk(ts: Column, cuts: Column) -> Column:
+    """Number of the sorted ``cuts`` (microseconds) at or before ``ts``, by binary search; 0 if there are none."""
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(CUT_GRID.bit_length()))))
+    micros = F.unix_micros(ts.cast("timestamp"))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(cuts, at + step - 1) <= micros, at + step).otherwise(at)).cast("bigint")
+
+
+def balanced_cuts(times: DataFrame, keys: Sequence[str], ts: str, target_rows: int | None = None) -> DataFrame:
+    """Cut times ``_cuts`` of every key with more than ``target_rows`` rows; other keys have no row.
+
+    The cuts are quantiles of the key's own times from mergeable sketches.  They leave about
+    ``target_rows`` rows between them, or a ``CUT_GRID``-th of the key if that is more.
+    """
+    target = target_rows or TARGET_CHUNK_ROWS
+    ranks = F.array(*(F.lit(i / CUT_GRID) for i in range(1, CUT_GRID)))
+    pieces = F.least(F.ceil(F.col("_n") / F.lit(target)), F.lit(CUT_GRID))
+    return (times.groupBy(*keys).agg(
+                F.count("*").alias("_n"),
+                F.kll_sketch_agg_bigint(F.unix_micros(F.col(ts).cast("timestamp")), F.lit(4 * CUT_GRID)).alias("_s"))
+            .where(F.col("_n") > target)
+            .withColumn("_grid", F.kll_sketch_get_quantile_bigint("_s", ranks))
+            .select(*keys, F.array_distinct(F.filter(
+                "_grid", lambda _, i: (i + 1) * pieces % CUT_GRID < pieces)).alias("_cuts")))
+
+
+def with_chunks(rows: DataFrame, keys: Sequence[str], ts: str, chunks: int | DataFrame) -> DataFrame:
+    """Add the chunk of every row: ``chunks`` is a width in seconds or the result of ``balanced_cuts``.
+
+    Cuts are broadcast only if few keys have them; otherwise Spark chooses the join.
+    """
+    if isinstance(chunks, int):
+        return rows.withColumn(CHUNK, time_chunk(F.col(ts), chunks))
+    cuts = cut_lineage(chunks)
+    busy = cuts.limit(MAX_BROADCAST_KEYS + 1).count()
+    if not busy:
+        return rows.withColumn(CHUNK, F.lit(0).cast("bigint"))
+    joined = rows.join(F.broadcast(cuts) if busy <= MAX_BROADCAST_KEYS else cuts, list(keys), "left")
+    return joined.withColumn(CHUNK, cut_chunk(F.col(ts), F.col("_cuts"))).drop("_cuts")
+
+
 def id_chunk(ident: Column, width: int) -> Column:
     """Chunk number of a unique integer id: at most ``width`` ids per chunk."""
     return F.floor(ident / F.lit(int(width))).cast("bigint")
@@ -65,7 +115,7 @@ def join_carry(rows: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def asof_latest(events: DataFrame, readings: DataFrame, keys: Sequence[str],
-                chunk_seconds: int, event_ts: str = "ts", reading_ts: str = "ts",
+                chunks: int | DataFrame, event_ts: str = "ts", reading_ts: str = "ts",
                 event_tie: Sequence[str] = ("offset", "partition"),
                 reading_tie: str = "reading_id", reading_cols: Sequence[str] = (),
                 identity: Sequence[str] = (), out: str = "reading",
@@ -91,6 +141,9 @@ def asof_latest(events: DataFrame, readings: DataFrame, keys: Sequence[str],
     With ``rank`` the reading at or before an event with the greatest rank
     wins instead of the last one, e.g. the latest captured among those received
     so far.  It can't be combined with ``score``.
+
+    ``chunks`` is a width in seconds or the result of ``balanced_cuts``.  The scan stores whole
+    events, so callers join long texts back afterwards.
     """
     if rank and score is not None:
         raise ValueError("rank and score cannot be combined")
@@ -102,8 +155,7 @@ def asof_latest(events: DataFrame, readings: DataFrame, keys: Sequence[str],
                        F.struct(*[F.col(c) for c in ev_cols]).alias("_e"))
     rd = readings.select(*_part(keys), F.col(reading_ts).alias("_t"), F.lit(0).alias("_side"),
                          F.col(reading_tie).cast("bigint").alias("_tie0"), r_struct.alias("_r"))
-    merged = ev.unionByName(rd, allowMissingColumns=True).withColumn(
-        CHUNK, time_chunk(F.col("_t"), chunk_seconds))
+    merged = with_chunks(ev.unionByName(rd, allowMissingColumns=True), keys, "_t", chunks)
     order = [F.col("_t"), F.col("_side")] + [F.col(f"_tie{i}") for i in range(len(event_tie))]
     w = chunk_window(keys, order)
     is_event = F.col("_side") == 1
@@ -192,11 +244,6 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], chun
     return joined.withColumn(out, F.col(out) + F.coalesce(F.col("_before"), F.lit(0))).drop(CHUNK, "_before")
 
 
-# Rows a chunk should hold on average for the densest key, and the widest chunk allowed.
-TARGET_CHUNK_ROWS = 1_000_000
-MAX_CHUNK_SECONDS = 7 * 24 * 3600
-
-
 def peak_rate(df: DataFrame, group: Sequence[str], ts: str, weight: str | None = None) -> DataFrame:
     """One row: the highest rows-per-second of any group over its own time span.
 

@@ -3,9 +3,9 @@
 The whole path is one Spark plan: decode and validate the topic records,
 attach each event's latest camera reading with a chunked as-of scan, score
 URL and physical risk natively, blend them, drop repeats of a site's score
-with a chunked change gate and build incident records.  Rows move through
-one shuffle by (site, time chunk); only small per-chunk summaries move after
-that.
+with a chunked change gate and build incident records.  Each record is decoded
+once into a stored table.  Narrow rows without URLs are put in order by (site,
+time chunk), and the URLs are joined back last.
 """
 
 from __future__ import annotations
@@ -19,19 +19,21 @@ from fusewatch.functions.numeric import round_exact
 from fusewatch.functions.scoring import fuse, physical_risk, response_action, url_risk
 from fusewatch.functions.text import alert_prompt
 from fusewatch.functions.timefmt import ctime_text
-from fusewatch.operators.ordered import TARGET_CHUNK_ROWS, asof_latest, chunk_seconds_for, peak_rate
+from fusewatch.operators.ordered import (
+    MAX_CHUNK_SECONDS, TARGET_CHUNK_ROWS, asof_latest, balanced_cuts, chunk_seconds_for, peak_rate)
 from fusewatch.schemas import INCIDENT_ASSETS
+from fusewatch.session import stored
 from fusewatch.sources.camera import usable_readings
 from fusewatch.sources.topic import (
-    decode_records, distinct_records, is_valid_event, reject_reason)
+    RECORD_ID, decode_records, distinct_records, is_valid_event, reject_reason)
 
-# Width of the time chunks that bound the rows of one site in one task.  ``None``
-# derives the width from the data (see ``derive_chunk_seconds``).
+# Width of the time chunks that bound the rows of one series in one task.  ``None``
+# cuts each busy site at its own quantiles, and derives a width for the estate's series.
 SITE_CHUNK_SECONDS = None
 GLOBAL_CHUNK_SECONDS = None
 
-EVENT_COLUMNS = ["site_id", "topic", "partition", "offset", "ts", "timestamp", "indicator",
-                 "type", "confidence"]
+EVENT_COLUMNS = ["site_id", "topic", "partition", "offset", "ts", "type", "confidence"]
+REJECT_COLUMNS = ["partition", "offset", "ts", "raw_value", "reason"]
 READING_COLUMNS = ["camera_id", "person_count"]
 
 
@@ -45,12 +47,21 @@ def threat_rejects(raw: DataFrame) -> DataFrame:
     """Distinct records that cannot be scored, with the raw text and the reason."""
     decoded = decode_records(distinct_records(raw))
     return (decoded.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull())
-            .select("partition", "offset", "ts", "raw_value", "reason"))
+            .select(*REJECT_COLUMNS))
 
 
-def valid_events(raw: DataFrame, need_site: bool = True) -> DataFrame:
-    """Decoded records that can be scored (copies still present)."""
-    decoded = decode_records(raw)
+def decoded_once(raw: DataFrame) -> DataFrame:
+    """Every record decoded and stored by column, with the reason and text of those that can't be scored.
+
+    Copies of a record are still present.
+    """
+    decoded = decode_records(raw).withColumn("reason", reject_reason())
+    return stored(decoded.withColumn("raw_value", F.when(F.col("reason").isNotNull(), F.col("raw_value"))),
+                  "decoded_records")
+
+
+def valid_events(decoded: DataFrame, need_site: bool = True) -> DataFrame:
+    """Decoded records that can be scored, without their texts (copies still present)."""
     conf = F.col("confidence")
     ok = is_valid_event(decoded) if need_site else (conf.isNotNull() & ~F.isnan(conf))
     return decoded.where(ok).select(*EVENT_COLUMNS)
@@ -58,7 +69,7 @@ def valid_events(raw: DataFrame, need_site: bool = True) -> DataFrame:
 
 def url_risk_events(raw: DataFrame) -> DataFrame:
     """Each valid distinct event scored by feed type and confidence alone."""
-    events = valid_events(distinct_records(raw))
+    events = valid_events(decode_records(distinct_records(raw)))
     return events.select("partition", "offset", "site_id", "type", "confidence",
                          url_risk(F.col("confidence"), F.col("type")).alias("url_score"))
 
@@ -69,47 +80,57 @@ def event_score(event: Column, reading: Column) -> Column:
                 physical_risk(reading["person_count"]))
 
 
-def derive_chunk_seconds(raw: DataFrame, readings: DataFrame, keyed: bool,
-                  target_rows: int = TARGET_CHUNK_ROWS) -> int:
-    """Time-chunk width that keeps the densest series near ``target_rows`` rows per chunk.
+def derive_chunk_seconds(raw: DataFrame, readings: DataFrame, target_rows: int = TARGET_CHUNK_ROWS) -> int:
+    """Time-chunk width that keeps the series of the whole estate near ``target_rows`` rows per chunk.
 
-    A site's records all share one topic partition, so the densest partition
-    bounds the event rate of any site without decoding payloads; readings are
-    grouped by site directly.  Without keys the whole estate is one series.
     One small aggregate row per input comes back to the driver.
     """
-    if keyed:
-        ev = peak_rate(raw.select("topic", "partition", "timestamp"), ["topic", "partition"], "timestamp")
-        rd = peak_rate(readings.select("site_id", "ts"), ["site_id"], "ts")
-    else:
-        ev = peak_rate(raw.select("timestamp"), [], "timestamp")
-        rd = peak_rate(readings.select("ts"), [], "ts")
-    rates = [r["rate"] or 0.0 for r in ev.unionByName(rd).collect()]
-    return chunk_seconds_for(rates, target_rows)
-
-
-def attach_readings(raw: DataFrame, readings: DataFrame, keys: Sequence[str] = ("site_id",),
-                    chunk_seconds: int | None = SITE_CHUNK_SECONDS, gate: bool = False,
+    ev = peak_rate(raw.select("timestamp"), [], "timestamp")
+    rd = peak_rate(readings.select("ts"), [], "ts")
+    return chunk_seconds_for([r["rate"] or 0.0 for r in ev.unionByName(rd).collect()], target_rows)
+
+
+def site_chunks(decoded: DataFrame, readings: DataFrame, target_rows: int = TARGET_CHUNK_ROWS) -> int | DataFrame:
+    """Times at which the series of busy sites are cut into chunks of about ``target_rows`` rows.
+
+    If all rows together are no more than that, no site needs a cut and the widest chunk will do.
+    """
+    if decoded.count() + readings.count() <= target_rows:
+        return MAX_CHUNK_SECONDS
+    times = valid_events(decoded).select("site_id", F.col("ts").cast("timestamp").alias("ts")).unionAll(
+        usable_readings(readings).select("site_id", F.col("ts").cast("timestamp")))
+    return balanced_cuts(times, ["site_id"], "ts", target_rows)
+
+
+def attach_readings(decoded: DataFrame, readings: DataFrame, keys: Sequence[str] = ("site_id",),
+                    chunks: int | DataFrame | None = None, gate: bool = False,
                     scorer: Callable[[Column, Column], Column] = event_score,
                     reading_columns: Sequence[str] = READING_COLUMNS) -> DataFrame:
     """Valid distinct events, each with the latest usable reading at or before it.
 
-    With no ``keys`` the readings of all sites form one series, as does every
-    event, valid or not in its site.  Exact copies of a record are dropped in
+    ``decoded`` comes from ``decoded_once``.  With no ``keys`` the readings of all sites form one
+    series, as does every event, valid or not in its site.  Exact copies of a record are dropped in
     the same scan that attaches the readings.  With ``gate`` each event also has its own
     ``scorer`` value and that of the event before it.
     """
-    if chunk_seconds is None:
-        chunk_seconds = derive_chunk_seconds(raw, readings, keyed=bool(keys))
-    events = valid_events(raw, need_site=bool(keys))
+    if chunks is None:
+        chunks = (site_chunks(decoded, readings) if keys
+                  else derive_chunk_seconds(decoded.select(F.col("ts").alias("timestamp")), readings))
+    events = valid_events(decoded, need_site=bool(keys))
     rd = usable_readings(readings).select(*keys, "ts", "reading_id", *reading_columns)
     tie = ("offset", "partition") if keys else ("partition", "offset")
-    return asof_latest(events, rd, keys, chunk_seconds, event_tie=tie,
-                       reading_cols=reading_columns, identity=("topic", "partition", "offset"),
+    return asof_latest(events, rd, keys, chunks, event_tie=tie,
+                       reading_cols=reading_columns, identity=RECORD_ID,
                        score=scorer if gate else None,
                        score_inputs=(("confidence", "type"), ("person_count",)))
 
 
+def with_indicator(rows: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Join the URL of each event back by its record."""
+    urls = decoded.where(F.col("confidence").isNotNull()).select(*RECORD_ID, "indicator").dropDuplicates(RECORD_ID)
+    return rows.join(urls, RECORD_ID)
+
+
 def score(attached: DataFrame) -> DataFrame:
     """URL, physical and fused scores of events with their attached reading."""
     url = url_risk(F.col("confidence"), F.col("type"))
@@ -121,7 +142,7 @@ def score(attached: DataFrame) -> DataFrame:
 def physical_asof_join(raw: DataFrame, readings: DataFrame,
                        chunk_seconds: int | None = SITE_CHUNK_SECONDS) -> DataFrame:
     """Valid events with the reading that sets their physical score (NULLs if none)."""
-    return attach_readings(raw, readings, chunk_seconds=chunk_seconds).select(
+    return attach_readings(decoded_once(raw), readings, chunks=chunk_seconds).select(
         "partition", "offset", "site_id", "ts",
         F.col("reading.reading_id").alias("reading_id"),
         F.col("reading.reading_ts").alias("reading_ts"),
@@ -133,16 +154,17 @@ FUSED_COLUMNS = ["site_id", "partition", "offset", "ts", "indicator", "type", "c
                  "url_score", "physical_score", "fused_raw"]
 
 
-def fused_scored(raw: DataFrame, readings: DataFrame, keys: Sequence[str] = ("site_id",),
-                 chunk_seconds: int | None = SITE_CHUNK_SECONDS, gate: bool = False) -> DataFrame:
-    """Scored events; with ``gate`` also the previous event's fused score as ``_prev_score``."""
-    return score(attach_readings(raw, readings, keys, chunk_seconds, gate=gate))
+def fused_scored(decoded: DataFrame, readings: DataFrame, keys: Sequence[str] = ("site_id",),
+                 chunks: int | DataFrame | None = None, gate: bool = False) -> DataFrame:
+    """Scored events without their URLs; with ``gate`` also the previous event's score as ``_prev_score``."""
+    return score(attach_readings(decoded, readings, keys, chunks, gate=gate))
 
 
 def fused_events(raw: DataFrame, readings: DataFrame,
                  chunk_seconds: int | None = SITE_CHUNK_SECONDS) -> DataFrame:
     """One fused event per valid distinct record."""
-    return fused_scored(raw, readings, chunk_seconds=chunk_seconds).select(*FUSED_COLUMNS)
+    decoded = decoded_once(raw)
+    return with_indicator(fused_scored(decoded, readings, chunks=chunk_seconds), decoded).select(*FUSED_COLUMNS)
 
 
 INCIDENT_COLUMNS = ["site_id", "partition", "offset", "ts", "indicator", "fused_raw",
@@ -172,8 +194,16 @@ def incidents(raw: DataFrame, readings: DataFrame,
     Sites are ordered by (ts, offset); the first event of a site is kept and
     A, A, B, A gives A, B, A.  The action uses the unrounded score.
     """
-    scored = fused_scored(raw, readings, chunk_seconds=chunk_seconds, gate=True)
-    return incident_fields(changed(scored))
+    return incidents_and_rejects(raw, readings, chunk_seconds)[0]
+
+
+def incidents_and_rejects(raw: DataFrame, readings: DataFrame,
+                          chunk_seconds: int | None = SITE_CHUNK_SECONDS) -> tuple[DataFrame, DataFrame]:
+    """``incidents`` and ``threat_rejects`` of the same records, which are decoded once for both."""
+    decoded = decoded_once(raw)
+    scored = fused_scored(decoded, readings, chunks=chunk_seconds, gate=True)
+    rejects = distinct_records(decoded.where(F.col("reason").isNotNull())).select(*REJECT_COLUMNS)
+    return incident_fields(with_indicator(changed(scored), decoded)), rejects
 
 
 def feed_scores(events: DataFrame, readings: DataFrame, chunk_seconds: int | None = GLOBAL_CHUNK_SECONDS) -> DataFrame:
@@ -183,7 +213,7 @@ def feed_scores(events: DataFrame, readings: DataFrame, chunk_seconds: int | Non
     """
     events = events.withColumn("ts", F.to_timestamp_ntz("timestamp", F.lit("yyyy-MM-dd HH:mm:ss")))
     if chunk_seconds is None:
-        chunk_seconds = derive_chunk_seconds(events.select(F.col("ts").alias("timestamp")), readings, keyed=False)
+        chunk_seconds = derive_chunk_seconds(events.select(F.col("ts").alias("timestamp")), readings)
     usable = usable_readings(readings).select("ts", "reading_id", "person_count")
     return score(asof_latest(events, usable, (), chunk_seconds, event_tie=("offset",),
                              reading_cols=["person_count"], score=event_score,
@@ -197,15 +227,15 @@ def late_reading_corrections(raw: DataFrame, readings: DataFrame,
     The live score knows only the readings received by the event's time, the
     final score knows all.  Events with equal scores give no row.
     """
-    if chunk_seconds is None:
-        chunk_seconds = derive_chunk_seconds(raw, readings, keyed=True)
-    final = attach_readings(raw, readings, chunk_seconds=chunk_seconds,
+    decoded = decoded_once(raw)
+    chunks = site_chunks(decoded, readings) if chunk_seconds is None else chunk_seconds
+    final = attach_readings(decoded, readings, chunks=chunks,
                             reading_columns=["person_count", "received_at"])
     final = final.select("site_id", "partition", "offset", "ts", "confidence", "type", "reading")
     # A camera clock can run ahead: a reading counts neither before it arrived nor before its own time.
     received = usable_readings(readings).select(
         "site_id", "ts", F.greatest("ts", "received_at").alias("received_at"), "reading_id", "person_count")
-    both = asof_latest(final, received, ["site_id"], chunk_seconds, reading_ts="received_at",
+    both = asof_latest(final, received, ["site_id"], chunks, reading_ts="received_at",
                        reading_cols=["person_count"], rank=["ts", "reading_id"], out="live")
     event = F.struct("confidence", "type")
     return (both.withColumn("live_score", event_score(event, F.col("live")))
@@ -220,8 +250,9 @@ def late_reading_corrections(raw: DataFrame, readings: DataFrame,
 def global_incidents(raw: DataFrame, readings: DataFrame,
                      chunk_seconds: int | None = GLOBAL_CHUNK_SECONDS) -> DataFrame:
     """Incidents of one series over the whole estate: one camera score, one gate."""
-    scored = fused_scored(raw, readings, keys=(), chunk_seconds=chunk_seconds, gate=True)
-    return incident_fields(changed(scored))
+    decoded = decoded_once(raw)
+    scored = fused_scored(decoded, readings, keys=(), chunks=chunk_seconds, gate=True)
+    return incident_fields(with_indicator(changed(scored), decoded))
 
 
 def current_physical_risk(readings: DataFrame) -> DataFrame:

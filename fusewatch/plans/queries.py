@@ -81,9 +81,8 @@ def incident_flagship(spark: SparkSession, tables_dir: str, out: str | None = No
 
     Writes the incidents and, as a quarantine table, the records that could not be scored.
     """
-    raw, readings = _threats(spark, tables_dir)
-    tables = {"rejects": inc.threat_rejects(raw), "incidents": inc.incidents(raw, readings)}
-    return _written(spark, "incident_flagship", tables, out)["incidents"]
+    incidents, rejects = inc.incidents_and_rejects(*_threats(spark, tables_dir))
+    return _written(spark, "incident_flagship", {"rejects": rejects, "incidents": incidents}, out)["incidents"]
 
 
 def late_reading_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:

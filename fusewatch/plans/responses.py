@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fusewatch.functions.scoring import physical_risk, url_risk
 from fusewatch.operators.ordered import CHUNK, running_total
-from fusewatch.plans.incidents import attach_readings, fused_scored
+from fusewatch.plans.incidents import attach_readings, decoded_once, fused_scored, with_indicator
 
 #: Camera share in percent -> weights of the URL score and the camera score.
 WEIGHTS = {20: (0.8, 0.2), 40: (0.6, 0.4), 60: (0.4, 0.6)}
@@ -28,14 +28,15 @@ def lockdown_episodes(raw: DataFrame, readings: DataFrame, chunk_seconds: int |
     chunked running count and then aggregated, so a busy site is never ordered in one task.
     """
     threshold = F.lit(float(PRESENT[2]))
-    scored = fused_scored(raw, readings, chunk_seconds=chunk_seconds, gate=True)
+    decoded = decoded_once(raw)
+    scored = fused_scored(decoded, readings, chunks=chunk_seconds, gate=True)
     locked = F.col("fused_raw") > threshold
     begins = locked & ~F.coalesce(F.col("_prev_score") > threshold, F.lit(False))
     rows = running_total(
-        scored.select("site_id", "ts", "offset", "partition", "indicator", "physical_score", "fused_raw",
+        scored.select("site_id", "ts", "offset", "partition", "topic", "physical_score", "fused_raw",
                       "_prev_score", CHUNK),
         ["site_id"], ["ts", "offset", "partition"], F.col(CHUNK), begins.cast("int"), "spell")
-    first = F.struct("ts", "offset", "partition", "indicator", "physical_score")
+    first = F.struct("ts", "offset", "partition", "topic", "physical_score")
     spells = rows.where(F.col("spell") > 0).groupBy("site_id", "spell").agg(
         F.min(F.when(locked, first)).alias("first"), F.min(F.when(~locked, F.col("ts"))).alias("ended_at"),
         F.count_if(locked).alias("events"), F.max(F.when(locked, F.col("fused_raw"))).alias("peak_score"))
@@ -43,8 +44,9 @@ def lockdown_episodes(raw: DataFrame, readings: DataFrame, chunk_seconds: int |
     def micros(ts: Column) -> Column:
         return F.unix_micros(ts.cast("timestamp"))
 
+    spells = with_indicator(spells.select("*", "first.topic", "first.partition", "first.offset"), decoded)
     return spells.select(
-        "site_id", "first.partition", "first.offset", "first.indicator", "first.physical_score",
+        "site_id", "partition", "offset", "indicator", "first.physical_score",
         F.col("first.ts").alias("started_at"), "ended_at",
         ((micros(F.col("ended_at")) - micros(F.col("first.ts"))) / F.lit(1e6)).alias("seconds"),
         "events", "peak_score")
@@ -71,7 +73,7 @@ def policy_backtest(raw: DataFrame, readings: DataFrame, chunk_seconds: int | No
     def action(passed: Column, isolate: int, lockdown: int) -> Column:
         return F.when(passed > cuts.index(lockdown), 2).when(passed > cuts.index(isolate), 1).otherwise(0)
 
-    rows = attach_readings(raw, readings, chunk_seconds=chunk_seconds, gate=True, scorer=_policy_scores)
+    rows = attach_readings(decoded_once(raw), readings, chunks=chunk_seconds, gate=True, scorer=_policy_scores)
     now = action(level(F.col("_score")[list(WEIGHTS).index(PRESENT[0])]), *PRESENT[1:])
     variants = []
     for i, percent in enumerate(WEIGHTS):

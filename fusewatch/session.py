@@ -83,6 +83,16 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
+def stored(df, job: str):
+    """Write ``df`` as Parquet in a new folder of ``job`` in the shared work folder and read it back.
+
+    Unlike ``cut_lineage`` this keeps columns apart, so that each later branch reads only its own.
+    """
+    path = work_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

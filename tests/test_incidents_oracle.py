@@ -2,6 +2,7 @@
 
 import pytest
 
+from fusewatch.operators import ordered
 from fusewatch.plans import incidents as inc
 from fusewatch.plans import incidents_sql as ref
 from fusewatch.sources.tables import read_table
@@ -90,11 +91,11 @@ def test_alert_prompts(spark, scale):
 def test_derived_chunks_split_dense_sites(spark, scale):
     d = data_dir(scale)
     raw, rd = _inputs(spark, d)
-    width = inc.derive_chunk_seconds(raw, rd, keyed=True, target_rows=3)
-    assert width < 3600 * 24
-    assert_matches(inc.incidents(raw, rd, chunk_seconds=width), duck(d, ref.INCIDENT_FLAGSHIP_SQL),
+    cuts = inc.site_chunks(inc.decoded_once(raw), rd, target_rows=3)
+    assert cuts.where("size(_cuts) > 5").count() > 1
+    assert_matches(inc.incidents(raw, rd, chunk_seconds=cuts), duck(d, ref.INCIDENT_FLAGSHIP_SQL),
                    ["partition", "offset"])
-    wide = inc.derive_chunk_seconds(raw, rd, keyed=False, target_rows=50)
+    wide = inc.derive_chunk_seconds(raw, rd, target_rows=50)
     assert_matches(inc.global_incidents(raw, rd, chunk_seconds=wide), duck(d, ref.GLOBAL_INCIDENTS_SQL),
                    ["partition", "offset"])
 
@@ -129,3 +130,27 @@ def test_late_reading_corrections(spark, scale, chunk_seconds):
     n = assert_matches(inc.late_reading_corrections(raw, rd, chunk_seconds),
                        duck(d, ref.LATE_READING_CORRECTIONS_SQL), ["partition", "offset"])
     assert n > 0
+
+
+def test_messages_are_decoded_once_and_urls_stay_out_of_the_scan(spark, monkeypatch):
+    d = data_dir("sf0.001")
+    decoded, scanned = [], []
+    decode, cut = inc.decode_records, ordered.cut_lineage
+    monkeypatch.setattr(inc, "decode_records", lambda raw: decoded.append(1) or decode(raw))
+    monkeypatch.setattr(ordered, "cut_lineage", lambda df: scanned.append(df.schema.simpleString()) or cut(df))
+    incidents, rejects = inc.incidents_and_rejects(*_inputs(spark, d))
+    assert incidents.count() > 0 and rejects.count() > 0
+    assert len(decoded) == 1 and scanned and not any("indicator" in s for s in scanned)
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (incidents, rejects)]
+    assert not any("parse_json" in p or "from_json" in p for p in plans)
+
+
+def test_bursts_are_split_and_quiet_keys_stay_whole(spark):
+    burst = "timestamp_micros(1000000000000000 + id % 900 * 10 + if(id < 900, 0, 86400000000 * (id - 900)))"
+    rows = spark.range(1000).selectExpr("1 AS site_id", f"{burst} AS ts").unionAll(
+        spark.range(40).selectExpr("2 AS site_id", "timestamp_seconds(id * 1000000) AS ts"))
+    cuts = ordered.balanced_cuts(rows, ["site_id"], "ts", target_rows=100)
+    sizes = ordered.with_chunks(rows, ["site_id"], "ts", cuts).groupBy("site_id", ordered.CHUNK).count().collect()
+    assert [r["count"] for r in sizes if r.site_id == 2] == [40]
+    busy = [r["count"] for r in sizes if r.site_id == 1]
+    assert len(busy) == 10 and max(busy) <= 110
