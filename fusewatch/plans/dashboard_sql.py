@@ -214,3 +214,24 @@ SELECT site_id, report_time, total_incidents, latest_action,
   regexp_replace(replace(replace(latest_summary, '\\', '\\\\'), '|', '\\|'), '\r\n|\n|\r', '<br>', 'g')
     AS analysis_cell
 FROM s"""
+
+INCIDENT_LOG_REPAIR_SQL = "WITH " + PARSED + r""",
+texts AS (
+  SELECT inc.* EXCLUDE (fused_score, rl_action), rl_action AS action_text,
+    try_strptime(substr("timestamp", 5), '%b %d %H:%M:%S %Y') AS occurred_at,
+    COALESCE(fused_score, CASE WHEN json_type(js, '$.fused_score') = 'VARCHAR'
+      AND regexp_full_match(json_extract_string(js, '$.fused_score'), '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+      THEN CAST(json_extract_string(js, '$.fused_score') AS DOUBLE) END) AS fused_score,
+    upper(regexp_replace(rl_action, '^\s+|\s+$', '', 'g')) AS known
+  FROM inc JOIN (SELECT seq, js FROM obj) USING (seq)
+), fixed AS (
+  SELECT seq, site_id, written_at, occurred_at, fused_score, CASE WHEN known IN
+    ('NO-OP', 'ALERT-ADMIN', 'ISOLATE-NETWORK', 'EMERGENCY-LOCKDOWN') THEN known ELSE action_text END AS rl_action,
+    llm_summary, assets FROM texts
+), placed AS (
+  SELECT *, row(occurred_at, fused_score, rl_action, llm_summary, assets) AS v,
+    lag(row(occurred_at, fused_score, rl_action, llm_summary, assets)) OVER w AS before, row_number() OVER w AS place
+  FROM fixed WINDOW w AS (PARTITION BY site_id ORDER BY seq)
+)
+SELECT * EXCLUDE (v, before, place) FROM placed WHERE place = 1 OR v IS DISTINCT FROM before
+"""

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from fusewatch.inference import detection
 from fusewatch.plans import dashboard as dash
-from fusewatch.plans import files
+from fusewatch.plans import files, hunting
 from fusewatch.plans import incidents as inc
-from fusewatch.plans import responses
+from fusewatch.plans import log_repair, responses, validation
 from fusewatch.session import cut_lineage, work_folder
 from fusewatch.sources import camera, feeds, incident_log, sinks, topic
 from fusewatch.sources.tables import read_table, stream_table, table_path
@@ -245,6 +245,22 @@ def estate_kpi_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dash.estate_kpi_snapshot(dash.estate_latest(_log(spark, tables_dir)))
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each site's forecast against the score that came next, and against two plain guesses."""
+    return validation.forecast_backtest(_log(spark, tables_dir))
+
+
+def incident_log_repair(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The log with damaged fields recovered and incidents logged again dropped.
+
+    Writes the repaired log in the layout of the incident log, the incidents as a typed table, and
+    the unreadable lines as a table of their own.
+    """
+    incidents, unreadable = log_repair.repaired_incidents(_log(spark, tables_dir))
+    tables = {"incident_log": log_repair.log_lines(incidents), "incidents": incidents, "unreadable": unreadable}
+    return _written(spark, "incident_log_repair", tables, out)["incidents"]
+
+
 # Result files of the fusion stage.
 
 def fused_file_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,6 +294,17 @@ def threat_blocklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.blocklist(read_table(spark, tables_dir, "feed_downloads"))
 
 
+def retro_hunt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites that a malicious host had hit before any feed listed it, to be examined again."""
+    return hunting.retro_hunt(inc.fused_events(*_threats(spark, tables_dir)), read_table(spark, tables_dir, "feed_downloads"))
+
+
+def feed_early_warning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed, the attacks it had warned of beforehand, how early, and what no other feed knew."""
+    return hunting.feed_early_warning(read_table(spark, tables_dir, "threat_messages"),
+                                      read_table(spark, tables_dir, "feed_downloads"))
+
+
 def feed_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Threat messages of the feed heads, published to a topic folder with no key."""
     messages = feeds.feed_messages(read_table(spark, tables_dir, "feed_downloads"))
@@ -510,6 +537,18 @@ def site_risk_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inc.site_risk_timeline(inc.fused_events(*_threats(spark, tables_dir)))
 
 
+def cyber_physical_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether attacks on a site and people on its cameras rise together, and which comes first."""
+    return validation.cyber_physical_correlation(*_threats(spark, tables_dir))
+
+
+def detector_accuracy(spark: SparkSession, tables_dir: str,
+                      detector_factory=detection.bright_blob_detector) -> DataFrame:
+    """How far the detector's counts and scores are off from hand counts, by number of people."""
+    return validation.detector_accuracy(read_table(spark, tables_dir, "camera_frames"),
+                                        read_table(spark, tables_dir, "frame_labels"), detector_factory)
+
+
 def camera_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed detections, late arrivals and arrival lag of every camera."""
     return inc.camera_health(read_table(spark, tables_dir, "camera_readings"))

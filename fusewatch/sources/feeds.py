@@ -49,17 +49,21 @@ def feed_messages(downloads: DataFrame, threat_type: str = FEED_TYPE,
     return head.select("snapshot_id", "line_pos", F.to_json(payload).alias("value"), *keep)
 
 
+def listed_urls(downloads: DataFrame) -> DataFrame:
+    """Lines of successful downloads with their ``url``: without outer white space, neither empty nor a comment."""
+    blank = r"[\s\p{Z}\x1C-\x1F\x85]+"
+    lines = feed_lines(downloads).withColumn("url", F.regexp_replace("line", rf"^{blank}|{blank}\z", ""))
+    return lines.where((F.col("url") != "") & ~F.startswith("url", F.lit("#")))
+
+
 def blocklist(downloads: DataFrame) -> DataFrame:
     """Every URL ever listed: first and last seen, downloads, feeds, and feeds that list it now.
 
-    A URL is a line without outer white space that is neither empty nor a comment. A feed's
-    current list is its newest download with a URL, so a failed or empty download delists
-    nothing. Lines are counted per download, then per feed, then per URL, so a URL that all
+    A feed's current list is its newest download with a URL, so a failed or empty download
+    delists nothing. Lines are counted per download, then per feed, then per URL, so a URL that all
     downloads repeat is never gathered in one task.
     """
-    blank = r"[\s\p{Z}\x1C-\x1F\x85]+"
-    lines = feed_lines(downloads).withColumn("url", F.regexp_replace("line", rf"^{blank}|{blank}\z", ""))
-    urls = lines.where((F.col("url") != "") & ~F.startswith("url", F.lit("#")))
+    urls = listed_urls(downloads)
     listed = urls.groupBy("url", "feed_name", "snapshot_id", "fetched_at").agg(F.count("*").alias("_lines"))
     current = urls.groupBy("feed_name").agg(
         F.max(F.struct("fetched_at", "snapshot_id")).alias("newest")).select(
