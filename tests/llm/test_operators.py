@@ -272,9 +272,28 @@ def test_licence_sentences_are_told_apart_by_all_their_parts(spark):
     assert got == [expected for _, expected in cases]
 
 
+def test_more_licences_names_and_joint_tags(spark):
+    names = {"Lgpl3": "LGPL-3.0", "Lgpl21": "LGPL-2.1", "Agpl": "AGPL-3.0", "Mpl": "MPL-2.0", "Isc": "ISC",
+             "CcZero": "CC0-1.0", "Unlicense": "Unlicense", "Bsd3Name": "BSD-3-Clause", "Bsd2Name": "BSD-2-Clause"}
+    cases = [("\n".join(f"# {x}" for x in textwrap.wrap(s.replace("{}", "the author of this"), 60)), [name])
+             for k, listed in licences.SENTENCES.items() for start, name in names.items() if k.startswith(start)
+             for s in listed]
+    bsd = [licences.SENTENCES[k][0] for k in ("BsdGrant", "BsdSource", "BsdBinary", "BsdNames")]
+    cases += [(". ".join(bsd).replace("{}", holder) + ".", ["BSD-3-Clause"])
+              for holder in ("Example Inc.", "the University of Examples", "Müller & Söhne GmbH")]
+    cases += [(". ".join(bsd[:3]) + ".", ["BSD-2-Clause"]),
+              ("// SPDX-License-Identifier: MIT OR Apache-2.0\nfn main() {}", ["MIT", "Apache-2.0"]),
+              ("/* SPDX-License-Identifier: (GPL-2.0-or-later WITH a-note OR MPL-2.0 OR ISC) */", ["GPL-2.0", "MPL-2.0", "ISC"]),
+              ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nPreamble", ["GPL-3.0"]),
+              ("Neither the name of the game nor the names of its players matter.", []), ("Take MIT or Apache-2.0", [])]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id int, text string")
+    got = [sorted(r[0]) for r in licences.scan(df).orderBy("doc_id").select("licences").collect()]
+    assert got == [sorted(expected) for _, expected in cases]
+
+
 def test_wrapped_licence_texts(spark):
     def text(*names):
-        return [licences.SENTENCES[k][0] + "." for k in names]
+        return [licences.SENTENCES[k][0].replace("{}", "Example Widgets Inc.") + "." for k in names]
 
     full = {"MIT": text("MitGrant", "MitNotice"), "GPL-3.0": text("GplGrant", "GplNoWarranty"),
             "GPL-2.0": text("Gpl2Grant", "GplNoWarranty"), "Apache-2.0": text("ApacheName", "ApacheTerms", "ApacheBasis"),
