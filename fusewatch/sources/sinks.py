@@ -168,8 +168,14 @@ def write_reports(summary_rows: DataFrame, path: str) -> None:
 
 def start_console(stream: DataFrame, checkpoint: str, trigger: dict | None = None,
                   rows: int = 20):
-    """Print every micro-batch of a stream in append mode, with a checkpoint."""
-    return (stream.writeStream.outputMode("append").format("console")
-            .option("numRows", str(rows)).option("truncate", "false")
+    """Print the first ``rows`` of every micro-batch of a stream in append mode, with a checkpoint.
+
+    Only the rows shown come to the driver. Spark's own console sink collects the whole micro-batch there.
+    """
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"{'-' * 43}\nBatch: {batch_id}\n{'-' * 43}")
+        batch.show(rows, truncate=False)
+
+    return (stream.writeStream.outputMode("append").foreachBatch(show)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
             .start())

@@ -86,6 +86,22 @@ jobs.start_ingest_console(spark, {folder!r}, once, rows=3).awaitTermination()
     assert sum(x.startswith("|") for x in lines) == 4 and "only showing top 3 rows" in shown
 
 
+def test_console_takes_only_the_rows_it_shows(spark, scratch, capfd):
+    folder = os.path.join(scratch, "long-batch-" + uuid.uuid4().hex)
+    text = F.concat_ws("", *[F.sha2(F.concat("id", F.lit(str(i))), 512) for i in range(4)])
+    spark.range(0, 20_000, 1, 4).select(text.alias("text")).write.parquet(f"{folder}/rows")
+    stream = spark.readStream.schema("text string").parquet(f"{folder}/rows")
+    limits = spark.sparkContext._conf
+    before = limits.get("spark.driver.maxResultSize", "1g")
+    limits.set("spark.driver.maxResultSize", "1m")
+    try:
+        sinks.start_console(stream, f"{folder}/checkpoint", rows=3).awaitTermination()
+    finally:
+        limits.set("spark.driver.maxResultSize", before)
+    shown = capfd.readouterr().out
+    assert "Batch: 0" in shown and "only showing top 3 rows" in shown
+
+
 def test_score_spanning_a_restart_gives_one_incident(spark, scratch):
     src = os.path.join(scratch, "fused-" + uuid.uuid4().hex)
     folder = os.path.join(scratch, "decide-" + uuid.uuid4().hex)
