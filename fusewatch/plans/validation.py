@@ -85,5 +85,7 @@ def cyber_physical_correlation(raw: DataFrame, readings: DataFrame) -> DataFrame
     x = F.when(inside, F.col("people").cast("double"))
     y = F.when(inside, F.coalesce("attacks", F.lit(0)).cast("double"))
     varied = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y)) & (F.count_if(inside) >= 3)
+    # ``corr`` itself divides by zero when a side is constant, also where its result is not used.
+    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return pairs.groupBy("site_id", "lag_hours").agg(
-        F.count_if(inside).alias("hours"), F.when(varied, F.round(F.corr(x, y), 6)).alias("correlation"))
+        F.count_if(inside).alias("hours"), F.when(varied, F.round(correlation, 6)).alias("correlation"))

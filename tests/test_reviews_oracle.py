@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fusewatch.plans import dashboard_sql, hunting, hunting_sql, log_repair, queries, validation, validation_sql
+from fusewatch.schemas import CAMERA_READING
 from fusewatch.sources.tables import read_table
 from tests.oracle import assert_matches, data_dir, duck, rows_of
 
@@ -34,6 +35,20 @@ def test_cyber_physical_correlation(spark, folder):
     assert_matches(got, duck(folder, validation_sql.CYBER_PHYSICAL_CORRELATION_SQL), ["site_id", "lag_hours"], rel=2e-6)
 
 
+def test_correlation_of_a_site_where_people_never_change(spark):
+    """Site 1 always has 2 people on camera, site 2 has as many as attacks. Events are made up for the test."""
+    start = dt.datetime(2026, 3, 2)
+    attacks = [(site, start + dt.timedelta(hours=h)) for site in (1, 2) for h in range(5) for _ in range(h + 1)]
+    raw = spark.createDataFrame(
+        [(bytearray(f'{{"site_id": {site}, "confidence": 0.5}}', "utf-8"), "t", 0, i, at) for i, (site, at) in enumerate(attacks)],
+        "value binary, topic string, partition int, offset long, timestamp timestamp_ntz")
+    readings = spark.createDataFrame(
+        [(10 * site + h, site, 1, at := start + dt.timedelta(hours=h), at, 2 if site == 1 else h + 1)
+         for site in (1, 2) for h in range(5)], CAMERA_READING)
+    got = {(r.site_id, r.lag_hours): (r.hours, r.correlation) for r in validation.cyber_physical_correlation(raw, readings).collect()}
+    assert len(got) == 2 * 49 and got[1, 0] == (5, None) and got[2, 0] == (5, 1.0) and got[2, 2] == (3, 1.0) and got[2, 3] == (2, None)
+
+
 def test_incident_log_repair(spark, folder):
     log = read_table(spark, folder, "incident_log")
     kept, unreadable = log_repair.repaired_incidents(log, chunk_ids=37)
