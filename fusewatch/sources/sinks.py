@@ -160,9 +160,17 @@ def report_text(summary_rows: DataFrame) -> DataFrame:
     return summary_rows.select("site_id", body.alias("value"))
 
 
+def dealt_by_site(rows: DataFrame) -> DataFrame:
+    """Rows dealt over all cores by site, to be written as a file each.
+
+    The files take the time, not the rows. Without a number of partitions Spark would merge so few bytes into one task.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "site_id")
+
+
 def write_reports(summary_rows: DataFrame, path: str) -> None:
     """Overwrite one Markdown report per site (only the sites present are replaced)."""
-    (report_text(summary_rows).repartition("site_id").write.mode("overwrite")
+    (dealt_by_site(report_text(summary_rows)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("site_id").text(path))
 
 

@@ -246,7 +246,7 @@ def start_summaries(log: DataFrame, folder: str, trigger: Trigger,
                                  "total_incidents", F.col("r.rl_action").alias("latest_action"),
                                  F.col("r.llm_summary").alias("latest_summary")).persist()
         sinks.write_reports(dash.summary_rows(summary), f"{folder}/reports")
-        (summary.repartition("site_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (sinks.dealt_by_site(summary).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("site_id").parquet(f"{folder}/summary"))
         summary.unpersist()
 

@@ -81,6 +81,15 @@ def test_report_cell_and_overwrite(spark, scratch):
     assert cell == "a\\|b\\\\c<br>d"
 
 
+def test_reports_are_written_by_several_tasks(spark, scratch):
+    path = os.path.join(scratch, "many-reports")
+    sites = spark.range(40).selectExpr("id as site_id", "'now' as report_time", "1L as total_incidents",
+                                       "'ALLOW' as latest_action", "'quiet' as analysis_cell")
+    sinks.write_reports(sites, path)
+    files = glob.glob(path + "/site_id=*/part-*.txt")
+    assert len(files) == 40 and len({os.path.basename(f).split("-")[1] for f in files}) > 1
+
+
 def test_append_once(spark, scratch):
     log_dir = os.path.join(scratch, "log-once")
     inc = spark.createDataFrame(
