@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 from pyspark.sql.types import IntegerType, LongType, StructType
@@ -22,10 +22,17 @@ STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKS = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 #: Offsets that differ only in their last bits share one key, so that a busy topic partition spreads over tasks.
 OFFSET_BITS = 20
+#: Sites share this many keys, since each call for a key costs far more than its rows do.
+GROUPS = 256
 #: Keys that share the events of one site. Each gets all readings of the site.
 LANES = 4
 
 
+def group_of(*columns: str) -> Column:
+    """The group, one of ``GROUPS``, whose state holds rows with these values."""
+    return F.pmod(F.xxhash64(*columns), F.lit(GROUPS))
+
+
 @contextmanager
 def keyed_state(spark: SparkSession) -> Iterator[None]:
     """Queries started inside keep their state in RocksDB, which keyed processors need."""
@@ -124,36 +131,46 @@ READING, EVENT, MARK = 0, 1, 2
 _NO_READING = -(1 << 63)
 
 
-def latest_known(events: np.ndarray, known: np.ndarray, rank: np.ndarray) -> np.ndarray:
-    """For each event time, the row with the greatest ``rank`` of those known by then; -1 if there is none."""
-    order = np.argsort(known, kind="stable")
-    place = np.empty(len(rank), np.int64)
-    place[np.lexsort(rank.T[::-1])] = np.arange(len(rank))
-    best = np.maximum.accumulate(place[order]) if len(rank) else place
-    row_of = np.argsort(place)
-    at = np.searchsorted(known[order], events, "right") - 1
-    return np.where(at >= 0, row_of[best[at]] if len(rank) else -1, -1)
+def latest_known(events: np.ndarray, known: np.ndarray, rank: np.ndarray, event_sites=0, sites=0) -> np.ndarray:
+    """For each event time, the row of its site with the greatest ``rank`` of those known by then; -1 if there is none."""
+    n, event_sites, sites = len(known), np.broadcast_to(event_sites, len(events)), np.broadcast_to(sites, len(known))
+    # Ranks grow from site to site, so that one running maximum serves all sites.
+    ranked = np.lexsort((*rank.T[::-1], sites))
+    place = np.full(n + len(events), -1)
+    place[ranked] = np.arange(n)
+    order = np.lexsort((np.arange(len(place)) >= n, np.append(known, events), np.append(sites, event_sites)))
+    place[order] = np.maximum.accumulate(place[order])
+    row = np.append(ranked, -1)[place[n:]]
+    return np.where(np.append(sites, 0)[row] == event_sites, row, -1)
 
 
 class LiveJoin(StatefulProcessor):
     """Holds events until both inputs have passed them, then joins each with its reading.
 
-    The state of a key is the latest reading known at the watermark, and the events and readings
-    after it. A timer at the earliest of these wakes the key when the watermark gets there.
+    The state of a key is the latest reading of each site known at the watermark, and the events and
+    readings after it. Rows that come together are stored together, as one array per column. A timer
+    at the earliest of them wakes the key when the watermark gets there.
     """
 
-    EVENT_FIELDS = ("moment long, partition int, offset long, topic string, timestamp string, indicator string,"
-                    " type string, confidence double")
-    READING_FIELDS = "moment long, reading_ts long, reading_id long, person_count int"
+    EVENT_FIELDS = {"site_id": "long", "moment": "long", "partition": "int", "offset": "long", "topic": "string",
+                    "timestamp": "string", "indicator": "string", "type": "string", "confidence": "double"}
+    READING_FIELDS = {"site_id": "long", "moment": "long", "reading_ts": "long", "reading_id": "long", "person_count": "int"}
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.events = handle.getListState("events", self.EVENT_FIELDS)
-        self.readings = handle.getListState("readings", self.READING_FIELDS)
+        self.events, self.readings = (
+            handle.getListState(name, ", ".join(f"{c} array<{t}>" for c, t in fields.items()))
+            for name, fields in (("events", self.EVENT_FIELDS), ("readings", self.READING_FIELDS)))
+
+    @staticmethod
+    def _pack(rows: pd.DataFrame, fields: dict[str, str]) -> tuple:
+        return tuple(rows[c].tolist() for c in fields)
 
     @staticmethod
-    def _names(fields: str) -> list[str]:
-        return [f.split()[0] for f in fields.split(",")]
+    def _unpack(state, fields: dict[str, str]) -> pd.DataFrame:
+        parts = list(state.get())
+        kinds = {"long": np.int64, "int": np.int32, "double": float, "string": object}
+        return pd.DataFrame({c: np.array([x for p in parts for x in p[i]], kinds[t]) for i, (c, t) in enumerate(fields.items())})
 
     def _wake(self, moment: int, fired: int = -1) -> None:
         """Set the key's one timer to ``moment`` unless it is due earlier. The list still holds one that just fired."""
@@ -169,7 +186,7 @@ class LiveJoin(StatefulProcessor):
             for kind, state, fields in ((EVENT, self.events, self.EVENT_FIELDS), (READING, self.readings, self.READING_FIELDS)):
                 part = batch[batch["kind"] == kind]
                 if len(part):
-                    state.appendList(list(zip(*(part[c].tolist() for c in self._names(fields)))))
+                    state.appendValue(self._pack(part, fields))
                     first = int(part["moment"].min())
                     earliest = first if earliest is None else min(earliest, first)
         if earliest is not None:
@@ -178,28 +195,22 @@ class LiveJoin(StatefulProcessor):
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         now = timerValues.getCurrentWatermarkInMs() * 1000
-        events = pd.DataFrame(list(self.events.get()), columns=self._names(self.EVENT_FIELDS))
-        readings = pd.DataFrame(list(self.readings.get()), columns=self._names(self.READING_FIELDS))
+        events, readings = self._unpack(self.events, self.EVENT_FIELDS), self._unpack(self.readings, self.READING_FIELDS)
         due, known = events["moment"] <= now, readings["moment"] <= now
-        later = [events[~due], readings[~known]]
-        out, past = events[due].drop_duplicates(["topic", "partition", "offset"]), readings[known].reset_index(drop=True)
-        if len(past):
-            rank = past[["reading_ts", "reading_id"]].to_numpy(np.int64)
-            newest = past.iloc[[int(np.lexsort(rank.T[::-1])[-1])]]
-            later[1] = pd.concat([newest.assign(moment=_NO_READING), later[1]])
-        else:
-            rank = np.zeros((0, 2), np.int64)
-        for state, rest in zip((self.events, self.readings), later):
-            state.put(list(map(tuple, rest.itertuples(index=False)))) if len(rest) else state.clear()
+        out = events[due].drop_duplicates(["site_id", "topic", "partition", "offset"])
+        past = readings[known].sort_values(["site_id", "reading_ts", "reading_id"], ignore_index=True)
+        newest = past.drop_duplicates("site_id", keep="last").assign(moment=_NO_READING)
+        later = [events[~due], pd.concat([newest, readings[~known]])]
+        for state, rest, fields in zip((self.events, self.readings), later, (self.EVENT_FIELDS, self.READING_FIELDS)):
+            state.put([self._pack(rest, fields)]) if len(rest) else state.clear()
         waiting = [int(x[x > _NO_READING].min()) for x in (r["moment"] for r in later) if (x > _NO_READING).any()]
         if waiting:
             self._wake(min(waiting), expiredTimerInfo.getExpiryTimeInMs())
         if len(out):
-            row = latest_known(out["moment"].to_numpy(np.int64), past["moment"].to_numpy(np.int64), rank)
-            found = past.reindex(row).reset_index(drop=True) if len(past) else pd.DataFrame(index=range(len(out)), columns=past.columns)
-            yield pd.DataFrame({
-                "site_id": key[0], **{c: out[c].to_numpy() for c in self._names(self.EVENT_FIELDS)},
-                "reading_id": pd.array(found["reading_id"], "Int64"), "person_count": pd.array(found["person_count"], "Int32")})
+            row = latest_known(*(x.to_numpy() for x in (out["moment"], past["moment"], past[["reading_ts", "reading_id"]],
+                                                        out["site_id"], past["site_id"])))
+            found = past[["reading_id", "person_count"]].astype({"reading_id": "Int64", "person_count": "Int32"}).reindex(row)
+            yield out.assign(reading_id=found["reading_id"].array, person_count=found["person_count"].array)
 
     def close(self) -> None:
         pass
@@ -218,8 +229,8 @@ def join_live(events: DataFrame, readings: DataFrame, marks: DataFrame, delay: s
     ``marks`` (``at``) is a stream of times up to which both inputs are complete. It releases what
     waits for a quiet input; rows from before a mark that come after it are too late and are dropped.
 
-    The events of a site are dealt over ``lanes`` keys, each with all its readings, so a busy site
-    doesn't fall to one task.
+    Sites share keys. The events of a site are dealt over ``lanes`` of them, each with all its
+    readings, so a busy site doesn't fall to one task.
     """
     spark = events.sparkSession
     ship_package(spark)
@@ -245,8 +256,8 @@ def join_live(events: DataFrame, readings: DataFrame, marks: DataFrame, delay: s
     spread = arrived.withColumn("lane", F.explode(F.when(F.col("kind") == READING, F.sequence(F.lit(0), F.lit(lanes - 1)))
                                                   .otherwise(F.array(F.lit(0)))))
     both = happened.unionByName(mark).withWatermark("at", delay).unionByName(spread)
-    schema = (f"site_id long, {LiveJoin.EVENT_FIELDS}, reading_id long, person_count int")
-    joined = both.groupBy("site_id", "lane").transformWithStateInPandas(LiveJoin(), schema, "Append", "EventTime")
+    schema = ", ".join(f"{c} {t}" for c, t in {**LiveJoin.EVENT_FIELDS, "reading_id": "long", "person_count": "int"}.items())
+    joined = both.withColumn("_group", group_of("site_id")).groupBy("_group", "lane").transformWithStateInPandas(LiveJoin(), schema, "Append", "EventTime")
     return joined.withColumn("ts", F.timestamp_micros("moment").cast("timestamp_ntz")).drop("moment")
 
 

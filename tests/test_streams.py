@@ -165,6 +165,17 @@ def test_latest_known_reading_matches_brute_force():
             assert row == -1 if not choice else tuple(rank[row]) == max(choice) and known[row] <= event
 
 
+def test_latest_known_reading_is_of_the_same_site():
+    draw = np.random.default_rng(2)
+    for _ in range(300):
+        n = draw.integers(0, 15)
+        known, rank, sites = draw.integers(0, 10, n), draw.integers(0, 5, (n, 2)), draw.integers(-1, 3, n)
+        events, event_sites = draw.integers(-1, 12, 8), draw.integers(-1, 4, 8)
+        for event, site, row in zip(events, event_sites, keyed.latest_known(events, known, rank, event_sites, sites)):
+            choice = [tuple(r) for r, k, s in zip(rank, known, sites) if k <= event and s == site]
+            assert row == -1 if not choice else (tuple(rank[row]), sites[row]) == (max(choice), site) and known[row] <= event
+
+
 def test_ranges_merge():
     draw = np.random.default_rng(1)
     starts = ends = np.zeros(0, np.int64)
