@@ -88,22 +88,24 @@ def first_seen(records: DataFrame) -> DataFrame:
 # Changes of a value.
 
 class Changes(StatefulProcessor):
-    """Passes a key's rows whose value differs from that of the row before, in ``order``."""
+    """Passes rows whose value differs from that of the row before of the same ``keys``, in ``order``."""
 
-    def __init__(self, order: Sequence[str], value: str) -> None:
-        self.order, self.value = list(order), value
+    def __init__(self, keys: dict[str, str], order: Sequence[str], value: str) -> None:
+        self.types, self.keys, self.order, self.value = keys, list(keys), list(order), value
 
     def init(self, handle) -> None:
-        self.last = handle.getValueState("last", "value double")
+        fields = {**self.types, self.value: "double"}
+        self.last = handle.getValueState("last", ", ".join(f"`{c}` array<{t}>" for c, t in fields.items()))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows)).sort_values(self.order, kind="stable")
-        values = batch[self.value].to_numpy(float)
-        changed = np.ones(len(values), bool)
-        changed[1:] = values[1:] != values[:-1]
-        changed[0] = not self.last.exists() or self.last.get()[0] != values[0]
-        self.last.update((float(values[-1]),))
-        yield batch[changed]
+        seen = batch[[*self.keys, self.value]]
+        if self.last.exists():
+            seen = pd.concat([pd.DataFrame(dict(zip(seen.columns, self.last.get()))), seen])
+        before = seen.groupby(self.keys, sort=False)[self.value].shift()
+        self.last.update(tuple(c.tolist() for _, c in seen.drop_duplicates(self.keys, keep="last").items()))
+        # The first row of a key has nothing before it, and so differs.
+        yield batch[(before != seen[self.value]).to_numpy()[len(seen) - len(batch):]]
 
     def close(self) -> None:
         pass
@@ -116,12 +118,14 @@ def changes(events: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     columns ``keys``, ``order`` and ``value`` must not be NULL. All rows that a micro-batch has of a
     key are ordered in one task: limit the files or offsets per trigger when draining a backlog.
     """
+    types = {c: events.schema[c].dataType.simpleString() for c in keys}
     ship_package(events.sparkSession)
     # Whole numbers that may be NULL would pass through pandas as doubles; as text they stay exact.
     loose = [f for f in events.schema if isinstance(f.dataType, (IntegerType, LongType))
              and f.name not in {*keys, *order}]
     packed = events.withColumns({f.name: F.col(f.name).cast("string") for f in loose})
-    kept = packed.groupBy(*keys).transformWithStateInPandas(Changes(order, value), packed.schema, "Append", "None")
+    kept = packed.withColumn("_group", group_of(*keys)).groupBy("_group").transformWithStateInPandas(
+        Changes(types, order, value), packed.schema, "Append", "None")
     return kept.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in loose}) if loose else kept
 
 

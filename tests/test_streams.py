@@ -176,6 +176,21 @@ def test_latest_known_reading_is_of_the_same_site():
             assert row == -1 if not choice else (tuple(rank[row]), sites[row]) == (max(choice), site) and known[row] <= event
 
 
+def test_decisions_keep_the_scores_of_many_sites_in_few_keys(spark, scratch):
+    """600 made-up sites score 10, and in the next batch every third of them 20."""
+    folder = os.path.join(scratch, "many-sites-" + uuid.uuid4().hex)
+    for batch in range(2):
+        rows = spark.range(600).selectExpr(
+            "id as site_id", "0 as partition", f"id + {1000 * batch} as offset", f"timestamp_ntz'2026-03-02 0{batch}:00:00' as ts",
+            "'u' as indicator", f"if({batch} = 1 and id % 3 = 0, 20D, 10D) as FUSED_SCORE")
+        rows.coalesce(1).write.mode("append").options(**sinks.JSON_OPTIONS).json(f"{folder}/fused")
+        query = jobs.start_decisions(jobs.fused_stream(spark, folder), folder, DRAIN)
+        query.awaitTermination()
+    assert 0 < query.lastProgress.stateOperators[0].numRowsTotal <= keyed.GROUPS
+    got = jobs.decided(spark, folder).groupBy("fused_raw").agg(F.count("*"), F.sum("site_id")).collect()
+    assert sorted(map(tuple, got)) == [(10.0, 600, 600 * 599 // 2), (20.0, 200, sum(range(0, 600, 3)))]
+
+
 def test_ranges_merge():
     draw = np.random.default_rng(1)
     starts = ends = np.zeros(0, np.int64)
