@@ -191,6 +191,30 @@ def test_decisions_keep_the_scores_of_many_sites_in_few_keys(spark, scratch):
     assert sorted(map(tuple, got)) == [(10.0, 600, 600 * 599 // 2), (20.0, 200, sum(range(0, 600, 3)))]
 
 
+def test_fusion_keeps_the_counted_frames_of_many_sites_in_few_keys(spark, scratch):
+    """600 made-up sites, each with a frame of one to three people and an event a minute later."""
+    folder = os.path.join(scratch, "many-frames-" + uuid.uuid4().hex)
+    at = "timestamp_ntz'2026-03-02 00:00:00'"
+    spark.range(600).selectExpr("id as reading_id", "id as site_id", "'c' as camera_id", f"{at} as ts", f"{at} as received_at",
+                                "int(1 + id % 3) as person_count").coalesce(1).write.parquet(f"{folder}/readings")
+    spark.range(600).selectExpr(
+        "cast(null as binary) as key", """encode(concat('{"confidence": 0.5, "site_id": ', id, '}'), 'UTF-8') as value""",
+        "'t' as topic", "0 as partition", "id as offset", f"{at} + interval 1 minute as timestamp", "0 as timestampType",
+    ).coalesce(1).write.parquet(f"{folder}/in/threat_messages.parquet")
+
+    def run():
+        query = jobs.start_fusion(stream_table(spark, f"{folder}/in", "threat_messages"), jobs.counted_readings(spark, folder),
+                                  folder, DRAIN, lanes=1)
+        query.awaitTermination()
+        return max(p.stateOperators[0].numRowsTotal for p in query.recentProgress)
+    held = run()
+    jobs.complete(spark, folder, dt.datetime(2026, 3, 3))
+    run()
+    got = jobs.fused_output(spark, folder)
+    assert got.where("person_count = 1 + site_id % 3 and reading_id = site_id").count() == got.count() == 600
+    assert 0 < held <= 2 * keyed.GROUPS
+
+
 def test_ranges_merge():
     draw = np.random.default_rng(1)
     starts = ends = np.zeros(0, np.int64)
