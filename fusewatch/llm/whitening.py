@@ -48,7 +48,8 @@ class Whitening:
             return np.zeros((len(x), 0))
         near = np.array([round(s / self.count) for s in self.sums], np.int64)
         rest = np.array([float(s - self.count * int(m)) for s, m in zip(self.sums, near)]) / self.count
-        return ((x - near).astype(np.float64) - rest) @ (self.components / np.sqrt(self.eigenvalues)[:, None]).T
+        # A matrix product may round a row otherwise in another batch; this gives equal vectors equal results.
+        return np.einsum("ij,kj->ik", (x - near).astype(np.float64) - rest, self.components / np.sqrt(self.eigenvalues)[:, None])
 
 
 def whole_numbers(vector: Column) -> Column:
