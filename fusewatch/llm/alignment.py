@@ -37,7 +37,7 @@ class Tokens:
 
     def __init__(self, a_model: bytes, b_model: bytes) -> None:
         self.a, self.b = word_encoder(a_model, plain=True), pieces.Encoder(b_model)
-        self.a.remembered = REMEMBERED
+        self.a.remembered = self.b.remembered = REMEMBERED
         size = self.a.library.get_vocab_size()
         # Byte-level vocabularies show printable bytes as themselves and the others from U+0100 on.
         shown = [c for c in range(256) if 33 <= c <= 126 or 161 <= c <= 172 or 174 <= c]
@@ -53,17 +53,14 @@ class Tokens:
 
     def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """The ids of both, none where either doesn't give back the bytes of the text after a space."""
-        for memory in (self.b.words, self.b.beside):
-            if len(memory) > REMEMBERED:
-                memory.clear()
         none = np.zeros(0, np.int64)
         a_ids = [np.frombuffer(x, self.a.dtype).astype(np.int64) for x in self.a.encode([" " + (t or "") for t in texts])]
         out = []
         for text, a in zip(texts, a_ids):
-            b = self.b.encode(text)[:-1] if text else []
+            b = np.frombuffer(self.b.packed(text or ""), "<i4")[:-1].astype(np.int64)
             whole = b"" if not text else b" " + text.encode()
-            same = text and whole == b"".join([self.b_bytes[i] for i in b]) == b"".join([self.a_bytes[i] for i in a.tolist()])
-            out.append((a, np.array(b, np.int64)) if same else (none, none))
+            same = text and whole == b"".join([self.b_bytes[i] for i in b.tolist()]) == b"".join([self.a_bytes[i] for i in a.tolist()])
+            out.append((a, b) if same else (none, none))
         return out
 
 

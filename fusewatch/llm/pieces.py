@@ -13,24 +13,39 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fusewatch.llm.bytewords import MARKS
 from fusewatch.session import ship_package
 from fusewatch.sources.tables import read_table
 
 SPACE = "▁"
+#: Bytes of an id.
+WIDTH = 4
 MODEL = "piece_bpe_32k.model"
-#: Encoded words and judged neighbours that a task remembers; when full, it starts afresh.
+#: Encoded words that a task remembers, in two generations, and judged neighbours; the older words go first.
 REMEMBERED = 600_000
 
 
+class _Words(dict):
+    """Ids of words as bytes, ready to be joined; those of a missing word come from ``make``."""
+
+    def __init__(self, make: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, word: str) -> bytes:
+        return self.make(word)
+
+
 class Encoder:
     """Encodes texts with one model: identity normalization, byte fallback, leading space."""
 
@@ -41,8 +56,9 @@ class Encoder:
                                                 or self.library.is_byte(i) or self.library.is_unused(i))]
         self.ids = {self.library.id_to_piece(i): i for i in plain}
         self.scores = {p: self.library.get_score(i) for p, i in self.ids.items()}
-        self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.end = self.library.eos_id()
+        self.bytes = [self._code(self.library.piece_to_id(f"<0x{b:02X}>")) for b in range(256)]
+        self.codes = {p: self._code(i) for p, i in self.ids.items()}
+        self.end = self._code(self.library.eos_id())
         self.longest = max(map(len, self.ids))
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
@@ -50,8 +66,23 @@ class Encoder:
         self.automaton.make_automaton()
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("the model has pieces that span words")
+        # The longest entry that begins each start of an entry. A first character may always stand alone.
+        self.first: dict[str, str] = {}
+        for piece in self.ids:
+            for k in range(1, len(piece) + 1):
+                start = piece[:k]
+                if start not in self.first:
+                    self.first[start] = start if k == 1 or start in self.ids else self.first[start[:-1]]
+        self.shorter = {p: self.first[p[:-1]] for p in set(self.first.values()) if len(p) > 1}
         self.beside: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, list[int]] = {}
+        # Neighbouring characters in entries. No merge joins any others.
+        self.joints = {p[k:k + 2] for p in self.ids for k in range(len(p) - 1)}
+        self.remembered = REMEMBERED
+        self.words, self.older = _Words(self.word), _Words(self.word)
+
+    @staticmethod
+    def _code(i: int) -> bytes:
+        return i.to_bytes(WIDTH, "little")
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbouring symbols, best score and then leftmost first, until none can merge."""
@@ -78,83 +109,90 @@ class Encoder:
         return [p for p in parts if p is not None]
 
     def _fits(self, left: str, right: str) -> bool:
-        known = self.beside.get((left, right))
-        if known is None:
-            if len(self.beside) >= REMEMBERED:
-                self.beside.clear()
-            known = self.beside[left, right] = self.merged(left + right) == [left, right]
+        if len(self.beside) >= self.remembered:
+            self.beside.clear()
+        known = self.beside[left, right] = self.merged(left + right) == [left, right]
         return known
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text without white space runs; unknown characters stand alone."""
-        ids, beside, reach = self.ids, self.beside, self.automaton.longest_prefix
+        first, shorter, beside, reach, longest = self.first, self.shorter, self.beside, self.automaton.longest_prefix, self.longest
         failed = bytearray(len(text) // 8 + 1)
         found: list[str] = []
         last, at = "", 0
-        size = reach(text[:self.longest]) or 1
-        while at < len(text):
-            while size:
-                end = at + size
-                piece = text[at:end]
-                if (piece in ids or size == 1) and not failed[end >> 3] >> (end & 7) & 1 and (
-                        not last or beside.get((last, piece)) or self._fits(last, piece)):
-                    found.append(piece)
-                    last, at = piece, end
-                    size = reach(text[at:at + self.longest]) or 1
-                    break
-                size -= 1
-            else:
+        piece = first.get(text[:reach(text[:longest])]) or text[:1]
+        while piece:
+            end = at + len(piece)
+            fits = not last or beside.get((last, piece))
+            if fits is None:
+                fits = self._fits(last, piece)
+            if fits and not failed[end >> 3] >> (end & 7) & 1:
+                found.append(piece)
+                last, at = piece, end
+                piece = first.get(text[at:at + reach(text[at:at + longest])]) or text[at:at + 1]
+                continue
+            piece = shorter.get(piece)
+            while not piece:
                 failed[at >> 3] |= 1 << (at & 7)
-                size = len(found.pop()) - 1
-                at -= size + 1
+                last = found.pop()
+                at -= len(last)
+                piece = shorter.get(last)
                 last = found[-1] if found else ""
         return found
 
-    def _ids(self, pieces: list[str]) -> list[int]:
-        out = []
-        for p in pieces:
-            known = self.ids.get(p)
-            out += [known] if known is not None else [self.bytes[b] for b in p.encode()]
-        return out
+    def _ids(self, pieces: list[str]) -> bytes:
+        try:
+            return b"".join([self.codes[p] for p in pieces])
+        except KeyError:
+            return b"".join([self.codes.get(p) or b"".join([self.bytes[b] for b in p.encode()]) for p in pieces])
 
-    def word(self, text: str) -> list[int]:
+    def word(self, text: str) -> bytes:
         """The ids of one word and the space before it. Line feeds never merge, so they part words too."""
-        if len(self.words) >= REMEMBERED:
-            self.words.clear()
         if "\n" in text and "\n" not in self.ids:
             first, *lines = text.split("\n")
-            out = list(self.words.get(first) or self.word(first))
-            for line in lines:
-                out.append(self.bytes[10])
-                out += self.words.get(SPACE + line) or self._remember(SPACE + line, line)
-            return out
+            return self.bytes[10].join([self._remember(first, SPACE + first), *(self._remember(SPACE + x, x) for x in lines)])
         return self._remember(text, SPACE + text)
 
-    def _remember(self, key: str, text: str) -> list[int]:
-        known = self.words[key] = self._ids(self.split(text))
+    def _remember(self, key: str, text: str) -> bytes:
+        """The ids of ``text``, from memory or new. Marks at its end that never merge with it are encoded apart."""
+        known = self.words.get(key)
+        if known is not None:
+            return known
+        known = self.older.get(key)
+        if known is None:
+            ink = text.rstrip(MARKS)
+            marks = text[len(ink):]
+            if ink and marks and ink[-1] + marks[0] not in self.joints:
+                known = self._remember(key[:-len(marks)], ink) + self._remember(SPACE + marks, marks)
+            else:
+                known = self._ids(self.split(text))
+        if len(self.words) >= self.remembered // 2:
+            self.words, self.older = _Words(self.word), self.words
+        self.words[key] = known
         return known
 
     def encode(self, text: str) -> list[int]:
-        """The ids of ``text`` and the end id.
+        """The ids of ``text`` and the end id."""
+        return np.frombuffer(self.packed(text), "<i4").tolist()
+
+    def packed(self, text: str) -> bytes:
+        """The ids of ``text`` and the end id, as little-endian integers of ``WIDTH`` bytes.
 
         A run of spaces merges only with itself, after all words: the word takes its last space
         if any piece can use it, and the rest of the run is merged on its own.
         """
         if not text:
-            return [self.end]
+            return self.end
         text = text.replace(SPACE, " ")
-        out: list[int] = []
-        known, word = self.words.get, self.word
+        known = self.words.__getitem__
         if "  " not in text and text[0] != " " and text[-1] != " ":
-            for w in text.split(" "):
-                out += known(w) or word(w)
-        else:
-            for run, w in re.findall("( +)([^ ]*)", " " + text):
-                ids = (known(w) or word(w)) if w else []
-                alone = not w or ids[0] == self.ids.get(SPACE)
-                out += self._ids(self.merged(SPACE * (len(run) - (not alone)))) + ids[alone and bool(w):]
-        out.append(self.end)
-        return out
+            return b"".join(map(known, text.split(" "))) + self.end
+        out = []
+        for run, w in re.findall("( +)([^ ]*)", " " + text):
+            ids = known(w) if w else b""
+            alone = not w or ids[:WIDTH] == self.codes.get(SPACE)
+            out += [self._ids(self.merged(SPACE * (len(run) - (not alone)))), ids[WIDTH * (alone and bool(w)):]]
+        return b"".join(out) + self.end
 
 
 @cache
@@ -186,9 +224,10 @@ def encode(docs: DataFrame, text: str = "text", ids: str = "ids", folder: str |
     def run(batches):
         encoder = _encoder(model)
         for part in _slices(batches):
-            found = [encoder.encode(t or "") for t in part.column(text).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.list_(pa.int32()))],
-                                             [*part.schema.names, ids])
+            found = [encoder.packed(t or "") for t in part.column(text).to_pylist()]
+            ends = np.cumsum([0, *map(len, found)]) // WIDTH
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+            yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, ids])
 
     return docs.mapInArrow(run, docs.withColumn(ids, F.lit(None).cast("array<int>")).schema)
 

@@ -202,6 +202,20 @@ def test_tokens_equal_the_library(spark, docs):
         assert r.ids == ids and r.decoded == library.decode(ids) and r["size"] == "a clashing name"
 
 
+def test_words_are_searched_once(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED", 20)
+    encoder, searched = pieces.Encoder(pieces._model(None)), []
+    split = encoder.split
+    monkeypatch.setattr(encoder, "split", lambda text: searched.append(text) or split(text))
+    rare = [f"rare{i}" for i in range(60)]
+    texts = ["tree tree, tree... hill hill, hill..."] + [f"{w} tree tree, hill hill..." for w in rare] + ["tree\nhill,\n\n, ,"]
+    assert [encoder.encode(t) for t in texts] == encoder.library.encode(texts, add_eos=True, num_threads=1)
+    # Words in constant use are never forgotten, and marks after them make no new words.
+    for text in ("▁tree", "▁hill", *("▁" + w for w in rare)):
+        assert searched.count(text) == 1
+    assert not {"▁tree,", "▁tree...", "▁hill,", "▁hill..."} & set(searched)
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(i, f"http://x/{i} a", ["", "<p>ü</p>\r\n\r\nWARC/1.1\r\n", None, "z" * 100_000, f"only {i}"][i % 5])
              for i in range(40)]
