@@ -11,9 +11,11 @@ from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import IntegerType, LongType, StructType
 
 from fusewatch.session import ship_package
@@ -87,30 +89,6 @@ def first_seen(records: DataFrame) -> DataFrame:
 
 # Changes of a value.
 
-class Changes(StatefulProcessor):
-    """Passes rows whose value differs from that of the row before of the same ``keys``, in ``order``."""
-
-    def __init__(self, keys: dict[str, str], order: Sequence[str], value: str) -> None:
-        self.types, self.keys, self.order, self.value = keys, list(keys), list(order), value
-
-    def init(self, handle) -> None:
-        fields = {**self.types, self.value: "double"}
-        self.last = handle.getValueState("last", ", ".join(f"`{c}` array<{t}>" for c, t in fields.items()))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows)).sort_values(self.order, kind="stable")
-        seen = batch[[*self.keys, self.value]]
-        if self.last.exists():
-            seen = pd.concat([pd.DataFrame(dict(zip(seen.columns, self.last.get()))), seen])
-        before = seen.groupby(self.keys, sort=False)[self.value].shift()
-        self.last.update(tuple(c.tolist() for _, c in seen.drop_duplicates(self.keys, keep="last").items()))
-        # The first row of a key has nothing before it, and so differs.
-        yield batch[(before != seen[self.value]).to_numpy()[len(seen) - len(batch):]]
-
-    def close(self) -> None:
-        pass
-
-
 def changes(events: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """One row per change of ``value`` within ``keys``; the first row of a key counts as one.
 
@@ -118,14 +96,27 @@ def changes(events: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     columns ``keys``, ``order`` and ``value`` must not be NULL. All rows that a micro-batch has of a
     key are ordered in one task: limit the files or offsets per trigger when draining a backlog.
     """
-    types = {c: events.schema[c].dataType.simpleString() for c in keys}
+    fields, order = [*keys, value], list(order)
+    last = ", ".join(f"`{c}` array<{events.schema[c].dataType.simpleString()}>" for c in fields)
+
+    def run(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(batches)).sort_values(order, kind="stable")
+        seen = batch[fields]
+        if state.exists:
+            seen = pd.concat([pd.DataFrame(dict(zip(fields, state.get))), seen])
+        before = seen.groupby(list(keys), sort=False)[value].shift()
+        state.update(tuple(c.tolist() for _, c in seen.drop_duplicates(list(keys), keep="last").items()))
+        # The first row of a key has nothing before it, and so differs.
+        yield batch.loc[(before != seen[value]).to_numpy()[len(seen) - len(batch):], names]
+
     ship_package(events.sparkSession)
     # Whole numbers that may be NULL would pass through pandas as doubles; as text they stay exact.
     loose = [f for f in events.schema if isinstance(f.dataType, (IntegerType, LongType))
              and f.name not in {*keys, *order}]
     packed = events.withColumns({f.name: F.col(f.name).cast("string") for f in loose})
-    kept = packed.withColumn("_group", group_of(*keys)).groupBy("_group").transformWithStateInPandas(
-        Changes(types, order, value), packed.schema, "Append", "None")
+    names = packed.columns
+    kept = packed.withColumn("_group", group_of(*keys)).groupBy("_group").applyInPandasWithState(
+        run, packed.schema, last, "append", GroupStateTimeout.NoTimeout)
     return kept.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in loose}) if loose else kept
 
 
@@ -148,76 +139,61 @@ def latest_known(events: np.ndarray, known: np.ndarray, rank: np.ndarray, event_
     return np.where(np.append(sites, 0)[row] == event_sites, row, -1)
 
 
-class LiveJoin(StatefulProcessor):
-    """Holds events until both inputs have passed them, then joins each with its reading.
+#: What is kept of an event or reading that waits.
+_WAITING = pa.schema({
+    "kind": pa.int32(), "site_id": pa.int64(), "moment": pa.int64(), "partition": pa.int32(), "offset": pa.int64(),
+    "topic": pa.string(), "timestamp": pa.string(), "indicator": pa.string(), "type": pa.string(), "confidence": pa.float64(),
+    "reading_ts": pa.int64(), "reading_id": pa.int64(), "person_count": pa.int32()})
+_JOINED = ("site_id long, moment long, partition int, offset long, topic string, timestamp string, indicator string, "
+           "type string, confidence double, reading_id long, person_count int")
+_JOINED_NAMES = [c.split()[0] for c in _JOINED.split(", ")]
 
-    The state of a key is the latest reading of each site known at the watermark, and the events and
-    readings after it. Rows that come together are stored together, as one array per column. A timer
-    at the earliest of them wakes the key when the watermark gets there.
-    """
 
-    EVENT_FIELDS = {"site_id": "long", "moment": "long", "partition": "int", "offset": "long", "topic": "string",
-                    "timestamp": "string", "indicator": "string", "type": "string", "confidence": "double"}
-    READING_FIELDS = {"site_id": "long", "moment": "long", "reading_ts": "long", "reading_id": "long", "person_count": "int"}
+def _pack(rows: pd.DataFrame) -> bytes:
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, _WAITING, options=pa.ipc.IpcWriteOptions(compression="lz4")) as stream:
+        stream.write_table(pa.Table.from_pandas(rows, _WAITING, preserve_index=False))
+    return out.getvalue().to_pybytes()
 
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.events, self.readings = (
-            handle.getListState(name, ", ".join(f"{c} array<{t}>" for c, t in fields.items()))
-            for name, fields in (("events", self.EVENT_FIELDS), ("readings", self.READING_FIELDS)))
-
-    @staticmethod
-    def _pack(rows: pd.DataFrame, fields: dict[str, str]) -> tuple:
-        return tuple(rows[c].tolist() for c in fields)
-
-    @staticmethod
-    def _unpack(state, fields: dict[str, str]) -> pd.DataFrame:
-        parts = list(state.get())
-        kinds = {"long": np.int64, "int": np.int32, "double": float, "string": object}
-        return pd.DataFrame({c: np.array([x for p in parts for x in p[i]], kinds[t]) for i, (c, t) in enumerate(fields.items())})
-
-    def _wake(self, moment: int, fired: int = -1) -> None:
-        """Set the key's one timer to ``moment`` unless it is due earlier. The list still holds one that just fired."""
-        expiry, waiting = -(-moment // 1000), [w for w in self.handle.listTimers() if w > fired]
-        if not waiting or expiry < min(waiting):
-            for w in waiting:
-                self.handle.deleteTimer(w)
-            self.handle.registerTimer(expiry)
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        earliest = None
-        for batch in rows:
-            for kind, state, fields in ((EVENT, self.events, self.EVENT_FIELDS), (READING, self.readings, self.READING_FIELDS)):
-                part = batch[batch["kind"] == kind]
-                if len(part):
-                    state.appendValue(self._pack(part, fields))
-                    first = int(part["moment"].min())
-                    earliest = first if earliest is None else min(earliest, first)
-        if earliest is not None:
-            self._wake(earliest)
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        now = timerValues.getCurrentWatermarkInMs() * 1000
-        events, readings = self._unpack(self.events, self.EVENT_FIELDS), self._unpack(self.readings, self.READING_FIELDS)
-        due, known = events["moment"] <= now, readings["moment"] <= now
-        out = events[due].drop_duplicates(["site_id", "topic", "partition", "offset"])
-        past = readings[known].sort_values(["site_id", "reading_ts", "reading_id"], ignore_index=True)
-        newest = past.drop_duplicates("site_id", keep="last").assign(moment=_NO_READING)
-        later = [events[~due], pd.concat([newest, readings[~known]])]
-        for state, rest, fields in zip((self.events, self.readings), later, (self.EVENT_FIELDS, self.READING_FIELDS)):
-            state.put([self._pack(rest, fields)]) if len(rest) else state.clear()
-        waiting = [int(x[x > _NO_READING].min()) for x in (r["moment"] for r in later) if (x > _NO_READING).any()]
-        if waiting:
-            self._wake(min(waiting), expiredTimerInfo.getExpiryTimeInMs())
+def _unpack(packs: list[bytes]) -> list[pd.DataFrame]:
+    return [pa.ipc.open_stream(bytes(p)).read_pandas() for p in packs]
+
+
+def _join_known(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Hold events until both inputs have passed them, then join each with its reading.
+
+    The state of a key is the latest reading of each site known at the watermark, and the events and
+    readings after it. Rows that come together are packed together, and stay so until the watermark
+    reaches the earliest of all that wait.
+    """
+    now = state.getCurrentWatermarkMs() * 1000
+    earliest, packs = state.get if state.exists else (None, [])
+    new = [b.loc[b["kind"] != MARK, _WAITING.names] for b in batches if len(b)]
+    firsts = [int(b["moment"].min()) for b in new if len(b)]
+    earliest = min([*firsts, *([] if earliest is None else [earliest])], default=None)
+    if earliest is not None and earliest <= now:
+        rows = pd.concat([*_unpack(packs), *new], ignore_index=True)
+        due, read = rows["moment"] <= now, rows["kind"] == READING
+        out = rows[due & ~read].drop_duplicates(["site_id", "topic", "partition", "offset"])
+        past = rows[due & read].sort_values(["site_id", "reading_ts", "reading_id"], ignore_index=True)
+        later, newest = rows[~due], past.drop_duplicates("site_id", keep="last").assign(moment=_NO_READING)
+        earliest = int(later["moment"].min()) if len(later) else None
+        packs, new = [], [pd.concat([newest, later])]
         if len(out):
             row = latest_known(*(x.to_numpy() for x in (out["moment"], past["moment"], past[["reading_ts", "reading_id"]],
                                                         out["site_id"], past["site_id"])))
             found = past[["reading_id", "person_count"]].astype({"reading_id": "Int64", "person_count": "Int32"}).reindex(row)
-            yield out.assign(reading_id=found["reading_id"].array, person_count=found["person_count"].array)
-
-    def close(self) -> None:
-        pass
+            yield out.assign(reading_id=found["reading_id"].array, person_count=found["person_count"].array)[_JOINED_NAMES]
+    added = pd.concat(new) if new else []
+    packs = [*packs, _pack(added)] if len(added) else packs
+    if packs:
+        state.update((earliest, packs))
+    elif state.exists:
+        state.remove()
+    if earliest is not None:
+        # Spark calls again once the watermark is past this time, not when it is there.
+        state.setTimeoutTimestamp(max(-(-earliest // 1000) - 1, 1))
 
 
 def join_live(events: DataFrame, readings: DataFrame, marks: DataFrame, delay: str = "1 second",
@@ -260,8 +236,8 @@ def join_live(events: DataFrame, readings: DataFrame, marks: DataFrame, delay: s
     spread = arrived.withColumn("lane", F.explode(F.when(F.col("kind") == READING, F.sequence(F.lit(0), F.lit(lanes - 1)))
                                                   .otherwise(F.array(F.lit(0)))))
     both = happened.unionByName(mark).withWatermark("at", delay).unionByName(spread)
-    schema = ", ".join(f"{c} {t}" for c, t in {**LiveJoin.EVENT_FIELDS, "reading_id": "long", "person_count": "int"}.items())
-    joined = both.withColumn("_group", group_of("site_id")).groupBy("_group", "lane").transformWithStateInPandas(LiveJoin(), schema, "Append", "EventTime")
+    joined = both.withColumn("_group", group_of("site_id")).groupBy("_group", "lane").applyInPandasWithState(
+        _join_known, _JOINED, "earliest long, packs array<binary>", "append", GroupStateTimeout.EventTimeTimeout)
     return joined.withColumn("ts", F.timestamp_micros("moment").cast("timestamp_ntz")).drop("moment")
 
 

@@ -215,6 +215,31 @@ def test_fusion_keeps_the_counted_frames_of_many_sites_in_few_keys(spark, scratc
     assert 0 < held <= 2 * keyed.GROUPS
 
 
+def test_fusion_packs_what_waits_for_a_quiet_input(spark, scratch):
+    """Three made-up sites with one frame each. Their events come in three batches while no new frame does."""
+    folder = os.path.join(scratch, "quiet-" + uuid.uuid4().hex)
+    at = "timestamp_ntz'2026-03-02 00:00:00'"
+    spark.range(3).selectExpr("id as reading_id", "id as site_id", "'c' as camera_id", f"{at} as ts", f"{at} as received_at",
+                              "int(1 + id) as person_count").coalesce(1).write.parquet(f"{folder}/readings")
+
+    def run():
+        query = jobs.start_fusion(stream_table(spark, f"{folder}/in", "threat_messages"), jobs.counted_readings(spark, folder),
+                                  folder, DRAIN, lanes=1)
+        query.awaitTermination()
+        return max(p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators)
+    for minute in range(1, 4):
+        spark.range(3).selectExpr(
+            "cast(null as binary) as key", """encode(concat('{"confidence": 0.5, "site_id": ', id, '}'), 'UTF-8') as value""",
+            "'t' as topic", "0 as partition", f"id + {10 * minute} as offset", f"{at} + interval {minute} minute as timestamp",
+            "0 as timestampType").coalesce(1).write.mode("append").parquet(f"{folder}/in/threat_messages.parquet")
+        assert 0 < run() <= 3
+    assert not jobs.fused_output(spark, folder).count()
+    jobs.complete(spark, folder, dt.datetime(2026, 3, 3))
+    run()
+    got = jobs.fused_output(spark, folder).where("reading_id = site_id and person_count = 1 + site_id")
+    assert sorted(r.offset for r in got.collect()) == [10, 11, 12, 20, 21, 22, 30, 31, 32]
+
+
 def test_ranges_merge():
     draw = np.random.default_rng(1)
     starts = ends = np.zeros(0, np.int64)
