@@ -55,6 +55,7 @@ class Tokens:
         """The ids of both, none where either doesn't give back the bytes of the text after a space."""
         none = np.zeros(0, np.int64)
         a_ids = [np.frombuffer(x, self.a.dtype).astype(np.int64) for x in self.a.encode([" " + (t or "") for t in texts])]
+        self.b.learn([t for t in texts if t])
         out = []
         for text, a in zip(texts, a_ids):
             b = np.frombuffer(self.b.packed(text or ""), "<i4")[:-1].astype(np.int64)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -171,6 +172,24 @@ class Encoder:
         self.words[key] = known
         return known
 
+    def learn(self, texts: list[str]) -> None:
+        """Remember the new words of many texts, encoded by the library in one call. ``packed`` then looks them up."""
+        if len(self.words) >= self.remembered // 2:
+            self.words, self.older = _Words(self.word), self.words
+        new = set().union(*[t.replace(SPACE, " ").split(" ") for t in texts]).difference(self.words, ("",))
+        if "\n" not in self.ids:
+            # A line feed parts words. After it a word has no space before it, and its ids follow those of space and line feed.
+            lines = [w.split("\n") for w in new if "\n" in w]
+            new = {w for w in new if "\n" not in w}.union([x[0] for x in lines])
+            after = {SPACE + x for line in lines for x in line[1:] if x}
+            new = new.union(after).difference(self.words, ("",))
+        fresh = list(new.difference(self.older))
+        for w in new.difference(fresh):
+            self.words[w] = self.older[w]
+        found = self.library.encode([w.replace(SPACE, "\n", 1) for w in fresh], out_type=int, num_threads=1)
+        for w, ids in zip(fresh, found):
+            self.words[w] = array("i", ids[2:] if w[0] == SPACE else ids).tobytes()
+
     def encode(self, text: str) -> list[int]:
         """The ids of ``text`` and the end id."""
         return np.frombuffer(self.packed(text), "<i4").tolist()

@@ -16,7 +16,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fusewatch.llm import alignment, bytewords, records, whitening
+from fusewatch.llm import alignment, bytewords, pieces, records, whitening
 
 SPACES = [chr(c) for c in (9, 10, 11, 13, 0x1C, 0x1F, 0x20, 0x20, 0x20, 0x85, 0xA0, 0x2009, 0x2028, 0x3000)]
 
@@ -193,3 +193,15 @@ def test_whitening_of_few_or_extreme_vectors(spark, scratch, vectors, components
     got = whitening.whitened_embeddings(spark, _write_tables(spark, scratch, embeddings=df)).collect()
     assert len(got) == len(vectors) * components
     assert all(abs(abs(r.whitened) - 1) < 1e-6 and r.identity_error < 1e-4 for r in got)
+
+
+def test_new_words_are_encoded_by_the_library_in_one_call():
+    encoder = pieces.Encoder(bytewords.model_file(name=pieces.MODEL))
+    plain = ["Plain words, and more words!", "two\nlines of  text", "\u2581marked \u65e5\u672c\n\u8a9e <s> x\ty", " 12.5% "]
+    odd = ["", " ", "\n", "a\n\nb \n", "\x00\n \n\u2581"]
+    encoder.learn(plain + odd)
+    learned = [encoder.packed(t) for t in odd]
+    encoder.split = None  # No word of the others is searched by itself.
+    learned = [encoder.packed(t) for t in plain] + learned
+    for text, ids in zip(plain + odd, learned):
+        assert np.frombuffer(ids, "<i4").tolist() == encoder.library.encode(text, out_type=int, add_eos=True)
