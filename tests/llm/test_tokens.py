@@ -162,6 +162,23 @@ def test_alignment_matches_brute_force(spark, scratch, docs, library, monkeypatc
     assert got == want and sum(not w[0] for w in want.values()) > 5
 
 
+@pytest.mark.parametrize("remembered", [1, 3000, 10 ** 6])
+def test_units_seen_before_are_aligned_from_memory(monkeypatch, remembered):
+    monkeypatch.setattr(alignment, "REMEMBERED", remembered)
+    tokens = alignment._tokens(bytewords.model_file(), bytewords.model_file(name="piece_bpe_32k.model"))
+    texts = _texts() + ["some words, and more words.\r\n  Then a line", "and words. Then some more, a line"]
+
+    def rows(aligner, some):
+        return list(zip(*[column.to_pylist() for column in aligner.align(some)]))
+
+    whole = [rows(alignment.Aligner(tokens), [t])[0] for t in texts]
+    aligner = alignment.Aligner(tokens)
+    assert [r for _ in range(2) for k in range(0, len(texts), 20) for r in rows(aligner, texts[k:k + 20])] == whole * 2
+    if remembered == 10 ** 6:
+        monkeypatch.setattr(tokens, "encode", None)  # Nothing is encoded again.
+        assert rows(aligner, texts[::-1]) == whole[::-1]
+
+
 def test_whitening_matches_numpy(spark, scratch):
     draw = np.random.default_rng(4)
     made = (draw.normal(size=(300, 20)) @ draw.normal(size=(20, 20)) * np.geomspace(5, 0.05, 20)).astype(np.float32)
